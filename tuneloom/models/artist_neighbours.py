@@ -1,0 +1,86 @@
+"""Suggesting unplayed artists from what other fans of a listener's favourites play.
+
+Profiles are ``(user_name, artist_id, listen_count)`` rows. The work grows with their number: no
+listener is ever scored against all artists.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tuneloom.operators.ranking import leading_rows, number_rows, top_rows
+from tuneloom.operators.skew import attach, spread
+
+# The model's size: the favourites that describe a listener, and the neighbours kept per favourite.
+FAVOURITES = 10
+NEIGHBOURS = 40
+
+# Imaginary fans who play nothing else. They keep an artist's only fan from looking like a consensus.
+PRIOR_FANS = 2
+
+_PLAYED = ["user_name", "artist_id"]
+
+# Weights are whole numbers of this many units, so sums and ranks are the same in every run.
+_UNITS = 1_000_000
+
+
+def favourites(profiles: DataFrame) -> DataFrame:
+    """Each listener's most played artists as ``favourite``, with a ``weight`` that is less for omnivores."""
+    weights = profiles.groupBy("user_name").agg(F.expr(f"ceil({_UNITS} / sqrt(count(*))) AS weight"))
+    top = top_rows(profiles, ["user_name"], [F.desc("listen_count"), "artist_id"], FAVOURITES)
+    return top.join(weights, "user_name").selectExpr("user_name", "artist_id AS favourite", "weight")
+
+
+def fit(profiles: DataFrame, fans: DataFrame) -> DataFrame:
+    """For each ``favourite``, the artists that most of its ``fans`` also play, with that ``affinity``."""
+    support = fans.groupBy("favourite").agg(F.count("*").alias("fans"), F.sum("weight").alias("total"))
+    together = (
+        spread(fans, "favourite")
+        .join(profiles, "user_name")
+        .where("artist_id <> favourite")
+        .groupBy("favourite", "artist_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    nearest = top_rows(together, ["favourite"], [F.desc("weight"), "artist_id"], NEIGHBOURS)
+    return nearest.join(support, "favourite").selectExpr(
+        "favourite", "artist_id", f"ceil(weight / total * fans / (fans + {PRIOR_FANS}) * {_UNITS}) AS affinity"
+    )
+
+
+def most_popular_unplayed(profiles: DataFrame, size: int) -> DataFrame:
+    """Each listener's ``size`` unplayed artists with the most listeners, by ``artist_rank`` from 1."""
+    audiences = profiles.groupBy("artist_id").agg(F.count("*").alias("audience"))
+    by_audience = [F.desc("audience"), "artist_id"]
+    chart = number_rows(audiences, [], by_audience, "position")
+    readers = profiles.groupBy("user_name").agg((F.count("*") + size).alias("depth"))
+    unplayed = leading_rows(readers, chart, [], page_size=size).join(profiles, _PLAYED, "left_anti")
+    return top_rows(unplayed, ["user_name"], by_audience, size, "artist_rank").drop("audience")
+
+
+def suggest(model: DataFrame, profiles: DataFrame, fans: DataFrame, popular: DataFrame, size: int) -> DataFrame:
+    """Each listener's ``size`` best unplayed artists, filled up from ``popular`` where the model has fewer."""
+    related = spread(fans, "user_name").join(model, "favourite").select(*_PLAYED, "affinity")
+    scores = (
+        related.unionByName(popular, allowMissingColumns=True)
+        .groupBy(*_PLAYED)
+        .agg(F.sum("affinity").alias("affinity"), F.min("artist_rank").alias("popular_rank"))
+        .join(profiles, _PLAYED, "left_anti")
+    )
+    best_first = [F.desc_nulls_last("affinity"), F.asc_nulls_last("popular_rank"), "artist_id"]
+    ranked = top_rows(scores, ["user_name"], best_first, size, "artist_rank")
+    return ranked.select("user_name", "artist_rank", "artist_id")
+
+
+def hit_rates(suggested: DataFrame, popular: DataFrame, profiles: DataFrame, later: DataFrame) -> DataFrame:
+    """Of the listeners who ``later`` took up a new artist, the share for whom each list foresaw one."""
+    taken_up = later.join(profiles, _PLAYED, "left_anti").join(suggested, "user_name", "left_semi")
+    listeners = (
+        taken_up.join(suggested.withColumnRenamed("artist_rank", "model_rank"), _PLAYED, "left")
+        .join(popular.withColumnRenamed("artist_rank", "baseline_rank"), _PLAYED, "left")
+        .groupBy("user_name")
+        .agg(F.min("model_rank").alias("model_rank"), F.min("baseline_rank").alias("baseline_rank"))
+    )
+    return listeners.selectExpr(
+        "count(*) AS testable_listeners",
+        "try_divide(count(model_rank), count(*)) AS hit_rate",
+        "try_divide(count(baseline_rank), count(*)) AS baseline_hit_rate",
+    )

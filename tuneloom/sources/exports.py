@@ -1,0 +1,29 @@
+"""Listeners' history exports as one row per file, from loose files or packed in a table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tuneloom.sources import folders
+from tuneloom.sources.warehouse import Warehouse
+
+WHOLE_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?/"
+
+
+def read_exports(warehouse: Warehouse, export_dir: str | None = None) -> DataFrame:
+    """The files below ``export_dir`` or, without one, the folder tree packed in ``export_files``."""
+    if export_dir is None:
+        return warehouse.read("export_files")
+    files = warehouse.spark.read.load(export_dir, "binaryFile", WHOLE_FILE, recursiveFileLookup=True)
+    return as_text(files, export_dir)
+
+
+def as_text(files: DataFrame, export_dir: str) -> DataFrame:
+    """Whole files in the layout of ``export_files``. A file that is not UTF-8 has null text."""
+    base = _SCHEME_AND_HOST + "[^/]+/" * folders.depth(files.sparkSession, export_dir)
+    return files.select(
+        F.regexp_replace("path", base, "").alias("file_path"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.col("modificationTime").alias("landed_at"),
+    )
