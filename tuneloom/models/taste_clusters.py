@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ def genre_profiles(genre_counts: DataFrame, genre_ids: Sequence[int]) -> DataFra
     )
     shares = F.transform(
         F.lit(list(genre_ids)).cast("array<bigint>"),
-        lambda genre_id: F.coalesce(F.try_element_at("by_genre", genre_id), F.lit(0)) / F.col("genre_plays"),
+        lambda genre_id: F.coalesce(F.try_element_at("by_genre", genre_id) / F.col("genre_plays"), F.lit(0.0)),
     )
     return listeners.select("user_name", "genre_plays", shares.alias("profile"))
 
@@ -34,9 +35,10 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    ordered = spread(profiles, "user_name").sortWithinPartitions("user_name")
-    k_means = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, seed=seed, tol=TOLERANCE)
-    return k_means.fit(ordered).transform(profiles)
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=TOLERANCE)
+    model = k_means.fit(spread(points, "user_name").sortWithinPartitions("user_name"))
+    return model.transform(points).drop("features")
 
 
 def mean_profiles(clustered: DataFrame, genre_ids: Sequence[int]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.text import TAG_SEPARATORS, main_tag
@@ -18,11 +18,35 @@ Scorer = Callable[[DataFrame, DataFrame], DataFrame]
 # Picks one of the given labels for a tag.
 TagModel = Callable[[str, list[str]], str | None]
 
+# The genre labels that playlists can ask for, in the order of their ids.
+STANDARD_LABELS = [
+    "pop",
+    "rock",
+    "rap",
+    "country",
+    "indie",
+    "folk",
+    "metal",
+    "jazz",
+    "r&b",
+    "electronic",
+    "hip hop",
+    "punk",
+    "classical",
+    "alternative",
+]
+
 MAX_LABELS = 10_000
 
 _TOKEN = r"[a-z0-9]+|[^a-z0-9]"
 
 
+def standard_genres(spark: SparkSession) -> DataFrame:
+    """A genres table of the standard labels, each with its own name as its only keyword."""
+    labels = spark.tvf.posexplode(F.lit(STANDARD_LABELS))
+    return labels.selectExpr("bigint(pos + 1) AS genre_id", "col AS genre_name", "array(col) AS keywords")
+
+
 def keyword_scorer(tags: DataFrame, genres: DataFrame) -> DataFrame:
     """Pick the genre whose keyword stands earliest in the tag as a whole word; then the longest keyword.
 

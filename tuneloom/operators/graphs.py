@@ -150,7 +150,10 @@ def artist_walk(profiles: DataFrame, seeds: Sequence[str], steps: int, restart:
 
     is_seed = F.col("user_name").isin(*seeds)
     present = materialize(edges.where(is_seed).select("user_name").distinct())
-    start = present.withColumn("mass", F.lit(1 / max(present.count(), 1)))
+    seed_count = present.count()
+    if not seed_count:
+        return edges.selectExpr("artist_id", "0D AS walk_score", "false AS known_to_group").limit(0)
+    start = present.withColumn("mass", F.lit(1 / seed_count))
     returning = start.withColumn("mass", restart * F.col("mass"))
 
     at_artists = gathered(passed_on(start, "user_name", "artist_id", 1.0), "artist_id")

@@ -11,7 +11,7 @@ from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators import features, pools
 from tuneloom.operators.pools import SETTING
 from tuneloom.operators.ranking import leading_rows, number_rows, top_rows
-from tuneloom.operators.skew import attach, spread
+from tuneloom.operators.skew import attach, join_salted, spread
 from tuneloom.runtime import materialize
 
 GROUP = ["group_id"]
@@ -70,17 +70,18 @@ def group_tastes(
     of the members' medians over the eligible songs that share its ``scope`` column. The second has
     the ``lift`` above that baseline, possibly negative, for each artist that a member did play.
     """
+    member = [scope, "user_name"]
     songs_by_artist = eligible.groupBy(scope, "artist_id").agg(F.count("*").alias("songs"))
-    played = attach(preferences, seats.select(scope, "user_name").distinct(), "user_name")
+    played = join_salted(seats.select(*member).distinct(), preferences, ["user_name"], "artist_id")
     scores = attach(played, songs_by_artist, [scope, "artist_id"])
-    scores = materialize(scores.select(scope, "user_name", "artist_id", "user_pref_score", "songs"))
+    scores = materialize(scores.select(*member, "artist_id", "user_pref_score", "songs"))
 
-    member = [scope, "user_name"]
     median = F.percentile("user_pref_score", 0.5, F.col("songs")).cast(_EXACT).alias("median")
     seated = materialize(attach(seats, scores.groupBy(*member).agg(median), member, "left"))
     baselines = seated.groupBy(*GROUP_SETTINGS).agg(F.coalesce(F.sum("median"), F.lit(0)).alias("baseline"))
     lift = F.sum(F.col("user_pref_score").cast(_EXACT) - F.col("median")).alias("lift")
-    return baselines, seated.join(scores, member).groupBy("group_id", "artist_id").agg(lift)
+    lifts = join_salted(seated, scores, member, "artist_id").groupBy("group_id", "artist_id").agg(lift)
+    return baselines, lifts
 
 
 def _group_score() -> Column:
@@ -128,7 +129,7 @@ def shared_catalog_pools(seats: DataFrame, song_features: DataFrame, preferences
 
 def group_songs(seats: DataFrame, song_counts: DataFrame, songs: DataFrame, group: list[str]) -> DataFrame:
     """The rows of ``songs`` that each group has played, with ``plays`` and ratios over its members only."""
-    played = seats.join(song_counts.join(songs, "song_id"), "user_name")
+    played = join_salted(seats, song_counts.join(songs, "song_id"), ["user_name"], "song_id")
     counts = played.groupBy(*group, *songs.columns).agg(*features.summed_counts())
     return counts.select(*group, *songs.columns, "plays", *features.ratios())
 

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
@@ -18,6 +21,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how:
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], split_by: str) -> DataFrame:
+    """An inner join in which a key repeats on both sides, such as a listener's groups and their songs.
+
+    A key's output can be huge although its input is too small for adaptive execution to split. So its
+    rows in ``many`` are dealt out by ``split_by``, and its rows in ``few`` are copied to each share.
+    """
+    copies = few.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    shares = many.withColumn("_salt", F.expr(f"pmod(hash({split_by}), {SALTS})"))
+    return copies.join(shares, [*keys, "_salt"]).drop("_salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions ahead of a step that multiplies rows.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tuneloom import schemas
 from tuneloom.operators import answers, catalog, genres, history
-from tuneloom.plans.enrichment import tag_artists
+from tuneloom.plans.enrichment import known_genres, tag_artists
 from tuneloom.plans.history import exported_plays
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.csv_files import read_csv, write_csv
@@ -16,7 +16,7 @@ ARTIST_COLUMNS = ["artist_id", "artist_name", "genre_id"]
 
 def classify_artists(warehouse: Warehouse, artists: DataFrame | None = None) -> DataFrame:
     """Give distinct ``artist`` names, returned as ``artist_name``, the genre that their tags suggest."""
-    classified = genres.classify(tag_artists(warehouse, artists), warehouse.read("genres"))
+    classified = genres.classify(tag_artists(warehouse, artists), known_genres(warehouse))
     return classified.withColumnRenamed("artist", "artist_name").drop("genres", "main_genre")
 
 
@@ -26,7 +26,7 @@ def store_dimensions(warehouse: Warehouse, heard: DataFrame) -> DataFrame:
     run_together(
         warehouse.spark,
         lambda: warehouse.replace("artists", artists.select(*ARTIST_COLUMNS)),
-        lambda: warehouse.replace("genres", warehouse.read("genres")),
+        lambda: warehouse.replace("genres", known_genres(warehouse)),
         lambda: warehouse.replace("heard_songs", catalog.match_artists(heard, artists)),
     )
     return artists

@@ -1,7 +1,6 @@
 """Jobs that bring in what outside services know: artists' tags and genres, and tracks' catalog fields."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +8,18 @@ from pyspark.sql import functions as F
 from tuneloom.functions.text import TAG_SEPARATORS, main_tag
 from tuneloom.operators import answers, catalog, genres
 from tuneloom.operators.history import distinct_values
-from tuneloom.operators.ranking import first_rows
 from tuneloom.operators.skew import spread
 from tuneloom.plans.history import exported_plays
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.csv_files import write_csv
-from tuneloom.sources.lookups import Lookup, call_per_key, replayed_lookup
 from tuneloom.sources.warehouse import Warehouse
 
 
+def known_genres(warehouse: Warehouse) -> DataFrame:
+    """The ``genres`` table or, for a warehouse that has none yet, the standard labels."""
+    return warehouse.read("genres") if warehouse.has("genres") else genres.standard_genres(warehouse.spark)
+
+
 def tag_artists(warehouse: Warehouse, artists: DataFrame | None = None) -> DataFrame:
     """Add ``genres`` to distinct ``artist`` names, by default the stored artists', and report failures."""
     if artists is None:
@@ -67,7 +69,7 @@ def classify_artist_genres(
 ) -> DataFrame:
     """Map each artist's first tag to a genre label, and store the result as ``classified_artists``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    classified = genres.classify(tag_artists(warehouse), warehouse.read("genres"), scorer, separators)
+    classified = genres.classify(tag_artists(warehouse), known_genres(warehouse), scorer, separators)
     columns = ["artist", "genres", "main_genre", "genre_name AS predicted_genre"]
     return warehouse.replace("classified_artists", classified.selectExpr(*columns))
 
@@ -102,55 +104,3 @@ def fetch_track_metadata(
     warehouse = Warehouse(spark, data_dir, output_dir)
     track_ids = distinct_values(exported_plays(warehouse, export_dir), "song_id", "track_id")
     return store_catalog_tracks(warehouse, track_ids)
-
-
-def lookup_tracks(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    export_dir: str | None = None,
-    lookup: Lookup | None = None,
-    callers: int | None = None,
-    pause_seconds: float = 0.0,
-) -> DataFrame:
-    """Call ``lookup(lookup_key=...)`` once per distinct heard song, and keep the raw answers.
-
-    They go to ``track_lookups``, and a later run calls only for the keys that aren't there. Keys whose
-    call raised are listed in ``failed_track_calls``. Without a ``lookup``, each key's newest row of
-    ``track_responses`` is replayed. ``callers`` defaults to the cluster's number of cores.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    keys = distinct_values(exported_plays(warehouse, export_dir), "song_id", "lookup_key")
-    requests = keys.join(warehouse.read_or_empty("track_lookups"), "lookup_key", "left_anti")
-    if lookup is None:
-        newest = first_rows(warehouse.read("track_responses"), ["lookup_key"], [F.desc("response_id")])
-        recorded = newest.selectExpr("lookup_key", "status AS recorded_status", "body AS recorded_body")
-        requests, lookup = requests.join(recorded, "lookup_key", "left"), replayed_lookup()
-
-    callers = callers or spark.sparkContext.defaultParallelism
-    outcomes = materialize(call_per_key(requests, lookup, callers, pause_seconds))
-    _, failed = run_together(
-        spark,
-        lambda: warehouse.append("track_lookups", outcomes.where("error IS NULL")),
-        lambda: warehouse.report("failed_track_calls", outcomes.where("error IS NOT NULL")),
-    )
-    everything = warehouse.read("track_lookups").unionByName(failed)
-    return everything.selectExpr("lookup_key", "status", "body", "error IS NOT NULL AS failed")
-
-
-def pending_lookups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, export_dir: str | None = None
-) -> DataFrame:
-    """Store the keys that each service has yet to answer, and why, so a restarted fetch asks only those."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    services = {
-        "tags": (warehouse.read("artists"), "artist_name", "tag_responses"),
-        "tracks": (exported_plays(warehouse, export_dir), "song_id", "track_responses"),
-        "albums": (warehouse.read("followed_artists"), "catalog_artist_id", "album_responses"),
-    }
-    pending = []
-    for service, (rows, key, responses) in services.items():
-        keys = answers.pending_keys(distinct_values(rows, key, "lookup_key"), warehouse.read(responses))
-        pending.append(keys.select(F.lit(service).alias("service"), "*"))
-    return warehouse.replace("pending_lookups", reduce(DataFrame.union, pending))

@@ -13,7 +13,7 @@ from tuneloom import schemas
 from tuneloom.operators import history
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.csv_files import write_csv
-from tuneloom.sources.exports import read_exports
+from tuneloom.sources.text_files import read_exports
 from tuneloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

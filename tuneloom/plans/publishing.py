@@ -3,6 +3,9 @@
 No service is called here. Additions go to the ``playlist_additions`` table, from which a sender takes
 them. They are stored before the ledgers and count as published from then on, so a run that stops
 between the two writes emits nothing twice.
+
+Queues, ledgers and remote ids come from the ``playlist_files`` table, or from the loose files in
+``playlist_dir`` if that is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +16,7 @@ from tuneloom.operators import playlists
 from tuneloom.operators.playlists import LEDGER_KEY
 from tuneloom.plans.requests import recommend_for_requests
 from tuneloom.runtime import materialize, run_together
+from tuneloom.sources.text_files import read_playlist_files
 from tuneloom.sources.warehouse import Warehouse
 
 
@@ -22,11 +26,11 @@ def stored_publications(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty("playlist_ledgers").union(sent)
 
 
-def _current_files(warehouse: Warehouse) -> DataFrame:
+def _current_files(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
     """The playlists' newest files. Once a playlist is started here, its ledger file no longer counts."""
     superseded = warehouse.read_or_empty("initialised_playlists").withColumn("kind", F.lit("ledger"))
-    files = warehouse.read("playlist_files").join(superseded, ["playlist_id", "kind"], "left_anti")
-    return materialize(playlists.current_files(files))
+    files = read_playlist_files(warehouse, playlist_dir)
+    return materialize(playlists.current_files(files.join(superseded, ["playlist_id", "kind"], "left_anti")))
 
 
 def _start_and_extend(warehouse: Warehouse, files: DataFrame, queues: DataFrame) -> DataFrame:
@@ -46,8 +50,8 @@ def _start_and_extend(warehouse: Warehouse, files: DataFrame, queues: DataFrame)
     return additions
 
 
-def _update(warehouse: Warehouse) -> DataFrame:
-    files = _current_files(warehouse)
+def _update(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
+    files = _current_files(warehouse, playlist_dir)
     reason = (
         F.when(F.col("remote_id").isNull(), "not_initialised")
         .when(~F.col("has_queue"), "no_readable_queue")
@@ -67,10 +71,12 @@ def _update(warehouse: Warehouse) -> DataFrame:
     return additions
 
 
-def scan_playlist_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_playlist_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, playlist_dir: str | None = None
+) -> DataFrame:
     """Unfold every playlist's current queue and ledger file, marking repeats and unknown songs."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    files = materialize(playlists.current_files(warehouse.read("playlist_files")))
+    files = materialize(playlists.current_files(read_playlist_files(warehouse, playlist_dir)))
     warehouse.report("unreadable_lists", playlists.unreadable_lists(files))
     known = warehouse.read("songs").selectExpr("song_id", "true AS known")
     first_mention = F.min("list_position").over(Window.partitionBy("playlist_id", "kind", "song_id"))
@@ -88,34 +94,45 @@ def scan_playlist_lists(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def init_playlists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def init_playlists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, playlist_dir: str | None = None
+) -> DataFrame:
     """Start every playlist that has a readable queue afresh: emit the whole queue and reset its ledger."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    files = _current_files(warehouse)
+    files = _current_files(warehouse, playlist_dir)
     queues = files.where("kind = 'queue'")
     warehouse.report("unreadable_lists", playlists.unreadable_lists(queues))
     readable = queues.where("song_ids IS NOT NULL").withColumn("sync_mode", F.lit("init"))
     return _start_and_extend(warehouse, files, readable).drop("remote_id", "sync_mode")
 
 
-def update_playlists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_playlists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, playlist_dir: str | None = None
+) -> DataFrame:
     """Emit each initialised playlist's queued songs that are not yet published, and add them to its ledger.
 
     A playlist whose ledger is unreadable is skipped, since any addition might double a song.
     """
-    return _update(Warehouse(spark, data_dir, output_dir)).drop("sync_mode")
+    return _update(Warehouse(spark, data_dir, output_dir), playlist_dir).drop("sync_mode")
 
 
-def merge_playlist_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_playlist_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, playlist_dir: str | None = None
+) -> DataFrame:
     """Update the playlists and return all stored ledgers, with ``is_new`` marking this run's songs."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    added = _update(warehouse).groupBy(*LEDGER_KEY).count()
+    added = _update(warehouse, playlist_dir).groupBy(*LEDGER_KEY).count()
     ledgers = warehouse.read("playlist_ledgers").join(added, LEDGER_KEY, "left")
     return ledgers.select(*LEDGER_KEY, F.col("count").isNotNull().alias("is_new"))
 
 
 def publish_request_playlists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    playlist_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Recommend for every request and emit the additions, starting new playlists and updating the others.
 
@@ -125,7 +142,7 @@ def publish_request_playlists(
     recommended, files = run_together(
         spark,
         lambda: recommend_for_requests(spark, data_dir, warehouse.output_dir, seed=seed),
-        lambda: _current_files(warehouse),
+        lambda: _current_files(warehouse, playlist_dir),
     )
     started_here = warehouse.read_or_empty("initialised_playlists").withColumn("started", F.lit(True))
     queues = (

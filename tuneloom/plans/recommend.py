@@ -17,6 +17,7 @@ from tuneloom.operators.features import listener_column
 from tuneloom.operators.genres import with_genre
 from tuneloom.plans.features import DEFAULT_GROUP, played_song_features, stored_features
 from tuneloom.runtime import materialize
+from tuneloom.sources.text_files import write_queue
 from tuneloom.sources.warehouse import Warehouse
 
 DEFAULT_TIME_OF_DAY = "night"
@@ -145,16 +146,19 @@ def recommend_playlist(
     return warehouse.replace("recommendations", features.join(F.broadcast(drawn), "song_id", "left_semi"))
 
 
-def export_playlist_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ids of the stored recommendations to ``queue.json``, the list that publishing takes.
+def export_playlist_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, playlist_id: int = 1
+) -> DataFrame:
+    """Write the ids of the stored recommendations as the JSON queue that publishing takes.
 
-    If there are no recommendations yet, they are first made with the default settings.
+    It goes to ``<output_dir>/playlists/<playlist_id>/queue.json``. If there are no recommendations
+    yet, they are first made with the default settings.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     if not warehouse.has("recommendations"):
         recommend_playlist(spark, data_dir, warehouse.output_dir)
     queue = playlists.new_queues(warehouse.read("recommendations", "song_id STRING"))
-    queue.select("song_ids_json").write.mode("overwrite").text(f"{warehouse.output_dir}/queue.json")
+    write_queue(queue.select("song_ids_json"), warehouse.output_dir, playlist_id)
     return queue.select("song_ids_json", F.size("song_ids").cast("bigint").alias("song_count"))
 
 

@@ -67,7 +67,7 @@ def weekly_tracks(warehouse: Warehouse, weeks: Sequence[date], report: bool = Fa
 
 def calendar(spark: SparkSession, weeks: Sequence[date]) -> DataFrame:
     """One ``week_start`` row per week."""
-    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(weeks))).alias("week_start"))
+    return spark.tvf.explode(F.lit(list(weeks))).toDF("week_start")
 
 
 def store_rebuilt_songs(warehouse: Warehouse, plays: DataFrame, weeks: Sequence[date]) -> DataFrame:

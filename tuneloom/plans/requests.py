@@ -11,7 +11,7 @@ from tuneloom.functions.times import played_before
 from tuneloom.operators import features, pools, requests
 from tuneloom.operators.genres import with_genre
 from tuneloom.operators.requests import GROUP
-from tuneloom.operators.skew import attach
+from tuneloom.operators.skew import attach, join_salted
 from tuneloom.plans.features import played_song_features
 from tuneloom.runtime import materialize
 from tuneloom.sources.warehouse import Warehouse
@@ -89,7 +89,7 @@ def request_features(spark: SparkSession, data_dir: str, output_dir: str | None
     songs = warehouse.read("songs").select("song_id", "artist_id")
     song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), seats))
     tastes = (
-        seats.join(features.preferences(song_counts, songs), "user_name")
+        join_salted(seats, features.preferences(song_counts, songs), ["user_name"], "artist_id")
         .groupBy("playlist_id", "artist_id")
         .agg(F.count("*").alias("scored_members"), F.avg("user_pref_score").alias("mean_score"))
     )

@@ -15,3 +15,9 @@ def expand(sql: str) -> str:
 def statement(name: str) -> str:
     """The complete SQL of ``<name>.sql``."""
     return expand((resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def names() -> set[str]:
+    """The names of all statements."""
+    files = resources.files(__package__).iterdir()
+    return {file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql")}

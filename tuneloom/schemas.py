@@ -31,6 +31,7 @@ TABLES = {
     ),
     "playlist_files": "file_id BIGINT, playlist_id BIGINT, kind STRING, file_text STRING, saved_at TIMESTAMP",
     # State that starts empty and grows from run to run.
+    "heard_artists": "artist STRING",
     "loaded_weeks": "week_start DATE",
     "track_lookups": "lookup_key STRING, status INT, body STRING, error STRING",
     "initialised_playlists": "playlist_id BIGINT",

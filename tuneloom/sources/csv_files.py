@@ -6,12 +6,11 @@ from pyspark.sql.types import StructType
 DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
-WRITE_OPTIONS = {**DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 

@@ -15,7 +15,9 @@ _ARROW_OUTCOME = pa.schema(
 )
 
 
-def call_per_key(requests: DataFrame, lookup: Lookup, callers: int, pause_seconds: float = 0.0) -> DataFrame:
+def call_per_key(
+    requests: DataFrame, lookup: Lookup, callers: int | None = None, pause_seconds: float = 0.0
+) -> DataFrame:
     """Call ``lookup`` for each row of ``requests``, which holds each ``lookup_key`` once.
 
     ``callers`` tasks share the keys and each rests ``pause_seconds`` after a call, so the service
@@ -37,7 +39,8 @@ def call_per_key(requests: DataFrame, lookup: Lookup, callers: int, pause_second
         for batch in batches:
             yield pa.RecordBatch.from_pylist([call(request) for request in batch.to_pylist()], _ARROW_OUTCOME)
 
-    return requests.repartition(callers, "lookup_key").mapInArrow(call_all, OUTCOME)
+    tasks = callers or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, "lookup_key").mapInArrow(call_all, OUTCOME)
 
 
 def replayed_lookup() -> Lookup:

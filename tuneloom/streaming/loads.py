@@ -7,7 +7,7 @@ from tuneloom import schemas
 from tuneloom.operators import history
 from tuneloom.operators.ranking import first_rows
 from tuneloom.runtime import materialize
-from tuneloom.sources import csv_files, exports
+from tuneloom.sources import csv_files, text_files
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
@@ -47,7 +47,7 @@ def stream_clean_history(
     if packed:
         arriving = landing.read(spark, schemas.TABLES["export_files"])
     else:
-        arriving = exports.as_text(landing.read(spark, exports.WHOLE_FILE, "binaryFile"), landing.folder)
+        arriving = text_files.as_text(landing.read(spark, text_files.WHOLE_FILE, "binaryFile"), landing.folder)
 
     def store(files: DataFrame, batch_id: int) -> None:
         unseen = files.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti")

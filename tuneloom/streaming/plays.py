@@ -21,15 +21,22 @@ def _upsert_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: i
     warehouse.upsert(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), str(batch_id))
 
 
-def _add_to_stored(warehouse: Warehouse, table: str, counts: DataFrame, touched: str) -> DataFrame:
-    """The new totals of all stored rows that share a ``touched`` value with the batch's ``counts``."""
-    key, _ = schemas.UPSERT_KEYS[table]
+def _add_to_stored(warehouse: Warehouse, table: str, counts: DataFrame, touched: str, batch_id: int) -> DataFrame:
+    """The new totals of all rows that share a ``touched`` value with the batch's ``counts``.
+
+    A row that this very batch has stored before a stop already includes the batch, and keeps its totals.
+    """
     if not warehouse.has(table):
         return counts
     counts = materialize(counts)
-    stored = warehouse.read_matching(table, counts.select(touched).distinct()).select(*counts.columns)
-    sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
-    return counts.union(stored).groupBy(*key).agg(*sums)
+    stored = warehouse.read_matching(table, counts.select(touched).distinct())
+    key, _ = schemas.UPSERT_KEYS[table]
+    totals = [
+        F.expr(f"coalesce(max({column}) FILTER (WHERE batch_id = {batch_id}), sum({column})) AS {column}")
+        for column in counts.columns
+        if column not in key
+    ]
+    return counts.unionByName(stored, allowMissingColumns=True).groupBy(*key).agg(*totals)
 
 
 def stream_distinct_plays(
@@ -84,7 +91,7 @@ def stream_listener_preferences(
 
     def store(plays: DataFrame, batch_id: int) -> None:
         counts = features.listener_artist_counts(features.listener_song_counts(plays), warehouse.read("songs"))
-        totals = materialize(_add_to_stored(warehouse, table, counts, touched="user_name"))
+        totals = materialize(_add_to_stored(warehouse, table, counts, "user_name", batch_id))
         _upsert_batch(warehouse, table, features.with_preference(totals), batch_id)
 
     landing.run(warehouse, table, landing.read(spark, _PLAYS), store)
@@ -104,7 +111,7 @@ def stream_weekly_genre_plays(
 
     def store(plays: DataFrame, batch_id: int) -> None:
         counts = audience.genre_plays(plays, *map(warehouse.read, ["songs", "artists", "genres"]), key="week_start")
-        _upsert_batch(warehouse, table, _add_to_stored(warehouse, table, counts, touched="week_start"), batch_id)
+        _upsert_batch(warehouse, table, _add_to_stored(warehouse, table, counts, "week_start", batch_id), batch_id)
 
     landing.run(warehouse, table, timed.withColumn("week_start", utc_week("played_at")), store)
     return warehouse.read_or_empty(table).drop("batch_id")
