@@ -16,7 +16,7 @@ ARTIST_NAMES += [f"Band {number}" for number in range(50)]
 SONG_IDS = ["s0", "S0", "s0 ", 'q"uote', "back\\slash", "😀", "～", *(f"s{n}" for n in range(1, 2400))]
 PLAYED_SONGS = 700
 TEXTS = ["Plain", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", " padded ", "NA", "null", "", None, "\\", "#1 🎵"]
-TAGS = ["Rock", "[1] pop punk", " , Jazz", " alt\t", "R&B", "c++", "rockabilly", "x-pop rock", "[12]", "", None]
+TAGS = ["Rock", "[1] pop punk", " , Jazz", "\u00a0alt\t", "R&B", "c++", "rockabilly", "x-pop rock", "[12]", "", None]
 DATES = ["2025-05-25", "2025-05-31", "2025-06", "2025-06-01", "2025-05", "2025", "2025-03", "2025-03-02", "", None]
 BROKEN_BODIES = [None, "", "<html>", '{"items": [{"id": "cut', "[]", '{"error": 6}', '{"name": "x"} and more', "null"]
 BROKEN_LISTS = [None, "", '["s1", "s', '["s1", 2]', '{"0": "s1"}', '[["s1"]]', '["s1"] ["s2"]', "['s1']"]
@@ -131,7 +131,7 @@ def _playlist_files(rng):
     for file_id in range(400):
         kind = rng.choice(["queue", "queue", "ledger", "remote_id", "note"])
         if kind == "remote_id":
-            content = rng.choice(["abc", "abc", " padded\n", " \t", "", None])
+            content = rng.choice(["abc", "abc", " padded\n", "\u00a0\t", "", None])
         elif rng.random() < 0.2:
             content = rng.choice(BROKEN_LISTS)
         else:

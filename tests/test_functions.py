@@ -17,7 +17,7 @@ def test_main_tag_is_the_first_part_that_is_not_blank(spark):
     cases = {
         "[1] Indie Rock , pop": "indie rock",
         " , Jazz": "jazz",
-        " \t;Dream  Pop[23] ;x": "dream  pop",
+        "\u00a0\t;Dream  Pop[23] ;x": "dream  pop",
         "[a]": "[a]",
         "rock;pop": "rock",
         "[12]": None,
@@ -33,7 +33,7 @@ def test_main_tag_splits_only_at_the_given_separators(spark):
 
 
 def test_last_word_keeps_odd_characters(spark):
-    cases = {"My Data B+o": "B+o", "a%20b": "a%20b", "x y\t ": "y", "  ": None, "": None}
+    cases = {"My Data B+o": "B+o", "a%20b": "a%20b", "x\u00a0y\t ": "y", "  ": None, "": None}
     assert mapped(spark, text.last_word("value"), cases) == cases
 
 

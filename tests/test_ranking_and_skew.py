@@ -1,5 +1,6 @@
 import random
-from itertools import accumulate
+from collections import defaultdict
+from itertools import count
 
 from pyspark.sql import functions as F
 
@@ -16,18 +17,15 @@ def final_plan(result, capsys):
     return capsys.readouterr().out.split("Initial Plan")[0]
 
 
-def test_running_total_is_right_when_a_group_spans_partitions(spark):
+def test_groups_that_span_partitions_are_numbered_in_order(spark):
     rng = random.Random(1)
-    data = [(rng.choice(["hot", "hot", "hot", "a", "b", None]), step, rng.randrange(5)) for step in range(2000)]
-    table = frame(spark, "name STRING, step INT, amount INT", data).repartition(5)
+    data = [(rng.choice(["hot", "hot", "hot", "a", "b", None]), step) for step in range(2000)]
+    table = frame(spark, "name STRING, step INT", data).repartition(5)
     with settings(spark, NO_COALESCING):
-        totals = ranking.running_total(table, ["name"], [F.desc("step")], F.col("amount"), "total")
+        numbered = ranking.number_rows(table, ["name"], [F.desc("step")], "position")
 
-    expected = {}
-    for group in ["hot", "a", "b", None]:
-        steps, amounts = zip(*[(step, amount) for name, step, amount in reversed(data) if name == group])
-        expected.update(zip(steps, accumulate(amounts)))
-    assert dict(rows(totals, "step", "total")) == expected
+    counters = defaultdict(lambda: count(1))
+    assert dict(rows(numbered, "step", "position")) == {step: next(counters[name]) for name, step in reversed(data)}
 
 
 def test_a_whole_table_is_numbered_without_gaps(spark):

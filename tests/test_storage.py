@@ -71,7 +71,7 @@ def test_a_report_warns_only_if_it_has_rows(spark, workspace, caplog):
 
 def test_csv_keeps_any_text_and_microseconds(spark, tmp_path):
     rng = random.Random(3)
-    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "NA", "null", "a", "é", "🎵", "﻿"]
+    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "NA", "null", "a", "é", "🎵", "\ufeff"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(3000)] + ["long " * 50_000, None]
     schema = "first STRING, moment TIMESTAMP, last STRING"
     table = frame(spark, schema, [(text, at("2025-11-02T08:30:00.000001"), text) for text in texts])

@@ -55,6 +55,6 @@ def best_first() -> list[Column]:
     return [F.round("score", SCORE_DECIMALS).desc(), F.col("song_id")]
 
 
-def draw_order(stage: str, seed: int) -> list[Column]:
-    """A repeatable shuffle of songs. Each stage shuffles differently, so draws are independent."""
-    return [F.md5(F.concat(F.lit(f"{seed}:{stage}:"), "song_id")), F.col("song_id")]
+def lot(stage: str, seed: int) -> Column:
+    """A song's repeatable lot in a draw, in which the smallest win. Each stage has lots of its own."""
+    return F.unhex(F.md5(F.concat(F.lit(f"{seed}:{stage}:"), "song_id")))

@@ -1,5 +1,6 @@
 """K-means clusters of listeners by their mix of genres."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -7,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.operators.skew import spread
+LISTENERS_PER_PARTITION = 100_000
 
 # Iteration stops once no centre moves by more than this share of a listener's plays.
 TOLERANCE = 0.01
@@ -30,14 +31,15 @@ def genre_profiles(genre_counts: DataFrame, genre_ids: Sequence[int]) -> DataFra
 def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add ``cluster_id`` to materialized profiles.
 
-    K-means samples its first centres by position, so the rows are put in an order of their own. The
-    grouping then depends on the seed and the number of shuffle partitions, not on how input is stored.
+    K-means samples its first centres by position, so the rows get a layout that depends on nothing but
+    themselves. The same listeners and seed then give the same grouping on any cluster.
     """
-    if profiles.isEmpty():
+    partitions = math.ceil(profiles.count() / LISTENERS_PER_PARTITION)
+    if not partitions:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=TOLERANCE)
-    model = k_means.fit(spread(points, "user_name").sortWithinPartitions("user_name"))
+    model = k_means.fit(points.repartition(partitions, "user_name").sortWithinPartitions("user_name"))
     return model.transform(points).drop("features")
 
 

@@ -97,11 +97,17 @@ def with_preference(artist_counts: DataFrame) -> DataFrame:
 
 
 def preferences(song_counts: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each listener's taste for each artist they played, from their counts by song."""
+    """Each listener's share of and taste for each artist they played, from their counts by song."""
     artist_counts = materialize(listener_artist_counts(song_counts, songs))
     return with_preference(artist_counts).where("in_catalog").select(*PREFERENCE_COLUMNS)
 
 
+def tastes(song_counts: DataFrame, songs: DataFrame) -> DataFrame:
+    """``preferences`` without the shares. Unknown songs then don't matter, and few listeners make a light join."""
+    artist_counts = materialize(listener_artist_counts(song_counts, songs).where("in_catalog"))
+    return with_preference(artist_counts).select("user_name", "artist_id", "listen_count", "user_pref_score")
+
+
 def check_group(listeners: Sequence[str]) -> None:
     """Raise unless each listener can have a score column of their own. Column names ignore case."""
     if isinstance(listeners, str) or not listeners:
@@ -144,7 +150,7 @@ def feature_table(
         F.max(F.when(F.col("user_name") == listener, F.col("user_pref_score"))).alias(f"{listener}_score")
         for listener in listeners
     ]
-    tastes = preferences(counts.where("user_name IS NOT NULL"), songs).groupBy("artist_id").agg(*scores)
-    by_artist = artist_genres(artists, genres).join(tastes, "artist_id", "full")
+    member_scores = tastes(counts.where("user_name IS NOT NULL"), songs).groupBy("artist_id").agg(*scores)
+    by_artist = artist_genres(artists, genres).join(member_scores, "artist_id", "full")
     features = attach(songs.join(by_song, "song_id", "left"), by_artist, "artist_id", "left")
     return features.select(*SONG_FACTS, *RATIOS, *map(listener_column, listeners))

@@ -86,6 +86,15 @@ def distinct_values(rows: DataFrame, column: str, name: str | None = None) -> Da
     return rows.select(F.col(column).alias(name or column)).dropna().distinct()
 
 
+def first_loads(records: DataFrame) -> DataFrame:
+    """One listening record per listener, song and time: the first loaded. Among those, a skip goes first."""
+    precedence = F.expr("3 * unix_micros(loaded_at) - coalesce(int(skipped), -1)")
+    firsts = records.groupBy(*schemas.PLAY_IDENTITY).agg(
+        F.min_by("skipped", precedence).alias("skipped"), F.min("loaded_at").alias("loaded_at")
+    )
+    return firsts.select(*records.columns)
+
+
 def unseen_plays(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The plays of a materialized batch whose listener, song and time the stored table lacks.
 

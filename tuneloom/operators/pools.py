@@ -111,7 +111,7 @@ def rank_pools(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def draw(songs: DataFrame, keys: Sequence[str], count: int, stage: str, seed: int, rank: str = "") -> DataFrame:
     """A repeatable uniform sample of ``count`` songs per key, or all of them if there are fewer."""
-    return top_rows(songs, keys, scoring.draw_order(stage, seed), count, rank)
+    return top_rows(songs, keys, [scoring.lot(stage, seed)], count, rank)
 
 
 def pool_artists(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,9 +120,15 @@ def pool_artists(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
     return known.groupBy(*keys, "artist_id").agg(F.min("pool_rank").alias("best_pool_rank"))
 
 
-def unheard_songs(songs: DataFrame) -> DataFrame:
-    """The songs that discovery may offer."""
-    return songs.where("NOT is_listened_before AND artist_id IS NOT NULL").select("song_id", "artist_id")
+def discovery_lots(songs: DataFrame, seed: int) -> DataFrame:
+    """The songs of known artists with their lots for both draws of discovery, hashed once for all pools."""
+    lots = [scoring.lot(stage, seed).alias(f"{stage}_lot") for stage in ["limit", "discovery"]]
+    return songs.where("artist_id IS NOT NULL").select("song_id", "artist_id", *lots)
+
+
+def limit_candidates(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first draw of discovery, which leaves a fixed number of candidates per key."""
+    return top_rows(candidates, keys, ["limit_lot"], scoring.CANDIDATE_LIMIT)
 
 
 def discovery_candidates(pools: DataFrame, songs: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -131,9 +137,8 @@ def discovery_candidates(pools: DataFrame, songs: DataFrame, keys: Sequence[str]
     A song that misses the draw among its own artist's songs misses it in every pool. Drawing per
     artist first therefore changes nothing, and keeps a vast catalog from being copied to each pool.
     """
-    offered = draw(unheard_songs(songs), ["artist_id"], scoring.CANDIDATE_LIMIT, "limit", seed)
-    candidates = attach(pool_artists(spread(pools, *keys), keys), offered, "artist_id")
-    return draw(candidates, keys, scoring.CANDIDATE_LIMIT, "limit", seed)
+    offered = limit_candidates(discovery_lots(songs.where("NOT is_listened_before"), seed), ["artist_id"])
+    return limit_candidates(attach(pool_artists(spread(pools, *keys), keys), offered, "artist_id"), keys)
 
 
 def draw_playlists(pools: DataFrame, candidates: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -144,7 +149,7 @@ def draw_playlists(pools: DataFrame, candidates: DataFrame, keys: Sequence[str],
     """
     room = scoring.PLAYLIST_SIZE - F.when(F.col("discovery"), scoring.DISCOVERY_SIZE).otherwise(0)
     familiar = draw(pools, keys, scoring.PLAYLIST_SIZE, "pool", seed, "drawn").where(F.col("drawn") <= room)
-    discoveries = draw(candidates, keys, scoring.DISCOVERY_SIZE, "discovery", seed)
+    discoveries = top_rows(candidates, keys, ["discovery_lot"], scoring.DISCOVERY_SIZE)
     return familiar.selectExpr(*keys, "song_id", "'familiar' AS origin", "score").unionByName(
         discoveries.selectExpr(*keys, "song_id", "'discovery' AS origin"), allowMissingColumns=True
     )

@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups of any size."""
+"""Ranks and row numbers within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -21,8 +21,8 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int, ra
     if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
-        ranked = number_rows(rows, group, order, position)
-    return ranked.where(F.col(position) <= count).drop("_rank")
+        ranked = number_rows(rows, group, order, position).withColumn(position, F.col(position).try_cast("int"))
+    return ranked.where(f"{position} <= {count}").drop("_rank")
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
@@ -31,31 +31,20 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1. With no group columns, number the whole table."""
-    return running_total(rows, group, order, F.lit(1), name)
+    """Number all rows of each group from 1 in column ``name``. With no group, number the whole table.
 
-
-def running_total(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over each group's rows up to and including the current one.
-
-    The sorted table is cut into even slices that are summed in parallel. A row's total is its sum
-    within the slice plus that of the group's earlier slices. The cuts come from sampling, so they
-    are fixed in storage before both sums read them.
+    The table is sorted into even slices that number their rows in parallel, and each slice is then
+    shifted by the group's rows in earlier slices. The cuts come from sampling, so the slices are
+    materialized before they are counted.
     """
-    sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced).withColumn("_piece", F.struct("_slice", *group))
-
-    earlier = Window.partitionBy(*(F.col("_piece")[column] for column in group)).orderBy("_piece._slice")
-    carried = F.sum("_sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sliced.groupBy("_piece").agg(F.sum(value).alias("_sum"))
-    offsets = offsets.select("_piece", F.coalesce(carried, F.lit(0)).alias("_offset"))
-
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        attach(sliced.withColumn(name, F.sum(value).over(so_far)), offsets, "_piece")
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_piece", "_slice", "_offset")
-    )
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    serials = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(serials)).withColumn("_piece", F.struct("_slice", *group))
+
+    pieces = sliced.groupBy("_piece").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    so_far = Window.partitionBy(*(f"_piece.{column}" for column in group)).orderBy("_piece._slice")
+    shifts = pieces.select("_piece", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
+    return attach(sliced, shifts, "_piece").selectExpr(*rows.columns, f"_serial + _shift AS {name}")
 
 
 def leading_rows(wanted: DataFrame, numbered: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tuneloom import schemas
 from tuneloom.functions.times import release_week, utc_date
 from tuneloom.operators import answers
-from tuneloom.operators.ranking import first_rows, running_total
+from tuneloom.operators.ranking import first_rows, number_rows
+from tuneloom.operators.skew import attach
 from tuneloom.runtime import materialize
 
 # What counts as a release: its kinds, its market, and one catalog page of albums or tracks.
@@ -38,6 +39,13 @@ def list_albums(answered: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def first_listings(polled_albums: DataFrame, followed_artists: DataFrame) -> DataFrame:
+    """Each followed album's earliest listing among many polls, which is the only one that can supply a song."""
+    owners = watched_artists(followed_artists).groupBy("catalog_artist_id").agg(F.min("artist_id").alias("artist_id"))
+    followed = attach(polled_albums, owners, "catalog_artist_id")
+    return first_rows(followed, ["album_id"], ["response_id", "album_position"])
+
+
 def list_tracks(answered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per track with an id in each album's ``answer``, with the columns in ``keep``."""
     first_page = F.slice("answer.items", 1, PAGE_SIZE)
@@ -88,8 +96,8 @@ def late_albums(album_responses: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """Albums that some poll failed to list although their release week was already over.
 
     Pairing each album with its artist's polls would be quadratic for a much-polled artist. Instead,
-    albums and overdue polls share one timeline per artist and week, and a running count of the polls
-    gives each album the number it missed.
+    albums and overdue polls share one timeline per artist and week, and the polls that an album missed
+    are those ahead of it.
     """
     polls = answers.parse_answers(album_responses, schemas.ALBUMS_ANSWER).where("answer IS NOT NULL")
     polls = materialize(
@@ -109,21 +117,22 @@ def late_albums(album_responses: DataFrame, weeks: Sequence[date]) -> DataFrame:
         .select("catalog_artist_id", "album_id", "listing.*")
         .withColumn("week_start", release_week(weeks))
     )
-    albums = materialize(albums.where("week_start IS NOT NULL"))
-
     timeline = ["catalog_artist_id", "week_start"]
+    # A poll has no album id, and so comes after the albums that it was the first to list.
+    by_time = ["response_id", F.asc_nulls_last("album_id")]
+    albums = number_rows(albums.where("week_start IS NOT NULL"), timeline, by_time, "among_albums")
     overdue_polls = (
         polls.join(albums.select(*timeline).distinct(), "catalog_artist_id")
         .where(utc_date("fetched_at") >= F.date_add("week_start", 7))
-        .select(*timeline, "response_id", F.lit(1).alias("polls"))
+        .select(*timeline, "response_id")
     )
-    events = albums.withColumn("polls", F.lit(0)).unionByName(overdue_polls, allowMissingColumns=True)
-    counted = running_total(events, timeline, ["response_id", "polls"], F.col("polls"), "missed_polls")
-    return counted.where("polls = 0 AND missed_polls > 0").selectExpr(
+    events = albums.unionByName(overdue_polls, allowMissingColumns=True)
+    late = number_rows(events, timeline, by_time, "among_events").where("among_events > among_albums")
+    return late.selectExpr(
         "catalog_artist_id",
         "album_id",
         "release_date",
         "week_start",
         "fetched_at AS first_seen_at",
-        "missed_polls",
+        "among_events - among_albums AS missed_polls",
     )

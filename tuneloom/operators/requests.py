@@ -3,6 +3,8 @@
 Requests with the same members and settings form one group, which is computed once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tuneloom.operators import features, pools
 from tuneloom.operators.pools import SETTING
 from tuneloom.operators.ranking import leading_rows, number_rows, top_rows
 from tuneloom.operators.skew import attach, join_salted, spread
-from tuneloom.runtime import materialize
+from tuneloom.runtime import materialize, materialize_all, run_together
 
 GROUP = ["group_id"]
 GROUP_SETTINGS = ["group_id", *SETTING, "discovery", "member_count"]
@@ -42,12 +44,15 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     )
 
 
-def assign_groups(valid: DataFrame) -> DataFrame:
-    """Add ``group_id``, the smallest playlist id among equal requests. No genre becomes "*"."""
-    answerable = valid.where(~F.col("genre").eqNullSafe(scoring.ANY_GENRE))
-    settled = answerable.fillna({"genre": scoring.ANY_GENRE})
-    same = ["members", *SETTING, "discovery"]
-    return attach(settled, settled.groupBy(*same).agg(F.min("playlist_id").alias("group_id")), same)
+def with_genre_setting(valid: DataFrame) -> DataFrame:
+    """Write no genre as "*". A request for a genre literally called "*" names none, and so gets no songs."""
+    return valid.where(~F.col("genre").eqNullSafe(scoring.ANY_GENRE)).fillna({"genre": scoring.ANY_GENRE})
+
+
+def assign_groups(valid: DataFrame, settings: Sequence[str]) -> DataFrame:
+    """Add ``group_id``, the smallest playlist id among the requests with the same members and ``settings``."""
+    same = ["members", *settings]
+    return attach(valid, valid.groupBy(*same).agg(F.min("playlist_id").alias("group_id")), same)
 
 
 def seats_of(assigned: DataFrame) -> DataFrame:
@@ -56,14 +61,12 @@ def seats_of(assigned: DataFrame) -> DataFrame:
     return groups.select(*GROUP_SETTINGS, F.explode("members").alias("user_name"))
 
 
-def per_request(results: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Copy each group's results to every ``playlist_id`` that asked for them."""
-    return attach(assigned.select("playlist_id", "group_id"), results, "group_id").drop("group_id")
+def per_request(songs: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Copy each group's rows of songs to every ``playlist_id`` that asked for them."""
+    return join_salted(assigned.select("playlist_id", "group_id"), songs, GROUP, "song_id").drop("group_id")
 
 
-def group_tastes(
-    seats: DataFrame, preferences: DataFrame, eligible: DataFrame, scope: str
-) -> tuple[DataFrame, DataFrame]:
+def group_tastes(seats: DataFrame, tastes: DataFrame, eligible: DataFrame, scope: str) -> list[DataFrame]:
     """A group's summed taste for every artist, in sparse form, as two tables.
 
     The first has each group's ``baseline``, its taste for an artist that no member played: the sum
@@ -72,16 +75,16 @@ def group_tastes(
     """
     member = [scope, "user_name"]
     songs_by_artist = eligible.groupBy(scope, "artist_id").agg(F.count("*").alias("songs"))
-    played = join_salted(seats.select(*member).distinct(), preferences, ["user_name"], "artist_id")
+    played = join_salted(seats.select(*member).distinct(), tastes, ["user_name"], "artist_id")
     scores = attach(played, songs_by_artist, [scope, "artist_id"])
     scores = materialize(scores.select(*member, "artist_id", "user_pref_score", "songs"))
 
     median = F.percentile("user_pref_score", 0.5, F.col("songs")).cast(_EXACT).alias("median")
-    seated = materialize(attach(seats, scores.groupBy(*member).agg(median), member, "left"))
+    seated = attach(seats, scores.groupBy(*member).agg(median), member, "left")
     baselines = seated.groupBy(*GROUP_SETTINGS).agg(F.coalesce(F.sum("median"), F.lit(0)).alias("baseline"))
     lift = F.sum(F.col("user_pref_score").cast(_EXACT) - F.col("median")).alias("lift")
     lifts = join_salted(seated, scores, member, "artist_id").groupBy("group_id", "artist_id").agg(lift)
-    return baselines, lifts
+    return materialize_all(baselines, lifts)
 
 
 def _group_score() -> Column:
@@ -102,7 +105,7 @@ def setting_charts(eligible: DataFrame, seats: DataFrame) -> DataFrame:
     return number_rows(capped, SETTING, by_fit, "position")
 
 
-def shared_catalog_pools(seats: DataFrame, song_features: DataFrame, preferences: DataFrame) -> DataFrame:
+def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFrame) -> DataFrame:
     """Each group's pool, where song ratios and heard flags are those of all listeners together.
 
     Groups are never paired with the whole catalog. All artists that no member played share the
@@ -110,9 +113,11 @@ def shared_catalog_pools(seats: DataFrame, song_features: DataFrame, preferences
     overtaken from below if its artist's lift is negative. So a group's pool lies within the songs of
     its own artists and the top of the chart, read deeper by one cap per artist with a negative lift.
     """
-    eligible = materialize(pools.eligible_by_genre(song_features, and_overall=True))
-    charts = setting_charts(eligible, seats)
-    baselines, lifts = group_tastes(seats, preferences, eligible, "genre")
+    charts, (baselines, lifts) = run_together(
+        seats.sparkSession,
+        lambda: setting_charts(eligible, seats),
+        lambda: group_tastes(seats, tastes, eligible, "genre"),
+    )
 
     lowered = lifts.groupBy("group_id").agg(F.count_if(F.col("lift") < 0).alias("lowered"))
     depth = scoring.POOL_SIZE + scoring.SONGS_PER_ARTIST * F.coalesce("lowered", F.lit(0))
@@ -127,18 +132,37 @@ def shared_catalog_pools(seats: DataFrame, song_features: DataFrame, preferences
     return pools.best_songs(scored.select(*POOL_COLUMNS), GROUP)
 
 
-def group_songs(seats: DataFrame, song_counts: DataFrame, songs: DataFrame, group: list[str]) -> DataFrame:
+def group_songs(seats: DataFrame, song_counts: DataFrame, songs: DataFrame, group: Sequence[str]) -> DataFrame:
     """The rows of ``songs`` that each group has played, with ``plays`` and ratios over its members only."""
     played = join_salted(seats, song_counts.join(songs, "song_id"), ["user_name"], "song_id")
     counts = played.groupBy(*group, *songs.columns).agg(*features.summed_counts())
     return counts.select(*group, *songs.columns, "plays", *features.ratios())
 
 
-def own_play_pools(seats: DataFrame, played: DataFrame, preferences: DataFrame) -> DataFrame:
+def own_play_features(seats: DataFrame, song_counts: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each group's ``group_songs``, with how many members played the artist and their mean taste for it."""
+    by_artist = (
+        join_salted(seats, features.tastes(song_counts, songs), ["user_name"], "artist_id")
+        .groupBy("group_id", "artist_id")
+        .agg(F.count("*").alias("scored_members"), F.avg("user_pref_score").alias("mean_score"))
+    )
+    played = group_songs(seats, song_counts, songs.select("song_id", "artist_id"), GROUP)
+    return attach(played, by_artist, ["group_id", "artist_id"], "left").selectExpr(
+        "group_id",
+        "song_id",
+        "plays",
+        *features.RATIOS,
+        "artist_id",
+        "int(coalesce(scored_members, 0)) AS scored_members",
+        "mean_score",
+    )
+
+
+def own_play_pools(seats: DataFrame, played: DataFrame, tastes: DataFrame) -> DataFrame:
     """Each group's pool among the ``group_songs`` that it has played itself."""
     in_genre = (F.col("genre") == scoring.ANY_GENRE) | (F.col("genre") == F.col("genre_name"))
     eligible = played.where(scoring.is_eligible() & in_genre)
-    baselines, lifts = group_tastes(seats, preferences, eligible, "group_id")
+    baselines, lifts = group_tastes(seats, tastes, eligible, "group_id")
 
     popularity = eligible.groupBy("group_id").agg(F.avg("popularity").alias("mean_popularity"))
     songs = attach(eligible, baselines.select("group_id", "baseline").join(popularity, "group_id"), "group_id")
@@ -160,11 +184,9 @@ def unplayed_candidates(group_pools: DataFrame, played: DataFrame, songs: DataFr
     by_artist = ["group_id", "artist_id"]
     artists = pools.pool_artists(group_pools, GROUP).join(played.groupBy(*by_artist).count(), by_artist)
     wanted = artists.select(*by_artist, (F.col("count") + scoring.CANDIDATE_LIMIT).alias("depth"))
-    catalog = songs.where("artist_id IS NOT NULL").select("song_id", "artist_id")
-    shuffled = number_rows(catalog, ["artist_id"], scoring.draw_order("limit", seed), "position")
+    shuffled = number_rows(pools.discovery_lots(songs, seed), ["artist_id"], ["limit_lot"], "position")
     offered = leading_rows(spread(wanted, "group_id"), shuffled, ["artist_id"], scoring.CANDIDATE_LIMIT)
-    unplayed = offered.join(played, ["group_id", "song_id"], "left_anti")
-    return pools.draw(unplayed, GROUP, scoring.CANDIDATE_LIMIT, "limit", seed)
+    return pools.limit_candidates(offered.join(played, ["group_id", "song_id"], "left_anti"), GROUP)
 
 
 def pool_hits(group_pools: DataFrame, seats: DataFrame, later_plays: DataFrame) -> DataFrame:

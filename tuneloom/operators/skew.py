@@ -29,7 +29,7 @@ def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], split_by:
     """
     copies = few.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     shares = many.withColumn("_salt", F.expr(f"pmod(hash({split_by}), {SALTS})"))
-    return copies.join(shares, [*keys, "_salt"]).drop("_salt")
+    return spread(copies, *keys, "_salt").join(shares, [*keys, "_salt"]).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

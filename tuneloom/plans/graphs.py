@@ -11,7 +11,7 @@ from tuneloom.operators.genres import artist_genres
 from tuneloom.plans.audience import listener_profiles
 from tuneloom.plans.features import DEFAULT_GROUP
 from tuneloom.plans.history import exported_plays
-from tuneloom.runtime import materialize, run_together
+from tuneloom.runtime import materialize_all
 from tuneloom.sources.warehouse import Warehouse
 
 
@@ -34,9 +34,7 @@ def propagate_artist_genres(spark: SparkSession, data_dir: str, output_dir: str
     names = F.col("answer.artists.name")
     credited = joint.select(F.md5(F.to_json(F.sort_array(names))).alias("lineup"), F.explode(names).alias("artist"))
     credits = catalog.match_artists(credited.distinct(), artists).drop("artist").dropna().distinct()
-    return graphs.propagate_genres(
-        *run_together(spark, lambda: materialize(known_genres), lambda: materialize(credits))
-    )
+    return graphs.propagate_genres(*materialize_all(known_genres, credits))
 
 
 def group_artist_walk(

@@ -192,7 +192,7 @@ def new_releases_for_listeners(
     songs = warehouse.read("songs")
     batch = released_tracks(warehouse, released_between(date.fromisoformat(start), date.fromisoformat(end)))
     new = releases.as_unheard_songs(batch).join(songs, "song_id", "left_anti").select("song_id", "artist_id")
-    tastes = features.preferences(features.listener_song_counts(warehouse.read("listening_records")), songs)
+    tastes = features.tastes(features.listener_song_counts(warehouse.read("listening_records")), songs)
     offers = attach(tastes, top_rows(new, ["artist_id"], ["song_id"], size), "artist_id")
     picks = top_rows(offers, ["user_name"], [F.desc("listen_count"), "song_id"], size, "release_rank")
     return picks.select("user_name", "song_id", "artist_id", "user_pref_score", "release_rank")

@@ -11,9 +11,9 @@ from tuneloom.functions.times import played_before
 from tuneloom.operators import features, pools, requests
 from tuneloom.operators.genres import with_genre
 from tuneloom.operators.requests import GROUP
-from tuneloom.operators.skew import attach, join_salted
+from tuneloom.operators.skew import attach
 from tuneloom.plans.features import played_song_features
-from tuneloom.runtime import materialize
+from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.warehouse import Warehouse
 
 # Plays from this day on are held back when the recommender or a model is tested against the past.
@@ -27,7 +27,8 @@ def _checked_requests(warehouse: Warehouse) -> DataFrame:
 
 
 def _assigned_requests(warehouse: Warehouse) -> DataFrame:
-    return materialize(requests.assign_groups(_checked_requests(warehouse).where("verdict = 'ok'")))
+    valid = requests.with_genre_setting(_checked_requests(warehouse).where("verdict = 'ok'"))
+    return materialize(requests.assign_groups(valid, [*pools.SETTING, "discovery"]))
 
 
 def _member_song_counts(plays: DataFrame, seats: DataFrame) -> DataFrame:
@@ -36,8 +37,12 @@ def _member_song_counts(plays: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def _shared_catalog_pools(warehouse: Warehouse, seats: DataFrame, plays: DataFrame) -> DataFrame:
-    tastes = features.preferences(_member_song_counts(plays, seats), warehouse.read("songs"))
-    return requests.shared_catalog_pools(seats, played_song_features(warehouse, plays), tastes)
+    eligible, tastes = run_together(
+        warehouse.spark,
+        lambda: materialize(pools.eligible_by_genre(played_song_features(warehouse, plays), and_overall=True)),
+        lambda: features.tastes(_member_song_counts(plays, seats), warehouse.read("songs")),
+    )
+    return requests.shared_catalog_pools(seats, eligible, tastes)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,25 +90,11 @@ def request_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store each request's own view of the songs its members played as ``request_features``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     valid = _checked_requests(warehouse).where("verdict = 'ok'")
-    seats = valid.select("playlist_id", F.explode("members").alias("user_name"))
-    songs = warehouse.read("songs").select("song_id", "artist_id")
+    assigned = materialize(requests.assign_groups(valid, settings=[]))
+    seats = requests.seats_of(assigned)
     song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), seats))
-    tastes = (
-        join_salted(seats, features.preferences(song_counts, songs), ["user_name"], "artist_id")
-        .groupBy("playlist_id", "artist_id")
-        .agg(F.count("*").alias("scored_members"), F.avg("user_pref_score").alias("mean_score"))
-    )
-    played = requests.group_songs(seats, song_counts, songs, ["playlist_id"])
-    table = attach(played, tastes, ["playlist_id", "artist_id"], "left").selectExpr(
-        "playlist_id",
-        "song_id",
-        "plays",
-        *features.RATIOS,
-        "artist_id",
-        "int(coalesce(scored_members, 0)) AS scored_members",
-        "mean_score",
-    )
-    return warehouse.replace("request_features", table)
+    by_group = requests.own_play_features(seats, song_counts, warehouse.read("songs"))
+    return warehouse.replace("request_features", requests.per_request(by_group, assigned))
 
 
 def recommend_from_own_plays(
@@ -120,8 +111,11 @@ def recommend_from_own_plays(
     songs = songs.select("song_id", "artist_id", "genre_name", "popularity")
 
     song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), seats))
-    played = materialize(requests.group_songs(seats, song_counts, songs, requests.GROUP_SETTINGS))
-    tastes = features.preferences(song_counts, warehouse.read("songs"))
+    played, tastes = run_together(
+        spark,
+        lambda: materialize(requests.group_songs(seats, song_counts, songs, requests.GROUP_SETTINGS)),
+        lambda: features.tastes(song_counts, warehouse.read("songs")),
+    )
     ranked = materialize(requests.own_play_pools(seats, played, tastes))
     candidates = requests.unplayed_candidates(ranked.where("discovery"), played, warehouse.read("songs"), seed)
     drawn = pools.draw_playlists(ranked, candidates, GROUP, seed)
@@ -137,4 +131,4 @@ def backtest_request_pools(
     seats, plays = requests.seats_of(assigned), warehouse.read("listening_records")
     ranked = _shared_catalog_pools(warehouse, seats, plays.where(played_before(cutoff)))
     hits = requests.pool_hits(ranked, seats, plays.where(~played_before(cutoff)))
-    return requests.per_request(hits, assigned)
+    return attach(assigned.select("playlist_id", "group_id"), hits, GROUP).drop("group_id")

@@ -1,5 +1,8 @@
 WITH profiles AS MATERIALIZED {{listener_profiles}},
-members AS (FROM {{request_members}} LEFT JOIN (SELECT DISTINCT user_name, size, length FROM profiles) USING (user_name))
+members AS (
+    FROM {{request_members}}
+    LEFT JOIN (SELECT DISTINCT user_name, size, length FROM profiles) USING (user_name)
+)
 SELECT a.playlist_id, a.user_name AS user_a, b.user_name AS user_b,
        coalesce(a.size, 0) AS artists_a, coalesce(b.size, 0) AS artists_b,
        count(pb.artist_id) AS shared_artists,

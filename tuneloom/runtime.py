@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneloom.sources import folders
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,10 +19,15 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The longer jobs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_RUN_ID = uuid.uuid4().hex
+_scratch_folders: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -47,8 +55,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tuneloom-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the shared folder, which is removed when Spark's JVM ends."""
+    own_folder = f"{shared_folder(spark)}/tuneloom-{_RUN_ID}"
+    if own_folder not in _scratch_folders:
+        folders.make_temporary(spark, own_folder)
+        _scratch_folders.add(own_folder)
+    return f"{own_folder}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,6 +75,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as threads:

@@ -20,6 +20,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def make_temporary(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the JVM ends. A folder that already exists is left alone."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many folders deep a path lies below the root of its file system."""
     file_system, location = _locate(spark, path)

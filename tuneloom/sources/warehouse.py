@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom import schemas
@@ -54,17 +54,23 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace the table, and return what was stored."""
-        return self._replace(name, rows, logging.INFO)
+        version = self._version(name) + 1
+        folder = self._folder(name, version)
+        self._write(rows, folder, f"_version-{version}")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows that a job had to set aside, and log a warning if there are any."""
-        return self._replace(name, rows, logging.WARNING)
+        """Replace a table of rows that a job had to set aside, and log a warning if there are any."""
+        stored = self.replace(name, rows)
+        if count := stored.count():
+            log.warning("%s: %d rows, listed under %s", name, count, self.output_dir)
+        return stored
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. Appending again under the same ``label`` adds nothing."""
         folder = f"{self._folder(name, self._version(name))}/added-{label or uuid.uuid4().hex}"
         if not folders.find(self.spark, f"{folder}/_committed"):
-            log.info("%s: %d rows added", name, self._write(rows, folder, "_committed"))
+            self._write(rows, folder, "_committed")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,12 +79,13 @@ class Warehouse:
             rows = rows.join(self.read(name), list(key), "left_anti").select(*rows.columns)
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame) -> None:
         """Store new versions of some keys, one row each, at a cost that follows ``rows``, not the table.
 
-        Reading picks each key's newest version. Superseded ones are dropped now and then.
+        Reading picks each key's newest version, so storing one twice does no harm. Superseded versions
+        are dropped now and then.
         """
-        self.append(name, rows, label)
+        self.append(name, rows)
         if len(self._parts(name)) > UPSERTS_BETWEEN_COMPACTIONS:
             self.replace(name, self.read(name))
 
@@ -95,18 +102,10 @@ class Warehouse:
         key, version = schemas.UPSERT_KEYS[name]
         return first_rows(rows, key, [F.desc(version)])
 
-    def _replace(self, name: str, rows: DataFrame, level: int) -> DataFrame:
-        version = self._version(name) + 1
-        folder = self._folder(name, version)
-        count = self._write(rows, folder, f"_version-{version}")
-        log.log(level if count else logging.INFO, "%s: %d rows stored in %s", name, count, folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _write(self, rows: DataFrame, folder: str, marker: str) -> int:
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, marker: str) -> None:
+        rows.write.parquet(folder, mode="overwrite")
         folders.touch(self.spark, f"{folder}/{marker}")
-        return written.get["rows"]
+        log.info("Stored %s", folder)
 
     def _version(self, name: str) -> int:
         markers = folders.find(self.spark, f"{self.output_dir}/{name}/*/_version-*")

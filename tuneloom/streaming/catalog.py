@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tuneloom import schemas
 from tuneloom.operators import answers, releases
 from tuneloom.operators.ranking import first_rows
-from tuneloom.operators.skew import attach
 from tuneloom.plans.releases import FIRST_WEEK
 from tuneloom.runtime import materialize
 from tuneloom.sources.warehouse import Warehouse
@@ -29,10 +28,7 @@ def stream_new_releases(
     def store(responses: DataFrame, batch_id: int) -> None:
         answered = answers.parse_answers(responses, schemas.ALBUMS_ANSWER)
         listed = releases.list_albums(answered, ["catalog_artist_id", "response_id"]).where(recent)
-        # Only an album's first listing can supply a song, so only that one is expanded.
-        followed = releases.watched_artists(warehouse.read("followed_artists"))
-        owners = followed.groupBy("catalog_artist_id").agg(F.min("artist_id").alias("artist_id"))
-        albums = first_rows(attach(listed, owners, "catalog_artist_id"), ["album_id"], ["response_id", "album_position"])
+        albums = releases.first_listings(listed, warehouse.read("followed_artists"))
         with_tracks = answers.look_up(
             albums, "album_id", warehouse.read("album_track_responses"), schemas.ALBUM_TRACKS_ANSWER
         )
@@ -58,7 +54,7 @@ def stream_track_catalog(
         unusable = tracks.where("NOT usable").select("response_id", "track_id", "status")
         warehouse.append("unusable_track_answers", unusable, str(batch_id))
         newest = first_rows(tracks.where("usable"), ["track_id"], [F.desc("response_id")])
-        warehouse.upsert("latest_tracks", newest.select(*answers.TRACK_COLUMNS, "response_id"), str(batch_id))
+        warehouse.upsert("latest_tracks", newest.select(*answers.TRACK_COLUMNS, "response_id"))
 
     arriving = landing.read(spark, schemas.RESPONSE).withColumnRenamed("lookup_key", "track_id")
     landing.run(warehouse, "track_catalog", arriving, store)

@@ -3,13 +3,14 @@
 Plays can be loaded weeks late and all must count, so no stream here has a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom import schemas
 from tuneloom.functions.times import utc_week
 from tuneloom.operators import audience, features, history
-from tuneloom.operators.ranking import first_rows
 from tuneloom.runtime import materialize
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
@@ -18,7 +19,7 @@ _PLAYS = schemas.TABLES["listening_records"]
 
 
 def _upsert_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    warehouse.upsert(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), str(batch_id))
+    warehouse.upsert(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def _add_to_stored(warehouse: Warehouse, table: str, counts: DataFrame, touched: str, batch_id: int) -> DataFrame:
@@ -49,7 +50,7 @@ def stream_distinct_plays(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def store(plays: DataFrame, batch_id: int) -> None:
-        firsts = first_rows(plays, schemas.PLAY_IDENTITY, ["loaded_at", F.desc("skipped")])
+        firsts = history.first_loads(plays)
         if warehouse.has("distinct_plays"):
             firsts = history.unseen_plays(materialize(firsts), warehouse.read("distinct_plays"))
         warehouse.append("distinct_plays", firsts.sortWithinPartitions("played_at"), str(batch_id))
@@ -70,12 +71,7 @@ def stream_song_ratios(spark: SparkSession, data_dir: str | None, output_dir: st
         .agg(*features.play_counts(), F.max("played_at").alias("last_played_at"))
         .select("song_id", "plays", *features.ratios(), "last_played_at")
     )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only if the batch is read, even one that is already stored.
-        _upsert_batch(warehouse, "song_ratios", materialize(changed), batch_id)
-
-    landing.run(warehouse, "song_ratios", ratios, store)
+    landing.run(warehouse, "song_ratios", ratios, partial(_upsert_batch, warehouse, "song_ratios"))
     return warehouse.read_or_empty("song_ratios").drop("batch_id")
 
 
