@@ -7,13 +7,23 @@ from tests import awkward
 from tests.support import Workspace, write_tables
 from tuneloom.runtime import build_session
 
+# The tests run thousands of tiny Spark jobs, for which quick compilation beats fast code.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xmn256m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-Xmn256m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, so that any result that depends on the session's zone shows up as wrong.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -53,7 +53,9 @@ def test_a_song_keeps_the_names_of_its_earliest_play(workspace):
     assert len(workspace.stored("listening_records")) == 3
 
 
-def test_merging_plays_adds_each_new_one_once_even_after_a_stop(workspace):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_merging_plays_adds_each_new_one_once_even_after_a_stop(workspace, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tuneloom.operators.history.SMALL_BATCH_PLAYS", broadcast_limit)
     exported = [
         record("old", ts="2025-05-01T14:00:00+02:00"),
         record("untimed", ts=None),

@@ -1,8 +1,10 @@
 """Every job whose result SQL can state returns exactly that, on the sample tables and on hostile ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, run_sql
 from tuneloom.cli import find_jobs
 from tuneloom.plans import sql
 
@@ -21,24 +23,36 @@ STATEMENTS_WITHOUT_IDS = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected jobs, running a few at a time since one alone leaves most cores idle on small tables."""
+
+    def run(job):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    selected = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {job: threads.submit(run, job) for job in dict.fromkeys(selected)}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_sql(spark, data_dir, job):
+def test_job_agrees_with_sql(runs, data_dir, job):
     expected = run_sql(data_dir, sql.statement(STATEMENTS[job]))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+    assert_same_rows(runs[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS_WITHOUT_IDS)
-def test_job_agrees_with_sql_and_gives_each_artist_one_id(spark, data_dir, job):
-    result = JOBS[job](spark, data_dir)
-    assert_same_rows(result.drop("artist_id"), run_sql(data_dir, sql.statement(STATEMENTS_WITHOUT_IDS[job])))
-
-    artists = result.select("artist_id", "artist_name").dropna("all").distinct()
-    for column in artists.columns:
-        found = values(artists, column)
-        assert found and None not in found and len(set(found)) == len(found)
+def test_job_agrees_with_sql_and_gives_each_artist_one_id(runs, data_dir, job):
+    result = runs[job].result()
+    assert_same_rows(result.drop_columns("artist_id"), run_sql(data_dir, sql.statement(STATEMENTS_WITHOUT_IDS[job])))
+
+    artists = set(zip(result["artist_id"].to_pylist(), result["artist_name"].to_pylist())) - {(None, None)}
+    ids, names = ({artist[field] for artist in artists} - {None} for field in (0, 1))
+    assert len(ids) == len(names) == len(artists) > 0

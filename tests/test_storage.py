@@ -2,6 +2,7 @@ import logging
 import random
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,17 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert stored.count() == 3 and all(shared in path for path in stored.inputFiles())
 
 
+def test_a_scratch_block_removes_only_what_was_made_in_it(spark):
+    def exists(stored):
+        return all(Path(urlparse(uri).path).exists() for uri in stored.inputFiles())
+
+    before = runtime.materialize(spark.range(1))
+    with runtime.short_lived_scratch(spark):
+        within = runtime.materialize(spark.range(1))
+        assert exists(within)
+    assert exists(before) and exists(runtime.materialize(spark.range(1))) and not exists(within)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

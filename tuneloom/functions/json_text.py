@@ -19,6 +19,11 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> Da
     return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
+def parse_each(entries: Column | str, schema: str) -> Column:
+    """Parse every entry of an array of JSON texts. One that is no object has only null fields."""
+    return F.transform(entries, lambda entry: F.from_json(entry, schema))
+
+
 def holds_only_text(text: Column | str) -> Column:
     """Whether JSON text is an array whose entries are all strings or nulls."""
     return F.schema_of_variant(F.try_parse_json(text)).isin("ARRAY<STRING>", "ARRAY<VOID>")

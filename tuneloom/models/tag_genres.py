@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 # Words are hashed, so the model has a fixed size however many distinct tags there are.
 HASHED_WORDS = 2**13
 
-# Most hash slots stay empty, and full add-one smoothing would drown the counts of a small genre.
-SMOOTHING = 0.01
-
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Learn from rows with ``genres`` and ``genre_id``."""
+    """Learn from rows with ``genres`` and ``genre_id``. The complement form keeps small genres in the race."""
     labels = StringIndexer(inputCol="genre_id", outputCol="label").fit(training)
     stages = [
         RegexTokenizer(inputCol="genres", outputCol="words", pattern=r"[\p{L}\p{N}&]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
-        NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
+        NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(training))

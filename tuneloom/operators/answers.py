@@ -67,7 +67,7 @@ def with_track_fields(answers: DataFrame) -> DataFrame:
     tracks = answers.select(
         "*",
         F.col("answer.name").alias("track_name"),
-        F.get("answer.artists", 0)["name"].alias("artist"),
+        F.from_json(F.get("answer.artists", 0), schemas.ARTIST_ITEM)["name"].alias("artist"),
         F.col("answer.album.name").alias("album"),
         F.col("answer.album.id").alias("album_id"),
         "answer.duration_ms",

@@ -93,12 +93,15 @@ def newly_heard_songs(songs: DataFrame, plays: DataFrame) -> DataFrame:
     by_listener = plays.groupBy("song_id", "user_name").agg(
         F.count("*").alias("plays"), F.min("played_at").alias("played_at")
     )
-    by_song = by_listener.groupBy("song_id").agg(
+    # Catalyst moves the semi join below the aggregate if the unheard songs are few enough to broadcast.
+    unheard = songs.where("NOT is_listened_before").select("song_id", "artist_id")
+    of_unheard = by_listener.join(unheard, "song_id", "left_semi")
+    by_song = of_unheard.groupBy("song_id").agg(
         F.sum("plays").alias("plays"),
         F.count("*").alias("listener_count"),
         F.min("played_at").alias("first_played_at"),
     )
-    return songs.where("NOT is_listened_before").select("song_id", "artist_id").join(by_song, "song_id")
+    return unheard.join(by_song, "song_id")
 
 
 def cut_into_chunks(rows: DataFrame, order_by: str, size: int) -> DataFrame:

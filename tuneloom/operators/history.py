@@ -9,6 +9,8 @@ from tuneloom.functions.text import last_word, song_id_of
 from tuneloom.functions.times import parse_instant
 from tuneloom.operators.skew import join_null_safe
 
+SMALL_BATCH_PLAYS = 200_000
+
 
 def is_history_file(path: Column) -> Column:
     """Whether a path is ``<folder>/<name>.json`` with "audio", in any case, in the name."""
@@ -98,12 +100,12 @@ def first_loads(records: DataFrame) -> DataFrame:
 def unseen_plays(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The plays of a materialized batch whose listener, song and time the stored table lacks.
 
-    The stored table dwarfs the batch. Only its rows in the batch's time span are read, and they are
-    matched against the batch first, which takes no shuffle if the batch is small enough to broadcast.
+    The stored table dwarfs the batch, so only its rows in the batch's time span are read. A small batch
+    is also broadcast to pick out its matches, and then the stored table is never shuffled.
     """
-    span = batch.agg(F.unix_micros(F.min("played_at")), F.unix_micros(F.max("played_at"))).first()
+    size, *span = batch.selectExpr("count(*)", "unix_micros(min(played_at))", "unix_micros(max(played_at))").first()
     earliest, latest = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    nearby = stored.where(F.col("played_at").isNull() | F.col("played_at").between(earliest, latest))
-    seen = join_null_safe(nearby, batch, schemas.PLAY_IDENTITY, "left_semi")
-    seen = seen.select(*schemas.PLAY_IDENTITY).distinct()
-    return join_null_safe(batch, seen, schemas.PLAY_IDENTITY, "left_anti")
+    seen = stored.where(F.col("played_at").isNull() | F.col("played_at").between(earliest, latest))
+    if size <= SMALL_BATCH_PLAYS:
+        seen = join_null_safe(seen, F.broadcast(batch), schemas.PLAY_IDENTITY, "left_semi")
+    return join_null_safe(batch, seen.select(*schemas.PLAY_IDENTITY).distinct(), schemas.PLAY_IDENTITY, "left_anti")

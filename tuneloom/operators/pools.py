@@ -24,14 +24,6 @@ def check_time_of_day(time_of_day: str) -> None:
         raise ValueError(f"Unknown time of day {time_of_day!r}; expected one of {', '.join(TIMES_OF_DAY)}.")
 
 
-def eligible_in_genre(features: DataFrame, genre: str | None) -> DataFrame:
-    """The eligible songs of one ``genre``, or all of them for None."""
-    eligible = features.where(scoring.is_eligible())
-    if genre is None or genre == scoring.ANY_GENRE:
-        return eligible.withColumn("genre", F.lit(scoring.ANY_GENRE))
-    return eligible.where(F.col("genre_name") == genre).withColumn("genre", F.col("genre_name"))
-
-
 def eligible_by_genre(features: DataFrame, and_overall: bool = False) -> DataFrame:
     """The eligible songs under their own ``genre`` and, if ``and_overall``, again under "*"."""
     genre = F.col("genre_name")
@@ -40,6 +32,13 @@ def eligible_by_genre(features: DataFrame, and_overall: bool = False) -> DataFra
     return features.where(scoring.is_eligible()).withColumn("genre", genre).where("genre IS NOT NULL")
 
 
+def eligible_in_genre(features: DataFrame, genre: str | None) -> DataFrame:
+    """The eligible songs of one ``genre``, or all of them for None or "*"."""
+    if genre is None or genre == scoring.ANY_GENRE:
+        return eligible_by_genre(features, and_overall=True).where(F.col("genre") == scoring.ANY_GENRE)
+    return eligible_by_genre(features).where(F.col("genre") == genre)
+
+
 def genre_statistics(eligible: DataFrame, listeners: Sequence[str] = ()) -> DataFrame:
     """Per ``genre``: its eligible songs, each listener's median score (0 if none) and the mean popularity.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom import schemas
+from tuneloom.functions.json_text import parse_each
 from tuneloom.functions.times import release_week, utc_date
 from tuneloom.operators import answers
 from tuneloom.operators.ranking import first_rows, number_rows
@@ -30,7 +31,7 @@ def watched_artists(followed_artists: DataFrame) -> DataFrame:
 def list_albums(answered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per album or single in each ``answer`` that is on sale in the market, with ``keep``."""
     on_sale = F.filter(
-        "answer.items",
+        parse_each("answer.items", schemas.ALBUM_ITEM),
         lambda item: item["album_group"].isin(*ALBUM_GROUPS) & F.array_contains(item["markets"], MARKET),
     )
     albums = answered.select(*keep, F.posexplode(F.slice(on_sale, 1, PAGE_SIZE)).alias("album_position", "item"))
@@ -48,7 +49,7 @@ def first_listings(polled_albums: DataFrame, followed_artists: DataFrame) -> Dat
 
 def list_tracks(answered: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per track with an id in each album's ``answer``, with the columns in ``keep``."""
-    first_page = F.slice("answer.items", 1, PAGE_SIZE)
+    first_page = parse_each(F.slice("answer.items", 1, PAGE_SIZE), schemas.TRACK_ITEM)
     tracks = answered.select(*keep, F.posexplode(first_page).alias("track_position", "item"))
     return tracks.where("item.id IS NOT NULL").selectExpr(
         *keep,
@@ -92,6 +93,18 @@ def audit_weeks(calendar: DataFrame, tracks: DataFrame, songs: DataFrame) -> Dat
     return counts.withColumn("is_empty", F.col("rows_tried") == 0)
 
 
+def _first_sightings(polls: DataFrame) -> DataFrame:
+    items = F.posexplode(parse_each("answer.items", schemas.ALBUM_ITEM)).alias("position", "item")
+    earliest = F.min(F.struct("response_id", "position", "item.release_date", "fetched_at"))
+    return (
+        polls.select("*", items)
+        .where("item.id IS NOT NULL")
+        .groupBy("catalog_artist_id", F.col("item.id").alias("album_id"))
+        .agg(earliest.alias("sighting"))
+        .select("catalog_artist_id", "album_id", "sighting.*")
+    )
+
+
 def late_albums(album_responses: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """Albums that some poll failed to list although their release week was already over.
 
@@ -99,24 +112,10 @@ def late_albums(album_responses: DataFrame, weeks: Sequence[date]) -> DataFrame:
     albums and overdue polls share one timeline per artist and week, and the polls that an album missed
     are those ahead of it.
     """
-    polls = answers.parse_answers(album_responses, schemas.ALBUMS_ANSWER).where("answer IS NOT NULL")
-    polls = materialize(
-        polls.selectExpr(
-            "lookup_key AS catalog_artist_id",
-            "response_id",
-            "fetched_at",
-            "transform(answer.items, item -> struct(item.id AS album_id, item.release_date)) AS items",
-        )
-    )
-    earliest = F.min(F.struct("response_id", "position", "item.release_date", "fetched_at"))
-    albums = (
-        polls.select("*", F.posexplode("items").alias("position", "item"))
-        .where("item.album_id IS NOT NULL")
-        .groupBy("catalog_artist_id", "item.album_id")
-        .agg(earliest.alias("listing"))
-        .select("catalog_artist_id", "album_id", "listing.*")
-        .withColumn("week_start", release_week(weeks))
-    )
+    readable = answers.parse_answers(album_responses, schemas.LIST_ANSWER).where("answer IS NOT NULL")
+    polls = materialize(readable.withColumnRenamed("lookup_key", "catalog_artist_id"))
+    albums = _first_sightings(polls).withColumn("week_start", release_week(weeks))
+
     timeline = ["catalog_artist_id", "week_start"]
     # A poll has no album id, and so comes after the albums that it was the first to list.
     by_time = ["response_id", F.asc_nulls_last("album_id")]

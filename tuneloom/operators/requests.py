@@ -1,24 +1,24 @@
-"""Pools and candidates for many groups at once, each with its own members and settings.
+"""Pools and candidates for many requests at once, each with its own members and settings.
 
-Requests with the same members and settings form one group, which is computed once.
+Nothing is computed twice. Requests with the same members form a *party*, and those of a party that
+also have the same settings form a *group*. A *seat* is one member of one group.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions import scoring
 from tuneloom.functions.times import TIMES_OF_DAY
-from tuneloom.operators import features, pools
+from tuneloom.operators import pools
 from tuneloom.operators.pools import SETTING
 from tuneloom.operators.ranking import leading_rows, number_rows, top_rows
 from tuneloom.operators.skew import attach, join_salted, spread
 from tuneloom.runtime import materialize, materialize_all, run_together
 
 GROUP = ["group_id"]
-GROUP_SETTINGS = ["group_id", *SETTING, "discovery", "member_count"]
-POOL_COLUMNS = ["group_id", "discovery", "song_id", "artist_id", "score"]
+GROUP_SETTINGS = ["group_id", "party_id", *SETTING, "discovery", "member_count"]
 
 # Members' scores are added as decimals, so a sum doesn't depend on the order in which tasks finish.
 _EXACT = "DECIMAL(18, 17)"
@@ -44,58 +44,72 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_genre_setting(valid: DataFrame) -> DataFrame:
-    """Write no genre as "*". A request for a genre literally called "*" names none, and so gets no songs."""
-    return valid.where(~F.col("genre").eqNullSafe(scoring.ANY_GENRE)).fillna({"genre": scoring.ANY_GENRE})
+def _with_shared_id(requests: DataFrame, same: Sequence[str], name: str) -> DataFrame:
+    return attach(requests, requests.groupBy(*same).agg(F.min("playlist_id").alias(name)), same)
 
 
-def assign_groups(valid: DataFrame, settings: Sequence[str]) -> DataFrame:
-    """Add ``group_id``, the smallest playlist id among the requests with the same members and ``settings``."""
-    same = ["members", *settings]
-    return attach(valid, valid.groupBy(*same).agg(F.min("playlist_id").alias("group_id")), same)
+def assign_parties(valid: DataFrame) -> DataFrame:
+    """Add ``party_id``: the smallest playlist id among the requests with the same members."""
+    return _with_shared_id(valid, ["members"], "party_id")
+
+
+def assign_groups(valid: DataFrame) -> DataFrame:
+    """Add ``party_id`` and ``group_id``, and write no genre as "*".
+
+    A request for a genre literally called "*" names an unknown genre, and so gets no songs.
+    """
+    settled = valid.where(~F.col("genre").eqNullSafe(scoring.ANY_GENRE)).fillna({"genre": scoring.ANY_GENRE})
+    return _with_shared_id(assign_parties(settled), ["party_id", *SETTING, "discovery"], "group_id")
 
 
 def seats_of(assigned: DataFrame) -> DataFrame:
     """One row per group and member, with the group's settings."""
-    groups = assigned.where("playlist_id = group_id")
-    return groups.select(*GROUP_SETTINGS, F.explode("members").alias("user_name"))
+    return assigned.where("playlist_id = group_id").select(*GROUP_SETTINGS, F.explode("members").alias("user_name"))
+
+
+def members_of(assigned: DataFrame) -> DataFrame:
+    """One row per party and member."""
+    return assigned.where("playlist_id = party_id").select("party_id", F.explode("members").alias("user_name"))
 
 
-def per_request(songs: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Copy each group's rows of songs to every ``playlist_id`` that asked for them."""
-    return join_salted(assigned.select("playlist_id", "group_id"), songs, GROUP, "song_id").drop("group_id")
+def per_request(songs: DataFrame, assigned: DataFrame, owner: str = "group_id") -> DataFrame:
+    """Copy the song rows of each group, or other ``owner``, to every ``playlist_id`` that belongs to it."""
+    return join_salted(assigned.select("playlist_id", owner), songs, [owner], "song_id").drop(owner)
 
 
-def group_tastes(seats: DataFrame, tastes: DataFrame, eligible: DataFrame, scope: str) -> list[DataFrame]:
+def group_tastes(seats: DataFrame, tastes: DataFrame, eligible: DataFrame, scope: Sequence[str]) -> list[DataFrame]:
     """A group's summed taste for every artist, in sparse form, as two tables.
 
     The first has each group's ``baseline``, its taste for an artist that no member played: the sum
-    of the members' medians over the eligible songs that share its ``scope`` column. The second has
+    of the members' medians over the eligible songs that share its ``scope`` columns. The second has
     the ``lift`` above that baseline, possibly negative, for each artist that a member did play.
     """
-    member = [scope, "user_name"]
-    songs_by_artist = eligible.groupBy(scope, "artist_id").agg(F.count("*").alias("songs"))
+    member, artist = [*scope, "user_name"], [*scope, "artist_id"]
     played = join_salted(seats.select(*member).distinct(), tastes, ["user_name"], "artist_id")
-    scores = attach(played, songs_by_artist, [scope, "artist_id"])
+    scores = attach(played, eligible.groupBy(*artist).agg(F.count("*").alias("songs")), artist)
     scores = materialize(scores.select(*member, "artist_id", "user_pref_score", "songs"))
 
     median = F.percentile("user_pref_score", 0.5, F.col("songs")).cast(_EXACT).alias("median")
     seated = attach(seats, scores.groupBy(*member).agg(median), member, "left")
-    baselines = seated.groupBy(*GROUP_SETTINGS).agg(F.coalesce(F.sum("median"), F.lit(0)).alias("baseline"))
-    lift = F.sum(F.col("user_pref_score").cast(_EXACT) - F.col("median")).alias("lift")
+    baselines = seated.groupBy(*GROUP_SETTINGS).agg(F.expr("double(coalesce(sum(median), 0)) AS baseline"))
+    lift = F.expr(f"double(sum(CAST(user_pref_score AS {_EXACT}) - median)) AS lift")
     lifts = join_salted(seated, scores, member, "artist_id").groupBy("group_id", "artist_id").agg(lift)
     return materialize_all(baselines, lifts)
 
 
-def _group_score() -> Column:
-    taste = (F.col("baseline") + F.coalesce("lift", F.lit(0))).cast("double") / F.col("member_count")
-    return scoring.song_score(F.col("fit"), taste)
+def scored(songs: DataFrame) -> DataFrame:
+    """The ``score`` of rows with a song's time ``fit``, its group's ``baseline`` and any ``lift``."""
+    taste = (F.col("baseline") + F.coalesce("lift", F.lit(0.0))) / F.col("member_count")
+    score = scoring.song_score(F.col("fit"), taste).alias("score")
+    return songs.select("group_id", "party_id", "discovery", "song_id", "artist_id", score)
 
 
 def setting_charts(eligible: DataFrame, seats: DataFrame) -> DataFrame:
     """For each requested setting, each artist's best familiar songs, with their ``position`` by time fit.
 
-    Taste is the same for all songs of an artist, so the cap picks the same songs for every group.
+    Taste is the same for all songs of an artist, so the cap picks the same songs for every group. Fits
+    are compared unrounded here. That matters only if two different shares agree to eight decimals, which
+    takes a song with over 15,000 plays; then the better fit, not the smaller id, makes the cut.
     """
     familiar = pools.familiar_songs(pools.with_genre_statistics(eligible))
     wanted = attach(familiar, seats.select(*SETTING).distinct(), SETTING, "left_semi")
@@ -116,7 +130,7 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
     charts, (baselines, lifts) = run_together(
         seats.sparkSession,
         lambda: setting_charts(eligible, seats),
-        lambda: group_tastes(seats, tastes, eligible, "genre"),
+        lambda: group_tastes(seats, tastes, eligible, ["genre"]),
     )
 
     lowered = lifts.groupBy("group_id").agg(F.count_if(F.col("lift") < 0).alias("lowered"))
@@ -127,66 +141,7 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
 
     own_artists = spread(attach(lifts, baselines, "group_id"), "group_id", "artist_id")
     by_own = attach(own_artists, charts.drop("position"), [*SETTING, "artist_id"])
-
-    scored = by_own.unionByName(by_others, allowMissingColumns=True).withColumn("score", _group_score())
-    return pools.best_songs(scored.select(*POOL_COLUMNS), GROUP)
-
-
-def group_songs(seats: DataFrame, song_counts: DataFrame, songs: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The rows of ``songs`` that each group has played, with ``plays`` and ratios over its members only."""
-    played = join_salted(seats, song_counts.join(songs, "song_id"), ["user_name"], "song_id")
-    counts = played.groupBy(*group, *songs.columns).agg(*features.summed_counts())
-    return counts.select(*group, *songs.columns, "plays", *features.ratios())
-
-
-def own_play_features(seats: DataFrame, song_counts: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each group's ``group_songs``, with how many members played the artist and their mean taste for it."""
-    by_artist = (
-        join_salted(seats, features.tastes(song_counts, songs), ["user_name"], "artist_id")
-        .groupBy("group_id", "artist_id")
-        .agg(F.count("*").alias("scored_members"), F.avg("user_pref_score").alias("mean_score"))
-    )
-    played = group_songs(seats, song_counts, songs.select("song_id", "artist_id"), GROUP)
-    return attach(played, by_artist, ["group_id", "artist_id"], "left").selectExpr(
-        "group_id",
-        "song_id",
-        "plays",
-        *features.RATIOS,
-        "artist_id",
-        "int(coalesce(scored_members, 0)) AS scored_members",
-        "mean_score",
-    )
-
-
-def own_play_pools(seats: DataFrame, played: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Each group's pool among the ``group_songs`` that it has played itself."""
-    in_genre = (F.col("genre") == scoring.ANY_GENRE) | (F.col("genre") == F.col("genre_name"))
-    eligible = played.where(scoring.is_eligible() & in_genre)
-    baselines, lifts = group_tastes(seats, tastes, eligible, "group_id")
-
-    popularity = eligible.groupBy("group_id").agg(F.avg("popularity").alias("mean_popularity"))
-    songs = attach(eligible, baselines.select("group_id", "baseline").join(popularity, "group_id"), "group_id")
-    admitted = songs.where(~F.col("underground") | scoring.is_underground())
-    scored = (
-        attach(admitted, lifts, ["group_id", "artist_id"], "left")
-        .withColumn("fit", scoring.time_fit(F.col("time_of_day")))
-        .withColumn("score", _group_score())
-    )
-    return pools.rank_pools(scored.select(*POOL_COLUMNS), GROUP)
-
-
-def unplayed_candidates(group_pools: DataFrame, played: DataFrame, songs: DataFrame, seed: int) -> DataFrame:
-    """For each pool, a draw of its artists' songs that no member has played.
-
-    Each artist's songs are read in draw order, just far enough to fill the draw even if the group's
-    own songs all come first.
-    """
-    by_artist = ["group_id", "artist_id"]
-    artists = pools.pool_artists(group_pools, GROUP).join(played.groupBy(*by_artist).count(), by_artist)
-    wanted = artists.select(*by_artist, (F.col("count") + scoring.CANDIDATE_LIMIT).alias("depth"))
-    shuffled = number_rows(pools.discovery_lots(songs, seed), ["artist_id"], ["limit_lot"], "position")
-    offered = leading_rows(spread(wanted, "group_id"), shuffled, ["artist_id"], scoring.CANDIDATE_LIMIT)
-    return pools.limit_candidates(offered.join(played, ["group_id", "song_id"], "left_anti"), GROUP)
+    return pools.best_songs(scored(by_own.unionByName(by_others, allowMissingColumns=True)), GROUP)
 
 
 def pool_hits(group_pools: DataFrame, seats: DataFrame, later_plays: DataFrame) -> DataFrame:

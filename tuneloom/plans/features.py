@@ -36,11 +36,15 @@ def stored_features(warehouse: Warehouse, listeners: Sequence[str]) -> DataFrame
     return warehouse.replace("song_features", group_features(warehouse, listeners))
 
 
+def songs_with_genres(warehouse: Warehouse) -> DataFrame:
+    """The song table with each song's ``genre_id`` and ``genre_name``."""
+    return with_genre(warehouse.read("songs"), warehouse.read("artists"), warehouse.read("genres"))
+
+
 def played_song_features(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
     """The features that don't depend on a group, for the songs that have any of the given plays."""
-    songs = with_genre(*map(warehouse.read, ["songs", "artists", "genres"]))
-    facts = songs.select("song_id", "artist_id", "genre_name", "popularity", "is_listened_before")
-    return facts.join(features.song_ratios(plays), "song_id")
+    facts = ["song_id", "artist_id", "genre_name", "popularity", "is_listened_before"]
+    return songs_with_genres(warehouse).select(*facts).join(features.song_ratios(plays), "song_id")
 
 
 def song_play_ratios(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom import schemas
+from tuneloom.functions.json_text import parse_each
 from tuneloom.operators import answers, catalog, graphs
 from tuneloom.operators.genres import artist_genres
 from tuneloom.plans.audience import listener_profiles
@@ -31,8 +32,8 @@ def propagate_artist_genres(spark: SparkSession, data_dir: str, output_dir: str
     )
     tracks = answers.deciding_responses(warehouse.read("track_responses"))
     joint = answers.parse_answers(tracks, schemas.TRACK_ANSWER).where("size(answer.artists) > 1")
-    names = F.col("answer.artists.name")
-    credited = joint.select(F.md5(F.to_json(F.sort_array(names))).alias("lineup"), F.explode(names).alias("artist"))
+    lineups = joint.select(F.sort_array(parse_each("answer.artists", schemas.ARTIST_ITEM)["name"]).alias("names"))
+    credited = lineups.withColumn("lineup", F.md5(F.to_json("names"))).selectExpr("lineup", "explode(names) AS artist")
     credits = catalog.match_artists(credited.distinct(), artists).drop("artist").dropna().distinct()
     return graphs.propagate_genres(*materialize_all(known_genres, credits))
 

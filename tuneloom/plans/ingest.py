@@ -84,6 +84,7 @@ def exports_to_playlist(
         lambda: warehouse.replace("listening_records", as_listening_records(plays)),
         lambda: _reclassify_artists(warehouse),
         lambda: store_rebuilt_songs(warehouse, plays, weeks),
+        lambda: store_catalog_tracks(warehouse, history.distinct_values(plays, "song_id", "track_id")),
     )
 
     same_warehouse = (spark, data_dir, warehouse.output_dir)

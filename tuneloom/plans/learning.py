@@ -11,6 +11,7 @@ from tuneloom.functions.times import played_before
 from tuneloom.models import artist_neighbours, skip_risk, tag_genres, taste_clusters, zero_shot
 from tuneloom.operators import features, genres
 from tuneloom.plans.enrichment import tag_artists
+from tuneloom.plans.features import songs_with_genres
 from tuneloom.plans.requests import HOLDOUT_START
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.warehouse import Warehouse
@@ -133,7 +134,7 @@ def cluster_listeners(
     """Sort listeners into taste clusters by their genre mix, and store the means as ``taste_clusters``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     genre_ids = list(genres.genre_labels(warehouse.read("genres")))
-    songs = genres.with_genre(*map(warehouse.read, ["songs", "artists", "genres"])).where("genre_name IS NOT NULL")
+    songs = songs_with_genres(warehouse).where("genre_name IS NOT NULL")
     genre_counts = features.listener_song_counts(warehouse.read("listening_records")).join(songs, "song_id")
     profiles = materialize(taste_clusters.genre_profiles(genre_counts, genre_ids))
     clustered = taste_clusters.assign_clusters(profiles, clusters, seed)

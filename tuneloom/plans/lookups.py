@@ -36,7 +36,7 @@ def _wanted_keys(warehouse: Warehouse, service: str, export_dir: str | None) ->
         keys = warehouse.read("followed_artists").select("catalog_artist_id")
     elif service == "album_tracks":
         newest = answers.deciding_responses(warehouse.read("album_responses"))
-        keys = releases.list_albums(answers.parse_answers(newest, schemas.ALBUMS_ANSWER), []).select("album_id")
+        keys = releases.list_albums(answers.parse_answers(newest, schemas.LIST_ANSWER), []).select("album_id")
     else:
         raise ValueError(f"Unknown service {service!r}; expected one of {', '.join(RESPONSE_TABLES)}.")
     return distinct_values(keys.toDF("lookup_key"), "lookup_key")

@@ -14,8 +14,7 @@ from tuneloom.functions.scoring import DEFAULT_SEED
 from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators import playlists, pools
 from tuneloom.operators.features import listener_column
-from tuneloom.operators.genres import with_genre
-from tuneloom.plans.features import DEFAULT_GROUP, played_song_features, stored_features
+from tuneloom.plans.features import DEFAULT_GROUP, played_song_features, songs_with_genres, stored_features
 from tuneloom.runtime import materialize
 from tuneloom.sources.text_files import write_queue
 from tuneloom.sources.warehouse import Warehouse
@@ -30,6 +29,11 @@ def _genre_pools(eligible: DataFrame, listeners: Sequence[str], time_of_day: str
     return pools.rank_pools(pools.scored_songs(eligible, listeners, [time_of_day], [underground]), _GENRE)
 
 
+def _candidates(group_pools: DataFrame, features: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """One group's materialized pools name few artists, so all other songs can go before any shuffle."""
+    return pools.discovery_candidates(group_pools, features.join(group_pools, "artist_id", "left_semi"), keys, seed)
+
+
 def genre_score_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, listeners: Sequence[str] = DEFAULT_GROUP
 ) -> DataFrame:
@@ -98,7 +102,7 @@ def discovery_candidates(
     features = stored_features(Warehouse(spark, data_dir, output_dir), listeners)
     eligible = pools.eligible_by_genre(features, and_overall=True)
     by_genre = _genre_pools(eligible, listeners, time_of_day, underground)
-    candidates = pools.discovery_candidates(by_genre, features, _GENRE, seed)
+    candidates = _candidates(materialize(by_genre), features, _GENRE, seed)
     return candidates.select("genre", "song_id", "artist_id", "best_pool_rank")
 
 
@@ -140,7 +144,7 @@ def recommend_playlist(
     features = stored_features(warehouse, listeners)
     pool = _genre_pools(pools.eligible_in_genre(features, genre), listeners, time_of_day, underground)
     pool = materialize(pool).withColumn("discovery", F.lit(discovery))
-    candidates = pools.discovery_candidates(pool.where("discovery"), features, _GENRE, seed)
+    candidates = _candidates(pool.where("discovery"), features, _GENRE, seed)
     drawn = pools.draw_playlists(pool, candidates, _GENRE, seed)
     # The draw holds at most PLAYLIST_SIZE rows.
     return warehouse.replace("recommendations", features.join(F.broadcast(drawn), "song_id", "left_semi"))
@@ -177,7 +181,7 @@ def recommend_all_settings(
     ranked = pools.rank_pools(pools.scored_songs(eligible, listeners, TIMES_OF_DAY, [False, True]), pools.SETTING)
     every_pool = pools.for_each(materialize(ranked), "discovery", [False, True])
     keys = ["genre", "time_of_day", "discovery", "underground"]
-    candidates = pools.discovery_candidates(every_pool.where("discovery"), features, keys, seed)
+    candidates = _candidates(every_pool.where("discovery"), features, keys, seed)
     return warehouse.replace("playlists_by_setting", pools.draw_playlists(every_pool, candidates, keys, seed))
 
 
@@ -191,5 +195,5 @@ def sample_songs_per_genre(
 ) -> DataFrame:
     """Draw a repeatable uniform sample of songs from every genre. Songs without a genre form one group."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    songs = with_genre(*map(warehouse.read, ["songs", "artists", "genres"])).select("song_id", "genre_name")
+    songs = songs_with_genres(warehouse).select("song_id", "genre_name")
     return pools.draw(songs, ["genre_name"], size, "pool", seed, "draw_rank")

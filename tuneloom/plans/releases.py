@@ -41,7 +41,7 @@ def released_tracks(warehouse: Warehouse, wanted: Column | None = None, report:
     """
     followed = releases.watched_artists(warehouse.read("followed_artists"))
     artists = answers.look_up(
-        followed, "catalog_artist_id", warehouse.read("album_responses"), schemas.ALBUMS_ANSWER
+        followed, "catalog_artist_id", warehouse.read("album_responses"), schemas.LIST_ANSWER
     )
     if report:
         artists = materialize(artists)
@@ -50,7 +50,7 @@ def released_tracks(warehouse: Warehouse, wanted: Column | None = None, report:
         listed if wanted is None else listed.where(wanted),
         "album_id",
         warehouse.read("album_track_responses"),
-        schemas.ALBUM_TRACKS_ANSWER,
+        schemas.LIST_ANSWER,
     )
     if report:
         albums = materialize(albums)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.scoring import DEFAULT_SEED
 from tuneloom.functions.times import played_before
-from tuneloom.operators import features, pools, requests
-from tuneloom.operators.genres import with_genre
+from tuneloom.operators import features, own_plays, pools, requests
 from tuneloom.operators.requests import GROUP
 from tuneloom.operators.skew import attach
-from tuneloom.plans.features import played_song_features
+from tuneloom.plans.features import played_song_features, songs_with_genres
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.warehouse import Warehouse
 
@@ -27,13 +26,12 @@ def _checked_requests(warehouse: Warehouse) -> DataFrame:
 
 
 def _assigned_requests(warehouse: Warehouse) -> DataFrame:
-    valid = requests.with_genre_setting(_checked_requests(warehouse).where("verdict = 'ok'"))
-    return materialize(requests.assign_groups(valid, [*pools.SETTING, "discovery"]))
+    return materialize(requests.assign_groups(_checked_requests(warehouse).where("verdict = 'ok'")))
 
 
-def _member_song_counts(plays: DataFrame, seats: DataFrame) -> DataFrame:
-    members = seats.select("user_name").distinct()
-    return attach(features.listener_song_counts(plays), members, "user_name", "left_semi")
+def _member_song_counts(plays: DataFrame, members: DataFrame) -> DataFrame:
+    names = members.select("user_name").distinct()
+    return attach(features.listener_song_counts(plays), names, "user_name", "left_semi")
 
 
 def _shared_catalog_pools(warehouse: Warehouse, seats: DataFrame, plays: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def request_pools(spark: SparkSession, data_dir: str, output_dir: str | None = N
     warehouse = Warehouse(spark, data_dir, output_dir)
     assigned = _assigned_requests(warehouse)
     ranked = _shared_catalog_pools(warehouse, requests.seats_of(assigned), warehouse.read("listening_records"))
-    return requests.per_request(ranked, assigned).drop("discovery")
+    return requests.per_request(ranked.drop("party_id", "discovery"), assigned)
 
 
 def recommend_for_requests(
@@ -90,11 +88,11 @@ def request_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store each request's own view of the songs its members played as ``request_features``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     valid = _checked_requests(warehouse).where("verdict = 'ok'")
-    assigned = materialize(requests.assign_groups(valid, settings=[]))
-    seats = requests.seats_of(assigned)
-    song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), seats))
-    by_group = requests.own_play_features(seats, song_counts, warehouse.read("songs"))
-    return warehouse.replace("request_features", requests.per_request(by_group, assigned))
+    assigned = materialize(requests.assign_parties(valid))
+    members = requests.members_of(assigned)
+    song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), members))
+    by_party = own_plays.party_features(members, song_counts, warehouse.read("songs"))
+    return warehouse.replace("request_features", requests.per_request(by_party, assigned, "party_id"))
 
 
 def recommend_from_own_plays(
@@ -106,18 +104,16 @@ def recommend_from_own_plays(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     assigned = _assigned_requests(warehouse)
-    seats = requests.seats_of(assigned)
-    songs = with_genre(*map(warehouse.read, ["songs", "artists", "genres"]))
-    songs = songs.select("song_id", "artist_id", "genre_name", "popularity")
-
-    song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), seats))
+    members, songs = requests.members_of(assigned), warehouse.read("songs")
+    facts = songs_with_genres(warehouse).select("song_id", "artist_id", "genre_name", "popularity")
+    song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), members))
     played, tastes = run_together(
         spark,
-        lambda: materialize(requests.group_songs(seats, song_counts, songs, requests.GROUP_SETTINGS)),
-        lambda: features.tastes(song_counts, warehouse.read("songs")),
+        lambda: materialize(own_plays.party_songs(members, song_counts, facts)),
+        lambda: features.tastes(song_counts, songs),
     )
-    ranked = materialize(requests.own_play_pools(seats, played, tastes))
-    candidates = requests.unplayed_candidates(ranked.where("discovery"), played, warehouse.read("songs"), seed)
+    ranked = materialize(own_plays.rank_pools(requests.seats_of(assigned), played, tastes))
+    candidates = own_plays.unplayed_candidates(ranked.where("discovery"), played, songs, seed)
     drawn = pools.draw_playlists(ranked, candidates, GROUP, seed)
     return warehouse.replace("own_play_playlists", requests.per_request(drawn, assigned))
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,12 +23,16 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Adaptive execution describes the plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
+    # Stream state has a row per song, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-_RUN_ID = uuid.uuid4().hex
-_scratch_folders: set[str] = set()
+_block_folder: ContextVar[str] = ContextVar("block_folder")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,13 +60,25 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@cache
+def _run_folder(spark: SparkSession) -> str:
+    return folders.new_folder_until_exit(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this run's own part of the shared folder, which is removed when Spark's JVM ends."""
-    own_folder = f"{shared_folder(spark)}/tuneloom-{_RUN_ID}"
-    if own_folder not in _scratch_folders:
-        folders.make_temporary(spark, own_folder)
-        _scratch_folders.add(own_folder)
-    return f"{own_folder}/{uuid.uuid4().hex}"
+    return f"{_block_folder.get(None) or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within the block at its end, so that a stream can run for ever."""
+    with folders.new_folder_for_block(spark, _run_folder(spark)) as folder:
+        entered = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(entered)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

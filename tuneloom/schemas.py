@@ -77,16 +77,13 @@ HISTORY_FILE = (
     "master_metadata_album_album_name STRING, spotify_track_uri STRING, skipped BOOLEAN>>"
 )
 TAG_ANSWER = "STRUCT<toptags STRUCT<tag ARRAY<STRUCT<name STRING>>>>"
+
+# Entries of these lists stay text at first and are parsed one by one, so an odd entry costs no other.
 TRACK_ANSWER = (
-    "STRUCT<name STRING, artists ARRAY<STRUCT<name STRING>>, "
-    "album STRUCT<id STRING, name STRING, release_date STRING>, "
+    "STRUCT<name STRING, artists ARRAY<STRING>, album STRUCT<id STRING, name STRING, release_date STRING>, "
     "duration_ms BIGINT, explicit BOOLEAN, popularity INT>"
 )
-ALBUMS_ANSWER = (
-    "STRUCT<items ARRAY<STRUCT<id STRING, name STRING, release_date STRING, album_group STRING, "
-    "markets ARRAY<STRING>>>>"
-)
-ALBUM_TRACKS_ANSWER = (
-    "STRUCT<items ARRAY<STRUCT<id STRING, name STRING, duration_ms BIGINT, explicit BOOLEAN, "
-    "popularity INT>>>"
-)
+LIST_ANSWER = "STRUCT<items ARRAY<STRING>>"
+ARTIST_ITEM = "name STRING"
+ALBUM_ITEM = "id STRING, name STRING, release_date STRING, album_group STRING, markets ARRAY<STRING>"
+TRACK_ITEM = "id STRING, name STRING, duration_ms BIGINT, explicit BOOLEAN, popularity INT"

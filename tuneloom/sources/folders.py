@@ -1,10 +1,15 @@
 """The few file-system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,15 +25,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the JVM ends. A folder that already exists is left alone."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-
-
 def depth(spark: SparkSession, path: str) -> int:
     """How many folders deep a path lies below the root of its file system."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).depth()
+
+
+def new_folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name in ``parent``, and have it removed when the JVM ends."""
+    folder = f"{parent}/tuneloom-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def new_folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Give the block a folder with a fresh name in ``parent``, and remove it afterwards."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)

@@ -26,14 +26,15 @@ def stream_new_releases(
     recent = F.col("release_date") >= date.fromisoformat(since).isoformat()
 
     def store(responses: DataFrame, batch_id: int) -> None:
-        answered = answers.parse_answers(responses, schemas.ALBUMS_ANSWER)
+        answered = answers.parse_answers(responses, schemas.LIST_ANSWER)
         listed = releases.list_albums(answered, ["catalog_artist_id", "response_id"]).where(recent)
-        albums = releases.first_listings(listed, warehouse.read("followed_artists"))
-        with_tracks = answers.look_up(
-            albums, "album_id", warehouse.read("album_track_responses"), schemas.ALBUM_TRACKS_ANSWER
-        )
-        songs = releases.as_unheard_songs(releases.list_tracks(with_tracks, albums.columns), "response_id")
-        warehouse.insert_absent("songs", songs, ["song_id"])
+        albums = materialize(releases.first_listings(listed, warehouse.read("followed_artists")))
+        # The stored tables are cut down to the batch's keys first, so a small batch shuffles neither.
+        track_lists = warehouse.read_matching("album_track_responses", albums.selectExpr("album_id AS lookup_key"))
+        with_tracks = answers.look_up(albums, "album_id", track_lists, schemas.LIST_ANSWER)
+        songs = materialize(releases.as_unheard_songs(releases.list_tracks(with_tracks, albums.columns), "response_id"))
+        known = warehouse.read_matching("songs", songs.select("song_id"))
+        warehouse.append("songs", songs.join(known, "song_id", "left_anti"))
 
     arriving = landing.read(spark, schemas.RESPONSE).withColumnRenamed("lookup_key", "catalog_artist_id")
     landing.run(warehouse, "new_releases", arriving, store)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneloom.runtime import short_lived_scratch
 from tuneloom.sources.warehouse import Warehouse
 
 # By default Spark ignores a file dated a week before the newest it has seen, as copied files can be.
@@ -23,7 +24,7 @@ class Landing:
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
-        """The files' rows as a stream, oldest file first and each path once."""
+        """The files' rows as a stream, oldest file first and each path once. Empty files give none."""
         return spark.readStream.load(
             self.folder,
             file_format,
@@ -42,7 +43,12 @@ class Landing:
         After a stop the last batch comes again under the same number, and ``store`` must then have no
         further effect.
         """
-        writer = rows.writeStream.outputMode("update").foreachBatch(store)
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(warehouse.spark):
+                store(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(store_batch)
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

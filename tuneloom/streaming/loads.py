@@ -50,8 +50,11 @@ def stream_clean_history(
         arriving = text_files.as_text(landing.read(spark, text_files.WHOLE_FILE, "binaryFile"), landing.folder)
 
     def store(files: DataFrame, batch_id: int) -> None:
-        unseen = files.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti")
-        parsed = materialize(history.parse_files(first_rows(unseen, ["file_path"], ["landed_at"])))
+        if packed:
+            # Spark takes each delivery once, but two deliveries may hold the same path.
+            unseen = files.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti")
+            files = first_rows(unseen, ["file_path"], ["landed_at"])
+        parsed = materialize(history.parse_files(files))
         warehouse.append("landed_plays", history.clean_plays(parsed), str(batch_id))
         warehouse.append("landed_files", parsed.drop("records"), str(batch_id))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tuneloom import schemas
 from tuneloom.operators import playlists
 from tuneloom.operators.playlists import LEDGER_KEY
+from tuneloom.operators.skew import attach
 from tuneloom.plans.publishing import stored_publications
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
@@ -23,7 +24,9 @@ def stream_playlist_sync(
 
     def store(versions: DataFrame, batch_id: int) -> None:
         queued = playlists.first_appearances(playlists.parse_files(versions))
-        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), stored_publications(warehouse))
+        touched = versions.select("playlist_id").distinct()
+        published = attach(stored_publications(warehouse), touched, "playlist_id", "left_semi")
+        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), published)
         emitted = warehouse.append("playlist_additions", new, str(batch_id))
         warehouse.append("playlist_ledgers", emitted.select(*LEDGER_KEY).distinct(), str(batch_id))
 
