@@ -20,13 +20,19 @@ def test_options_follow_the_jobs_parameters():
 
 
 @pytest.mark.parametrize(
-    "arguments", ["", "stream_song_ratios --output out", "fetch_pending_answers", "top_pool --save-as pool"]
+    "arguments", ["", "stream_song_ratios --output out", "lookup_tracks --lookup no:where", "top_pool --save-as pool"]
 )
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments.split())
 
 
+def test_a_mistake_gives_one_line_and_a_failing_status(workspace, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run(workspace, "top_pool", "--time-of-day", "evening")
+    assert capsys.readouterr().err.startswith("tuneloom: Unknown time of day 'evening'")
+
+
 def test_a_batch_job_prints_and_saves_its_result(workspace, capsys):
     workspace.given(listening_records=[play("Ann", "dawn chorus", "2025-01-01T05:00")])
     run(workspace, "song_play_ratios", "--morning-hours", "5", "11", "--save-as", "early_ratios")

@@ -16,6 +16,8 @@ from tuneloom.runtime import build_session
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
+log = logging.getLogger("tuneloom")
+
 Job = Callable[..., DataFrame]
 
 
@@ -35,6 +37,13 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
+def _import_function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _how_to_parse(annotation: Any) -> dict[str, Any]:
     if isinstance(annotation, UnionType):
         annotation = next(kind for kind in get_args(annotation) if kind is not NoneType)
@@ -43,7 +52,7 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
     if get_origin(annotation) is Sequence:
         return {"nargs": "*", "type": get_args(annotation)[0]}
     if get_origin(annotation) is Callable:
-        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+        return {"type": _import_function, "metavar": "MODULE:FUNCTION"}
     return {"type": annotation}
 
 
@@ -84,13 +93,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.save_as and not arguments.output:
         parser.error("--save-as needs --output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tuneloom").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
+    if not arguments.output:
+        log.warning("Without --output, the tables that this job stores are discarded when it ends.")
 
     options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.job)}
     if "landing" in arguments:
         options["landing"] = Landing(arguments.landing, arguments.files_per_batch, arguments.poll_seconds)
     spark = build_session(arguments.master)
-    result = arguments.job(spark, arguments.data, arguments.output, **options)
+    try:
+        result = arguments.job(spark, arguments.data, arguments.output, **options)
+    except (ValueError, FileNotFoundError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
     if arguments.save_as:
         result = Warehouse(spark, arguments.data, arguments.output).replace(arguments.save_as, result)
     if arguments.show:

@@ -40,8 +40,7 @@ def songs_from_catalog(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
 
 def replace_songs(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
     """Replace the song table. That drops its loaded releases, so their weeks count as open again."""
-    if warehouse.has("loaded_weeks"):
-        warehouse.replace("loaded_weeks", warehouse.read("loaded_weeks").limit(0))
+    warehouse.truncate("loaded_weeks")
     return warehouse.replace("songs", songs)
 
 

@@ -19,7 +19,7 @@ from tuneloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class NoReadableExports(RuntimeError):
+class NoReadableExports(ValueError):
     """No file of the export tree holds a readable history."""
 
 
@@ -37,11 +37,17 @@ def load_exports(warehouse: Warehouse, export_dir: str | None, required: bool =
     return parsed
 
 
-def as_listening_records(plays: DataFrame) -> DataFrame:
+def _as_listening_records(plays: DataFrame) -> DataFrame:
     """Plays in the layout of the listening table, stamped with the time of this load."""
     return plays.select(*schemas.PLAY_COLUMNS, F.current_timestamp().alias("loaded_at"))
 
 
+def replace_listening_records(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """Replace the listening table by clean plays. Running counts of the old table start again from zero."""
+    warehouse.truncate("play_counts")
+    return warehouse.replace("listening_records", _as_listening_records(plays))
+
+
 def scan_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, export_dir: str | None = None
 ) -> DataFrame:
@@ -92,7 +98,7 @@ def split_entities(
     plays = history.clean_plays(load_exports(warehouse, export_dir))
     _, heard = run_together(
         spark,
-        lambda: warehouse.replace("listening_records", as_listening_records(plays)),
+        lambda: replace_listening_records(warehouse, plays),
         lambda: warehouse.replace("heard_songs", history.heard_songs(plays)),
     )
     warehouse.replace("heard_artists", history.distinct_values(heard, "artist"))
@@ -111,6 +117,6 @@ def merge_new_plays(
     copies = exported_plays(warehouse, export_dir).groupBy(*schemas.PLAY_IDENTITY)
     batch = materialize(copies.agg(F.bool_or("skipped").alias("skipped"), F.count("*").alias("copies")))
     unseen = history.unseen_plays(batch, warehouse.read_or_empty("listening_records"))
-    inserted = warehouse.append("listening_records", as_listening_records(unseen))
+    inserted = warehouse.append("listening_records", _as_listening_records(unseen))
     log.info("%d plays read, %d inserted", batch.agg(F.sum("copies")).first()[0] or 0, inserted.count())
     return inserted.select(*schemas.PLAY_COLUMNS)

@@ -17,7 +17,7 @@ from tuneloom.plans import recommend
 from tuneloom.plans.catalog import ARTIST_COLUMNS, classify_artists, replace_songs, store_dimensions
 from tuneloom.plans.enrichment import store_catalog_tracks
 from tuneloom.plans.features import DEFAULT_GROUP, build_features
-from tuneloom.plans.history import as_listening_records, load_exports
+from tuneloom.plans.history import load_exports, replace_listening_records
 from tuneloom.plans.releases import FIRST_WEEK, LAST_WEEK, store_rebuilt_songs
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def ingest_history(
     plays = history.clean_plays(load_exports(warehouse, export_dir, required=True))
     listening, heard = run_together(
         spark,
-        lambda: warehouse.replace("listening_records", as_listening_records(plays)),
+        lambda: replace_listening_records(warehouse, plays),
         lambda: materialize(history.heard_songs(plays)),
     )
     artists, tracks = run_together(
@@ -81,7 +81,7 @@ def exports_to_playlist(
     plays = history.clean_plays(load_exports(warehouse, export_dir, required=True))
     run_together(
         spark,
-        lambda: warehouse.replace("listening_records", as_listening_records(plays)),
+        lambda: replace_listening_records(warehouse, plays),
         lambda: _reclassify_artists(warehouse),
         lambda: store_rebuilt_songs(warehouse, plays, weeks),
         lambda: store_catalog_tracks(warehouse, history.distinct_values(plays, "song_id", "track_id")),

@@ -29,7 +29,7 @@ LOAD_START = "2025-05-25"
 LOAD_END = "2025-06-01"
 
 
-class NoReleases(RuntimeError):
+class NoReleases(ValueError):
     """A load found no track at all, which usually means that the catalog was not polled."""
 
 

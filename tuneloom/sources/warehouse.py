@@ -59,6 +59,11 @@ class Warehouse:
         self._write(rows, folder, f"_version-{version}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def truncate(self, name: str) -> None:
+        """Replace the table, if there is one, by an empty one."""
+        if self.has(name):
+            self.replace(name, self.read(name).limit(0))
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of rows that a job had to set aside, and log a warning if there are any."""
         stored = self.replace(name, rows)
