@@ -104,13 +104,13 @@ def _albums(rng, album_ids):
         markets = rng.choice([["US"], ["US"], ["DE", "US"], [None, "US"], ["us"], [], None])
         return album_item(rng.choice([*album_ids, None]), rng.choice(DATES), group, markets)
 
-    return {"items": [item() for _ in range(rng.choice([0, 3, 3, 5, 5, 8, 170]))]}
+    return {"items": [7, *(item() for _ in range(rng.choice([0, 3, 3, 5, 5, 8, 170]))), None, "text", ["list"]]}
 
 
 def _album_tracks(rng):
     song_ids = [None, "s1", "s2", *(f"release{number}" for number in range(150))]
     tracks = rng.choices(song_ids, k=rng.choice([0, 2, 4, 6, 55]))
-    return {"items": [{"id": song_id, "name": rng.choice(TEXTS), "explicit": False} for song_id in tracks]}
+    return {"items": [*({"id": song_id, "name": rng.choice(TEXTS), "explicit": False} for song_id in tracks), 7]}
 
 
 def _requests(rng):

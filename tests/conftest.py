@@ -18,11 +18,12 @@ JVM_OPTIONS = [
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, so that any result that depends on the session's zone shows up as wrong.

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import play, write_files
+from tests.support import play, rows, song, write_files
 from tuneloom import cli
 
 
@@ -40,6 +40,13 @@ def test_a_batch_job_prints_and_saves_its_result(workspace, capsys):
     assert workspace.stored("early_ratios", "morning_ratio") == [(1.0,)]
 
 
+def test_a_result_can_replace_a_catalog_table(spark, workspace):
+    workspace.given(listening_records=[play("Ann", "a", "2025-01-01T05:00")], songs=[song("a")], artists=[], genres=[])
+    for zone in ["UTC", "Asia/Tokyo"]:
+        run(workspace, "build_features", "--listeners", "Ann", "--time-zone", zone, "--save-to-catalog", "features")
+    assert rows(spark.sql("SELECT morning_ratio, ann_score FROM features")) == [(1.0, 1.0)]
+
+
 def test_a_stream_runs_until_it_has_caught_up(workspace):
     landing = write_files(workspace.landing_dir, {"a.csv": "artist_id\n1\n"})
     run(workspace, "bulk_load", "--landing", landing, "--table", "artists", "--schema", "artist_id BIGINT")

@@ -4,10 +4,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import export_files, frame, record, response, rows, tag_answer, track_answer, values
+from tests.support import (
+    album_item,
+    export_files,
+    frame,
+    record,
+    response,
+    rows,
+    tag_answer,
+    track_answer,
+    track_items,
+    values,
+)
 from tuneloom import schemas
 from tuneloom.operators import genres
-from tuneloom.plans import enrichment, lookups
+from tuneloom.plans import enrichment, history, ingest, lookups, releases
 from tuneloom.sources.lookups import call_per_key
 
 
@@ -132,6 +143,22 @@ def test_fetching_asks_only_for_pending_keys_and_feeds_the_other_jobs(workspace)
     assert values(workspace.run(enrichment.fetch_track_metadata), "track_name") == ["Fetched", "Fetched", "Known"]
 
 
+def test_a_warehouse_can_grow_from_exports_and_live_lookups_alone(workspace):
+    def fetch(service, answer):
+        body = json.dumps(answer)
+        options = {"lookup": lambda lookup_key: (200, body), "callers": 1, "pause_seconds": 0}
+        return values(workspace.run(lookups.fetch_pending_answers, service=service, **options), "lookup_key")
+
+    workspace.given(export_files=hearing("heard"), followed_artists=[(1, "band")])
+    workspace.run(history.split_entities)
+    assert (fetch("tags", tag_answer("Folk")), fetch("tracks", track_answer())) == (["Artist"], ["heard"])
+    assert rows(workspace.run(ingest.ingest_history), "song_id", "genre_name") == [("heard", "folk")]
+
+    assert fetch("albums", {"items": []}) == fetch("albums", {"items": [album_item("lp", "2025-05-30")]}) == ["band"]
+    assert fetch("album_tracks", track_items("fresh")) == ["lp"]
+    assert values(workspace.run(releases.load_new_releases), "song_id") == ["fresh", "heard"]
+
+
 def test_an_unknown_service_is_refused(workspace):
     with pytest.raises(ValueError, match="lyrics"):
         workspace.run(lookups.fetch_pending_answers, service="lyrics", lookup=print)

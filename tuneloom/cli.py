@@ -62,6 +62,7 @@ def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--data", help="folder of input tables, each named <table>.parquet")
     command.add_argument("--output", required=is_stream, help="folder in which jobs keep their tables")
     command.add_argument("--save-as", metavar="TABLE", help="store the job's result under this name")
+    command.add_argument("--save-to-catalog", metavar="TABLE", help="replace this Spark catalog table by the result")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     command.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
     if is_stream:
@@ -107,5 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     if arguments.save_as:
         result = Warehouse(spark, arguments.data, arguments.output).replace(arguments.save_as, result)
+    if arguments.save_to_catalog:
+        result.write.saveAsTable(arguments.save_to_catalog, mode="overwrite")
+        result = spark.table(arguments.save_to_catalog)
     if arguments.show:
         result.show(arguments.show)

@@ -131,9 +131,9 @@ def member_or_null(listeners: Sequence[str]) -> Column:
     return F.when(F.col("user_name").isin(*listeners), F.col("user_name")).alias("user_name")
 
 
-def group_play_counts(plays: DataFrame, listeners: Sequence[str]) -> DataFrame:
+def group_play_counts(plays: DataFrame, listeners: Sequence[str], dayparts: Dayparts) -> DataFrame:
     """All that a group's features need, from one scan: ``play_counts`` by song and ``member_or_null``."""
-    return plays.groupBy("song_id", member_or_null(listeners)).agg(*play_counts())
+    return plays.groupBy("song_id", member_or_null(listeners)).agg(*play_counts(dayparts))
 
 
 def feature_table(

@@ -14,8 +14,8 @@ Order = Sequence[Column | str]
 def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int, rank: str = "") -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``rank`` if one is named.
 
-    Up to its group-limit threshold, Spark trims every partition before the shuffle, so a huge group
-    never meets in one task. Larger counts go through range partitions.
+    Up to its group-limit threshold, Spark trims every partition before the shuffle, so even a huge
+    group sends only ``count`` rows from each. Larger counts go through range partitions.
     """
     position = rank or "_rank"
     if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.times import STANDARD_DAYPARTS, Dayparts, utc_instant
-from tuneloom.operators import features
+from tuneloom.operators import features, running_counts
 from tuneloom.operators.genres import with_genre
 from tuneloom.runtime import materialize
 from tuneloom.sources.warehouse import Warehouse
@@ -20,10 +20,10 @@ def features_from_counts(warehouse: Warehouse, counts: DataFrame, listeners: Seq
     return features.feature_table(counts, songs, artists, genres, listeners)
 
 
-def group_features(warehouse: Warehouse, listeners: Sequence[str]) -> DataFrame:
+def group_features(warehouse: Warehouse, listeners: Sequence[str], dayparts: Dayparts = STANDARD_DAYPARTS) -> DataFrame:
     """The group's feature table, computed from all plays."""
     features.check_group(listeners)
-    counts = materialize(features.group_play_counts(warehouse.read("listening_records"), listeners))
+    counts = materialize(features.group_play_counts(warehouse.read("listening_records"), listeners, dayparts))
     return features_from_counts(warehouse, counts, listeners)
 
 
@@ -72,46 +72,32 @@ def listener_artist_preferences(spark: SparkSession, data_dir: str, output_dir:
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, listeners: Sequence[str] = DEFAULT_GROUP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    listeners: Sequence[str] = DEFAULT_GROUP,
+    morning_hours: Sequence[int] = STANDARD_DAYPARTS.morning,
+    afternoon_hours: Sequence[int] = STANDARD_DAYPARTS.afternoon,
+    time_zone: str = STANDARD_DAYPARTS.zone,
 ) -> DataFrame:
     """Replace ``song_features``: each song's genre, skip rate, times of day and the members' tastes."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return warehouse.replace("song_features", group_features(warehouse, listeners))
+    dayparts = Dayparts(morning_hours, afternoon_hours, time_zone)
+    return warehouse.replace("song_features", group_features(warehouse, listeners, dayparts))
 
 
 def apply_new_loads(warehouse: Warehouse, listeners: Sequence[str], before: str | None = None) -> DataFrame:
-    """Add the loads not yet counted to ``play_counts``, and derive ``song_features`` from that table.
-
-    The counts carry the time of the newest load in them. Counts and progress are so stored in one
-    write, and no load is read or counted twice, wherever a run stops.
-    """
+    """Add the loads not yet counted to ``play_counts``, and derive ``song_features`` from that table."""
     features.check_group(listeners)
-    group = F.lit(sorted(listeners))
     plays = warehouse.read("listening_records")
     if before is not None:
         plays = plays.where(F.col("loaded_at") < utc_instant(before))
-
-    earlier = warehouse.read("play_counts") if warehouse.has("play_counts") else None
-    if earlier is not None:
-        progress = earlier.agg(F.unix_micros(F.max("loaded_at")), F.bool_or(F.col("listeners") != group))
-        counted_until, other_group = progress.first()
-        if other_group:
-            raise ValueError("The stored play counts belong to another group; use another output folder.")
-        if counted_until is not None:
-            plays = plays.where(F.col("loaded_at") > F.timestamp_micros(F.lit(counted_until)))
-
-    newest_load = F.max("loaded_at").alias("loaded_at")
-    counts = plays.groupBy("song_id", features.member_or_null(listeners)).agg(*features.play_counts(), newest_load)
-    if earlier is None:
-        counts = counts.withColumn("new_plays", F.lit(0).cast("bigint"))
+    if warehouse.has("play_counts"):
+        counts = running_counts.add_new_loads(warehouse.read("play_counts"), plays, listeners)
     else:
-        counts = (
-            counts.withColumn("new_plays", F.col("plays"))
-            .unionByName(earlier.drop("listeners"))
-            .groupBy("song_id", "user_name")
-            .agg(*features.summed_counts(), newest_load, F.sum("new_plays").alias("new_plays"))
-        )
-    counts = warehouse.replace("play_counts", counts.withColumn("listeners", group))
+        counts = running_counts.count_loads(plays, listeners)
+    counts = warehouse.replace("play_counts", counts)
     return warehouse.replace("song_features", features_from_counts(warehouse, counts, listeners))
 
 

@@ -67,7 +67,8 @@ def _update(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
         lambda: warehouse.append("playlist_additions", playlists.additions(queued, published)),
         lambda: warehouse.report("skipped_playlists", states.where("reason IS NOT NULL")),
     )
-    warehouse.insert_absent("playlist_ledgers", published.union(additions.select(*LEDGER_KEY)).distinct(), LEDGER_KEY)
+    sent = warehouse.read("playlist_additions").select(*LEDGER_KEY)
+    warehouse.insert_absent("playlist_ledgers", playlists.saved_ledgers(files).union(sent).distinct(), LEDGER_KEY)
     return additions
 
 

@@ -32,6 +32,10 @@ TABLES = {
     "playlist_files": "file_id BIGINT, playlist_id BIGINT, kind STRING, file_text STRING, saved_at TIMESTAMP",
     # State that starts empty and grows from run to run.
     "heard_artists": "artist STRING",
+    "play_counts": (
+        "song_id STRING, user_name STRING, plays BIGINT, skips BIGINT, morning_plays BIGINT, afternoon_plays BIGINT, "
+        "night_plays BIGINT, loaded_at TIMESTAMP, new_plays BIGINT, listeners ARRAY<STRING>"
+    ),
     "loaded_weeks": "week_start DATE",
     "track_lookups": "lookup_key STRING, status INT, body STRING, error STRING",
     "initialised_playlists": "playlist_id BIGINT",

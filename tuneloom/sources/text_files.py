@@ -29,7 +29,7 @@ def as_text(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder``, as text.
+    """All files below ``folder``, as text. Spark hides files and folders whose names begin with "_" or ".".
 
     Spark lists empty files but reads no row from them. They are put back, so they can be reported.
     """
