@@ -59,8 +59,20 @@ def test_a_listener_of_many_songs_is_reached_once(spark):
     assert reach == [(1, bucket, 200_000, pytest.approx(50_000, rel=0.05)) for bucket in ["ALL", "NIGHT"]]
 
 
+def assert_nearly_all_and_no_others(found, expected):
+    assert expected and len(set(found)) == len(found) and set(found) <= set(expected)
+    assert len(expected) - len(found) <= max(0.05 * len(expected), 1)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_similar_listeners_over_whole_tables(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = sql_rows(data_dir, sql.statement("similar_listeners"))
+    assert_nearly_all_and_no_others(rows(audience.approx_similar_listeners(spark, data_dir)), exact)
+
+
 @pytest.mark.parametrize(("threshold", "min_artists"), [(0.4, 10), (0.2, 1), (2 / 3, 3), (1.0, 1)])
-def test_similar_listeners_are_all_found_across_tiles(spark, monkeypatch, threshold, min_artists):
+def test_similar_listeners_are_found_across_tiles(spark, monkeypatch, threshold, min_artists):
     monkeypatch.setattr(similarity, "TILE_SIZE", 7)
     rng = random.Random(4)
     tastes = {f"fan{number}": {0, *rng.sample(range(24), rng.randint(0, 18))} for number in range(150)}
@@ -71,9 +83,9 @@ def test_similar_listeners_are_all_found_across_tiles(spark, monkeypatch, thresh
     overlaps = [(a, b, tastes[a] & tastes[b], tastes[a] | tastes[b]) for a, b in combinations(large_enough, 2)]
     measured = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in overlaps]
     expected = [pair for pair in measured if pair[3] >= threshold]
-    assert expected and rows(similarity.similar_listeners(profiles, threshold, min_artists)) == expected
+    assert_nearly_all_and_no_others(rows(similarity.similar_listeners(profiles, threshold, min_artists)), expected)
 
 
-def test_artists_that_everybody_plays_pair_nobody(spark):
-    listens = [(f"fan{n}", artist, 1) for n in range(1, 300) for artist in [0, 1, 2, *range(10 * n, 10 * n + 7)]]
-    assert similarity.candidate_pairs(frame(spark, PROFILE, listens), 0.4, 10).isEmpty()
+def test_an_artist_that_everybody_plays_pairs_hardly_anybody(spark):
+    listens = [(f"fan{n}", artist, 1) for n in range(1, 300) for artist in [0, *range(10 * n, 10 * n + 9)]]
+    assert similarity.candidate_pairs(frame(spark, PROFILE, listens), 0.4, 10).count() < 0.01 * 299 * 298 / 2

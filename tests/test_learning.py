@@ -84,6 +84,19 @@ def test_suggestions_run_out_with_the_artists_and_ignore_later_plays(workspace):
     assert rows(workspace.run(learning.learn_unheard_artists)) == [("Ann", 1, 2), ("Bo", 1, 1)]
 
 
+def test_a_listeners_eleventh_artist_changes_a_suggestion(workspace):
+    def first_suggestion(eleventh):
+        listens = [("Ann", artist) for artist in range(10) for _ in range(5)] + [("Ann", eleventh)]
+        listens += [(f"fan{n}-{band}", artist) for n in range(4) for band in [20, 30] for artist in [band, band + 1]]
+        workspace.given(
+            songs=[song(str(artist), artist) for artist in range(32)],
+            listening_records=[play(listener, str(artist)) for listener, artist in listens],
+        )
+        return rows(workspace.run(learning.learn_unheard_artists, size=1))[0]
+
+    assert [first_suggestion(20), first_suggestion(30)] == [("Ann", 1, 21), ("Ann", 1, 31)]
+
+
 def test_skip_risk_beats_the_overall_rate(sample):
     risks = rows(sample.run(learning.learn_skip_risk))
     usable = f"SELECT user_name, song_id, skipped, {IS_PAST} FROM listening_records"
@@ -127,7 +140,7 @@ def test_clusters_are_tight_and_repeatable(sample):
 
 def test_equal_profiles_share_a_cluster_when_listeners_are_few(workspace):
     workspace.given(
-        genres=[(1, "pop", []), (9, "rock", [])],
+        genres=[(1, "pop", []), (9, "rock", []), *((10 + number, "unplayed", []) for number in range(10_000))],
         artists=[(1, "Pop", 1), (2, "Rock", 9), (3, "Lost", 5)],
         songs=[song("p", 1), song("r", 2), song("x", 3)],
         listening_records=[play("Ann", "p"), play("Bo", "p"), play("Bo", "p"), play("Cy", "r"), play("Di", "x")],

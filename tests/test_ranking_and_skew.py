@@ -48,10 +48,19 @@ def test_top_rows_beyond_the_group_limit_are_the_same_rows(spark):
 def test_leading_rows_reads_each_list_to_the_wanted_depth(spark):
     lists = frame(spark, "list STRING, position INT, item INT", [("x", n, n) for n in range(1, 9)])
     wanted = frame(spark, "reader STRING, list STRING, depth INT", [("a", "x", 3), ("b", "x", 4), ("c", "x", 99)])
-    read = ranking.leading_rows(wanted, lists, ["list"], page_size=3)
+    read = ranking.leading_rows(wanted, lists, ["list"], page_size=3, reader="reader")
     assert rows(read.groupBy("reader").agg(F.count("*"), F.max("item"))) == [("a", 3, 3), ("b", 4, 4), ("c", 8, 8)]
 
 
+def test_a_list_that_everybody_wants_is_read_in_many_tasks(spark):
+    readers = spark.range(9_000).selectExpr("id AS reader", "if(id % 3 = 0, 1, 0) AS list")
+    lists = spark.range(30).selectExpr("int(id % 3) AS list", "id AS item")
+    with settings(spark, NO_BROADCASTS | NO_COALESCING):
+        joined = skew.join_lists(readers, lists, ["list"], "reader")
+        loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 90_000 and max(loads) < 90_000 / 4
+
+
 def test_attach_lets_spark_split_a_hot_key(spark, capsys):
     table = spark.range(0, 60_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key")
     tiny_partitions = {

@@ -1,7 +1,28 @@
 """The shortcuts that spare groups the whole catalog must not change any result."""
 
-from tests.support import assert_same_rows, play, rows, run_sql, song
-from tuneloom.plans import requests, sql
+import pytest
+
+from tests.support import assert_same_rows, play, rows, run_sql, song, values
+from tuneloom.plans import recommend, requests, sql
+
+
+@pytest.mark.parametrize(("better_songs", "artists"), [(14, 1), (99, 101)])
+def test_a_near_tie_at_the_cap_or_the_cut_goes_to_the_smaller_id(workspace, better_songs, artists):
+    song_ids = [*(f"top{number}" for number in range(better_songs)), "a", "b"]
+    at_night = dict.fromkeys(song_ids, 1) | {"a": 39_999, "b": 40_000}
+    workspace.given(
+        songs=[song(song_id, number % artists) for number, song_id in enumerate(song_ids)],
+        artists=[],
+        genres=[],
+        listening_records=[
+            *(row for song_id, plays in at_night.items() for row in [play("somebody", song_id)] * plays),
+            *(play("somebody", song_id, "2025-01-01T12:00") for song_id in "ab"),
+        ],
+        playlist_requests=[(1, ["Ann"], "night")],
+    )
+    pool = workspace.run(requests.request_pools).select("pool_rank", "song_id", "score")
+    assert values(pool.where(f"pool_rank > {better_songs}"), "song_id") == ["a"]
+    assert_same_rows(pool, workspace.run(recommend.top_pool, listeners=["Ann"], genre=None).select(pool.columns))
 
 
 def test_a_pool_reaches_below_a_chart_top_that_the_group_dislikes(workspace):

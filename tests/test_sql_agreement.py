@@ -10,10 +10,7 @@ from tuneloom.plans import sql
 
 JOBS = find_jobs()
 
-STATEMENTS = {name: name for name in JOBS if name in sql.names()} | {
-    "approx_score_medians": "listener_score_medians",
-    "approx_similar_listeners": "similar_listeners",
-}
+STATEMENTS = {name: name for name in JOBS if name in sql.names()} | {"approx_score_medians": "listener_score_medians"}
 
 # These jobs invent artist ids, which SQL leaves out.
 STATEMENTS_WITHOUT_IDS = {

@@ -1,31 +1,35 @@
 """K-means clusters of listeners by their mix of genres."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.operators.ranking import number_rows
+from tuneloom.runtime import materialize
+
 LISTENERS_PER_PARTITION = 100_000
 
 # Iteration stops once no centre moves by more than this share of a listener's plays.
 TOLERANCE = 0.01
 
 
-def genre_profiles(genre_counts: DataFrame, genre_ids: Sequence[int]) -> DataFrame:
-    """Each listener's ``genre_plays`` and ``profile``: the share of every genre, in the given order."""
-    by_genre = genre_counts.groupBy("user_name", "genre_id").agg(F.sum("plays").alias("plays"))
+def genre_axes(genres: DataFrame) -> DataFrame:
+    """Each ``genre_id`` with its ``axis``: its place in a profile, from 1."""
+    return materialize(number_rows(genres.select("genre_id"), [], ["genre_id"], "axis"))
+
+
+def genre_profiles(genre_counts: DataFrame, axes: DataFrame) -> DataFrame:
+    """Each listener's ``genre_plays`` and ``profile``: the share of every genre, along the ``genre_axes``."""
+    by_genre = genre_counts.groupBy("user_name", "genre_id").agg(F.sum("plays").alias("plays")).join(axes, "genre_id")
     listeners = by_genre.groupBy("user_name").agg(
         F.sum("plays").alias("genre_plays"),
-        F.map_from_entries(F.collect_list(F.struct("genre_id", "plays"))).alias("by_genre"),
+        F.map_from_entries(F.collect_list(F.struct("axis", "plays"))).alias("by_axis"),
     )
-    shares = F.transform(
-        F.lit(list(genre_ids)).cast("array<bigint>"),
-        lambda genre_id: F.coalesce(F.try_element_at("by_genre", genre_id) / F.col("genre_plays"), F.lit(0.0)),
-    )
-    return listeners.select("user_name", "genre_plays", shares.alias("profile"))
+    shares = f"transform(sequence(1L, {axes.count()}), axis -> coalesce(by_axis[axis] / genre_plays, 0D)) AS profile"
+    return listeners.selectExpr("user_name", "genre_plays", shares)
 
 
 def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -34,20 +38,22 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     K-means samples its first centres by position, so the rows get a layout that depends on nothing but
     themselves. The same listeners and seed then give the same grouping on any cluster.
     """
-    partitions = math.ceil(profiles.count() / LISTENERS_PER_PARTITION)
-    if not partitions:
+    clusters = profiles.select(F.xxhash64("profile")).distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
+    partitions = math.ceil(profiles.count() / LISTENERS_PER_PARTITION)
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=TOLERANCE)
     model = k_means.fit(points.repartition(partitions, "user_name").sortWithinPartitions("user_name"))
     return model.transform(points).drop("features")
 
 
-def mean_profiles(clustered: DataFrame, genre_ids: Sequence[int]) -> DataFrame:
+def mean_profiles(clustered: DataFrame, axes: DataFrame) -> DataFrame:
     """Each cluster's number of ``listeners`` and its ``mean_share`` of each genre."""
-    shares = F.map_from_arrays(F.lit(list(genre_ids)).cast("array<bigint>"), "profile")
     return (
-        clustered.select("cluster_id", F.explode(shares).alias("genre_id", "share"))
-        .groupBy("cluster_id", "genre_id")
+        clustered.select("cluster_id", F.posexplode("profile").alias("place", "share"))
+        .groupBy("cluster_id", (F.col("place") + 1).alias("axis"))
         .agg(F.count("*").alias("listeners"), F.avg("share").alias("mean_share"))
+        .join(axes, "axis")
+        .select("cluster_id", "genre_id", "listeners", "mean_share")
     )

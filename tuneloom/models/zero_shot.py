@@ -40,17 +40,17 @@ def load_entailment_model(model_dir: str) -> TagModel:
     session = onnxruntime.InferenceSession(str(folder / "model.onnx"), one_core)
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
-    def best_label(tag: str, labels: list[str]) -> str:
-        pairs = [(PREMISE.format(tag=tag), HYPOTHESIS.format(label=label)) for label in labels]
+    def best_labels(tags: list[str], labels: list[str]) -> list[str]:
+        pairs = [(PREMISE.format(tag=tag), HYPOTHESIS.format(label=label)) for tag in tags for label in labels]
         encoded = tokenizer.encode_batch(pairs)
         feed = {
             needed.name: np.array([getattr(pair, fields[needed.name]) for pair in encoded], dtype=np.int64)
             for needed in session.get_inputs()
         }
         logits = session.run(None, feed)[0]
-        return labels[int(logits[:, entailment].argmax())]
+        return [labels[best] for best in logits[:, entailment].reshape(len(tags), -1).argmax(axis=1)]
 
-    return best_label
+    return best_labels
 
 
 def context_scorer(tagged: DataFrame) -> Scorer:

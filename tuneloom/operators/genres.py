@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +11,12 @@ from tuneloom.operators.history import distinct_values
 from tuneloom.operators.skew import attach, spread
 from tuneloom.runtime import materialize
 
-# Takes distinct ``main_genre`` tags and the genres table, and returns at most one
-# ``(main_genre, genre_id, genre_name)`` row per tag.
+# Takes distinct ``main_genre`` tags and the genres table, and returns at most one ``(main_genre, genre_id,
+# genre_name)`` row per tag. A scorer that can fail adds ``error_message``.
 Scorer = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Picks one of the given labels for a tag.
-TagModel = Callable[[str, list[str]], str | None]
+# Takes a batch of tags and the labels, and picks one label, or none, for each tag.
+TagModel = Callable[[list[str], list[str]], list[str | None]]
 
 # The genre labels that playlists can ask for, in the order of their ids.
 STANDARD_LABELS = [
@@ -37,6 +37,7 @@ STANDARD_LABELS = [
 ]
 
 MAX_LABELS = 10_000
+TAGS_PER_BATCH = 32
 
 _TOKEN = r"[a-z0-9]+|[^a-z0-9]"
 
@@ -70,38 +71,63 @@ def keyword_scorer(tags: DataFrame, genres: DataFrame) -> DataFrame:
     return matches.groupBy("main_genre").agg(best).select("main_genre", "best.genre_id", "best.genre_name")
 
 
-def genre_labels(genres: DataFrame) -> dict[int, str]:
-    """The genres' names by id, in id order, for models that need a short, fixed list of classes."""
+def _label_names(genres: DataFrame) -> list[str]:
+    """The distinct genre names in id order. Every task needs them all, so there must not be too many."""
     rows = genres.select("genre_id", "genre_name").orderBy("genre_id").take(MAX_LABELS + 1)
     if len(rows) > MAX_LABELS:
         raise ValueError(f"A model can tell at most {MAX_LABELS} genres apart.")
-    return dict(rows)
+    return list(dict.fromkeys(row.genre_name for row in rows))
 
 
-def model_scorer(load_model: Callable[[], TagModel]) -> Scorer:
-    """Make a scorer of a Python model. Each task loads it once, and an error costs only that tag."""
+def model_scorer(load_model: Callable[[], TagModel], batch_size: int = TAGS_PER_BATCH) -> Scorer:
+    """Make a scorer of a Python model, which each task loads once and asks about batches of tags.
+
+    A batch on which the model raises is asked again tag by tag, so an error costs only the tag that causes it.
+    """
 
     def score(tags: DataFrame, genres: DataFrame) -> DataFrame:
-        labels = list(dict.fromkeys(genre_labels(genres).values()))
+        labels = _label_names(genres)
+        columns = ["main_genre", "genre_name", "error_message"]
 
-        def label_or_none(model: TagModel, tag: str) -> str | None:
+        def ask(model: TagModel, batch: list[str]) -> Iterator[pa.RecordBatch]:
             try:
-                return model(tag, labels)
-            except Exception:
-                return None
-
-        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                answers = batch, model(batch, labels), [None] * len(batch)
+                yield pa.record_batch([pa.array(column, pa.string()) for column in answers], columns)
+            except Exception as error:
+                if len(batch) == 1:
+                    yield pa.record_batch([batch, pa.nulls(1, pa.string()), [str(error)]], columns)
+                else:
+                    yield from (answer for tag in batch for answer in ask(model, [tag]))
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = load_model()
             for batch in batches:
-                yield batch.assign(genre_name=[label_or_none(model, tag) for tag in batch["main_genre"]])
+                for start in range(0, len(batch), batch_size):
+                    yield from ask(model, batch["main_genre"][start : start + batch_size].to_pylist())
 
-        predicted = spread(tags).mapInPandas(predict, "main_genre STRING, genre_name STRING")
+        predicted = spread(tags, "main_genre").mapInArrow(predict, ", ".join(f"{name} STRING" for name in columns))
         ids = genres.groupBy("genre_name").agg(F.min("genre_id").alias("genre_id"))
-        return attach(materialize(predicted), ids, "genre_name")
+        return attach(materialize(predicted), ids, "genre_name", "left").selectExpr(
+            "main_genre", "genre_id", "if(genre_id IS NULL, NULL, genre_name) AS genre_name", "error_message"
+        )
 
     return score
 
 
+def ascii_keyword_scorer(tags: DataFrame, genres: DataFrame) -> DataFrame:
+    """The keyword scorer behind an encoder that raises on anything but ASCII, as a stand-in for a faulty model."""
+
+    def encode(batch: list[str], labels: list[str]) -> list[None]:
+        for character in "".join(batch):
+            if not character.isascii():
+                raise ValueError(f"cannot encode {character}")
+        return [None] * len(batch)
+
+    encoded = model_scorer(lambda: encode)(tags, genres)
+    scored = keyword_scorer(encoded.where("error_message IS NULL").select("main_genre"), genres)
+    return scored.unionByName(encoded.where("error_message IS NOT NULL"), allowMissingColumns=True)
+
+
 def classify(
     tagged: DataFrame, genres: DataFrame, scorer: Scorer = keyword_scorer, separators: str = TAG_SEPARATORS
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from tuneloom.functions import scoring
 from tuneloom.operators import features, pools, requests
 from tuneloom.operators.ranking import leading_rows, number_rows
 from tuneloom.operators.requests import GROUP
-from tuneloom.operators.skew import attach, join_salted, spread
+from tuneloom.operators.skew import attach, join_salted
+from tuneloom.runtime import materialize
 
 _PARTY_ARTIST = ["party_id", "artist_id"]
 _PARTY_GENRE = ["party_id", "genre"]
@@ -60,7 +61,7 @@ def unplayed_candidates(group_pools: DataFrame, played: DataFrame, songs: DataFr
     """
     artists = pools.pool_artists(group_pools, ["group_id", "party_id"])
     depths = played.groupBy(*_PARTY_ARTIST).agg((F.count("*") + scoring.CANDIDATE_LIMIT).alias("depth"))
-    wanted = spread(artists.join(depths, _PARTY_ARTIST), "group_id")
+    wanted = materialize(artists.join(depths, _PARTY_ARTIST))
     shuffled = number_rows(pools.discovery_lots(songs, seed), ["artist_id"], ["limit_lot"], "position")
-    offered = leading_rows(wanted, shuffled, ["artist_id"], scoring.CANDIDATE_LIMIT)
+    offered = leading_rows(wanted, shuffled, ["artist_id"], scoring.CANDIDATE_LIMIT, "group_id")
     return pools.limit_candidates(offered.join(played, ["party_id", "song_id"], "left_anti"), GROUP)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneloom.operators.skew import attach
+from tuneloom.operators.skew import attach, join_lists
 from tuneloom.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -47,11 +47,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
     return attach(sliced, shifts, "_piece").selectExpr(*rows.columns, f"_serial + _shift AS {name}")
 
 
-def leading_rows(wanted: DataFrame, numbered: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+def leading_rows(wanted: DataFrame, numbered: DataFrame, keys: Sequence[str], page_size: int, reader: str) -> DataFrame:
     """Join each ``wanted`` row to the rows of its key whose ``position`` is at most its ``depth``.
 
-    The join is on pages of positions, so the rest of a long list is never paired with it.
+    The join is on pages of positions, so the rest of a long list is never paired with it. The many who
+    want the same page are dealt out by their ``reader`` column.
     """
     pages = wanted.withColumn("_page", F.expr(f"explode(sequence(0, (depth - 1) DIV {page_size}))"))
     paged = numbered.withColumn("_page", F.expr(f"(position - 1) DIV {page_size}"))
-    return attach(pages, paged, [*keys, "_page"]).where("position <= depth").drop("_page", "position", "depth")
+    read = join_lists(pages, paged, [*keys, "_page"], reader)
+    return read.where("position <= depth").drop("_page", "position", "depth")

@@ -6,7 +6,7 @@ also have the same settings form a *group*. A *seat* is one member of one group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.functions import scoring
@@ -14,7 +14,7 @@ from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators import pools
 from tuneloom.operators.pools import SETTING
 from tuneloom.operators.ranking import leading_rows, number_rows, top_rows
-from tuneloom.operators.skew import attach, join_salted, spread
+from tuneloom.operators.skew import attach, join_lists, join_salted
 from tuneloom.runtime import materialize, materialize_all, run_together
 
 GROUP = ["group_id"]
@@ -23,6 +23,9 @@ GROUP_SETTINGS = ["group_id", "party_id", *SETTING, "discovery", "member_count"]
 # Members' scores are added as decimals, so a sum doesn't depend on the order in which tasks finish.
 _EXACT = "DECIMAL(18, 17)"
 
+# Fits that differ by more than this give different rounded scores, whatever taste is added to both.
+_NEAR = 2 * 10.0**-scoring.SCORE_DECIMALS
+
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Each request with its distinct ``members``, its flags filled in and its ``verdict``."""
@@ -104,19 +107,41 @@ def scored(songs: DataFrame) -> DataFrame:
     return songs.select("group_id", "party_id", "discovery", "song_id", "artist_id", score)
 
 
+def _cap_contenders(songs: DataFrame) -> DataFrame:
+    """The songs that can make their artist's cap for some group. Those beyond the cap by fit are ``spare``."""
+    artist, cap = [*SETTING, "artist_id"], scoring.SONGS_PER_ARTIST
+    leading = top_rows(songs, [*artist, "fit"], ["song_id"], cap, "among_equals")
+    by_fit = Window.partitionBy(*artist).orderBy(F.desc("fit"), "song_id")
+    clearly_better = F.expr(
+        f"count(*) OVER (PARTITION BY {', '.join(artist)} ORDER BY fit DESC "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {_NEAR}D PRECEDING)"
+    )
+    placed = leading.withColumns({"spare": F.row_number().over(by_fit) > cap, "clearly_better": clearly_better})
+    return placed.where(f"clearly_better + among_equals <= {cap}").select(*songs.columns, "spare")
+
+
+def _narrow_leads(chart: DataFrame) -> DataFrame:
+    """For each fit that has any, the number of songs whose fit is higher but may still tie with it."""
+    levels = chart.groupBy(*SETTING, "fit").count().withColumn("band", F.floor(F.col("fit") / _NEAR))
+    higher = levels.selectExpr(*SETTING, "explode(array(band, band - 1)) AS band", "fit AS higher", "count AS songs")
+    near = levels.join(higher, [*SETTING, "band"]).where("higher > fit")
+    return near.groupBy(*SETTING, "fit").agg(F.sum("songs").alias("narrow_leads"))
+
+
 def setting_charts(eligible: DataFrame, seats: DataFrame) -> DataFrame:
-    """For each requested setting, each artist's best familiar songs, with their ``position`` by time fit.
+    """For each requested setting, each artist's best familiar songs, with the best ``position`` they can reach.
 
-    Taste is the same for all songs of an artist, so the cap picks the same songs for every group. Fits
-    are compared unrounded here. That matters only if two different shares agree to eight decimals, which
-    takes a song with over 15,000 plays; then the better fit, not the smaller id, makes the cut.
+    Taste is the same for all songs of an artist, so the order by time fit is nearly every group's order. But
+    scores are rounded, and whether two nearly equal fits then tie, leaving the song id to decide, depends on the
+    taste. So the chart counts against a song only those that beat it for every group.
     """
     familiar = pools.familiar_songs(pools.with_genre_statistics(eligible))
     wanted = attach(familiar, seats.select(*SETTING).distinct(), SETTING, "left_semi")
-    by_fit = [F.desc("fit"), "song_id"]
-    songs = wanted.select(*SETTING, "artist_id", "song_id", "fit")
-    capped = top_rows(songs, [*SETTING, "artist_id"], by_fit, scoring.SONGS_PER_ARTIST)
-    return number_rows(capped, SETTING, by_fit, "position")
+    contenders = _cap_contenders(wanted.select(*SETTING, "artist_id", "song_id", "fit"))
+    chart = number_rows(contenders, [*SETTING, "spare"], [F.desc("fit"), "song_id"], "position")
+    best_position = F.expr("if(spare, 1, greatest(position - coalesce(narrow_leads, 0), 1))")
+    placed = attach(chart, _narrow_leads(chart), [*SETTING, "fit"], "left").withColumn("position", best_position)
+    return materialize(placed.drop("narrow_leads"))
 
 
 def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -136,12 +161,13 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
     lowered = lifts.groupBy("group_id").agg(F.count_if(F.col("lift") < 0).alias("lowered"))
     depth = scoring.POOL_SIZE + scoring.SONGS_PER_ARTIST * F.coalesce("lowered", F.lit(0))
     reaching = baselines.join(lowered, "group_id", "left").withColumn("depth", depth).drop("lowered")
-    from_chart = leading_rows(spread(reaching, "group_id"), charts, SETTING, scoring.POOL_SIZE)
+    from_chart = leading_rows(reaching, charts, SETTING, scoring.POOL_SIZE, "group_id")
     by_others = attach(from_chart, lifts, ["group_id", "artist_id"], "left_anti")
 
-    own_artists = spread(attach(lifts, baselines, "group_id"), "group_id", "artist_id")
-    by_own = attach(own_artists, charts.drop("position"), [*SETTING, "artist_id"])
-    return pools.best_songs(scored(by_own.unionByName(by_others, allowMissingColumns=True)), GROUP)
+    by_own = join_lists(attach(lifts, baselines, GROUP), charts.drop("position"), [*SETTING, "artist_id"], "group_id")
+    candidates = scored(by_own.unionByName(by_others, allowMissingColumns=True))
+    # Only spare songs can bring an artist above the cap.
+    return (pools.best_songs if charts.where("spare").isEmpty() else pools.rank_pools)(candidates, GROUP)
 
 
 def pool_hits(group_pools: DataFrame, seats: DataFrame, later_plays: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """How alike listeners are, judged by their profiles: ``(user_name, artist_id, listen_count)`` rows."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.operators.ranking import number_rows
-from tuneloom.operators.skew import attach, spread
+from tuneloom.operators.skew import attach, join_lists, spread
 from tuneloom.runtime import materialize
 
 PAIR = ["user_a", "user_b"]
 
-# An artist's listeners are compared in tiles of about this many, each of which can go to another task.
+HASHES_PER_BAND = 4
+# The chance of missing a pair that just reaches the threshold. More similar pairs are missed far less often.
+MISS_CHANCE = 0.02
+
+# A bucket's listeners are compared in tiles of about this many, each of which can go to another task.
 TILE_SIZE = 512
 
 # Keeps floating-point error from tightening a bound that must only be necessary.
@@ -19,7 +24,7 @@ _SLACK = 1e-9
 def with_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``shared_artists`` and the ``dot_product`` of play counts to the pairs that share an artist.
 
-    Pairs come with the sizes ``artists_a`` and ``artists_b``. Only the smaller profile is unfolded and
+    Stored pairs come with the sizes ``artists_a`` and ``artists_b``. Only the smaller profile is unfolded and
     looked up in the larger, so a listener who has played everything costs no more than their partner.
     """
     a_is_smaller = F.col("artists_a") <= F.col("artists_b")
@@ -31,8 +36,7 @@ def with_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     partners = profiles.selectExpr("user_name AS partner", "artist_id", "listen_count AS partner_count")
     return (
-        spread(sides, *PAIR)
-        .join(profiles, "user_name")
+        join_lists(sides, profiles, ["user_name"], "partner")
         .join(partners, ["partner", "artist_id"])
         .groupBy(*pairs.columns)
         .agg(
@@ -68,58 +72,62 @@ def cosine_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_first(profiles: DataFrame, min_artists: int) -> DataFrame:
-    """Each large enough profile's ``size``, and each artist's ``position`` in it from rare to popular."""
-    sizes = profiles.groupBy("user_name").agg(F.count("*").alias("size")).where(F.col("size") >= min_artists)
-    audiences = profiles.groupBy("artist_id").agg(F.count("*").alias("audience"))
-    sized = attach(attach(profiles.drop("listen_count"), sizes, "user_name"), audiences, "artist_id")
-    return number_rows(sized, ["user_name"], ["audience", "artist_id"], "position")
+def _sizes(profiles: DataFrame, min_artists: int) -> DataFrame:
+    return profiles.groupBy("user_name").agg(F.count("*").alias("size")).where(F.col("size") >= min_artists)
+
+
+def _tile(member: str, members: str) -> Column:
+    return F.expr(f"pmod(xxhash64({member}), ceil({members} / {TILE_SIZE}))")
+
+
+def _band_buckets(profiles: DataFrame, threshold: float, min_artists: int) -> DataFrame:
+    """Each large enough ``listener`` in one ``bucket`` per band: a hash of several MinHashes of their artists."""
+    # Long bands would be needed by the thousand to catch pairs of low similarity.
+    hashes = HASHES_PER_BAND if threshold >= 0.35 else 2
+    collision = min(threshold**hashes, 1 - _SLACK)
+    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-collision))
+    minima = ", ".join(f"min(xxhash64(artist_id, band * {hashes} + {number}))" for number in range(hashes))
+    return (
+        # A listener's rows are brought together before they are multiplied, but a vast profile in several parts.
+        spread(attach(profiles, _sizes(profiles, min_artists), "user_name"), "user_name", _tile("artist_id", "size"))
+        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        .groupBy("user_name", "size", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+        .select(F.struct("size", "user_name").alias("listener"), "bucket")
+    )
 
 
 def candidate_pairs(profiles: DataFrame, threshold: float, min_artists: int) -> DataFrame:
-    """A superset of the pairs whose Jaccard similarity reaches ``threshold``, with their sizes.
+    """The pairs that share a MinHash bucket and whose sizes allow a Jaccard similarity of ``threshold``.
 
-    This is prefix filtering with length and position bounds (Xiao et al., "Efficient Similarity Joins
-    for Near Duplicate Detection", 2008). With artists ordered from rare to popular, two similar
-    listeners must share one early in both lists. The artists that everybody plays come last, and so
-    pair nobody.
+    Two listeners of similarity s meet in a band of r hashes with chance s ** r (Broder, "On the Resemblance and
+    Containment of Documents", 1997). No bucket is capped: a large one is compared tile by tile.
     """
-    shared_part = threshold / (1 + threshold) - _SLACK
-    ordered = _rarest_first(profiles, min_artists).selectExpr(
-        "artist_id",
-        "struct(size, user_name) AS listener",
-        "size - position + 1 AS remaining",
-        f"ceil(audience / {TILE_SIZE}) AS tiles",
-    )
-    prefixes = materialize(ordered.where(f"remaining >= {threshold - _SLACK} * listener.size"))
-    smaller = prefixes.where(f"remaining >= {2 * shared_part} * listener.size").selectExpr(
-        "artist_id", "pmod(xxhash64(listener), tiles) AS tile", "listener AS small", "remaining AS small_rest"
-    )
-    larger = prefixes.selectExpr(
-        "artist_id", "explode(sequence(0, tiles - 1)) AS tile", "listener AS large", "remaining AS large_rest"
-    )
+    entries = materialize(_band_buckets(profiles, threshold, min_artists))
+    shared = materialize(attach(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    every_tile = F.expr(f"explode(sequence(0, ceil(count / {TILE_SIZE}) - 1))")
 
-    needed = f"{shared_part} * (small.size + large.size)"
-    meetings = (
-        spread(smaller, "artist_id", "tile")
-        .join(larger, ["artist_id", "tile"])
-        .where(f"small < large AND small.size >= {needed}")
-        .groupBy("small", "large")
-        .agg(F.expr("count(*) + min(least(small_rest, large_rest)) - 1 AS most_shared"))
-    )
-    return meetings.where(f"most_shared >= {needed}").selectExpr(
-        "small.user_name AS user_a",
-        "large.user_name AS user_b",
-        "small.size AS artists_a",
-        "large.size AS artists_b",
+    def side(name: str, other: str) -> DataFrame:
+        own_tile = _tile("listener", "count").alias(f"{name}_tile")
+        return shared.select("bucket", F.col("listener").alias(name), own_tile, every_tile.alias(f"{other}_tile"))
+
+    tiles = ["bucket", "small_tile", "large_tile"]
+    return (
+        spread(side("small", "large"), *tiles)
+        .join(side("large", "small"), tiles)
+        .where(f"small < large AND small.size >= {threshold - _SLACK}D * large.size")
+        .select("small.user_name", "large.user_name", "small.size", "large.size")
+        .toDF(*PAIR, "artists_a", "artists_b")
+        .distinct()
     )
 
 
 def similar_listeners(profiles: DataFrame, threshold: float, min_artists: int) -> DataFrame:
-    """All pairs of listeners, each with ``min_artists`` or more, whose artist sets are similar enough."""
+    """Nearly all pairs of listeners with ``min_artists`` or more whose artist sets are similar enough, and no other."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must lie in (0, 1], got {threshold}.")
-    measured = with_overlap(candidate_pairs(profiles, threshold, min_artists), profiles).selectExpr(
+    candidates = materialize(candidate_pairs(profiles, threshold, min_artists))
+    measured = with_overlap(candidates, profiles).selectExpr(
         "least(user_a, user_b) AS user_a",
         "greatest(user_a, user_b) AS user_b",
         "shared_artists",

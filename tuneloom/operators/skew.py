@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
+READERS_PER_COPY = 256
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
@@ -32,7 +33,19 @@ def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], split_by:
     return copies.join(shares, [*keys, "_salt"]).drop("_salt")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def join_lists(readers: DataFrame, lists: DataFrame, keys: Sequence[str], split_by: str) -> DataFrame:
+    """An inner join in which any number of ``readers`` want the same list, such as the top of a chart.
+
+    Readers are counted first. A list is copied once for each ``READERS_PER_COPY`` of them, or not at all if
+    it has none, and they are dealt out to the copies by ``split_by``.
+    """
+    demand = readers.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {READERS_PER_COPY})) AS _copies"))
+    dealt = attach(readers, demand, keys).withColumn("_copy", F.expr(f"pmod(hash({split_by}), _copies)"))
+    copies = attach(lists, demand, keys).withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
+    return spread(dealt, *keys, "_copy").join(copies, [*keys, "_copy"]).drop("_copy", "_copies")
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Use all shuffle partitions ahead of a step that multiplies rows.
 
     Adaptive execution sizes tasks by their input, and would give a small input to few tasks.

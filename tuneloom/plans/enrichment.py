@@ -29,6 +29,36 @@ def tag_artists(warehouse: Warehouse, artists: DataFrame | None = None) -> DataF
     return tagged.drop("status", "reason")
 
 
+def _tag_outcomes(classified: DataFrame) -> DataFrame:
+    tags = classified.where("main_genre IS NOT NULL").groupBy("main_genre", "genre_name", "error_message").count()
+    return tags.selectExpr(
+        "main_genre",
+        "count AS artist_count",
+        "if(error_message IS NOT NULL, 'failed', if(genre_name IS NULL, 'no_label', 'labelled')) AS outcome",
+        "genre_name AS predicted_genre",
+        "error_message",
+    )
+
+
+def classify_and_report(
+    warehouse: Warehouse, tagged: DataFrame, scorer: genres.Scorer, separators: str = TAG_SEPARATORS
+) -> DataFrame:
+    """Classify tagged artists, and list the tags on which the scorer raised in ``failed_tags``."""
+    classified = genres.classify(tagged, known_genres(warehouse), scorer, separators)
+    if "error_message" not in classified.columns:
+        warehouse.truncate("failed_tags")
+        return classified.withColumn("error_message", F.lit(None).cast("string"))
+    classified = materialize(classified)
+    failed = _tag_outcomes(classified).where("outcome = 'failed'")
+    warehouse.report("failed_tags", failed.select("main_genre", "artist_count", "error_message"))
+    return classified
+
+
+def _store_classified(warehouse: Warehouse, classified: DataFrame) -> DataFrame:
+    columns = ["artist", "genres", "main_genre", "genre_name AS predicted_genre"]
+    return warehouse.replace("classified_artists", classified.selectExpr(*columns))
+
+
 def store_catalog_tracks(warehouse: Warehouse, track_ids: DataFrame) -> DataFrame:
     """Replace ``catalog_tracks`` by the given tracks that have a usable answer, and report the others."""
     tracks = materialize(answers.track_metadata(track_ids, warehouse.read("track_responses")))
@@ -69,9 +99,25 @@ def classify_artist_genres(
 ) -> DataFrame:
     """Map each artist's first tag to a genre label, and store the result as ``classified_artists``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    classified = genres.classify(tag_artists(warehouse), known_genres(warehouse), scorer, separators)
-    columns = ["artist", "genres", "main_genre", "genre_name AS predicted_genre"]
-    return warehouse.replace("classified_artists", classified.selectExpr(*columns))
+    return _store_classified(warehouse, classify_and_report(warehouse, tag_artists(warehouse), scorer, separators))
+
+
+def report_classifier_errors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    scorer: genres.Scorer = genres.ascii_keyword_scorer,
+) -> DataFrame:
+    """Tell for every main tag whether the scorer labelled it, found no label, or failed, and with what error.
+
+    So a broken model cannot pass for one that found no genre. Failures are stored in ``failed_tags``, and their
+    artists stay in ``classified_artists`` without a prediction.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    classified = classify_and_report(warehouse, tag_artists(warehouse), scorer)
+    _store_classified(warehouse, classified)
+    return _tag_outcomes(classified)
 
 
 def main_tag_vocabulary(

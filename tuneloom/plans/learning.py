@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.scoring import DEFAULT_SEED
 from tuneloom.functions.times import played_before
-from tuneloom.models import artist_neighbours, skip_risk, tag_genres, taste_clusters, zero_shot
+from tuneloom.models import artist_scenes, skip_risk, tag_genres, taste_clusters, zero_shot
 from tuneloom.operators import features, genres
-from tuneloom.plans.enrichment import tag_artists
+from tuneloom.plans.enrichment import classify_and_report, tag_artists
 from tuneloom.plans.features import songs_with_genres
 from tuneloom.plans.requests import HOLDOUT_START
 from tuneloom.runtime import materialize, run_together
@@ -38,7 +38,7 @@ def classify_tags_zero_shot(
         method, scorer = "tag_context", zero_shot.context_scorer(tagged)
     else:
         method, scorer = "entailment", genres.model_scorer(partial(zero_shot.load_entailment_model, model_dir))
-    classified = genres.classify(tagged, warehouse.read("genres"), scorer).withColumn("method", F.lit(method))
+    classified = classify_and_report(warehouse, tagged, scorer).withColumn("method", F.lit(method))
     columns = ["artist", "main_genre", "genre_name AS predicted_genre", "method"]
     return warehouse.replace("zero_shot_genres", classified.selectExpr(*columns))
 
@@ -93,15 +93,14 @@ def learn_unheard_artists(
     warehouse = Warehouse(spark, data_dir, output_dir)
     plays, songs = warehouse.read("listening_records"), warehouse.read("songs")
     profiles = materialize(features.artist_profiles(plays.where(played_before(cutoff)), songs))
-    fans = materialize(artist_neighbours.favourites(profiles))
     model, popular = run_together(
         spark,
-        lambda: warehouse.replace("artist_neighbours", artist_neighbours.fit(profiles, fans)),
-        lambda: materialize(artist_neighbours.most_popular_unplayed(profiles, size)),
+        lambda: warehouse.replace("artist_scenes", artist_scenes.fit(profiles)),
+        lambda: materialize(artist_scenes.most_popular_unplayed(profiles, size)),
     )
-    suggested = warehouse.replace("suggested_artists", artist_neighbours.suggest(model, profiles, fans, popular, size))
+    suggested = warehouse.replace("suggested_artists", artist_scenes.suggest(model, profiles, popular, size))
     later = features.artist_profiles(plays.where(~played_before(cutoff)), songs)
-    _report_scores(warehouse, "artist_model_scores", artist_neighbours.hit_rates(suggested, popular, profiles, later))
+    _report_scores(warehouse, "artist_model_scores", artist_scenes.hit_rates(suggested, popular, profiles, later))
     return suggested
 
 
@@ -133,10 +132,10 @@ def cluster_listeners(
 ) -> DataFrame:
     """Sort listeners into taste clusters by their genre mix, and store the means as ``taste_clusters``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    genre_ids = list(genres.genre_labels(warehouse.read("genres")))
+    axes = taste_clusters.genre_axes(warehouse.read("genres"))
     songs = songs_with_genres(warehouse).where("genre_name IS NOT NULL")
     genre_counts = features.listener_song_counts(warehouse.read("listening_records")).join(songs, "song_id")
-    profiles = materialize(taste_clusters.genre_profiles(genre_counts, genre_ids))
+    profiles = materialize(taste_clusters.genre_profiles(genre_counts, axes))
     clustered = taste_clusters.assign_clusters(profiles, clusters, seed)
-    warehouse.replace("taste_clusters", taste_clusters.mean_profiles(clustered, genre_ids))
+    warehouse.replace("taste_clusters", taste_clusters.mean_profiles(clustered, axes))
     return clustered.drop("profile")

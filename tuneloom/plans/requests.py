@@ -26,12 +26,16 @@ def _checked_requests(warehouse: Warehouse) -> DataFrame:
 
 
 def _assigned_requests(warehouse: Warehouse) -> DataFrame:
-    return materialize(requests.assign_groups(_checked_requests(warehouse).where("verdict = 'ok'")))
+    valid = requests.with_defaults(warehouse.read("playlist_requests")).where("verdict = 'ok'")
+    assigned, _ = run_together(
+        warehouse.spark, lambda: materialize(requests.assign_groups(valid)), lambda: _checked_requests(warehouse)
+    )
+    return assigned
 
 
 def _member_song_counts(plays: DataFrame, members: DataFrame) -> DataFrame:
     names = members.select("user_name").distinct()
-    return attach(features.listener_song_counts(plays), names, "user_name", "left_semi")
+    return features.listener_song_counts(attach(plays, names, "user_name", "left_semi"))
 
 
 def _shared_catalog_pools(warehouse: Warehouse, seats: DataFrame, plays: DataFrame) -> DataFrame:
