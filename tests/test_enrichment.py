@@ -6,11 +6,13 @@ import pytest
 
 from tests.support import (
     album_item,
+    at,
     export_files,
     frame,
     record,
     response,
     rows,
+    stopping_at,
     tag_answer,
     track_answer,
     track_items,
@@ -88,24 +90,127 @@ def test_the_earliest_then_longest_whole_keyword_wins(spark):
     assert dict(rows(scored, "main_genre", "genre_name")) == expected
 
 
-def test_a_model_is_asked_once_per_tag_and_its_error_costs_only_that_tag(spark, workspace):
-    calls = spark.sparkContext.accumulator(0)
+def given_tags(workspace, tags):
+    workspace.given(
+        artists=list(enumerate(tags)),
+        tag_responses=[response(number, name, tag_answer(*tags[name].split(";"))) for number, name in enumerate(tags)],
+    )
 
-    def last_label(tag, labels):
+
+def test_a_model_is_asked_once_per_tag_in_batches(spark, workspace):
+    asked, calls = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def last_label(tags, labels):
+        asked.add(len(tags))
         calls.add(1)
-        if tag == "poison":
-            raise ValueError(tag)
-        return labels[-1]
+        return [labels[-1]] * len(tags)
+
+    given_tags(workspace, {f"Band {number}": f"Tag {number % 100}" for number in range(200)} | {"Untagged": ""})
+    classified = workspace.run(enrichment.classify_artist_genres, scorer=genres.model_scorer(lambda: last_label))
+    assert values(classified, "predicted_genre") == [None] + ["alternative"] * 200
+    assert asked.value == 100 and calls.value <= 10
+
+
+def test_a_models_error_costs_only_that_tag_and_is_reported(workspace):
+    def choosy(tags, labels):
+        if "poison" in tags:
+            raise ValueError("spat out")
+        return [7 if tag == "odd" else "no such label" if tag == "wild" else labels[0] for tag in tags]
+
+    given_tags(workspace, {tag: tag for tag in ["Poison", "poison", "odd", "wild", *map(str, range(60))]})
+    classified = workspace.run(enrichment.classify_artist_genres, scorer=genres.model_scorer(lambda: choosy))
+    assert values(classified, "predicted_genre") == [None] * 4 + ["pop"] * 60
+    odd, poison = workspace.stored("failed_tags")
+    assert odd[:2] == ("odd", 1) and poison == ("poison", 2, "spat out")
+    workspace.run(enrichment.classify_artist_genres)
+    assert workspace.stored("failed_tags") == []
+
+
+def test_failures_are_told_from_tags_without_a_label(workspace):
+    given_tags(workspace, {"A": "Électro pöp", "B": "électro pöp", "C": "jazz", "D": "gym", "E": ""})
+    assert rows(workspace.run(enrichment.report_classifier_errors)) == [
+        ("gym", 1, "no_label", None, None),
+        ("jazz", 1, "labelled", "jazz", None),
+        ("électro pöp", 2, "failed", None, "cannot encode é"),
+    ]
+    assert len(workspace.stored("classified_artists")) == 5
+
 
-    tags = {"A": "Shoegaze", "B": "shoegaze", "C": "poison", "D": ""}
+def test_the_tag_vocabulary_depends_on_the_separators(workspace):
+    given_tags(workspace, {"A": "[1] Indie Rock , pop", "B": "Rock;pop", "C": " ;rock", "D": ""})
+    assert rows(workspace.run(enrichment.main_tag_vocabulary)) == [
+        (",", ";rock", 1),
+        (",", "indie rock", 1),
+        (",", "rock;pop", 1),
+        (",;", "indie rock", 1),
+        (",;", "rock", 2),
+    ]
+
+
+def test_a_result_of_the_wrong_type_costs_only_its_key(spark):
+    results = {"a": (200, "fine"), "b": (200, {"not": "text"}), "c": ("OK", "fine"), "d": None, "e": (2**40, None)}
+    called = call_per_key(frame(spark, "lookup_key STRING", zip(results)), lambda lookup_key: results[lookup_key], 1)
+    assert rows(called.selectExpr("lookup_key", "body", "error IS NULL")) == [
+        ("a", "fine", True),
+        *((key, None, False) for key in "bcde"),
+    ]
+
+
+def test_live_track_lookups_reach_the_enrichment(workspace):
+    body = json.dumps(track_answer("Fetched"))
+    workspace.given(export_files=hearing("a"))
+    workspace.run(lookups.lookup_tracks, lookup=lambda lookup_key: (200, body), callers=1)
+    assert values(workspace.run(enrichment.fetch_track_metadata), "track_name") == ["Fetched"]
+
+
+def test_pending_keys_come_with_their_first_reason(workspace):
+    attempts = [("done", {}, 200), ("done", None, 500), ("spoilt", {}, 200), ("spoilt", "[]", 200), ("spoilt", "", 404)]
+    attempts += [("gone", None, 500), ("gone", None, 404), ("late", None, 404), ("late", None, None)]
     workspace.given(
-        artists=list(enumerate(tags)),
-        tag_responses=[response(number, name, tag_answer(tags[name])) for number, name in enumerate(tags)],
+        artists=list(enumerate(["done", "spoilt", "gone", "late", None])),
+        tag_responses=[response(number, *attempt) for number, attempt in enumerate(attempts)],
+        export_files=hearing("song"),
+        followed_artists=[(None, "band"), (1, None)],
     )
-    classified = workspace.run(enrichment.classify_artist_genres, scorer=genres.model_scorer(lambda: last_label))
-    predicted = dict(rows(classified, "artist", "predicted_genre"))
-    assert predicted == {"A": "alternative", "B": "alternative", "C": None, "D": None}
-    assert calls.value == 2
+    assert rows(workspace.run(lookups.pending_lookups)) == [
+        ("albums", "band", 0, "never_asked"),
+        ("tags", "gone", 2, "not_found"),
+        ("tags", "late", 2, "failed"),
+        ("tags", "spoilt", 3, "bad_body"),
+        ("tracks", "song", 0, "never_asked"),
+    ]
+
+
+def test_recorded_replies_are_fetched_week_by_week_and_once_despite_a_stop(workspace):
+    first, second = at("2025-07-06"), at("2025-07-13")
+    replies = [
+        ("tags", "Band", 429, None, at("2025-06-01")),
+        ("tags", "Band", 200, "{}", second),
+        ("tracks", "song", 200, "{}", at("2025-06-01")),
+        ("tracks", "song", None, "timed out", first),
+        ("albums", "band", 200, json.dumps({"items": [album_item("lp", "2025"), album_item("ep", "2025")]}), first),
+        ("album_tracks", "lp", 200, "[]", first),
+        ("album_tracks", "lp", 200, "{}", at("2025-07-14")),
+    ]
+    workspace.given(
+        artists=[(1, "Band")],
+        export_files=hearing("song"),
+        followed_artists=[(1, "band")],
+        album_track_responses=[response(40, "ep", {})],
+        service_replies=[(number, *reply) for number, reply in enumerate(replies)],
+    )
+    with stopping_at("album_track_responses"):
+        workspace.run(lookups.fetch_pending_answers, callers=1)
+    assert rows(workspace.run(lookups.fetch_pending_answers, callers=1).drop("body")) == [
+        ("album_tracks", "lp", first, 41, 200, False),
+        ("album_tracks", "lp", second, 42, 200, False),
+        ("albums", "band", first, 1, 200, True),
+        ("tags", "Band", first, 1, 429, False),
+        ("tags", "Band", second, 2, 200, True),
+        ("tracks", "song", first, 1, None, False),
+        ("tracks", "song", second, 2, None, False),
+    ]
+    assert len(workspace.stored("album_track_responses")) == 3 and len(workspace.stored("failed_fetches")) == 5
 
 
 def test_tracks_are_looked_up_once_and_only_failed_calls_are_repeated(spark, workspace):
@@ -136,7 +241,7 @@ def test_fetching_asks_only_for_pending_keys_and_feeds_the_other_jobs(workspace)
         export_files=hearing("done", "throttled", "unasked"),
         track_responses=[response(7, "done", track_answer("Known")), response(8, "throttled", None, status=429)],
     )
-    options = {"service": "tracks", "lookup": lambda lookup_key: (200, body), "callers": 1, "pause_seconds": 0}
+    options = {"services": ["tracks"], "lookup": lambda service, lookup_key: (200, body), "callers": 1}
     fetched = workspace.run(lookups.fetch_pending_answers, **options)
     assert rows(fetched, "response_id", "lookup_key") == [(9, "throttled"), (10, "unasked")]
     assert workspace.run(lookups.fetch_pending_answers, **options).isEmpty()
@@ -146,8 +251,8 @@ def test_fetching_asks_only_for_pending_keys_and_feeds_the_other_jobs(workspace)
 def test_a_warehouse_can_grow_from_exports_and_live_lookups_alone(workspace):
     def fetch(service, answer):
         body = json.dumps(answer)
-        options = {"lookup": lambda lookup_key: (200, body), "callers": 1, "pause_seconds": 0}
-        return values(workspace.run(lookups.fetch_pending_answers, service=service, **options), "lookup_key")
+        options = {"lookup": lambda service, lookup_key: (200, body), "callers": 1, "poll_albums": True}
+        return values(workspace.run(lookups.fetch_pending_answers, services=[service], **options), "lookup_key")
 
     workspace.given(export_files=hearing("heard"), followed_artists=[(1, "band")])
     workspace.run(history.split_entities)
@@ -161,4 +266,4 @@ def test_a_warehouse_can_grow_from_exports_and_live_lookups_alone(workspace):
 
 def test_an_unknown_service_is_refused(workspace):
     with pytest.raises(ValueError, match="lyrics"):
-        workspace.run(lookups.fetch_pending_answers, service="lyrics", lookup=print)
+        workspace.run(lookups.fetch_pending_answers, services=["lyrics"], lookup=print)

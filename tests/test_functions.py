@@ -110,6 +110,7 @@ def test_weeks_must_be_sundays_in_order(bounds):
 def test_json_must_be_one_whole_document_of_the_declared_kind(spark):
     # The broken documents are made up for the test.
     broken = ['{"n": 1}', '[{"n": 1}] x', '[{"n": 1}]]', '[{"n": 1}],[]', "[{'n': 1}]", '[{"n": 1},]', "[{", "", None]
+    broken += ['[{"n": 1}],[{"n": 2}]]', '[{"n": 1}],null] junk']
     texts = frame(spark, "value STRING", [(value,) for value in [*broken, ' [{"n": "x"}, {"n": 2}]\n', "[]"]])
     parsed = json_text.with_json(texts, "parsed", "value", "ARRAY<STRUCT<n INT>>").dropna()
     assert [numbers for _, numbers in rows(parsed, "value", "parsed.n")] == [[None, 2], []]

@@ -3,9 +3,11 @@ import json
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, at, export_files, play, record, rows, stopping_at, write_files
+from tests.support import assert_same_rows, at, export_files, frame, play, record, rows, stopping_at, values, write_files
+from tuneloom.operators.history import is_history_file
 from tuneloom.plans import history
 from tuneloom.sources.csv_files import read_csv
+from tuneloom.sources.text_files import with_texts
 
 
 def test_a_folder_of_loose_files_reads_like_the_packed_table(workspace):
@@ -16,6 +18,25 @@ def test_a_folder_of_loose_files_reads_like_the_packed_table(workspace):
         assert_same_rows(workspace.run(job, export_dir=folder).toArrow(), workspace.run(job))
 
 
+def test_hidden_names_colons_and_empty_files_are_audited_as_when_packed(workspace):
+    good = json.dumps([record("a")])
+    names = ["Data Ann/audio.json", "_old Bob/audio.json", "Data Cy/_audio.json", ".Di/audio 2025-01-01T10:00.json"]
+    # The damaged files are made up for the test.
+    broken = {"Ed/audio.json": "", "Ed/audio1.json": f"{good},{good}]", "Ed/audio2.json": f"{good},null] junk"}
+    files = dict.fromkeys(names, good) | broken
+    workspace.given(export_files=export_files(files))
+    audit = workspace.run(history.audit_export_files, export_dir=write_files(workspace.folder / "é 100%", files))
+    outcomes = dict.fromkeys(names, "loaded") | dict.fromkeys(broken, "rejected")
+    assert dict(rows(audit, "file_path", "outcome")) == outcomes
+    assert_same_rows(audit.toArrow(), workspace.run(history.audit_export_files))
+
+
+def test_ignored_files_are_not_read_and_a_read_error_costs_only_its_file(spark, workspace):
+    folder = write_files(workspace.folder / "exports", {"Ann/audio.json": "[]", "Ann/video.json": "[]"})
+    paths = frame(spark, "file_path STRING", [("Ann/audio.json",), ("Ann/video.json",), ("Ann/audio_gone.json",)])
+    assert values(with_texts(paths, folder, is_history_file).dropna(), "file_path") == ["Ann/audio.json"]
+
+
 def test_unreadable_files_are_reported_and_others_ignored(workspace):
     good = json.dumps([record("a"), record(None)])
     # The damaged files are made up for the test.

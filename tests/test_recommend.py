@@ -1,12 +1,14 @@
 """The feature and recommendation jobs on fifteen plays whose results were worked out by hand."""
 
 import json
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, play, rows, song, stopping_at, values
-from tuneloom.plans import features, publishing, recommend, requests
+from tests.support import assert_same_rows, frame, play, rows, song, stopping_at, values
+from tuneloom import schemas
+from tuneloom.plans import audience, features, publishing, recommend, requests
 
 # Each listener's plays as song, hour and whether it was skipped. s99 is not in the catalog.
 PLAYS = {
@@ -134,6 +136,119 @@ def test_a_refresh_counts_each_load_once_and_does_not_reread_history(group):
         group.run(features.refresh_features, listeners=["u1"])
 
 
+@pytest.mark.parametrize(("late_load", "recounts_all"), [("2025-06-01", False), ("2025-04-01", True)])
+def test_a_load_that_lands_in_two_parts_equals_a_full_build(group, caplog, late_load, recounts_all):
+    group.given(listening_records=plays_of("u1", loaded_at="2025-04-01") + plays_of("u3"))
+    group.run(features.refresh_features, cutoffs=[])
+    rest = frame(group.spark, schemas.TABLES["listening_records"], plays_of("u2", loaded_at=late_load))
+    group.warehouse.append("listening_records", rest)
+    for cutoffs in [[], ["2025-05-01"]]:
+        refreshed = group.run(features.refresh_features, cutoffs=cutoffs).toArrow()
+        assert sum(refreshed["new_plays"].to_pylist()) == len(PLAYS["u2"])
+    assert_same_rows(refreshed.drop_columns("new_plays"), group.run(features.build_features))
+    assert caplog.text.count("counted anew") == recounts_all
+
+
+def test_a_time_zone_survives_a_refresh_and_views_leave_the_table_alone(group):
+    in_utc = group.run(features.refresh_features, cutoffs=[]).drop("new_plays").collect()
+    in_tokyo = rows(group.run(features.build_features, time_zone="Asia/Tokyo"))
+    assert sorted(map(tuple, in_utc)) != in_tokyo
+    assert rows(group.run(features.refresh_features, cutoffs=[]).drop("new_plays")) == in_tokyo
+    assert values(group.run(recommend.top_pool, listeners=["u1"]), "song_id") == ["s1", "s2", "s3", "s4"]
+    assert group.stored("song_features") == in_tokyo
+
+
+def test_underground_songs_lie_below_their_genres_mean(group):
+    found = group.run(recommend.underground_songs)
+    assert rows(found) == [("s2", "alternative", 40, 0, 50), ("s3", "alternative", 20, 0, 50)]
+
+
+def test_discovery_candidates_carry_their_artists_best_rank(group):
+    assert rows(group.run(recommend.discovery_candidates)) == [
+        ("*", "s7", 1, 2),
+        ("*", "s8", 4, 3),
+        ("alternative", "s7", 1, 2),
+        ("pop", "s8", 4, 1),
+    ]
+
+
+def test_the_funnel_counts_each_stage(group):
+    group.given(genres=[(1, "pop", []), (2, "polka", []), (14, "alternative", [])])
+    assert rows(group.run(recommend.recommendation_funnel)) == [
+        ("alternative", 6, 5, 4, 4, 4, 4, 3, 1, 5),
+        ("polka", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        ("pop", 2, 1, 1, 1, 1, 1, 1, 1, 2),
+    ]
+
+
+def test_every_setting_gets_its_playlist(group):
+    playlists = defaultdict(dict)
+    for *setting, song_id, _, score in rows(group.run(recommend.recommend_all_settings)):
+        playlists[tuple(setting)][song_id] = score
+    # Pop has one eligible song, which is not below its own popularity.
+    assert len(playlists) == 3 * 12 - 6
+    assert playlists["alternative", "morning", True, True] == pytest.approx({"s2": 0.575, "s3": 0.5, "s7": None})
+    assert playlists["pop", "night", False, False] == pytest.approx({"s6": 0.3})
+
+
+def test_a_listeners_median_counts_an_artist_once_per_eligible_song(group):
+    assert rows(group.run(audience.approx_score_medians)) == [
+        ("u1", "alternative", 3, 1),
+        ("u1", "pop", 1, 0),
+        ("u2", "alternative", 4, 0.25),
+        ("u3", "alternative", 1, 1),
+    ]
+
+
+def test_genres_are_ranked_within_each_time_of_day(group):
+    assert rows(group.run(audience.listener_genre_dayparts).where("user_name = 'u1'").drop("user_name")) == [
+        ("AFTERNOON", "alternative", 2, 0, 1, 1),
+        ("MORNING", "alternative", 3, 1, 1, 1),
+        ("NIGHT", None, 1, 0, 1 / 3, 3),
+        ("NIGHT", "alternative", 1, 0, 1 / 3, 1),
+        ("NIGHT", "pop", 1, 0, 1 / 3, 2),
+    ]
+
+
+def test_taste_overlap_is_the_cosine_of_play_counts(group):
+    group.given(playlist_requests=[(1, ["u2", "u1", "u1", None, "zed"], "never"), (2, ["u3"], "night")])
+    assert rows(group.run(audience.group_taste_overlap)) == [
+        (1, "u1", "u2", 3, 3, 2, pytest.approx((4 * 1 + 2 * 2) / (21 * 14) ** 0.5)),
+        (1, "u1", "zed", 3, 0, 0, None),
+        (1, "u2", "zed", 3, 0, 0, None),
+    ]
+
+
+def test_a_requests_features_come_from_its_members_alone(group):
+    group.given(playlist_requests=[(1, ["u2", "u3", "u3"], "night", "polka"), (2, ["u1"], "never")])
+    assert rows(group.run(requests.request_features)) == [
+        (1, "s1", 1, 1, 0, 0, 1, 1, 1, 0),
+        (1, "s3", 2, 0, 0.5, 0, 0.5, 2, 2, 0.75),
+        (1, "s4", 3, 0, 0, 1 / 3, 2 / 3, 3, 1, 1),
+        (1, "s5", 1, 0, 0, 1, 0, 2, 2, 0.75),
+    ]
+
+
+def test_requests_get_verdicts_and_defaults(group):
+    asked = [(1, ["u1", "U1", None], "night", "Pop"), (2, None, "noon"), (3, ["u2"], None, "pop", False, True)]
+    group.given(playlist_requests=asked)
+    assert rows(group.run(requests.validate_requests)) == [
+        (1, "ok", 2, 1, False, True, False),
+        (2, "no_listeners", 0, 0, True, True, False),
+        (3, "bad_time_of_day", 1, 0, True, False, True),
+    ]
+
+
+def test_a_backtest_counts_only_members_unskipped_later_plays(group):
+    later = [("u1", "s2", None), ("u2", "s2", False), ("u1", "s4", True), ("stranger", "s1", False)]
+    past = [row for listener in PLAYS for row in plays_of(listener)]
+    group.given(
+        listening_records=past + [play(name, song_id, "2025-04-01", skipped) for name, song_id, skipped in later],
+        playlist_requests=[(number, list(PLAYS), "night", genre) for number, genre in enumerate(["alternative", "pop"])],
+    )
+    assert rows(group.run(requests.backtest_request_pools)) == [(0, 4, 1, 0.25, 4), (1, 1, 0, 0, None)]
+
+
 def test_bad_requests_are_set_aside_and_equal_ones_get_the_same_songs(group):
     group.given(
         playlist_requests=[

@@ -1,5 +1,6 @@
 import logging
 import random
+import re
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows, stopping_at, write_files
+from tests.support import at, frame, rows, song, stopping_at, write_files
 from tuneloom import runtime, schemas
 from tuneloom.sources import csv_files, warehouse
 
@@ -44,16 +45,46 @@ def test_a_write_that_stops_midway_changes_nothing(spark, workspace, write):
 
 def test_a_labelled_append_happens_once(spark, workspace):
     for _ in range(2):
-        assert workspace.warehouse.append("artists", artists(spark, 1), "batch").count() == 1
+        assert workspace.warehouse.append("artists", artists(spark, 1), ("batch", 0)).count() == 1
     assert workspace.stored("artists", "artist_id") == [(1,)]
 
 
 def test_upserts_keep_the_newest_version_through_compaction(spark, workspace, monkeypatch):
-    monkeypatch.setattr(warehouse, "UPSERTS_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(warehouse, "FOLDERS_PER_MERGE", 2)
     for version in [("a", 5), ("b", 1), ("a", 3), ("b", 2), ("a", 4)]:
-        workspace.warehouse.upsert("latest_tracks", frame(spark, "track_id STRING, response_id BIGINT", [version]))
+        workspace.warehouse.append("latest_tracks", frame(spark, "track_id STRING, response_id BIGINT", [version]))
     assert workspace.stored("latest_tracks", "track_id", "response_id") == [("a", 5), ("b", 2)]
-    assert len(workspace.warehouse.read("latest_tracks").inputFiles()) == 1
+    files = workspace.warehouse.read("latest_tracks").inputFiles()
+    assert len(files) == 2 and spark.read.parquet(*files).count() == 3
+
+
+def test_merging_bounds_the_folders_and_keeps_rows_and_labels(spark, workspace, monkeypatch):
+    monkeypatch.setattr(warehouse, "FOLDERS_PER_MERGE", 2)
+    tables = workspace.warehouse
+    tables.append("artists", artists(spark, 0), ("other-writer", 5))
+    for number in range(1, 20):
+        if number == 8:
+            with stopping_at("artists"):
+                tables.append("artists", artists(spark, -1))
+        tables.insert_absent("artists", artists(spark, number - 1, number), ["artist_id"])
+    assert tables.append("artists", artists(spark, 0), ("other-writer", 5)).isEmpty()
+    assert workspace.stored("artists", "artist_id") == [(number,) for number in range(20)]
+    assert len({Path(file).parent for file in tables.read("artists").inputFiles()}) == 4
+    assert len(list(Path(workspace.output_dir, "artists", "blue").iterdir())) == 4 + 4 + 4 + 2 + 1
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, workspace, capsys):
+    workspace.given(songs=[song(f"s{number}") for number in range(12)])
+    tables = workspace.warehouse
+    tables.append("songs", frame(spark, "song_id STRING, response_id BIGINT", [("early", 7)]), ("stream", 0))
+    tables.partition("songs")
+    tables.append("songs", frame(spark, "song_id STRING", [("late",)]))
+    found = tables.read_matching("songs", frame(spark, "song_id STRING", [("s3",), ("early",), ("late",), ("none",)]))
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[shard#\d+ IN \(\d+,\d+,\d+,\d+\)", capsys.readouterr().out)
+    assert rows(found, "song_id") == [("early",), ("late",), ("s3",)]
+    assert rows(tables.read("songs", "response_id BIGINT").dropna()) == [(7,)]
+    assert len(workspace.stored("songs")) == 14 and tables.has_appended("songs", ("stream", 0))
 
 
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(workspace):

@@ -1,22 +1,46 @@
 """Strict reading of JSON text, and writing of id lists."""
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CLOSING_MARK = uuid.uuid4()
+
+
+def _marked(kind: DataType) -> object:
+    """A value of this kind with the closing mark in its first field, which must take text or a number."""
+    if isinstance(kind, ArrayType):
+        return [_marked(kind.elementType)]
+    if isinstance(kind, StructType):
+        return {kind[0].name: _marked(kind[0].dataType)}
+    return _CLOSING_MARK.hex if isinstance(kind, StringType) else _CLOSING_MARK.int % 2**31
+
+
+def _holds(value: Column, marked: object) -> Column:
+    if isinstance(marked, list):
+        return _holds(F.get(value, 0), marked[0])
+    if isinstance(marked, dict):
+        [(field, inner)] = marked.items()
+        return _holds(value[field], inner)
+    return value == marked
 
 
 def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
     """Add column ``name``: ``text`` parsed by ``schema``, or null unless it is one document of that kind.
 
-    A field of the wrong type is null and costs no other field. On its own, ``from_json`` ignores
-    trailing text and accepts an object in place of an array. Parsing the text as the first of two
-    list items rules out both. The one-row explode keeps Catalyst from copying the parse into every
-    filter and projection above it.
+    A field of the wrong type is null and costs no other field. On its own, ``from_json`` ignores trailing
+    text and accepts an object in place of an array. So the text is parsed as the first of two list items,
+    and the second, which holds a random mark that no text can supply, must arrive too. The one-row explode
+    keeps Catalyst from copying the parse into every filter and projection above it.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit("\n,null]")), f"ARRAY<{schema}>", _STANDARD_JSON)
-    parsed = rows.withColumn(name, F.explode(F.array(pair)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    closing = _marked(DataType.fromDDL(schema))
+    pair = F.concat(F.lit("["), text, F.lit(f"\n,{json.dumps(closing)}]"))
+    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(pair, f"ARRAY<{schema}>", _STANDARD_JSON))))
+    return parsed.withColumn(name, F.when((F.size(name) == 2) & _holds(F.get(name, 1), closing), F.get(name, 0)))
 
 
 def parse_each(entries: Column | str, schema: str) -> Column:

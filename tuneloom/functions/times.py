@@ -1,7 +1,8 @@
 """Instants, times of day and weeks. No result depends on the session's time zone."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -22,6 +23,15 @@ class Dayparts:
     afternoon: Sequence[int] = (18, 23)
     zone: str = "UTC"
 
+    def to_json(self) -> str:
+        """The form in which tables record the hours that they were made with."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Dayparts":
+        """The inverse of ``to_json``."""
+        return cls(**json.loads(text))
+
 
 STANDARD_DAYPARTS = Dayparts()
 
@@ -55,10 +65,15 @@ def parse_instant(text: Column, strict: bool = False) -> Column:
     return F.when(text.isNotNull(), F.coalesce(instant, complaint))
 
 
-def utc_instant(text: str) -> Column:
+def utc_moment(text: str) -> datetime:
     """An ISO date or date-time given as a parameter, in UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def utc_instant(text: str) -> Column:
+    """The ``utc_moment`` as a literal."""
+    return F.lit(utc_moment(text))
 
 
 def played_before(cutoff: str) -> Column:

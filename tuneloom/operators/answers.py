@@ -10,6 +10,8 @@ from tuneloom.operators.skew import attach
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 
+ANY_OBJECT = "STRUCT<error STRING>"
+
 TRACK_COLUMNS = ["track_id", "track_name", "artist", *schemas.CATALOG_FIELDS]
 
 
@@ -94,9 +96,15 @@ def catalog_tracks(track_responses: DataFrame) -> DataFrame:
 
 def pending_keys(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``lookup_key`` rows not yet answered with a JSON object, whatever its fields."""
-    looked_up = look_up(keys, "lookup_key", responses, "STRUCT<error STRING>")
+    looked_up = look_up(keys, "lookup_key", responses, ANY_OBJECT)
     return looked_up.where("answer IS NULL").select(
         "lookup_key",
         F.coalesce("attempts", F.lit(0)).alias("attempts"),
         failure_reason(usable=F.lit(False)).alias("reason"),
     )
+
+
+def with_resolved(attempts: DataFrame) -> DataFrame:
+    """Add ``resolved``: whether an attempt brought an answer after which its key is no longer pending."""
+    parsed = with_json(attempts, "answer", F.when(F.col("status") == HTTP_OK, F.col("body")), ANY_OBJECT)
+    return parsed.withColumn("resolved", F.col("answer").isNotNull()).drop("answer")

@@ -1,39 +1,82 @@
 """A group's play counts by song and member, carried forward from load to load.
 
-The counts hold the time of the newest load in them. Counts and progress are so stored in one write,
-and no load is read or counted twice, wherever a run stops.
+The counts hold the time of the newest load in them, and their sum tells how many plays they cover. Counts and
+progress are so stored in one write, and no play is counted twice, wherever a run stops.
+
+Plays can also land under a load time that has been counted. They show as a surplus in the table's number of rows,
+which Parquet knows without reading a column. The newest load is counted apart from the others, so when the rest
+of it lands, only that load is read again. Only a surplus in an older load makes everything be counted anew.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.times import Dayparts
 from tuneloom.operators import features
 
+log = logging.getLogger(__name__)
 
-def count_loads(plays: DataFrame, listeners: Sequence[str]) -> DataFrame:
-    """The first counts. ``new_plays`` starts at zero, and ``listeners`` records whose counts these are."""
-    counts = plays.groupBy("song_id", features.member_or_null(listeners)).agg(
-        *features.play_counts(), F.max("loaded_at").alias("loaded_at")
-    )
-    return counts.withColumns({"new_plays": F.lit(0).cast("bigint"), "listeners": F.lit(sorted(listeners))})
+
+def _newest_load(rows: DataFrame) -> Column:
+    [micros] = rows.agg(F.unix_micros(F.max("loaded_at"))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _counted(plays: DataFrame, listeners: Sequence[str], dayparts: Dayparts, newest: Column) -> DataFrame:
+    in_newest = (F.col("loaded_at") == newest).alias("in_newest")
+    by_song = plays.groupBy("song_id", features.member_or_null(listeners), in_newest)
+    return by_song.agg(*features.play_counts(dayparts), F.max("loaded_at").alias("loaded_at")).drop("in_newest")
+
+
+def _settings(listeners: Sequence[str], dayparts: Dayparts) -> dict[str, Column]:
+    return {"listeners": F.lit(sorted(listeners)), "dayparts": F.lit(dayparts.to_json())}
 
 
-def add_new_loads(earlier: DataFrame, plays: DataFrame, listeners: Sequence[str]) -> DataFrame:
-    """The ``earlier`` counts plus the plays loaded since. The scan skips the loads already counted."""
-    group = F.lit(sorted(listeners))
-    progress = earlier.agg(F.unix_micros(F.max("loaded_at")), F.bool_or(F.col("listeners") != group))
-    counted_until, other_group = progress.first()
+def count_loads(plays: DataFrame, listeners: Sequence[str], dayparts: Dayparts) -> DataFrame:
+    """The first counts. ``new_plays`` starts at zero; ``listeners`` and ``dayparts`` record what was counted."""
+    counts = _counted(plays, listeners, dayparts, _newest_load(plays))
+    return counts.withColumns({"new_plays": F.lit(0).cast("bigint"), **_settings(listeners, dayparts)})
+
+
+def _uncounted_loads(earlier: DataFrame, plays: DataFrame, until: Column, counted: int) -> Column:
+    """Which loads have plays that are not among those ``counted`` up to the load time ``until``."""
+    loaded_at, rows = F.col("loaded_at"), plays.count()
+    if rows - plays.where(loaded_at > until).count() <= counted:
+        return loaded_at > until
+    [counted_before] = earlier.where(loaded_at < until).agg(F.sum("plays")).first()
+    if rows - plays.where(loaded_at >= until).count() <= (counted_before or 0):
+        return loaded_at >= until
+    log.warning("Plays have landed under an old load time, so all plays are counted anew.")
+    return F.lit(True)
+
+
+def add_new_loads(
+    earlier: DataFrame, plays: DataFrame, due: Column, listeners: Sequence[str], dayparts: Dayparts
+) -> DataFrame:
+    """The ``earlier`` counts plus the ``due`` plays that they lack. The scan skips the loads already counted."""
+    settings, loaded_at = _settings(listeners, dayparts), F.col("loaded_at")
+    differences = (F.bool_or(~F.col(name).eqNullSafe(value)) for name, value in settings.items())
+    progress = earlier.agg(F.unix_micros(F.max(loaded_at)), F.sum("plays"), *differences)
+    until_micros, counted, other_group, other_hours = progress.first()
     if other_group:
         raise ValueError("The stored play counts belong to another group; use another output folder.")
-    if counted_until is not None:
-        plays = plays.where(F.col("loaded_at") > F.timestamp_micros(F.lit(counted_until)))
+
+    until = F.timestamp_micros(F.lit(until_micros).cast("bigint"))
+    to_count = F.lit(True) if not counted or other_hours else _uncounted_loads(earlier, plays, until, counted)
+    unread = plays.where(to_count & (due | (loaded_at <= until)))
+    newest = F.greatest(_newest_load(unread), until)
+
+    added = _counted(unread, listeners, dayparts, newest).withColumn("new_plays", F.col("plays"))
+    withdrawn = {count: F.lit(0) for count in ["plays", *features.RATIOS.values()]}
+    withdrawn["new_plays"] = F.col("new_plays") - F.col("plays")
+    kept = earlier.withColumns({name: F.when(to_count, new).otherwise(F.col(name)) for name, new in withdrawn.items()})
     return (
-        count_loads(plays, listeners)
-        .withColumn("new_plays", F.col("plays"))
-        .unionByName(earlier)
-        .groupBy("song_id", "user_name")
-        .agg(*features.summed_counts(), F.max("loaded_at").alias("loaded_at"), F.sum("new_plays").alias("new_plays"))
-        .withColumn("listeners", group)
+        added.unionByName(kept.drop(*settings))
+        .groupBy("song_id", "user_name", (loaded_at == newest).alias("in_newest"))
+        .agg(*features.summed_counts(), F.max(loaded_at).alias("loaded_at"), F.sum("new_plays").alias("new_plays"))
+        .drop("in_newest")
+        .withColumns(settings)
     )

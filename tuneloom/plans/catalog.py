@@ -14,24 +14,38 @@ from tuneloom.sources.warehouse import Warehouse
 ARTIST_COLUMNS = ["artist_id", "artist_name", "genre_id"]
 
 
-def classify_artists(warehouse: Warehouse, artists: DataFrame | None = None) -> DataFrame:
+def classify_artists(
+    warehouse: Warehouse, artists: DataFrame | None = None, labels: DataFrame | None = None
+) -> DataFrame:
     """Give distinct ``artist`` names, returned as ``artist_name``, the genre that their tags suggest."""
-    classified = genres.classify(tag_artists(warehouse, artists), known_genres(warehouse))
+    classified = genres.classify(tag_artists(warehouse, artists), known_genres(warehouse) if labels is None else labels)
     return classified.withColumnRenamed("artist", "artist_name").drop("genres", "main_genre")
 
 
 def store_dimensions(warehouse: Warehouse, heard: DataFrame) -> DataFrame:
-    """Replace ``artists``, ``genres`` and ``heard_songs`` from materialized heard songs."""
-    artists = catalog.assign_artist_ids(classify_artists(warehouse, catalog.merge_spellings(heard)))
+    """Replace ``artists`` and ``heard_songs`` from materialized heard songs, and ``genres`` from the input."""
+    given = Warehouse(warehouse.spark, warehouse.data_dir)
+    labels = given.read("genres") if given.has("genres") else known_genres(warehouse)
+    artists = catalog.assign_artist_ids(classify_artists(warehouse, catalog.merge_spellings(heard), labels))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace("artists", artists.select(*ARTIST_COLUMNS)),
-        lambda: warehouse.replace("genres", known_genres(warehouse)),
+        lambda: warehouse.replace("genres", labels),
         lambda: warehouse.replace("heard_songs", catalog.match_artists(heard, artists)),
     )
     return artists
 
 
+def add_new_artists(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """Append and return the artists of clean plays that ``artists`` lacks, under ids that no table refers to."""
+    stored, songs, followed = map(warehouse.read_or_empty, ["artists", "songs", "followed_artists"])
+    taken = stored.select("artist_id").union(songs.select("artist_id")).union(followed.select("artist_id")).distinct()
+    exported = catalog.merge_spellings(history.heard_songs(plays))
+    unknown = catalog.match_artists(exported, stored).where("artist_id IS NULL").select("artist")
+    new = catalog.assign_artist_ids(classify_artists(warehouse, unknown), taken)
+    return warehouse.append("artists", new.select(*ARTIST_COLUMNS))
+
+
 def songs_from_catalog(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
     """The song table as the recorded track answers, the given clean plays and the stored artists make it."""
     tracks = answers.catalog_tracks(warehouse.read("track_responses"))
@@ -67,11 +81,7 @@ def merge_new_artists(
 ) -> DataFrame:
     """Add the exports' artists that ``artists`` lacks, with a genre and an unused id, and return them."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    stored = warehouse.read_or_empty("artists")
-    exported = catalog.merge_spellings(history.heard_songs(exported_plays(warehouse, export_dir)))
-    unknown = catalog.match_artists(exported, stored).where("artist_id IS NULL").select("artist")
-    new = catalog.assign_artist_ids(classify_artists(warehouse, unknown), taken=stored)
-    return warehouse.append("artists", new.select(*ARTIST_COLUMNS))
+    return add_new_artists(warehouse, exported_plays(warehouse, export_dir))
 
 
 def upsert_song_metadata(

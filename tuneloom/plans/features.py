@@ -14,26 +14,36 @@ from tuneloom.sources.warehouse import Warehouse
 DEFAULT_GROUP = ("u1", "u2", "u3")
 
 
-def features_from_counts(warehouse: Warehouse, counts: DataFrame, listeners: Sequence[str]) -> DataFrame:
-    """The group's feature table from stored play counts and the catalog."""
+def features_from_counts(
+    warehouse: Warehouse, counts: DataFrame, listeners: Sequence[str], dayparts: Dayparts
+) -> DataFrame:
+    """The group's feature table from stored play counts and the catalog. Its schema records the ``dayparts``."""
     songs, artists, genres = map(warehouse.read, ["songs", "artists", "genres"])
-    return features.feature_table(counts, songs, artists, genres, listeners)
+    table = features.feature_table(counts, songs, artists, genres, listeners)
+    return table.withMetadata("night_ratio", {"dayparts": dayparts.to_json()})
+
+
+def stored_dayparts(warehouse: Warehouse) -> Dayparts:
+    """The hours and the zone that ``song_features`` was built with, or the standard ones."""
+    recorded = warehouse.read("song_features").schema["night_ratio"].metadata if warehouse.has("song_features") else {}
+    return Dayparts.from_json(recorded.get("dayparts", "{}"))
 
 
 def group_features(warehouse: Warehouse, listeners: Sequence[str], dayparts: Dayparts = STANDARD_DAYPARTS) -> DataFrame:
     """The group's feature table, computed from all plays."""
     features.check_group(listeners)
     counts = materialize(features.group_play_counts(warehouse.read("listening_records"), listeners, dayparts))
-    return features_from_counts(warehouse, counts, listeners)
+    return features_from_counts(warehouse, counts, listeners, dayparts)
 
 
 def stored_features(warehouse: Warehouse, listeners: Sequence[str]) -> DataFrame:
-    """The ``song_features`` table, which is built first if it is missing or belongs to another group."""
-    if warehouse.has("song_features"):
-        stored = warehouse.read("song_features")
-        if features.group_of(stored) == list(listeners):
-            return stored
-    return warehouse.replace("song_features", group_features(warehouse, listeners))
+    """The ``song_features`` table, built first if it is missing. Another group's are computed in scratch space."""
+    if not warehouse.has("song_features"):
+        return warehouse.replace("song_features", group_features(warehouse, listeners))
+    stored = warehouse.read("song_features")
+    if features.group_of(stored) == list(listeners):
+        return stored
+    return materialize(group_features(warehouse, listeners, stored_dayparts(warehouse)))
 
 
 def songs_with_genres(warehouse: Warehouse) -> DataFrame:
@@ -90,15 +100,14 @@ def build_features(
 def apply_new_loads(warehouse: Warehouse, listeners: Sequence[str], before: str | None = None) -> DataFrame:
     """Add the loads not yet counted to ``play_counts``, and derive ``song_features`` from that table."""
     features.check_group(listeners)
-    plays = warehouse.read("listening_records")
-    if before is not None:
-        plays = plays.where(F.col("loaded_at") < utc_instant(before))
+    plays, dayparts = warehouse.read("listening_records"), stored_dayparts(warehouse)
+    due = F.lit(True) if before is None else F.col("loaded_at") < utc_instant(before)
     if warehouse.has("play_counts"):
-        counts = running_counts.add_new_loads(warehouse.read("play_counts"), plays, listeners)
+        counts = running_counts.add_new_loads(warehouse.read("play_counts"), plays, due, listeners, dayparts)
     else:
-        counts = running_counts.count_loads(plays, listeners)
-    counts = warehouse.replace("play_counts", counts)
-    return warehouse.replace("song_features", features_from_counts(warehouse, counts, listeners))
+        counts = running_counts.count_loads(plays.where(due), listeners, dayparts)
+    counts = warehouse.replace("play_counts", counts).where("plays > 0")
+    return warehouse.replace("song_features", features_from_counts(warehouse, counts, listeners, dayparts))
 
 
 def refresh_features(
@@ -112,7 +121,7 @@ def refresh_features(
     """Bring ``song_features`` up to date from new loads of plays, without reading the history again.
 
     The table is published as of each of the ``cutoffs`` in turn, and then for all loads. Returns it
-    with ``new_plays``, each song's plays since the first build.
+    with ``new_plays``, each song's plays since the first build. The table keeps its hours and its time zone.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     for cutoff in cutoffs:

@@ -48,6 +48,16 @@ def replace_listening_records(warehouse: Warehouse, plays: DataFrame) -> DataFra
     return warehouse.replace("listening_records", _as_listening_records(plays))
 
 
+def add_new_plays(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """Append and return the clean plays that ``listening_records`` lacks, each once."""
+    copies = plays.groupBy(*schemas.PLAY_IDENTITY)
+    batch = materialize(copies.agg(F.bool_or("skipped").alias("skipped"), F.count("*").alias("copies")))
+    unseen = history.unseen_plays(batch, warehouse.read_or_empty("listening_records"))
+    inserted = warehouse.append("listening_records", _as_listening_records(unseen))
+    log.info("%d plays read, %d inserted", batch.agg(F.sum("copies")).first()[0] or 0, inserted.count())
+    return inserted.select(*schemas.PLAY_COLUMNS)
+
+
 def scan_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, export_dir: str | None = None
 ) -> DataFrame:
@@ -114,9 +124,4 @@ def merge_new_plays(
     of its copies says so.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    copies = exported_plays(warehouse, export_dir).groupBy(*schemas.PLAY_IDENTITY)
-    batch = materialize(copies.agg(F.bool_or("skipped").alias("skipped"), F.count("*").alias("copies")))
-    unseen = history.unseen_plays(batch, warehouse.read_or_empty("listening_records"))
-    inserted = warehouse.append("listening_records", _as_listening_records(unseen))
-    log.info("%d plays read, %d inserted", batch.agg(F.sum("copies")).first()[0] or 0, inserted.count())
-    return inserted.select(*schemas.PLAY_COLUMNS)
+    return add_new_plays(warehouse, exported_plays(warehouse, export_dir))

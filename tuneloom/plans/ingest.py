@@ -1,7 +1,7 @@
 """Jobs that run several stages in order.
 
-Every stage replaces its tables as a whole, and the song table comes last. A run that stopped anywhere
-is resumed by running it again.
+Every stage replaces its tables as a whole or inserts only what they lack. A run that stopped anywhere is
+resumed by running it again.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 from tuneloom import schemas
 from tuneloom.functions.scoring import DEFAULT_SEED
 from tuneloom.functions.times import weeks_between
-from tuneloom.operators import catalog, history, pools
+from tuneloom.operators import catalog, features, history, pools
 from tuneloom.plans import recommend
-from tuneloom.plans.catalog import ARTIST_COLUMNS, classify_artists, replace_songs, store_dimensions
+from tuneloom.plans.catalog import (
+    ARTIST_COLUMNS,
+    add_new_artists,
+    classify_artists,
+    refresh_listened_flags,
+    replace_songs,
+    songs_from_catalog,
+    store_dimensions,
+)
 from tuneloom.plans.enrichment import store_catalog_tracks
-from tuneloom.plans.features import DEFAULT_GROUP, build_features
-from tuneloom.plans.history import load_exports, replace_listening_records
-from tuneloom.plans.releases import FIRST_WEEK, LAST_WEEK, store_rebuilt_songs
+from tuneloom.plans.features import DEFAULT_GROUP, build_features, group_features, stored_dayparts
+from tuneloom.plans.history import add_new_plays, load_exports, replace_listening_records
+from tuneloom.plans.releases import FIRST_WEEK, LAST_WEEK, backfill_weekly_releases, store_rebuilt_songs
 from tuneloom.runtime import materialize, run_together
 from tuneloom.sources.warehouse import Warehouse
 
@@ -100,3 +108,50 @@ def exports_to_playlist(
     )
     recommend.export_playlist_json(*same_warehouse)
     return playlist
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export_dir: str | None = None,
+    first_week: str = FIRST_WEEK,
+    last_week: str = LAST_WEEK,
+    listeners: Sequence[str] = DEFAULT_GROUP,
+) -> DataFrame:
+    """Bring a warehouse up to date: merge new plays, artists, catalog answers and releases, then renew features.
+
+    Nothing stored is lost, and each stage sees what the earlier ones left, so a release that anyone has played ends
+    up heard. Returns the feature table with each song's ``artist_name`` and what this run did for it: its ``origin``
+    ("stored", "catalog" or "release") and its ``new_plays``.
+    """
+    features.check_group(listeners)
+    weeks_between(first_week, last_week)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    same_warehouse = (spark, data_dir, warehouse.output_dir)
+    plays = history.clean_plays(load_exports(warehouse, export_dir))
+
+    def update_catalog() -> DataFrame:
+        add_new_artists(warehouse, plays)
+        merged = catalog.merge_song_metadata(warehouse.read_or_empty("songs"), songs_from_catalog(warehouse, plays))
+        origin = "if(outcome = 'inserted', 'catalog', 'stored') AS origin"
+        origins = materialize(warehouse.replace("songs", merged).selectExpr("song_id", origin))
+        backfill_weekly_releases(*same_warehouse, first_week=first_week, last_week=last_week)
+        return origins
+
+    inserted, origins, _ = run_together(
+        spark,
+        lambda: add_new_plays(warehouse, plays),
+        update_catalog,
+        lambda: store_catalog_tracks(warehouse, history.distinct_values(plays, "song_id", "track_id")),
+    )
+    refresh_listened_flags(*same_warehouse)
+    table = warehouse.replace("song_features", group_features(warehouse, listeners, stored_dayparts(warehouse)))
+    return (
+        table.join(warehouse.read("artists").select("artist_id", "artist_name"), "artist_id", "left")
+        .join(origins, "song_id", "left")
+        .join(inserted.groupBy("song_id").agg(F.count("*").alias("new_plays")), "song_id", "left")
+        .select(table["*"], "artist_name", "origin", "new_plays")
+        .fillna({"origin": "release", "new_plays": 0})
+    )

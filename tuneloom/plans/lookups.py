@@ -4,12 +4,15 @@
 ``pause_seconds`` after a call.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom import schemas
+from tuneloom.functions.times import utc_instant, utc_moment
 from tuneloom.operators import answers, releases
 from tuneloom.operators.history import distinct_values
 from tuneloom.operators.ranking import first_rows, number_rows
@@ -24,9 +27,14 @@ RESPONSE_TABLES = {
     "albums": "album_responses",
     "album_tracks": "album_track_responses",
 }
+# Track lists are asked for last, since the album answers name them.
+FIRST_SERVICES = ("tags", "tracks", "albums")
 
+# When the services are asked if recorded replies stand in for them.
+REPLAY_TIMES = ("2025-07-06", "2025-07-13")
 
-def _wanted_keys(warehouse: Warehouse, service: str, export_dir: str | None) -> DataFrame:
+
+def _wanted_keys(warehouse: Warehouse, service: str, export_dir: str | None = None) -> DataFrame:
     if service == "tags":
         keys = warehouse.read_or_empty("artists").select("artist_name")
         keys = keys.union(warehouse.read_or_empty("heard_artists"))
@@ -34,17 +42,36 @@ def _wanted_keys(warehouse: Warehouse, service: str, export_dir: str | None) ->
         keys = exported_plays(warehouse, export_dir).select("song_id")
     elif service == "albums":
         keys = warehouse.read("followed_artists").select("catalog_artist_id")
-    elif service == "album_tracks":
-        newest = answers.deciding_responses(warehouse.read("album_responses"))
-        keys = releases.list_albums(answers.parse_answers(newest, schemas.LIST_ANSWER), []).select("album_id")
     else:
-        raise ValueError(f"Unknown service {service!r}; expected one of {', '.join(RESPONSE_TABLES)}.")
+        followed = distinct_values(releases.watched_artists(warehouse.read("followed_artists")), "catalog_artist_id")
+        responses = warehouse.read_or_empty("album_responses")
+        answered = answers.look_up(followed, "catalog_artist_id", responses, schemas.LIST_ANSWER)
+        keys = releases.list_albums(answered, []).select("album_id")
     return distinct_values(keys.toDF("lookup_key"), "lookup_key")
 
 
-def _pending_keys(warehouse: Warehouse, service: str, export_dir: str | None) -> DataFrame:
-    wanted = _wanted_keys(warehouse, service, export_dir)
-    return answers.pending_keys(wanted, warehouse.read_or_empty(RESPONSE_TABLES[service]))
+def _by_service(tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("service"), "*") for name, rows in tables.items()))
+
+
+def _pending(warehouse: Warehouse, wanted: dict[str, DataFrame]) -> DataFrame:
+    responses = {service: warehouse.read_or_empty(RESPONSE_TABLES[service]) for service in wanted}
+    return _by_service({service: answers.pending_keys(wanted[service], responses[service]) for service in wanted})
+
+
+def _as_attempts(warehouse: Warehouse, service: str, outcomes: DataFrame, fetched_at: Column) -> DataFrame:
+    """Stored outcomes of calls as the next rows of the service's response table."""
+    last_id = warehouse.read_or_empty(RESPONSE_TABLES[service]).agg(F.max("response_id")).first()[0] or 0
+    return number_rows(outcomes, [], ["lookup_key"], "number").select(
+        (F.col("number") + last_id).alias("response_id"), "lookup_key", "status", "body", fetched_at.alias("fetched_at")
+    )
+
+
+def _with_recorded(keys: DataFrame, replies: DataFrame, newest_by: str) -> DataFrame:
+    """The keys as requests to the ``replayed_lookup``."""
+    newest = first_rows(replies, ["lookup_key"], [F.desc(newest_by)])
+    recorded = newest.selectExpr("lookup_key", "status AS recorded_status", "body AS recorded_body")
+    return keys.join(recorded, "lookup_key", "left")
 
 
 def pending_lookups(
@@ -52,11 +79,8 @@ def pending_lookups(
 ) -> DataFrame:
     """Store the artists, songs and followed artists still lacking an answer, and why, for the next fetch."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    pending = [
-        _pending_keys(warehouse, service, export_dir).select(F.lit(service).alias("service"), "*")
-        for service in ["tags", "tracks", "albums"]
-    ]
-    return warehouse.replace("pending_lookups", reduce(DataFrame.union, pending))
+    wanted = {service: _wanted_keys(warehouse, service, export_dir) for service in FIRST_SERVICES}
+    return warehouse.replace("pending_lookups", _pending(warehouse, wanted))
 
 
 def fetch_pending_answers(
@@ -64,31 +88,61 @@ def fetch_pending_answers(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    service: str,
-    lookup: Lookup,
+    services: Sequence[str] = tuple(RESPONSE_TABLES),
+    lookup: Lookup | None = None,
+    run_times: Sequence[str] = (),
+    poll_albums: bool = False,
     export_dir: str | None = None,
     callers: int | None = None,
-    pause_seconds: float = 0.1,
+    pause_seconds: float = 0.0,
 ) -> DataFrame:
-    """Ask one service for its pending keys, and add every attempt to its response table.
+    """Ask the services for the keys in ``pending_lookups``, and add every attempt to their response tables.
 
-    ``service`` is "tags", "tracks", "albums" or "album_tracks". Album lists change from week to week,
-    so all followed artists are asked each time. Returns the new rows; a call that raised has no status.
+    ``lookup(service, lookup_key)`` makes the calls, in one run stamped with the present time. Without it, the
+    ``service_replies`` table answers as of each of two Sundays. ``run_times`` names other times, in rising order.
+    A run first stores the pending keys anew, and skips a service that was asked at its time or later, so it can
+    be repeated after a stop. Album lists change, so ``poll_albums`` asks for all followed artists, done or not.
+
+    Returns these runs' attempts, and whether each ``resolved`` its key. A call that raised has no status. Attempts
+    that resolved nothing are listed in ``failed_fetches``.
     """
+    if not services or not set(services) <= set(RESPONSE_TABLES):
+        raise ValueError(f"Expected services among {', '.join(RESPONSE_TABLES)}, got {list(services)}.")
     warehouse = Warehouse(spark, data_dir, output_dir)
-    find_keys = _wanted_keys if service == "albums" else _pending_keys
-    keys = find_keys(warehouse, service, export_dir).select("lookup_key")
-    outcomes = materialize(call_per_key(keys, lookup, callers, pause_seconds))
-    table = RESPONSE_TABLES[service]
-    last_id = warehouse.read_or_empty(table).agg(F.max("response_id")).first()[0] or 0
-    attempts = number_rows(outcomes, [], ["lookup_key"], "number").select(
-        (F.col("number") + last_id).alias("response_id"),
-        "lookup_key",
-        "status",
-        "body",
-        F.current_timestamp().alias("fetched_at"),
-    )
-    return warehouse.append(table, attempts)
+    run_times = run_times or ([datetime.now(UTC).isoformat()] if lookup else REPLAY_TIMES)
+    first = [service for service in FIRST_SERVICES if service in services]
+    wanted = {service: materialize(_wanted_keys(warehouse, service, export_dir)) for service in first}
+
+    def ask(service: str, run_time: str) -> None:
+        label = "fetch", round(utc_moment(run_time).timestamp() * 1e6)
+        if warehouse.has_appended(RESPONSE_TABLES[service], label):
+            return
+        of_service = F.col("service") == service
+        pending = warehouse.read("pending_lookups").where(of_service).select("lookup_key")
+        requests = wanted[service] if poll_albums and service == "albums" else pending
+        if lookup is None:
+            valid = of_service & (F.col("valid_from") <= utc_instant(run_time))
+            requests = _with_recorded(requests, warehouse.read("service_replies").where(valid), "reply_id")
+        call = partial(lookup, service=service) if lookup else replayed_lookup()
+        outcomes = materialize(call_per_key(requests, call, callers, pause_seconds))
+        attempts = _as_attempts(warehouse, service, outcomes, utc_instant(run_time))
+        warehouse.append(RESPONSE_TABLES[service], attempts, label)
+
+    for run_time in run_times:
+        if first:
+            warehouse.replace("pending_lookups", _pending(warehouse, wanted))
+            run_together(spark, *(partial(ask, service, run_time) for service in first))
+        if "album_tracks" in services:
+            others = warehouse.read_or_empty("pending_lookups").where("service <> 'album_tracks'")
+            track_lists = _pending(warehouse, {"album_tracks": _wanted_keys(warehouse, "album_tracks")})
+            warehouse.replace("pending_lookups", others.union(track_lists))
+            ask("album_tracks", run_time)
+
+    appended = Warehouse(spark, output_dir=warehouse.output_dir)
+    attempts = _by_service({service: appended.read(RESPONSE_TABLES[service]) for service in services})
+    attempts = answers.with_resolved(attempts.where(F.col("fetched_at").isin(*map(utc_instant, run_times))))
+    warehouse.report("failed_fetches", attempts.where("NOT resolved").drop("body", "resolved"))
+    return attempts.select("service", "lookup_key", "fetched_at", "response_id", "status", "body", "resolved")
 
 
 def lookup_tracks(
@@ -104,18 +158,17 @@ def lookup_tracks(
     """Call the lookup once per distinct heard song, and keep the raw answers, whatever their status.
 
     They go to ``track_lookups``, and a later run calls only for the keys that aren't there. Keys whose
-    call raised are listed in ``failed_track_calls``. Without a ``lookup``, each key's newest row of
-    ``track_responses`` is replayed.
+    call raised are listed in ``failed_track_calls``. Every call is also added to ``track_responses``, where
+    the enrichment jobs find it. Without a ``lookup``, each key's newest row of that table is replayed.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     keys = _wanted_keys(warehouse, "tracks", export_dir)
     requests = keys.join(warehouse.read_or_empty("track_lookups"), "lookup_key", "left_anti")
     if lookup is None:
-        newest = first_rows(warehouse.read("track_responses"), ["lookup_key"], [F.desc("response_id")])
-        recorded = newest.selectExpr("lookup_key", "status AS recorded_status", "body AS recorded_body")
-        requests, lookup = requests.join(recorded, "lookup_key", "left"), replayed_lookup()
-
-    outcomes = materialize(call_per_key(requests, lookup, callers, pause_seconds))
+        requests = _with_recorded(requests, warehouse.read("track_responses"), "response_id")
+    outcomes = materialize(call_per_key(requests, lookup or replayed_lookup(), callers, pause_seconds))
+    if lookup is not None:
+        warehouse.append("track_responses", _as_attempts(warehouse, "tracks", outcomes, F.current_timestamp()))
     _, failed = run_together(
         spark,
         lambda: warehouse.append("track_lookups", outcomes.where("error IS NULL")),

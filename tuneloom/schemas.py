@@ -24,6 +24,9 @@ TABLES = {
     "track_responses": RESPONSE,
     "album_responses": RESPONSE,
     "album_track_responses": RESPONSE,
+    "service_replies": (
+        "reply_id BIGINT, service STRING, lookup_key STRING, status INT, body STRING, valid_from TIMESTAMP"
+    ),
     "followed_artists": "artist_id BIGINT, catalog_artist_id STRING",
     "playlist_requests": (
         "playlist_id BIGINT, listeners ARRAY<STRING>, time_of_day STRING, genre STRING, "
@@ -34,8 +37,9 @@ TABLES = {
     "heard_artists": "artist STRING",
     "play_counts": (
         "song_id STRING, user_name STRING, plays BIGINT, skips BIGINT, morning_plays BIGINT, afternoon_plays BIGINT, "
-        "night_plays BIGINT, loaded_at TIMESTAMP, new_plays BIGINT, listeners ARRAY<STRING>"
+        "night_plays BIGINT, loaded_at TIMESTAMP, new_plays BIGINT, listeners ARRAY<STRING>, dayparts STRING"
     ),
+    "pending_lookups": "service STRING, lookup_key STRING, attempts BIGINT, reason STRING",
     "loaded_weeks": "week_start DATE",
     "track_lookups": "lookup_key STRING, status INT, body STRING, error STRING",
     "initialised_playlists": "playlist_id BIGINT",
@@ -75,6 +79,24 @@ UPSERT_KEYS = {
     "latest_tracks": (["track_id"], "response_id"),
 }
 
+KEY_BUCKETS = 256
+
+
+def _bucket_of(key: str) -> str:
+    return f"pmod(hash({key}), {KEY_BUCKETS})"
+
+
+# Tables in which streams look a batch's keys up, and the expression by which they are partitioned for that.
+SHARDS = {
+    "distinct_plays": "int(coalesce(unix_seconds(played_at) DIV 86400, 0))",
+    "songs": _bucket_of("song_id"),
+    "album_track_responses": _bucket_of("lookup_key"),
+    "landed_files": _bucket_of("file_path"),
+    "listener_preferences": _bucket_of("user_name"),
+    "playlist_additions": _bucket_of("playlist_id"),
+    "playlist_ledgers": _bucket_of("playlist_id"),
+}
+
 # The fields used from a history export and from each service's answers, under the senders' names.
 HISTORY_FILE = (
     "ARRAY<STRUCT<ts STRING, master_metadata_track_name STRING, master_metadata_album_artist_name STRING, "

@@ -25,6 +25,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as an escaped URI with its scheme, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many folders deep a path lies below the root of its file system."""
     file_system, location = _locate(spark, path)

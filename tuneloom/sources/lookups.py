@@ -21,14 +21,16 @@ def call_per_key(
     """Call ``lookup`` for each row of ``requests``, which holds each ``lookup_key`` once.
 
     ``callers`` tasks share the keys and each rests ``pause_seconds`` after a call, so the service
-    sees fewer than ``callers / pause_seconds`` calls a second. A call that raises gives a row with
-    its ``error`` and affects no other. Spark calls again whenever the result is evaluated: store it.
+    sees fewer than ``callers / pause_seconds`` calls a second. A call that raises, or returns
+    anything but a status and text, gives a row with its ``error`` and affects no other. Spark calls again
+    whenever the result is evaluated: store it.
     """
 
     def call(request: dict) -> dict:
         try:
             status, body = lookup(**request)
-            return {"lookup_key": request["lookup_key"], "status": status, "body": body}
+            checked = {"status": pa.scalar(status, pa.int32()).as_py(), "body": pa.scalar(body, pa.string()).as_py()}
+            return {"lookup_key": request["lookup_key"], **checked}
         except Exception as error:
             return {"lookup_key": request["lookup_key"], "error": repr(error)}
         finally:

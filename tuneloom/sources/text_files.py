@@ -1,48 +1,96 @@
-"""History exports and playlist state as one row per file, from loose files or packed in a table."""
+"""History exports and playlist state as one row per file, from loose files or packed in a table.
 
-from urllib.parse import unquote
+Spark's file sources hide names that begin with "_" or ".", skip empty files and fail on names with a colon.
+So loose files are listed and read by the executors through pyarrow, which reaches local and mounted folders,
+HDFS, S3, Google Cloud Storage and Azure.
+"""
+
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.operators.history import is_history_file
+from tuneloom.operators.skew import spread
 from tuneloom.sources import folders
 from tuneloom.sources.warehouse import Warehouse
 
 WHOLE_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_ENTRY = "file_path STRING, is_folder BOOLEAN, length BIGINT, nanos BIGINT"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?/"
-_PLAYLIST_FILE = r"\A(\d+)/(queue|ledger|remote_id)\."
+# A state file may also be a folder that Spark wrote, of which only the part file counts.
+_PLAYLIST_FILE = r"\A(\d+)/(queue|ledger|remote_id)\.[^/]*(?:/[^/_.][^/]*)?\z"
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", folders.full_uri(spark, folder))
 
 
-def _below(spark: SparkSession, folder: str, path: Column) -> Column:
+def path_below(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The part of a full path that lies below ``folder``, as ``file_path``."""
     return F.regexp_replace(path, _SCHEME_AND_HOST + "[^/]+/" * folders.depth(spark, folder), "").alias("file_path")
 
 
-def as_text(files: DataFrame, folder: str) -> DataFrame:
-    """Whole files as ``file_path`` below ``folder``, ``file_text`` (null unless UTF-8) and ``landed_at``."""
-    return files.select(
-        _below(files.sparkSession, folder, F.col("path")),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        F.col("modificationTime").alias("landed_at"),
-    )
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``file_path`` below ``folder`` with its ``length`` and ``landed_at``. Subfolders are listed in parallel."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"No folder {folder}.")
+    uri = _arrow_uri(spark, folder)
 
+    def unfold(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, base = FileSystem.from_uri(uri)
+            for batch in batches:
+                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+                yield batch.filter(~is_folder)
+                for path in batch["file_path"].filter(is_folder).to_pylist():
+                    found = [
+                        (info.path[len(base) :].lstrip("/"), info.type == FileType.Directory, info.size, info.mtime_ns)
+                        for info in file_system.get_file_info(FileSelector(f"{base}/{path}", recursive=recursive))
+                    ]
+                    if found:
+                        yield pa.record_batch(list(zip(*found)), batch.schema)
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder``, as text. Spark hides files and folders whose names begin with "_" or ".".
+        return entries.mapInArrow(list_folders, _ENTRY)
 
-    Spark lists empty files but reads no row from them. They are put back, so they can be reported.
-    """
-    files = spark.read.load(folder, "binaryFile", WHOLE_FILE, recursiveFileLookup=True)
-    listing = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-    filled = as_text(files, folder)
-    empty = listing.select(_below(spark, folder, F.col("path"))).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("file_text", F.lit("")), allowMissingColumns=True)
+    root = spark.range(1, numPartitions=1).select(F.expr(f"CAST(('', true, NULL, NULL) AS STRUCT<{_ENTRY}>) AS root"))
+    entries = unfold(spread(unfold(root.select("root.*"), recursive=False), "file_path"), recursive=True)
+    files = entries.where("NOT is_folder")
+    return files.selectExpr("file_path", "length", "timestamp_micros(nanos DIV 1000) AS landed_at")
+
+
+def with_texts(files: DataFrame, folder: str, wanted: Callable[[Column], Column]) -> DataFrame:
+    """Add ``file_text`` to paths below ``folder``: null unless the file is ``wanted``, readable and UTF-8."""
+    uri = _arrow_uri(files.sparkSession, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(uri)
+
+        def text_of(path: str) -> str | None:
+            try:
+                with file_system.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    return file.read().decode()
+            except (OSError, UnicodeDecodeError):
+                return None
+
+        for batch in batches:
+            for row, path in enumerate(batch["file_text"].to_pylist()):
+                text = pa.array([path and text_of(path)], pa.string())
+                yield batch[row : row + 1].drop_columns("file_text").append_column("file_text", text)
+
+    to_read = spread(files, "file_path").withColumn("file_text", F.when(wanted(F.col("file_path")), F.col("file_path")))
+    return to_read.mapInArrow(read_files, to_read.schema)
 
 
 def read_exports(warehouse: Warehouse, export_dir: str | None = None) -> DataFrame:
     """The files below ``export_dir`` or, without one, the folder tree packed in ``export_files``."""
-    return warehouse.read("export_files") if export_dir is None else read_folder(warehouse.spark, export_dir)
+    if export_dir is None:
+        return warehouse.read("export_files")
+    return with_texts(list_files(warehouse.spark, export_dir), export_dir, is_history_file)
 
 
 def read_playlist_files(warehouse: Warehouse, playlist_dir: str | None = None) -> DataFrame:
@@ -52,8 +100,8 @@ def read_playlist_files(warehouse: Warehouse, playlist_dir: str | None = None) -
     """
     if playlist_dir is None:
         return warehouse.read_or_empty("playlist_files")
-    files = read_folder(warehouse.spark, playlist_dir).where(F.col("file_path").rlike(_PLAYLIST_FILE))
-    return files.select(
+    listed = list_files(warehouse.spark, playlist_dir).where(F.col("file_path").rlike(_PLAYLIST_FILE))
+    return with_texts(listed, playlist_dir, F.isnotnull).select(
         F.unix_micros("landed_at").alias("file_id"),
         F.regexp_extract("file_path", _PLAYLIST_FILE, 1).try_cast("bigint").alias("playlist_id"),
         F.regexp_extract("file_path", _PLAYLIST_FILE, 2).alias("kind"),

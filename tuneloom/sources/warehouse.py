@@ -1,10 +1,11 @@
 """Named Parquet tables whose writes take effect completely or not at all."""
 
 import logging
-import uuid
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom import schemas
@@ -15,7 +16,35 @@ from tuneloom.sources import folders
 
 log = logging.getLogger(__name__)
 
-UPSERTS_BETWEEN_COMPACTIONS = 16
+FOLDERS_PER_MERGE = 8
+
+# A writer's name and the rising number of its batch.
+Label = tuple[str, int]
+
+_SHARD = "shard"
+# The numbers of a folder that holds a whole table, which is so large that no merge reaches it.
+_BEFORE_ALL_APPENDS = range(FOLDERS_PER_MERGE**20)
+
+
+class _Part(NamedTuple):
+    """A folder of a table. An appended one holds the appends with these ``numbers``."""
+
+    folder: str
+    markers: list[str]
+    numbers: range = range(0)
+
+
+def _marked(markers: list[str], kind: str) -> list[str]:
+    return [marker.removeprefix(f"_{kind}-") for marker in markers if marker.startswith(f"_{kind}-")]
+
+
+def _latest_labels(parts: list[_Part]) -> dict[str, int]:
+    labels = (label.rsplit("-", 1) for part in parts for label in _marked(part.markers, "label"))
+    return dict(sorted((writer, int(number)) for writer, number in labels))
+
+
+def _equal_in_size(parts: list[_Part]) -> bool:
+    return len({len(part.numbers) for part in parts}) == 1
 
 
 class Warehouse:
@@ -25,6 +54,10 @@ class Warehouse:
     and "green", and appended to by writing a subfolder. Readers see either only once its marker file
     exists, so a stop midway leaves the table as it was, and a table can be rebuilt from itself.
     A table takes one writer at a time.
+
+    Eight appended folders of one size are merged into one of the next, and are later used again. So after n appends
+    a reader opens at most 8 log8(n) folders, and a row has been rewritten log8(n) times. Merged folders are
+    partitioned as ``schemas.SHARDS`` says, which lets a small batch read only a small part of the history.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None):
@@ -39,11 +72,23 @@ class Warehouse:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The table as it is now. Later appends don't show in the result."""
-        return self._newest(name, self._scan(name, schema))
+        return self._newest(name, self._scan(name, self._parts(name), schema or schemas.TABLES.get(name)))
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table, or no rows if there is none, without the partitions in which none of ``rows`` belongs."""
+        parts = self._parts(name)
+        if not parts:
+            return self.read_or_empty(name)
+        wanted = None
+        if any("_partitioned" in part.markers for part in parts):
+            # There are at most as many values as the table has buckets, or the calendar has days.
+            shards = rows.select(F.expr(schemas.SHARDS[name])).distinct().collect()
+            wanted = F.col(_SHARD).isin([shard for (shard,) in shards])
+        return self._scan(name, parts, schemas.TABLES[name], wanted)
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that match the distinct ``keys``, whose columns are all or part of the table's key."""
-        return self._newest(name, attach(self._scan(name), keys, keys.columns, "left_semi"))
+        """The rows, if any, that match the distinct ``keys``, whose columns are all or part of the table's key."""
+        return self._newest(name, attach(self.read_near(name, keys), keys, keys.columns, "left_semi"))
 
     def read_or_empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table of known schema, with no rows if nothing has been written to it yet."""
@@ -56,9 +101,18 @@ class Warehouse:
         """Create or replace the table, and return what was stored."""
         version = self._version(name) + 1
         folder = self._folder(name, version)
-        self._write(rows, folder, f"_version-{version}")
+        self._write(rows, folder, [f"_version-{version}"])
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def partition(self, name: str) -> None:
+        """Store all of a table in partitions, including what was given or replaced, for ``read_near`` to skip."""
+        if parts := self._parts(name):
+            version = self._version(name) + 1
+            base, rows = self._folder(name, version), self._scan(name, parts)
+            self._write(rows.limit(0), base, [])
+            self._add(rows, base, _BEFORE_ALL_APPENDS, _latest_labels(parts), schemas.SHARDS[name])
+            folders.touch(self.spark, f"{base}/_version-{version}")
+
     def truncate(self, name: str) -> None:
         """Replace the table, if there is one, by an empty one."""
         if self.has(name):
@@ -71,11 +125,31 @@ class Warehouse:
             log.warning("%s: %d rows, listed under %s", name, count, self.output_dir)
         return stored
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. Appending again under the same ``label`` adds nothing."""
-        folder = f"{self._folder(name, self._version(name))}/added-{label or uuid.uuid4().hex}"
-        if not folders.find(self.spark, f"{folder}/_committed"):
-            self._write(rows, folder, "_committed")
+    def has_appended(self, name: str, label: Label) -> bool:
+        """Whether that writer has appended this batch, or a later one, since the table was last replaced."""
+        writer, number = label
+        return _latest_labels(self._parts(name)).get(writer, -1) >= number
+
+    def append(self, name: str, rows: DataFrame, label: Label | None = None) -> DataFrame:
+        """Add rows and return them as stored.
+
+        A batch that ``has_appended`` adds nothing. It returns what it stored before, or no rows if later
+        appends have had those merged. In a table with ``schemas.UPSERT_KEYS``, the rows are new versions of
+        their keys: reading picks each key's newest, and merging drops the others.
+        """
+        base = self._folder(name, self._version(name))
+        added = self._appended(base)
+        if label and self.has_appended(name, label):
+            own = [part.folder for part in added if len(part.numbers) == 1 and label in _latest_labels([part]).items()]
+            return self.spark.read.schema(rows.schema).parquet(*own)
+
+        while len(last := added[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE and _equal_in_size(last):
+            merged = self._newest(name, self._scan(name, last))
+            numbers = range(last[0].numbers.start, last[-1].numbers.stop)
+            self._add(merged, base, numbers, _latest_labels(last), schemas.SHARDS.get(name))
+            added = self._appended(base)
+        number = added[-1].numbers.stop if added else 0
+        folder = self._add(rows, base, range(number, number + 1), dict([label] if label else []))
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,21 +158,25 @@ class Warehouse:
             rows = rows.join(self.read(name), list(key), "left_anti").select(*rows.columns)
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Store new versions of some keys, one row each, at a cost that follows ``rows``, not the table.
-
-        Reading picks each key's newest version, so storing one twice does no harm. Superseded versions
-        are dropped now and then.
-        """
-        self.append(name, rows)
-        if len(self._parts(name)) > UPSERTS_BETWEEN_COMPACTIONS:
-            self.replace(name, self.read(name))
-
-    def _scan(self, name: str, schema: str | None = None) -> DataFrame:
-        parts = self._parts(name)
+    def _add(self, rows: DataFrame, base: str, numbers: range, labels: dict[str, int], shard: str | None = None) -> str:
+        """Write an appended folder. It takes the place of one merged away a whole turn ago, which nobody reads."""
+        folder = f"{base}/added-{len(numbers)}-{numbers.start // len(numbers) % (2 * FOLDERS_PER_MERGE)}"
+        markers = [f"_label-{writer}-{number}" for writer, number in labels.items()]
+        self._write(rows, folder, [*markers, f"_committed-{numbers.start}-{numbers.stop}"], shard)
+        return folder
+
+    def _scan(
+        self, name: str, parts: list[_Part], schema: str | None = None, wanted: Column | None = None
+    ) -> DataFrame:
+        """The rows of some folders. Without a schema, they have all columns that any of them has."""
         if not parts:
             raise FileNotFoundError(f"No table {name} in {self.output_dir} or {self.data_dir}.")
-        return self.spark.read.load(parts, "parquet", schema or schemas.TABLES.get(name))
+        plain = [part.folder for part in parts if "_partitioned" not in part.markers]
+        scans = [self.spark.read.load(plain, "parquet", schema, mergeSchema=len(plain) > 1)] if plain else []
+        for folder in (part.folder for part in parts if part.folder not in plain):
+            scan = self.spark.read.load(folder, "parquet", schema and f"{schema}, {_SHARD} INT")
+            scans.append((scan if wanted is None else scan.where(wanted)).drop(_SHARD))
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
 
     @staticmethod
     def _newest(name: str, rows: DataFrame) -> DataFrame:
@@ -107,9 +185,17 @@ class Warehouse:
         key, version = schemas.UPSERT_KEYS[name]
         return first_rows(rows, key, [F.desc(version)])
 
-    def _write(self, rows: DataFrame, folder: str, marker: str) -> None:
-        rows.write.parquet(folder, mode="overwrite")
-        folders.touch(self.spark, f"{folder}/{marker}")
+    def _write(self, rows: DataFrame, folder: str, markers: list[str], shard: str | None = None) -> None:
+        """Overwrite a folder and mark it. The last marker makes it count."""
+        # A partitioned folder without rows would have no file to keep its schema.
+        if shard is None or rows.isEmpty():
+            rows.write.parquet(folder, mode="overwrite")
+        else:
+            by_shard = rows.withColumn(_SHARD, F.expr(shard)).hint("rebalance", _SHARD)
+            by_shard.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", _SHARD)
+            markers = ["_partitioned", *markers]
+        for marker in markers:
+            folders.touch(self.spark, f"{folder}/{marker}")
         log.info("Stored %s", folder)
 
     def _version(self, name: str) -> int:
@@ -119,12 +205,29 @@ class Warehouse:
     def _folder(self, name: str, version: int) -> str:
         return f"{self.output_dir}/{name}/{'green' if version % 2 else 'blue'}"
 
-    def _parts(self, name: str) -> list[str]:
+    def _appended(self, base: str) -> list[_Part]:
+        """The committed subfolders that no merged one contains, oldest first."""
+        marked = {}
+        for path in folders.find(self.spark, f"{base}/added-*/_{{partitioned,label,committed}}*"):
+            folder, _, marker = path.rpartition("/")
+            marked.setdefault(folder, []).append(marker)
+        committed = [
+            _Part(folder, markers, range(*map(int, numbers.split("-"))))
+            for folder, markers in marked.items()
+            for numbers in _marked(markers, "committed")
+        ]
+        live = []
+        for part in sorted(committed, key=lambda part: (part.numbers.start, -len(part.numbers))):
+            if not live or part.numbers.start >= live[-1].numbers.stop:
+                live.append(part)
+        return live
+
+    def _parts(self, name: str) -> list[_Part]:
         version = self._version(name)
-        folder = self._folder(name, version)
-        markers = folders.find(self.spark, f"{folder}/added-*/_committed")
-        added = [marker.rpartition("/")[0] for marker in markers]
+        base = self._folder(name, version)
+        added = self._appended(base)
         if version:
-            return [folder, *added]
+            # Given the folder itself, Spark would list the appended ones too, and mistake their partitions for its own.
+            return [_Part(f"{base}/part-*" if added else base, []), *added]
         given = folders.find(self.spark, f"{self.data_dir}/{name}.parquet") if self.data_dir else []
-        return [*given, *added]
+        return [*(_Part(path, []) for path in given), *added]

@@ -15,14 +15,26 @@ from tuneloom.streaming.landing import Landing
 
 
 def stream_new_releases(
-    spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing, *, since: str = FIRST_WEEK
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str,
+    landing: Landing,
+    *,
+    since: str = FIRST_WEEK,
+    partition_first: bool = False,
 ) -> DataFrame:
     """Add the tracks of albums released ``since`` a day to ``songs``, as album answers arrive.
 
     Unlike the weekly load, this takes a release however late it appears. Returns all songs that the
     stream has inserted, with the ``response_id`` of the answer that first listed them.
+
+    A stream that will run for many small batches should ``partition_first``. That rewrites the songs and the
+    track lists once into key buckets, of which a batch then reads only those with its keys.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    if partition_first:
+        warehouse.partition("songs")
+        warehouse.partition("album_track_responses")
     recent = F.col("release_date") >= date.fromisoformat(since).isoformat()
 
     def store(responses: DataFrame, batch_id: int) -> None:
@@ -53,9 +65,9 @@ def stream_track_catalog(
     def store(responses: DataFrame, batch_id: int) -> None:
         tracks = materialize(answers.with_track_fields(answers.parse_answers(responses, schemas.TRACK_ANSWER)))
         unusable = tracks.where("NOT usable").select("response_id", "track_id", "status")
-        warehouse.append("unusable_track_answers", unusable, str(batch_id))
+        warehouse.append("unusable_track_answers", unusable, ("stream", batch_id))
         newest = first_rows(tracks.where("usable"), ["track_id"], [F.desc("response_id")])
-        warehouse.upsert("latest_tracks", newest.select(*answers.TRACK_COLUMNS, "response_id"))
+        warehouse.append("latest_tracks", newest.select(*answers.TRACK_COLUMNS, "response_id"))
 
     arriving = landing.read(spark, schemas.RESPONSE).withColumnRenamed("lookup_key", "track_id")
     landing.run(warehouse, "track_catalog", arriving, store)

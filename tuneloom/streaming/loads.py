@@ -11,6 +11,8 @@ from tuneloom.sources import csv_files, text_files
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
+_HIDDEN_FROM_STREAMS = r"(\A|/)[_.]"
+
 
 def bulk_load(
     spark: SparkSession,
@@ -28,12 +30,24 @@ def bulk_load(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        warehouse.append(table, rows.withColumn("loaded_at", F.current_timestamp()), f"csv-{batch_id}")
+        warehouse.append(table, rows.withColumn("loaded_at", F.current_timestamp()), ("csv", batch_id))
 
     landing.run(warehouse, f"bulk_load_{table}", landing.read(spark, schema, "csv", **csv_files.READ_OPTIONS), store)
     return warehouse.read_or_empty(table, schema)
 
 
+def _load_overlooked_files(warehouse: Warehouse, folder: str) -> None:
+    """Take the new files that Spark's file source never delivers: empty ones, and those with a hidden name."""
+    overlooked = (F.col("length") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_STREAMS)
+    listed = text_files.list_files(warehouse.spark, folder).where(overlooked)
+    new = materialize(listed.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti"))
+    if not new.isEmpty():
+        parsed = materialize(history.parse_files(text_files.with_texts(new, folder, history.is_history_file)))
+        before_a_stop = warehouse.read_matching("landed_plays", new.select("file_path"))
+        warehouse.append("landed_plays", history.clean_plays(parsed.join(before_a_stop, "file_path", "left_anti")))
+        warehouse.append("landed_files", parsed.drop("records"))
+
+
 def stream_clean_history(
     spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing, *, packed: bool = False
 ) -> DataFrame:
@@ -41,22 +55,28 @@ def stream_clean_history(
 
     The landing folder is the export tree itself or, if ``packed``, holds Parquet files laid out like
     ``export_files``. Every path is taken once and recorded with its outcome in ``landed_files``, so
-    an unreadable file shows there as rejected and stops nothing.
+    an unreadable file shows there as rejected and stops nothing. Loose files that are empty, or have a
+    name that begins with "_" or ".", are taken each time that the job starts.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     if packed:
         arriving = landing.read(spark, schemas.TABLES["export_files"])
     else:
-        arriving = text_files.as_text(landing.read(spark, text_files.WHOLE_FILE, "binaryFile"), landing.folder)
+        _load_overlooked_files(warehouse, landing.folder)
+        delivered = landing.read(spark, text_files.WHOLE_FILE, "binaryFile")
+        arriving = delivered.select(text_files.path_below(spark, landing.folder, F.col("path")))
 
     def store(files: DataFrame, batch_id: int) -> None:
+        seen = warehouse.read_matching("landed_files", files.select("file_path").distinct())
+        new = files.join(seen, "file_path", "left_anti")
         if packed:
             # Spark takes each delivery once, but two deliveries may hold the same path.
-            unseen = files.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti")
-            files = first_rows(unseen, ["file_path"], ["landed_at"])
-        parsed = materialize(history.parse_files(files))
-        warehouse.append("landed_plays", history.clean_plays(parsed), str(batch_id))
-        warehouse.append("landed_files", parsed.drop("records"), str(batch_id))
+            new = first_rows(new, ["file_path"], ["landed_at"])
+        else:
+            new = text_files.with_texts(new, landing.folder, history.is_history_file)
+        parsed = materialize(history.parse_files(new))
+        warehouse.append("landed_plays", history.clean_plays(parsed), ("stream", batch_id))
+        warehouse.append("landed_files", parsed.drop("records"), ("stream", batch_id))
 
     landing.run(warehouse, "clean_history", arriving, store)
     return warehouse.read_or_empty("landed_plays")

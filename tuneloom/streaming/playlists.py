@@ -6,29 +6,34 @@ from pyspark.sql import functions as F
 from tuneloom import schemas
 from tuneloom.operators import playlists
 from tuneloom.operators.playlists import LEDGER_KEY
-from tuneloom.operators.skew import attach
-from tuneloom.plans.publishing import stored_publications
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
+_PUBLISHED = ["playlist_additions", "playlist_ledgers"]
+
 
 def stream_playlist_sync(
-    spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing
+    spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing, *, partition_first: bool = False
 ) -> DataFrame:
     """As each queue version arrives, emit only the songs that its playlist has never had.
 
     Versions must arrive in ``file_id`` order; unreadable ones are skipped. Additions and ledgers are the
     tables that the batch jobs use. Returns the stream's additions, each with its version's ``file_id``.
+
+    ``partition_first`` rewrites what the batch jobs stored into buckets of playlists, as the stream's own
+    rows are, so that a batch reads only the buckets of its playlists.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    for table in _PUBLISHED if partition_first else []:
+        warehouse.partition(table)
 
     def store(versions: DataFrame, batch_id: int) -> None:
         queued = playlists.first_appearances(playlists.parse_files(versions))
         touched = versions.select("playlist_id").distinct()
-        published = attach(stored_publications(warehouse), touched, "playlist_id", "left_semi")
-        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), published)
-        emitted = warehouse.append("playlist_additions", new, str(batch_id))
-        warehouse.append("playlist_ledgers", emitted.select(*LEDGER_KEY).distinct(), str(batch_id))
+        sent, listed = (warehouse.read_matching(table, touched).select(*LEDGER_KEY) for table in _PUBLISHED)
+        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), sent.union(listed))
+        emitted = warehouse.append("playlist_additions", new, ("stream", batch_id))
+        warehouse.append("playlist_ledgers", emitted.select(*LEDGER_KEY).distinct(), ("stream", batch_id))
 
     queues = landing.read(spark, schemas.TABLES["playlist_files"]).where("kind = 'queue'")
     landing.run(warehouse, "playlist_sync", queues, store)

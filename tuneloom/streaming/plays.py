@@ -19,7 +19,7 @@ _PLAYS = schemas.TABLES["listening_records"]
 
 
 def _upsert_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    warehouse.upsert(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    warehouse.append(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def _add_to_stored(warehouse: Warehouse, table: str, counts: DataFrame, touched: str, batch_id: int) -> DataFrame:
@@ -46,14 +46,16 @@ def stream_distinct_plays(
     """Append each play to ``distinct_plays`` once, however late its repeats arrive.
 
     The table itself is the memory of what was seen. Stream state would have to hold every play twice.
+    Of all but the last few appends, a batch reads only the days on which it has plays.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def store(plays: DataFrame, batch_id: int) -> None:
         firsts = history.first_loads(plays)
         if warehouse.has("distinct_plays"):
-            firsts = history.unseen_plays(materialize(firsts), warehouse.read("distinct_plays"))
-        warehouse.append("distinct_plays", firsts.sortWithinPartitions("played_at"), str(batch_id))
+            firsts = materialize(firsts)
+            firsts = history.unseen_plays(firsts, warehouse.read_near("distinct_plays", firsts))
+        warehouse.append("distinct_plays", firsts.sortWithinPartitions("played_at"), ("stream", batch_id))
 
     landing.run(warehouse, "distinct_plays", landing.read(spark, _PLAYS), store)
     return warehouse.read_or_empty("distinct_plays")
