@@ -51,6 +51,15 @@ def test_a_hot_vector_is_split_and_its_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found)) == list(plain_neighbours(vectors, range(30)))
 
 
+def test_recall_holds_when_a_third_of_all_vectors_are_near_copies(spark):
+    points = np.random.default_rng(2).normal(size=(3_000, 32))
+    points[::3] = points[0] + 1e-3 * points[::3]
+    vectors = dict(enumerate(points.tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    found = search(build_index(rows), rows.where("vec_id < 60 AND vec_id % 3 = 0")).collect()
+    assert recall(found, plain_neighbours(vectors, range(0, 60, 3))) >= 0.99
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = {-100: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]

@@ -133,14 +133,16 @@ def _search_tile(queries: pa.Table, postings: pa.Table, pivots: np.ndarray, k: i
         postings = postings.sort_by("id")
         ids, vectors = postings["id"].to_numpy(), _matrix(postings["vector"])
         prefixes = _matrix(postings["nearest"], np.intp)
-        shortlist_size = max(2 * k, int(rerank_share * len(ids)))
+        places = np.arange(prefixes.shape[1])
+        last = min(max(2 * k, int(rerank_share * len(ids))), len(ids)) - 1
         for part in filter(len, queries.to_batches(_ROWS_AT_ONCE)):
             points = _matrix(part["vector"])
             pivot_ranks = np.argsort(_pivot_order(points, pivots), axis=1, kind="stable")
             for query_id, point, ranks in zip(part["id"].to_numpy(), points, pivot_ranks):
-                footrules = np.abs(ranks[prefixes] - np.arange(prefixes.shape[1])).sum(axis=1)
-                shortlist = np.argsort(footrules, kind="stable")[:shortlist_size]
-                shortlist = shortlist[ids[shortlist] != query_id]
+                footrules = np.abs(ranks[prefixes] - places).sum(axis=1)
+                # Pivots cannot tell near copies apart, so all within one rank per pivot of the cut stay in.
+                cut = np.partition(footrules, last)[last] + len(places)
+                shortlist = np.flatnonzero((footrules <= cut) & (ids != query_id))
                 distances = np.sqrt(np.square(vectors[shortlist] - point).sum(axis=1))
                 nearest = np.lexsort((shortlist, distances))[:k]
                 found.append((np.full(len(nearest), query_id), ids[shortlist[nearest]], distances[nearest]))
@@ -163,9 +165,9 @@ def search(
     The score is the Euclidean distance in double precision, and ties go to the smaller id. The vector with the
     query's own id is no candidate. Queries that could not be indexed themselves get no rows.
 
-    A query visits ``probes`` files and reranks ``rerank_share`` of each, at least 2k entries. The defaults
-    suit vectors with hardly any structure; clustered ones need far fewer probes. Visiting all files and
-    reranking all entries is an exact search.
+    A query visits ``probes`` files and reranks ``rerank_share`` of each: at least 2k entries, and all that
+    nearly tie with the last. The defaults suit vectors with hardly any structure; clustered ones need far fewer
+    probes. Visiting all files and reranking all entries is an exact search.
     """
     if min(k, probes) < 1:
         raise ValueError(f"Need k >= 1 and probes >= 1, got {k} and {probes}.")
