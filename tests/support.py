@@ -83,11 +83,17 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"
 
 
-def run_sql(data_dir, sql):
+@contextmanager
+def open_database(data_dir):
     with duckdb.connect(config={"threads": 2}) as database:
         database.sql("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
+        yield database
+
+
+def run_sql(data_dir, sql):
+    with open_database(data_dir) as database:
         return database.sql(sql).to_arrow_table()
 
 

@@ -3,7 +3,18 @@ import json
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, at, export_files, frame, play, record, rows, stopping_at, values, write_files
+from tests.support import (
+    assert_same_rows,
+    at,
+    export_files,
+    frame,
+    play,
+    record,
+    rows,
+    stopping_at,
+    values,
+    write_files,
+)
 from tuneloom.operators.history import is_history_file
 from tuneloom.plans import history
 from tuneloom.sources.csv_files import read_csv

@@ -244,7 +244,7 @@ def test_a_backtest_counts_only_members_unskipped_later_plays(group):
     past = [row for listener in PLAYS for row in plays_of(listener)]
     group.given(
         listening_records=past + [play(name, song_id, "2025-04-01", skipped) for name, song_id, skipped in later],
-        playlist_requests=[(number, list(PLAYS), "night", genre) for number, genre in enumerate(["alternative", "pop"])],
+        playlist_requests=[(0, list(PLAYS), "night", "alternative"), (1, list(PLAYS), "night", "pop")],
     )
     assert rows(group.run(requests.backtest_request_pools)) == [(0, 4, 1, 0.25, 4), (1, 1, 0, 0, None)]
 

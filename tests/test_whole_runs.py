@@ -34,12 +34,13 @@ def world(workspace):
     ]
     night = "2025-05-01T03:00:00Z"
     exported = [record("old", night, artist="Band"), record("hit", night, artist="Newcomer")]
+    exported.append(record("leaked", artist="Band"))
     workspace.given(
         genres=[(1, "pop", ["pop"]), (14, "alternative", ["grunge"])],
         artists=[(1, "Band", 1)],
         songs=[song("old"), song("kept", heard=False)],
         listening_records=[play("u1", "old", "2025-05-01T03:00")] * 2,
-        export_files=export_files({"u1/audio.json": [*exported, record("leaked", artist="Band")], "u2/audio.json": "["}),
+        export_files=export_files({"u1/audio.json": exported, "u2/audio.json": "["}),
         tag_responses=[response(1, "Band", tag_answer("Grunge")), response(2, "Newcomer", tag_answer("Pop"))],
         track_responses=[
             response(1, "old", track_answer(artists=["Band"])),
@@ -107,7 +108,11 @@ def test_exports_lead_to_the_same_playlist_after_a_stop(world, stop):
     with stopping_at(stop):
         world.run(ingest.exports_to_playlist)
     playlist = rows(world.run(ingest.exports_to_playlist), "song_id", "genre_name", "night_ratio", "u1_score")
-    assert playlist == [("fresh", "alternative", None, 1), ("leaked", "alternative", 0, 1), ("old", "alternative", 1, 1)]
+    assert playlist == [
+        ("fresh", "alternative", None, 1),
+        ("leaked", "alternative", 0, 1),
+        ("old", "alternative", 1, 1),
+    ]
     assert len(world.stored("listening_records")) == 3
     assert world.stored("rejected_files") == [("u2/audio.json",)]
 

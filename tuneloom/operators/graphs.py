@@ -17,6 +17,7 @@ from tuneloom.runtime import materialize
 # Artists credited together are paired directly only in line-ups up to this size.
 SMALL_LINEUP = 16
 
+RINGS_PER_PLAN = 8
 WALK_STEPS_PER_PLAN = 3
 
 
@@ -122,8 +123,10 @@ def propagate_genres(artists: DataFrame, credits: DataFrame) -> DataFrame:
             .agg(F.sum("count").alias("votes"))
         )
         winners = first_rows(tallies, ["artist_id"], [F.desc("votes"), "genre_id"])
-        reached = materialize(reached.union(winners.select("artist_id", "genre_id", F.lit(distance))))
-        ring = reached.where(F.col("assigned_round") == distance)
+        ring = materialize(winners.select("artist_id", "genre_id", F.lit(distance).alias("assigned_round")))
+        reached = reached.unionByName(ring)
+        if distance % RINGS_PER_PLAN == 0:
+            reached = materialize(reached)
         if ring.isEmpty():
             return labelled.unionByName(waiting.join(reached, "artist_id", "left"))
 
