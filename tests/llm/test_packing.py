@@ -68,8 +68,8 @@ def test_all_but_one_sequence_of_each_class_are_complete(lengths, capacity, clas
             assert size_class == classes or capacity // size == size_class and capacity // size_class - size <= max_gap
             sequences[size_class, sequence].append(size)
     assert sum(map(sum, sequences.values())) == sum(lengths)
-    unfinished = [k for (k, _), sizes in sequences.items() if (len(sizes) < k if k < classes else sum(sizes) < capacity)]
-    assert len(unfinished) == len(set(unfinished))
+    short = [k for (k, _), sizes in sequences.items() if (len(sizes) < k if k < classes else sum(sizes) < capacity)]
+    assert len(short) == len(set(short))
 
 
 def test_sample_documents_are_packed_tightly_without_a_shuffle(spark, sample_dir, sample_documents, library):
@@ -82,7 +82,8 @@ def test_sample_documents_are_packed_tightly_without_a_shuffle(spark, sample_dir
 
 def test_odd_and_very_long_texts_across_workers(spark, library):
     texts = [*ODD_TEXTS, prose(1, 250_000), "a<|endoftext|>b", " a" * 1023, " a" * 1024]
-    assert_packed(jobs.pack(documents_of(spark, texts).repartition(3)).collect(), dict(enumerate(texts)), library)
+    in_one_task = jobs.pack(documents_of(spark, texts).repartition(3)).coalesce(1)
+    assert_packed(in_one_task.collect(), dict(enumerate(texts)), library)
 
 
 def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):

@@ -13,7 +13,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -26,7 +25,7 @@ CLASSES = 12
 MAX_GAP = 16
 TOKEN_TYPE = np.dtype("<u4")
 
-_SEQUENCES_PER_TASK = 1 << 32
+_SEQUENCES_PER_WORKER = 1 << 32
 _PLACEMENT = ["start", "length", "doc_tokens", "size_class", "sequence_id", "offset"]
 
 
@@ -100,15 +99,17 @@ def pack_documents(
     schema.add("token_ids", BinaryType())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = HarmonicBins(capacity, classes, max_gap, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        bins = None
         for batch in filter(len, batches):
+            bins = bins or HarmonicBins(capacity, classes, max_gap, batch["worker"][0].as_py() * _SEQUENCES_PER_WORKER)
             ids = batch["id"]
             for texts in ragged.text_slices(batch["text"]):
                 yield pa.record_batch(_pack_slice(ids, encoder.encode(texts), bins, end_id), schema.names)
                 ids = ids[len(texts) :]
 
-    texts = documents.select(id_column, text_column).toDF("id", "text")
-    return texts.sortWithinPartitions("id", "text").mapInArrow(pack, schema)
+    texts = documents.select(id_column, F.make_valid_utf8(text_column)).toDF("id", "text")
+    in_order = texts.sortWithinPartitions("id", "text").withColumn("worker", F.spark_partition_id())
+    return in_order.mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
