@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -5,3 +7,8 @@ import pytest
 @pytest.fixture(scope="session")
 def sample_documents(sample_dir):
     return pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+
+
+@pytest.fixture(scope="session")
+def tables_dir(sample_dir):
+    return Path(sample_dir).parent

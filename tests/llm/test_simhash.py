@@ -7,7 +7,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, by_id, documents_of, frame, prose, settings, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents_of, frame, prose, with_clashes
+from tests.support import settings
 from tuneloom.llm import jobs, simhash
 from tuneloom.operators.graphs import connected_components
 

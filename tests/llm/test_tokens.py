@@ -13,7 +13,7 @@ from tuneloom.llm.pair_merging import ABSORBED, LONGEST_IN_STEP, MergeTable
 from tuneloom.llm.token_counts import count_tokens, load_token_counter
 from tuneloom.llm.token_ids import TextEncoder
 
-FRAGMENTS = [*" ▁\n\r\t 　'=-.1a", "  ", "the", "ing", "é", "日本", "😀", "'s", "'ll", "'r", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*" ▁\n\r\t\u00a0\u3000'=-.1aé😀", "  ", "the", "ing", "日本", "'s", "'ll", "'r", "<s>", "<|endoftext|>"]
 TEXTS = strategies.lists(
     strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=3), max_size=25).map("".join),
     max_size=6,
@@ -91,6 +91,12 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, model_path):
     assert count_tokens(frame(spark, []), model_path).count() == 0
 
 
+def test_invalid_utf8_counts_as_the_replacement_character(spark, model_path, counters):
+    # Damaged on purpose for the test.
+    damaged = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert count_tokens(damaged, model_path).first().n_tokens == len(counters[1].encode("a\ufffdb"))
+
+
 def test_sample_documents_are_counted_without_a_shuffle(spark, sample_dir, sample_documents, counters):
     counted = jobs.document_token_counts(spark, sample_dir)
     expected = {row["doc_id"]: len(counters[1].encode(row["text"] or "")) for row in sample_documents}

@@ -74,8 +74,8 @@ def test_two_grades_without_any_word_give_the_prior(spark):
     assert toxicity.score_toxicity(documents, fitted).first().toxic_probability == pytest.approx(1 / 3, abs=0.01)
 
 
-def test_sample_documents_are_caught_on_held_out_labels(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+def test_sample_documents_are_caught_on_held_out_labels(spark, tables_dir):
+    folder = str(tables_dir / "sf0.1")
     documents, labels = (jobs.read_table(spark, folder, name) for name in ["documents", "labels"])
     training = labels.where("doc_id % 5 <> 0")
     fitted = toxicity.fit_severity_model(documents, training, grade_column="toxic", split_top_grade=3)

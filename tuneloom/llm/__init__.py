@@ -1,4 +1,8 @@
-"""Operators that prepare text corpora for training language models. Nothing else in the library needs them."""
+"""Operators that prepare text corpora for training language models. Nothing else in the library needs them.
+
+Every operator reads only the columns that it names, so other columns cannot clash with its own, and gives an
+empty result for an empty table. Those that decode characters read invalid UTF-8 as U+FFFD.
+"""
 
 import sys
 

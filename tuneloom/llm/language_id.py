@@ -210,7 +210,7 @@ def language_of(text: Column | str, model: LanguageModel, min_score: float = MIN
             columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(scores <= min_score)]
             yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
-    return identify_language(text)
+    return identify_language(F.make_valid_utf8(text))
 
 
 def identify_languages(

@@ -11,6 +11,7 @@ differ, until all buckets are small. Tasks emit spanning forests, so links never
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,17 @@ HASH_SEED = 42
 MAX_BUCKET = 512
 
 _BUCKET = ["mask", "key"]
+_SHINGLES_AT_ONCE = 1 << 15
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-    hashes = np.array([xxhash.xxh64_intdigest(shingle, HASH_SEED) for shingle in shingles], ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), signed=True)
+    shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(min(shingle_words, len(words))))))
+    margins = np.zeros(64, np.int64)
+    while hashes := [xxhash.xxh64_intdigest(shingle, HASH_SEED) for shingle in islice(shingles, _SHINGLES_AT_ONCE)]:
+        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
+        margins += 2 * bits.sum(axis=0, dtype=np.int32) - len(hashes)
+    return int.from_bytes(np.packbits(margins > 0), signed=True)
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

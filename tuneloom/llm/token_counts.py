@@ -102,7 +102,7 @@ def token_count(text: Column | str, counter: TokenCounter) -> Column:
         for texts in batches:
             yield pa.array(np.concatenate([counter.count(part) for part in ragged.text_slices(texts)]))
 
-    return merge_and_count(text)
+    return merge_and_count(F.make_valid_utf8(text))
 
 
 def count_tokens(

@@ -59,8 +59,10 @@ class TextEncoder:
             self._byte_ids = np.array([ids[spelling] for spelling in _byte_spellings()])
             self._added_tokens = [token["content"] for token in settings["added_tokens"]]
             self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.int8)
-            ranked = enumerate(settings["model"]["merges"])
-            self._merges = MergeTable((ids[left], ids[right], ids[left + right], rank) for rank, (left, right) in ranked)
+            self._merges = MergeTable(
+                (ids[left], ids[right], ids[left + right], rank)
+                for rank, (left, right) in enumerate(settings["model"]["merges"])
+            )
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of the texts, which hold no null."""

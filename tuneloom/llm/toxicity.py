@@ -198,7 +198,7 @@ def severity_of(text: Column | str, model: SeverityModel) -> Column:
             columns = (chances @ model.grades).round(6), medians, (chances @ (model.grades > 0)).round(6)
             yield pa.StructArray.from_arrays([pa.array(column) for column in columns], names)
 
-    return grade_severity(text)
+    return grade_severity(F.make_valid_utf8(text))
 
 
 def score_toxicity(

@@ -52,7 +52,7 @@ def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     """
     chosen = _draw(labels.toDF("id", "label").dropna(), max_rows, seed)
     usable = texts.toDF("id", "text").where(F.octet_length("text").between(1, max_bytes // MIN_TEXTS))
-    drawn = materialize(usable.join(F.broadcast(chosen), "id").distinct())
+    drawn = materialize(usable.join(F.broadcast(chosen), "id").withColumn("text", F.make_valid_utf8("text")).distinct())
     sizes = drawn.select("draw", F.octet_length("text").alias("bytes")).orderBy("draw").take(max_rows + 1)
     for rows, (row, used) in enumerate(zip(sizes, accumulate(row.bytes for row in sizes)), start=1):
         if rows > max_rows or used > max_bytes:
