@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.llm import ragged
 from tuneloom.llm.documents import broadcast_if_small, match_listed, text_digest
+from tuneloom.llm.expressions import let, total
 from tuneloom.operators.skew import attach
 from tuneloom.runtime import materialize, prefer_skew_splits
 
@@ -173,7 +174,7 @@ def _probe(text: str, wanted: ShingleFilter, window_words: int, shingle_words: i
 
 
 def _verified(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Every occurrence of a window, as the document's ``row`` and the words from ``start`` to before ``end``."""
+    """Every occurrence of a window, as the document's ``row`` and the numbers of the words that it ``hits``."""
     start, size = F.col("position") - F.col("place"), F.col("size")
     long_enough = F.col("n_words") >= F.col("width")
     in_position = (start >= 0) & (start + F.col("width") <= F.col("n_words"))
@@ -187,20 +188,15 @@ def _verified(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
         .where(long_enough & in_position)
         .withColumn("agreement", F.zip_with(F.when(in_position, stretch), F.split("window", " "), F.equal_null))
         .where(F.size(shared_shingles) >= F.col("needed"))
-        .select("row", "window", start.alias("start"), (start + F.col("width")).alias("end"))
+        .select("row", "window", F.sequence(start, start + F.col("width") - 1).alias("hits"))
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted ``(start, end)`` spans, with those that overlap or touch made one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+def _as_spans(hits: Column) -> Column:
+    """Distinct sorted word numbers as the ``(start, end)`` ranges that they fill."""
+    starts = F.filter(hits, lambda word, place: ~F.get(hits, place - 1).eqNullSafe(word - 1))
+    lasts = F.filter(hits, lambda word, place: ~F.get(hits, place + 1).eqNullSafe(word + 1))
+    return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
 
 
 def _search(
@@ -244,8 +240,8 @@ def find_contamination(
     probed, occurrences, windows = _search(texts, benchmark.select("item_id", "text"), window_words, min_containment)
     found = materialize(
         occurrences.groupBy("row")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("window").alias("windows"))
-        .select("row", "windows", _merged(F.sort_array("spans")).alias("hit_spans"))
+        .agg(F.collect_set("hits").alias("hits"), F.collect_set("window").alias("windows"))
+        .select("row", "windows", let(F.sort_array(F.array_distinct(F.flatten("hits"))), _as_spans).alias("hit_spans"))
     )
     items = (
         found.select("row", F.explode("windows").alias("window"))
@@ -260,7 +256,7 @@ def find_contamination(
         .select(
             F.col("id").alias(id_column),
             "n_words",
-            F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_hit"),
+            total(F.transform(spans, lambda span: span["end"] - span["start"])).alias("n_hit"),
             spans.alias("hit_spans"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             (F.size(spans) > 0).alias("contaminated"),

@@ -27,6 +27,37 @@ QUERY_EVERY = 100
 PSEUDONYM_KEY_SETTING = "spark.tuneloom.pseudonyms.secret"
 TRIAL_KEY = "public trial key"
 
+# What ``benchmark_overlap`` returns, stated for DuckDB by trying every window at every place.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH worded AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT true AS is_item, item_id AS id, text FROM benchmark
+        UNION ALL SELECT false, doc_id, text FROM documents
+    )
+), stretches AS (
+    SELECT is_item, id, width, unnest(starts) AS start,
+           unnest([array_to_string(words[first:first + width - 1], ' ') FOR first IN starts]) AS stretch
+    FROM (
+        SELECT *, range(1, len(words) - width + 2) AS starts
+        FROM worded, (SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0)
+        WHERE NOT is_item OR width = least(len(words), 10)
+    )
+), hits AS (
+    SELECT d.id, i.id::VARCHAR AS item_id, unnest(range(d.start, d.start + d.width)) AS word
+    FROM stretches d JOIN stretches i USING (stretch)
+    WHERE i.is_item AND NOT d.is_item
+)
+SELECT id AS doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(word) > 0 AS contaminated
+FROM (SELECT id, len(words) AS n_words FROM worded WHERE NOT is_item) LEFT JOIN hits USING (id)
+GROUP BY id, n_words
+"""
+
 log = logging.getLogger(__name__)
 
 
