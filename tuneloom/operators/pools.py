@@ -13,7 +13,7 @@ from tuneloom.functions import scoring
 from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators.features import listener_column
 from tuneloom.operators.ranking import top_rows
-from tuneloom.operators.skew import attach, spread
+from tuneloom.operators.skew import attach, join_lists
 
 SETTING = ["genre", "time_of_day", "underground"]
 
@@ -137,7 +137,7 @@ def discovery_candidates(pools: DataFrame, songs: DataFrame, keys: Sequence[str]
     artist first therefore changes nothing, and keeps a vast catalog from being copied to each pool.
     """
     offered = limit_candidates(discovery_lots(songs.where("NOT is_listened_before"), seed), ["artist_id"])
-    return limit_candidates(attach(pool_artists(spread(pools, *keys), keys), offered, "artist_id"), keys)
+    return limit_candidates(join_lists(pool_artists(pools, keys), offered, ["artist_id"], ", ".join(keys)), keys)
 
 
 def draw_playlists(pools: DataFrame, candidates: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ also have the same settings form a *group*. A *seat* is one member of one group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.functions import scoring
@@ -107,41 +107,59 @@ def scored(songs: DataFrame) -> DataFrame:
     return songs.select("group_id", "party_id", "discovery", "song_id", "artist_id", score)
 
 
-def _cap_contenders(songs: DataFrame) -> DataFrame:
-    """The songs that can make their artist's cap for some group. Those beyond the cap by fit are ``spare``."""
+def _band() -> Column:
+    """Fits that can tie lie in the same band or in neighbouring ones."""
+    return F.floor(F.col("fit") / _NEAR)
+
+
+def cap_contenders(eligible: DataFrame, seats: DataFrame) -> DataFrame:
+    """For each requested setting, the familiar songs that make their artist's cap for some group.
+
+    Taste is the same for all songs of an artist, so the order by time ``fit`` is nearly every group's order. But
+    scores are rounded, and whether two nearly equal fits then tie, leaving the song id to decide, depends on the
+    taste. So only songs that beat it for every group count against a song. Those beyond the cap are ``spare``.
+    """
+    familiar = pools.familiar_songs(pools.with_genre_statistics(eligible))
     artist, cap = [*SETTING, "artist_id"], scoring.SONGS_PER_ARTIST
-    leading = top_rows(songs, [*artist, "fit"], ["song_id"], cap, "among_equals")
-    by_fit = Window.partitionBy(*artist).orderBy(F.desc("fit"), "song_id")
-    clearly_better = F.expr(
+    songs = attach(familiar, seats.select(*SETTING).distinct(), SETTING, "left_semi").select(*artist, "song_id", "fit")
+
+    of_artist = Window.partitionBy(*artist)
+    clearly_better = (
         f"count(*) OVER (PARTITION BY {', '.join(artist)} ORDER BY fit DESC "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {_NEAR}D PRECEDING)"
     )
-    placed = leading.withColumns({"spare": F.row_number().over(by_fit) > cap, "clearly_better": clearly_better})
-    return placed.where(f"clearly_better + among_equals <= {cap}").select(*songs.columns, "spare")
+    return (
+        top_rows(songs, [*artist, "fit"], ["song_id"], cap, "among_equals")
+        # Spark applies this limit before the shuffle, so a prolific artist sends few songs from each partition.
+        .withColumn("band_rank", F.dense_rank().over(of_artist.orderBy(_band().desc())))
+        .where(f"band_rank <= {cap + 1}")
+        .select(
+            *songs.columns,
+            (F.row_number().over(of_artist.orderBy(F.desc("fit"), "song_id")) > cap).alias("spare"),
+            F.expr(f"{clearly_better} + among_equals AS best_rank"),
+        )
+        .where(f"best_rank <= {cap}")
+        .drop("best_rank")
+    )
 
 
-def _narrow_leads(chart: DataFrame) -> DataFrame:
+def _narrow_leads(contenders: DataFrame) -> DataFrame:
     """For each fit that has any, the number of songs whose fit is higher but may still tie with it."""
-    levels = chart.groupBy(*SETTING, "fit").count().withColumn("band", F.floor(F.col("fit") / _NEAR))
+    levels = contenders.groupBy(*SETTING, "fit").count().withColumn("band", _band())
     higher = levels.selectExpr(*SETTING, "explode(array(band, band - 1)) AS band", "fit AS higher", "count AS songs")
     near = levels.join(higher, [*SETTING, "band"]).where("higher > fit")
     return near.groupBy(*SETTING, "fit").agg(F.sum("songs").alias("narrow_leads"))
 
 
-def setting_charts(eligible: DataFrame, seats: DataFrame) -> DataFrame:
-    """For each requested setting, each artist's best familiar songs, with the best ``position`` they can reach.
-
-    Taste is the same for all songs of an artist, so the order by time fit is nearly every group's order. But
-    scores are rounded, and whether two nearly equal fits then tie, leaving the song id to decide, depends on the
-    taste. So the chart counts against a song only those that beat it for every group.
-    """
-    familiar = pools.familiar_songs(pools.with_genre_statistics(eligible))
-    wanted = attach(familiar, seats.select(*SETTING).distinct(), SETTING, "left_semi")
-    contenders = _cap_contenders(wanted.select(*SETTING, "artist_id", "song_id", "fit"))
-    chart = number_rows(contenders, [*SETTING, "spare"], [F.desc("fit"), "song_id"], "position")
+def setting_charts(contenders: DataFrame) -> DataFrame:
+    """Stored ``cap_contenders`` with the best ``position`` that each can reach among songs of equal taste."""
+    chart, leads = run_together(
+        contenders.sparkSession,
+        lambda: number_rows(contenders, [*SETTING, "spare"], [F.desc("fit"), "song_id"], "position"),
+        lambda: materialize(_narrow_leads(contenders)),
+    )
     best_position = F.expr("if(spare, 1, greatest(position - coalesce(narrow_leads, 0), 1))")
-    placed = attach(chart, _narrow_leads(chart), [*SETTING, "fit"], "left").withColumn("position", best_position)
-    return materialize(placed.drop("narrow_leads"))
+    return chart.join(leads, [*SETTING, "fit"], "left").withColumn("position", best_position).drop("narrow_leads")
 
 
 def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -152,10 +170,13 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
     overtaken from below if its artist's lift is negative. So a group's pool lies within the songs of
     its own artists and the top of the chart, read deeper by one cap per artist with a negative lift.
     """
-    charts, (baselines, lifts) = run_together(
-        seats.sparkSession,
-        lambda: setting_charts(eligible, seats),
-        lambda: group_tastes(seats, tastes, eligible, ["genre"]),
+
+    def chart_songs() -> tuple[DataFrame, DataFrame]:
+        songs = materialize(cap_contenders(eligible, seats))
+        return songs, setting_charts(songs)
+
+    (contenders, charts), (baselines, lifts) = run_together(
+        seats.sparkSession, chart_songs, lambda: group_tastes(seats, tastes, eligible, ["genre"])
     )
 
     lowered = lifts.groupBy("group_id").agg(F.count_if(F.col("lift") < 0).alias("lowered"))
@@ -164,10 +185,10 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
     from_chart = leading_rows(reaching, charts, SETTING, scoring.POOL_SIZE, "group_id")
     by_others = attach(from_chart, lifts, ["group_id", "artist_id"], "left_anti")
 
-    by_own = join_lists(attach(lifts, baselines, GROUP), charts.drop("position"), [*SETTING, "artist_id"], "group_id")
+    by_own = join_lists(attach(lifts, baselines, GROUP), contenders, [*SETTING, "artist_id"], "group_id")
     candidates = scored(by_own.unionByName(by_others, allowMissingColumns=True))
     # Only spare songs can bring an artist above the cap.
-    return (pools.best_songs if charts.where("spare").isEmpty() else pools.rank_pools)(candidates, GROUP)
+    return (pools.best_songs if contenders.where("spare").isEmpty() else pools.rank_pools)(candidates, GROUP)
 
 
 def pool_hits(group_pools: DataFrame, seats: DataFrame, later_plays: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def join_lists(readers: DataFrame, lists: DataFrame, keys: Sequence[str], split_
     demand = readers.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {READERS_PER_COPY})) AS _copies"))
     dealt = attach(readers, demand, keys).withColumn("_copy", F.expr(f"pmod(hash({split_by}), _copies)"))
     copies = attach(lists, demand, keys).withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
-    return spread(dealt, *keys, "_copy").join(copies, [*keys, "_copy"]).drop("_copy", "_copies")
+    on = [*keys, "_copy"]
+    return spread(dealt, *on).join(spread(copies, *on), on).drop("_copy", "_copies")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -3,6 +3,8 @@
 A request without members or with an unknown time of day goes to ``rejected_requests`` and stops nobody.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,26 +27,29 @@ def _checked_requests(warehouse: Warehouse) -> DataFrame:
     return checked
 
 
-def _assigned_requests(warehouse: Warehouse) -> DataFrame:
-    valid = requests.with_defaults(warehouse.read("playlist_requests")).where("verdict = 'ok'")
-    assigned, _ = run_together(
-        warehouse.spark, lambda: materialize(requests.assign_groups(valid)), lambda: _checked_requests(warehouse)
-    )
-    return assigned
+def _valid_requests(warehouse: Warehouse) -> DataFrame:
+    return requests.with_defaults(warehouse.read("playlist_requests")).where("verdict = 'ok'")
+
+
+def _assigned_requests(warehouse: Warehouse, assign: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    valid = _valid_requests(warehouse)
+    return run_together(warehouse.spark, lambda: materialize(assign(valid)), lambda: _checked_requests(warehouse))[0]
 
 
-def _member_song_counts(plays: DataFrame, members: DataFrame) -> DataFrame:
-    names = members.select("user_name").distinct()
+def _member_song_counts(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    names = _valid_requests(warehouse).select(F.explode("members").alias("user_name")).distinct()
     return features.listener_song_counts(attach(plays, names, "user_name", "left_semi"))
 
 
-def _shared_catalog_pools(warehouse: Warehouse, seats: DataFrame, plays: DataFrame) -> DataFrame:
-    eligible, tastes = run_together(
+def _shared_catalog_pools(warehouse: Warehouse, plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests with their groups, and each group's pool."""
+    assigned, eligible, tastes = run_together(
         warehouse.spark,
+        lambda: _assigned_requests(warehouse, requests.assign_groups),
         lambda: materialize(pools.eligible_by_genre(played_song_features(warehouse, plays), and_overall=True)),
-        lambda: features.tastes(_member_song_counts(plays, seats), warehouse.read("songs")),
+        lambda: features.tastes(_member_song_counts(warehouse, plays), warehouse.read("songs")),
     )
-    return requests.shared_catalog_pools(seats, eligible, tastes)
+    return assigned, requests.shared_catalog_pools(requests.seats_of(assigned), eligible, tastes)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +74,7 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 def request_pools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the 100 best familiar songs of every request, by its own members and settings."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assigned = _assigned_requests(warehouse)
-    ranked = _shared_catalog_pools(warehouse, requests.seats_of(assigned), warehouse.read("listening_records"))
+    assigned, ranked = _shared_catalog_pools(warehouse, warehouse.read("listening_records"))
     return requests.per_request(ranked.drop("party_id", "discovery"), assigned)
 
 
@@ -79,9 +83,8 @@ def recommend_for_requests(
 ) -> DataFrame:
     """Draw every request's playlist of up to 30 songs, and store them as ``request_playlists``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assigned = _assigned_requests(warehouse)
-    songs, plays = warehouse.read("songs"), warehouse.read("listening_records")
-    ranked = materialize(_shared_catalog_pools(warehouse, requests.seats_of(assigned), plays))
+    assigned, ranked = _shared_catalog_pools(warehouse, warehouse.read("listening_records"))
+    ranked, songs = materialize(ranked), warehouse.read("songs")
     candidates = pools.discovery_candidates(ranked.where("discovery"), songs, GROUP, seed)
     drawn = pools.draw_playlists(ranked, candidates, GROUP, seed).join(songs, "song_id")
     named = drawn.select("group_id", "song_id", "song_name", "artist_id", "origin")
@@ -91,11 +94,12 @@ def recommend_for_requests(
 def request_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each request's own view of the songs its members played as ``request_features``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    valid = _checked_requests(warehouse).where("verdict = 'ok'")
-    assigned = materialize(requests.assign_parties(valid))
-    members = requests.members_of(assigned)
-    song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), members))
-    by_party = own_plays.party_features(members, song_counts, warehouse.read("songs"))
+    assigned, song_counts = run_together(
+        spark,
+        lambda: _assigned_requests(warehouse, requests.assign_parties),
+        lambda: materialize(_member_song_counts(warehouse, warehouse.read("listening_records"))),
+    )
+    by_party = own_plays.party_features(requests.members_of(assigned), song_counts, warehouse.read("songs"))
     return warehouse.replace("request_features", requests.per_request(by_party, assigned, "party_id"))
 
 
@@ -107,10 +111,13 @@ def recommend_from_own_plays(
     Skip rates, times of day and what counts as familiar or unheard all refer to the group itself.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assigned = _assigned_requests(warehouse)
+    assigned, song_counts = run_together(
+        spark,
+        lambda: _assigned_requests(warehouse, requests.assign_groups),
+        lambda: materialize(_member_song_counts(warehouse, warehouse.read("listening_records"))),
+    )
     members, songs = requests.members_of(assigned), warehouse.read("songs")
     facts = songs_with_genres(warehouse).select("song_id", "artist_id", "genre_name", "popularity")
-    song_counts = materialize(_member_song_counts(warehouse.read("listening_records"), members))
     played, tastes = run_together(
         spark,
         lambda: materialize(own_plays.party_songs(members, song_counts, facts)),
@@ -127,8 +134,7 @@ def backtest_request_pools(
 ) -> DataFrame:
     """Build every request's pool from the plays before ``cutoff``, and count the songs played after it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assigned = _assigned_requests(warehouse)
-    seats, plays = requests.seats_of(assigned), warehouse.read("listening_records")
-    ranked = _shared_catalog_pools(warehouse, seats, plays.where(played_before(cutoff)))
-    hits = requests.pool_hits(ranked, seats, plays.where(~played_before(cutoff)))
+    plays = warehouse.read("listening_records")
+    assigned, ranked = _shared_catalog_pools(warehouse, plays.where(played_before(cutoff)))
+    hits = requests.pool_hits(ranked, requests.seats_of(assigned), plays.where(~played_before(cutoff)))
     return attach(assigned.select("playlist_id", "group_id"), hits, GROUP).drop("group_id")

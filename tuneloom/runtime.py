@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Adaptive execution describes the plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
+    # Windows and joins that fan out cost much per byte, so shuffles of a megabyte or two still deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state has a row per song, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
