@@ -1,7 +1,6 @@
 """Small made-up inputs that the tests of the corpus operators share."""
 
 import random
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -51,15 +50,3 @@ def plan_of(rows):
 
 def assert_native(rows):
     assert not any(word in plan_of(rows) for word in ["Python", "Pandas", "Arrow"])
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -6,7 +6,8 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, frame, settings, with_clashes
+from tests.llm.support import by_id, frame, with_clashes
+from tests.support import settings
 from tuneloom.llm.revisits import resolve_revisits
 from tuneloom.llm.warc_records import canonical_url, parse_records
 
@@ -56,7 +57,8 @@ def test_records_are_parsed_by_bytes(spark):
     payload = bytes(range(256)) * 8_000 + b"\r\n\r\nend"
     whole = response("r", "http://example.org/é", 0, "X-Long: a", "\tb", "x-long:c:d", payload=payload)
     full, cut, junk, null = parsed(spark, [whole, whole[:-10], b"\xff junk", None]).collect()
-    assert (full.target_uri, full.status, full.truncated, full.payload) == ("http://example.org/é", 200, False, payload)
+    assert (full.target_uri, full.status, full.truncated) == ("http://example.org/é", 200, False)
+    assert full.payload == payload
     assert full.headers == [("X-Long", "a b"), ("x-long", "c:d")]
     assert cut.truncated and junk.warc_type is None and null.payload is None
 
@@ -116,8 +118,9 @@ def test_only_the_latest_earlier_full_response_counts(spark):
     }
 
 
-@pytest.mark.parametrize("period_seconds", [60, 86_400])
-def test_a_hot_url_matches_brute_force(spark, period_seconds):
+@pytest.mark.parametrize("period_seconds, in_place", [(60, 100), (86_400, 2)])
+def test_a_hot_url_matches_brute_force(spark, monkeypatch, period_seconds, in_place):
+    monkeypatch.setattr("tuneloom.llm.revisits.MAX_REVISITS_IN_PLACE", in_place)
     draw = random.Random(0)
     events = [(f"{n:04}", f"http://a.org/{n % 3 and n % 40}", draw.randrange(3_000), n % 5 < 2) for n in range(900)]
     records = [(response if full else revisit)(name, url, minute, 'ETag: "1"') for name, url, minute, full in events]

@@ -5,7 +5,8 @@ response for the same canonical URL, provided that the validators agree, and som
 brought up to date, as a cache would (RFC 9111, sections 3.2 and 4.3.4).
 
 The as-of join moves only URLs and times. It runs within periods of each URL's timeline and carries one time
-over from period to period, so a URL with a third of all records is spread over many tasks.
+over from period to period, so a URL with a third of all records is spread over many tasks. Payloads are
+shuffled once. Only those of much-revisited pages move again, so that their revisits can be split up.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tuneloom.llm.documents import broadcast_if_small
 from tuneloom.llm.warc_records import canonical_url, header_value
 from tuneloom.operators.ranking import first_rows
 from tuneloom.operators.skew import attach
@@ -22,17 +24,18 @@ NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # Headers about freshness and identity. Those that describe the stored bytes or one connection are never updated.
 PERMITTED_HEADERS = ["Age", "Cache-Control", "Content-Location", "Date", "ETag", "Expires", "Last-Modified", "Vary"]
 PERIOD_SECONDS = 3600
+MAX_REVISITS_IN_PLACE = 100
 
 _MOMENT = ["canonical_url", "warc_date"]
 _ORIGINAL = ["canonical_url", "original_date"]
 
 
 def _latest_earlier(timeline: DataFrame, period_seconds: int) -> DataFrame:
-    """For each URL and time of a revisit, the ``original_date`` of the latest full response strictly before it."""
+    """For each URL and time with ``revisits``, the ``original_date`` of the latest full response strictly before."""
     moments = (
         timeline.dropna(subset=_MOMENT)
         .groupBy(*_MOMENT)
-        .agg(F.bool_or("is_revisit").alias("revisited"), F.bool_or(~F.col("is_revisit")).alias("fetched"))
+        .agg(F.count_if("is_revisit").alias("revisits"), F.bool_or(~F.col("is_revisit")).alias("fetched"))
         .withColumn("period", F.floor(F.unix_seconds("warc_date") / period_seconds))
         .withColumn("fetched_at", F.when(F.col("fetched"), F.col("warc_date")))
     )
@@ -45,12 +48,27 @@ def _latest_earlier(timeline: DataFrame, period_seconds: int) -> DataFrame:
     carried = periods.select("canonical_url", "period", latest_before("period", "canonical_url").alias("carried"))
     return (
         moments.withColumn("in_period", latest_before("warc_date", "canonical_url", "period"))
-        .where("revisited")
+        .where("revisits > 0")
         .join(carried, ["canonical_url", "period"])
-        .select(*_MOMENT, F.coalesce("in_period", "carried").alias("original_date"))
+        .select(*_MOMENT, "revisits", F.coalesce("in_period", "carried").alias("original_date"))
+        .where("original_date IS NOT NULL")
     )
 
 
+def _with_originals(revisits: DataFrame, matches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give every revisit the ``original`` response that its match names, or null."""
+    originals = first_rows(responses, _ORIGINAL, [F.desc("original")])
+    demand = matches.groupBy(*_ORIGINAL).agg(F.sum("revisits").alias("revisits"))
+    popular = broadcast_if_small(demand.where(F.col("revisits") > MAX_REVISITS_IN_PLACE).select(*_ORIGINAL))
+    matched = revisits.join(matches.drop("revisits"), _MOMENT)
+    if popular.isEmpty():
+        paired = matched.join(originals, _ORIGINAL)
+    else:
+        split_up = attach(*(side.join(popular, _ORIGINAL, "left_semi") for side in [matched, originals]), _ORIGINAL)
+        paired = matched.join(popular, _ORIGINAL, "left_anti").join(originals, _ORIGINAL).unionByName(split_up)
+    return paired.unionByName(revisits.join(matches, _MOMENT, "left_anti"), allowMissingColumns=True)
+
+
 def _outcome() -> Column:
     """An entity tag decides before a modification time, and the payload digests must not differ."""
     tag, stored_tag = (header_value(F.col(side), "ETag") for side in ["headers", "original.headers"])
@@ -113,20 +131,17 @@ def resolve_revisits(
     timeline = materialize(records.where(is_revisit | is_full).select(*_MOMENT, details.alias("revisit")))
     timeline = timeline.withColumn("is_revisit", F.col("revisit").isNotNull())
     matches = materialize(_latest_earlier(timeline, period_seconds))
-    revisits = timeline.where("is_revisit").select(*_MOMENT, "revisit.*").join(matches, _MOMENT, "left")
-
+    revisits = timeline.where("is_revisit").select(*_MOMENT, "revisit.*")
     responses = records.where(is_full).select(
         "canonical_url",
         F.col("warc_date").alias("original_date"),
         F.struct("record_id", "payload_digest", "headers", "payload").alias("original"),
     )
-    originals = first_rows(responses, _ORIGINAL, [F.desc("original")])
-    needed = originals.join(matches.select(*_ORIGINAL).distinct(), _ORIGINAL, "left_semi")
 
     is_resolved = F.col("outcome") == "resolved"
     merged = merge_headers(F.col("original.headers"), F.col("headers"), permitted_headers)
     return (
-        attach(revisits, needed, _ORIGINAL, "left")
+        _with_originals(revisits, matches, responses)
         .withColumn("outcome", _outcome())
         .select(
             "record_id",
