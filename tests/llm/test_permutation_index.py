@@ -23,8 +23,8 @@ def recall(found, expected):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_recall_on_sample_embeddings(spark, sample_dir, scale):
-    folder = sample_dir.replace("sf0.01", scale)
+def test_recall_on_sample_embeddings(spark, tables_dir, scale):
+    folder = str(tables_dir / scale)
     vectors = dict(jobs.read_table(spark, folder, "embeddings").select("vec_id", "embedding").collect())
     queries = [vec_id for vec_id in vectors if vec_id % 100 == 0]
     found = sorted(jobs.nearest_neighbours(spark, folder).collect())

@@ -11,7 +11,6 @@ bounded number of rows even when a third of all vectors are the same.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     is_finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     is_nonzero = F.exists("vector", lambda component: component != 0)
-    return first_rows(vectors.where(F.col("id").isNotNull() & is_finite & is_nonzero), ["id"], ["vector"])
+    return vectors.where(F.col("id").isNotNull() & is_finite & is_nonzero)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
@@ -62,8 +61,22 @@ def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
     return sample[chosen]
 
 
+def _choose_pivots(vectors: DataFrame, count: int, sample_rows: int) -> np.ndarray:
+    """Pivots among the ``sample_rows`` vectors of the commonest length whose ids have the lowest hashes."""
+    commonest = vectors.groupBy(F.size("vector").alias("length")).count().agg(F.max(F.struct("count", "length")))
+    rows, length = commonest.first()[0] or (0, 0)
+    lots = vectors.where(F.size("vector") == length).withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(rows + 1)))
+    # Trying low lots first keeps every partition from sending a full sample. Only repeated ids can leave too few.
+    for highest_lot in [2 * sample_rows, rows]:
+        sample = lots.where(F.col("lot") <= highest_lot).distinct().orderBy("lot", "vector").limit(sample_rows)
+        sample = sample.toArrow()["vector"]
+        if len(sample) >= min(count, sample_rows, rows):
+            break
+    return _farthest_first(_matrix(sample), count) if rows else np.empty((0, 0))
+
+
 def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    """The vectors of the pivots' length, stored with their ``nearest`` pivots in order."""
+    """The vectors of the pivots' length, one per id, stored with their ``nearest`` pivots in order."""
 
     @F.arrow_udf("array<short>")
     def nearest_pivots(lists: pa.Array) -> pa.Array:
@@ -71,7 +84,7 @@ def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, count: int) ->
         nearest = np.vstack([_pivot_order(part, pivots)[:, :count] for part in parts])
         return ragged.as_lists(nearest.ravel(), np.full(len(nearest), nearest.shape[1]))
 
-    comparable = vectors.where(F.size("vector") == pivots.shape[1])
+    comparable = first_rows(vectors.where(F.size("vector") == pivots.shape[1]), ["id"], ["vector"])
     return materialize(comparable.withColumn("nearest", nearest_pivots("vector")))
 
 
@@ -115,11 +128,7 @@ def build_index(
     if not 1 <= files_per_vector <= prefix_length or not 1 <= pivot_count < 1 << 15:
         raise ValueError("Need 1 <= files_per_vector <= prefix_length and 1 <= pivot_count < 32768.")
     vectors = _usable(rows, id_column, vector_column)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    [length] = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()
-    sample = vectors.where(F.size("vector") == length).orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
-    pivots = _farthest_first(_matrix(sample["vector"]), pivot_count) if len(sample) else np.empty((0, 0))
-
+    pivots = _choose_pivots(vectors, pivot_count, sample_rows)
     postings = _with_nearest_pivots(vectors, pivots, prefix_length)
     postings = postings.withColumn("pivot", F.explode(F.slice("nearest", 1, files_per_vector)))
     shard_counts = _part_counts(postings, len(pivots), shard_rows)
@@ -171,15 +180,18 @@ def search(
     """
     if min(k, probes) < 1:
         raise ValueError(f"Need k >= 1 and probes >= 1, got {k} and {probes}.")
-    located = _with_nearest_pivots(_usable(queries, id_column, vector_column), index.pivots, probes)
+    pivots = index.pivots
+    located = _with_nearest_pivots(_usable(queries, id_column, vector_column), pivots, probes)
     visits = located.select("id", "vector", F.explode("nearest").alias("pivot"))
-    block_counts = _part_counts(visits, len(index.pivots), block_rows)
+    block_counts = _part_counts(visits, len(pivots), block_rows)
     visits = visits.withColumn("block", _own_part(block_counts)).withColumn("shard", _every_part(index.shard_counts))
     postings = index.postings.withColumn("block", _every_part(block_counts))
 
-    search_tile = partial(_search_tile, pivots=index.pivots, k=k, rerank_share=rerank_share)
     tiles = spread(visits, *_TILE).groupBy(*_TILE).cogroup(spread(postings, *_TILE).groupBy(*_TILE))
-    found = tiles.applyInArrow(lambda left, right: search_tile(left, right), "query_id long, vec_id long, score double")
+    found = tiles.applyInArrow(
+        lambda block, shard: _search_tile(block, shard, pivots, k, rerank_share),
+        "query_id long, vec_id long, score double",
+    )
     # A vector that is met in several files has one score, and so one dense rank.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
