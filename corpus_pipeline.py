@@ -38,9 +38,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every row, and count ``n_chars`` anew. A null text stays null."""
-    rewritten = pseudonyms.pseudonymize(docs, jobs.pseudonym_key(spark))
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rewritten
+    """Replace personal data in every row. A null text stays null, and ``n_chars`` follows any change in length."""
+    key, length = jobs.pseudonym_key(spark), F.coalesce(F.length("text"), F.lit(0))
+    if "n_chars" not in docs.columns:
+        return pseudonyms.pseudonymize(docs, key)
+    rewritten = pseudonyms.pseudonymize(docs.withColumn("n_chars", F.col("n_chars") - length), key)
+    return rewritten.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
