@@ -229,13 +229,13 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS))
     if not kinds or not set(kinds) <= set(FORMATS):
         raise ValueError(f"Choose kinds among {list(FORMATS)}, got {list(kinds)}.")
     cipher = Cipher(key)
-    formats = {kind: format for kind, format in FORMATS.items() if kind in kinds}
-    candidate = f"{_START}(?:{'|'.join(format.pattern for format in formats.values())}){_END}"
+    formats = {kind: form for kind, form in FORMATS.items() if kind in kinds}
+    candidate = f"{_START}(?:{'|'.join(form.pattern for form in formats.values())}){_END}"
 
     def replacement(value: Column) -> Column:
-        def as_kind(kind: str, format: Format) -> Column:
-            fields = F.lit(kind).alias("kind"), format.pseudonym(value, cipher).alias("value")
-            return F.when(value.rlike(f"^(?:{format.pattern})$"), F.struct(*fields))
+        def as_kind(kind: str, form: Format) -> Column:
+            fields = F.lit(kind).alias("kind"), form.pseudonym(value, cipher).alias("value")
+            return F.when(value.rlike(f"^(?:{form.pattern})$"), F.struct(*fields))
 
         return F.struct(value.alias("found"), F.coalesce(*map(as_kind, formats, formats.values())).alias("pseudonym"))
 
