@@ -112,7 +112,8 @@ def report_classifier_errors(
     """Tell for every main tag whether the scorer labelled it, found no label, or failed, and with what error.
 
     So a broken model cannot pass for one that found no genre. Failures are stored in ``failed_tags``, and their
-    artists stay in ``classified_artists`` without a prediction.
+    artists stay in ``classified_artists`` without a prediction. Pass your own ``scorer``: the default stands in
+    for a faulty model, and fails on every tag that is not ASCII.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     classified = classify_and_report(warehouse, tag_artists(warehouse), scorer)

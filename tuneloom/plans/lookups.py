@@ -32,6 +32,7 @@ FIRST_SERVICES = ("tags", "tracks", "albums")
 
 # When the services are asked if recorded replies stand in for them.
 REPLAY_TIMES = ("2025-07-06", "2025-07-13")
+LIVE_PAUSE_SECONDS = 0.1
 
 
 def _wanted_keys(warehouse: Warehouse, service: str, export_dir: str | None = None) -> DataFrame:
@@ -94,12 +95,14 @@ def fetch_pending_answers(
     poll_albums: bool = False,
     export_dir: str | None = None,
     callers: int | None = None,
-    pause_seconds: float = 0.0,
+    pause_seconds: float | None = None,
 ) -> DataFrame:
     """Ask the services for the keys in ``pending_lookups``, and add every attempt to their response tables.
 
-    ``lookup(service, lookup_key)`` makes the calls, in one run stamped with the present time. Without it, the
-    ``service_replies`` table answers as of each of two Sundays. ``run_times`` names other times, in rising order.
+    ``lookup(service, lookup_key)`` makes the calls, by default a tenth of a second apart, in one run stamped with
+    the present time. Without it, the ``service_replies`` table answers at once, as of each of two Sundays.
+    ``run_times`` names other times, in rising order.
+
     A run first stores the pending keys anew, and skips a service that was asked at its time or later, so it can
     be repeated after a stop. Album lists change, so ``poll_albums`` asks for all followed artists, done or not.
 
@@ -110,6 +113,8 @@ def fetch_pending_answers(
         raise ValueError(f"Expected services among {', '.join(RESPONSE_TABLES)}, got {list(services)}.")
     warehouse = Warehouse(spark, data_dir, output_dir)
     run_times = run_times or ([datetime.now(UTC).isoformat()] if lookup else REPLAY_TIMES)
+    if pause_seconds is None:
+        pause_seconds = LIVE_PAUSE_SECONDS if lookup else 0.0
     first = [service for service in FIRST_SERVICES if service in services]
     wanted = {service: materialize(_wanted_keys(warehouse, service, export_dir)) for service in first}
 

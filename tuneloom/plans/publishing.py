@@ -42,10 +42,17 @@ def _start_and_extend(warehouse: Warehouse, files: DataFrame, queues: DataFrame)
 
     published = without_started(playlists.saved_ledgers(files).union(stored_publications(warehouse)))
     queued = playlists.entries(queues, ["playlist_id", "remote_id", "sync_mode"])
-    additions = materialize(playlists.additions(queued, published))
-    earlier = without_started(warehouse.read_or_empty("playlist_additions"))
-    warehouse.replace("playlist_additions", earlier.unionByName(additions, allowMissingColumns=True))
-    warehouse.replace("playlist_ledgers", published.union(additions.select(*LEDGER_KEY)).distinct())
+    additions = playlists.additions(queued, published)
+    # The tables need rewriting only if a playlist that starts afresh has rows in them.
+    if stored_publications(warehouse).join(started, "playlist_id", "left_semi").isEmpty():
+        additions = warehouse.append("playlist_additions", additions)
+        ledgers = published.union(additions.select(*LEDGER_KEY)).distinct()
+        warehouse.insert_absent("playlist_ledgers", ledgers, LEDGER_KEY)
+    else:
+        additions = materialize(additions)
+        earlier = without_started(warehouse.read_or_empty("playlist_additions"))
+        warehouse.replace("playlist_additions", earlier.unionByName(additions, allowMissingColumns=True))
+        warehouse.replace("playlist_ledgers", published.union(additions.select(*LEDGER_KEY)).distinct())
     warehouse.insert_absent("initialised_playlists", started, ["playlist_id"])
     return additions
 

@@ -6,7 +6,9 @@ WITH tags AS (
     GROUP BY main_genre
 )
 SELECT main_genre, artist_count,
-       CASE WHEN beyond_ascii IS NOT NULL THEN 'failed' WHEN label IS NULL THEN 'no_label' ELSE 'labelled' END AS outcome,
+       CASE WHEN beyond_ascii IS NOT NULL THEN 'failed'
+            WHEN label IS NULL THEN 'no_label'
+            ELSE 'labelled' END AS outcome,
        CASE WHEN beyond_ascii IS NULL THEN label END AS predicted_genre,
        'cannot encode ' || beyond_ascii AS error_message
 FROM tags

@@ -75,19 +75,18 @@ class Warehouse:
         return self._newest(name, self._scan(name, self._parts(name), schema or schemas.TABLES.get(name)))
 
     def read_near(self, name: str, rows: DataFrame) -> DataFrame:
-        """The table, or no rows if there is none, without the partitions in which none of ``rows`` belongs."""
-        parts = self._parts(name)
-        if not parts:
-            return self.read_or_empty(name)
-        wanted = None
+        """The table without the partitions in which none of ``rows`` belongs."""
+        parts, wanted = self._parts(name), None
         if any("_partitioned" in part.markers for part in parts):
             # There are at most as many values as the table has buckets, or the calendar has days.
             shards = rows.select(F.expr(schemas.SHARDS[name])).distinct().collect()
             wanted = F.col(_SHARD).isin([shard for (shard,) in shards])
         return self._scan(name, parts, schemas.TABLES[name], wanted)
 
-    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows, if any, that match the distinct ``keys``, whose columns are all or part of the table's key."""
+    def read_matching(self, name: str, keys: DataFrame, or_empty: bool = False) -> DataFrame:
+        """The rows that match the distinct ``keys``, whose columns are all or part of the table's key."""
+        if or_empty and not self.has(name):
+            return self.read_or_empty(name)
         return self._newest(name, attach(self.read_near(name, keys), keys, keys.columns, "left_semi"))
 
     def read_or_empty(self, name: str, schema: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def _load_overlooked_files(warehouse: Warehouse, folder: str) -> None:
     new = materialize(listed.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti"))
     if not new.isEmpty():
         parsed = materialize(history.parse_files(text_files.with_texts(new, folder, history.is_history_file)))
-        before_a_stop = warehouse.read_matching("landed_plays", new.select("file_path"))
+        before_a_stop = warehouse.read_matching("landed_plays", new.select("file_path"), or_empty=True)
         warehouse.append("landed_plays", history.clean_plays(parsed.join(before_a_stop, "file_path", "left_anti")))
         warehouse.append("landed_files", parsed.drop("records"))
 
@@ -67,7 +67,7 @@ def stream_clean_history(
         arriving = delivered.select(text_files.path_below(spark, landing.folder, F.col("path")))
 
     def store(files: DataFrame, batch_id: int) -> None:
-        seen = warehouse.read_matching("landed_files", files.select("file_path").distinct())
+        seen = warehouse.read_matching("landed_files", files.select("file_path").distinct(), or_empty=True)
         new = files.join(seen, "file_path", "left_anti")
         if packed:
             # Spark takes each delivery once, but two deliveries may hold the same path.

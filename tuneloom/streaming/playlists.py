@@ -30,10 +30,13 @@ def stream_playlist_sync(
     def store(versions: DataFrame, batch_id: int) -> None:
         queued = playlists.first_appearances(playlists.parse_files(versions))
         touched = versions.select("playlist_id").distinct()
-        sent, listed = (warehouse.read_matching(table, touched).select(*LEDGER_KEY) for table in _PUBLISHED)
-        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), sent.union(listed))
+        sent, listed = (warehouse.read_matching(table, touched, or_empty=True) for table in _PUBLISHED)
+        published = listed.unionByName(sent.select(*LEDGER_KEY))
+        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), published)
         emitted = warehouse.append("playlist_additions", new, ("stream", batch_id))
-        warehouse.append("playlist_ledgers", emitted.select(*LEDGER_KEY).distinct(), ("stream", batch_id))
+        # Additions stored just before a stop may still be missing from the ledgers.
+        unlisted = emitted.select(*LEDGER_KEY).union(sent.select(*LEDGER_KEY)).subtract(listed)
+        warehouse.append("playlist_ledgers", unlisted, ("stream", batch_id))
 
     queues = landing.read(spark, schemas.TABLES["playlist_files"]).where("kind = 'queue'")
     landing.run(warehouse, "playlist_sync", queues, store)

@@ -88,7 +88,8 @@ def stream_listener_preferences(
     table = "listener_preferences"
 
     def store(plays: DataFrame, batch_id: int) -> None:
-        counts = features.listener_artist_counts(features.listener_song_counts(plays), warehouse.read("songs"))
+        songs = warehouse.read_near("songs", plays)
+        counts = features.listener_artist_counts(features.listener_song_counts(plays), songs)
         totals = materialize(_add_to_stored(warehouse, table, counts, "user_name", batch_id))
         _upsert_batch(warehouse, table, features.with_preference(totals), batch_id)
 
@@ -108,7 +109,8 @@ def stream_weekly_genre_plays(
     timed = landing.read(spark, _PLAYS).where("played_at IS NOT NULL")
 
     def store(plays: DataFrame, batch_id: int) -> None:
-        counts = audience.genre_plays(plays, *map(warehouse.read, ["songs", "artists", "genres"]), key="week_start")
+        songs = warehouse.read_near("songs", plays)
+        counts = audience.genre_plays(plays, songs, *map(warehouse.read, ["artists", "genres"]), key="week_start")
         _upsert_batch(warehouse, table, _add_to_stored(warehouse, table, counts, "week_start", batch_id), batch_id)
 
     landing.run(warehouse, table, timed.withColumn("week_start", utc_week("played_at")), store)
