@@ -14,16 +14,23 @@ EXAMPLES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "3056 930902 5904": "card",
+    "5555 5555 5555 4444": "card",
+    "4111-1111-1111-1111": "card",
+    "BE68 5390 0754 7034": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "123-45-6789": "ssn",
     "192.0.2.17": "ipv4",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "+1 202 555 0143": "phone",
+    "(202) 555 0143": "phone",
     "+44 20 7946 0958": "phone",
     "Jo.Doe7@example.org": "email",
     "jo.doe7@EXAMPLE.ORG": "email",
     "1984-02-29": "date",
+    "1984/02/29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
     "29/02/1984": "date",
@@ -35,6 +42,7 @@ LOOK_ALIKES = [
     "x4111111111111111",
     "0.4111111111111111",
     "GB83 WEST 1234 5698 7654 32",
+    "2024 4111 1111 1111 1112",
     "666-45-6789",
     "123-00-6789",
     "192.0.2.256",
@@ -128,6 +136,41 @@ def test_neighbouring_values_and_the_end_of_a_very_long_text(spark, pseudonym):
     assert result.text == " ".join([long, *map(pseudonym.get, values)])
 
 
+def test_words_and_numbers_beside_a_value_do_not_hide_it(spark, pseudonym):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    cases = [
+        ("in 2024 {} paid", [card]),
+        ("FY24 {}", [card]),
+        ("2024-{}-0007", ["4111-1111-1111-1111"]),
+        ("2024 {} {} 0007 {} 12345", [card, "5555 5555 5555 4444", card]),
+        ("2024 {} {}", [card, "1984-02-29"]),
+        ("{} {}", [card, "4111-1111-1111-1111"]),
+        ("{} BIC GKCCBEBB", [iban]),
+        ("{} EUR 20", [iban]),
+        ("{} {}", [iban, card]),
+        ("{} {}", ["+1 202 555 0143", "1984-02-29"]),
+        ("0007 " * 50_000 + "{}", [card]),
+    ]
+    results = rewritten(spark, [template.format(*values) for template, values in cases])
+    for result, (template, values) in zip(results, cases):
+        expected = [pseudonym[value] for value in values]
+        assert [found.value for found in result.pseudonyms] == expected
+        assert result.text == template.format(*expected)
+
+
+def test_dates_without_padding_or_with_short_months_stay_linked(spark, pseudonym):
+    layouts = [
+        "{0.day}.{0.month}.{0.year}",
+        "{0.month}/{0.day}/{0.year}",
+        "{0.day}/{0.month}/{0.year}",
+        "{0:%b} {0.day}, {0.year}",
+        "{0.day} {0:%b} {0.year}",
+    ]
+    old, new = date(1984, 2, 29), date.fromisoformat(pseudonym["1984-02-29"])
+    results = rewritten(spark, [layout.format(old) for layout in layouts])
+    assert [result.text for result in results] == [layout.format(new) for layout in layouts]
+
+
 def test_kinds_can_be_chosen_and_other_columns_are_kept(spark, pseudonym):
     documents = documents_of(spark, ["192.0.2.17 on 1984-02-29"])
     rows = pseudonyms.pseudonymize(documents.union(documents), KEY, kinds=["date"]).collect()

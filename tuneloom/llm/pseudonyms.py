@@ -26,6 +26,27 @@ FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
 # Country calling codes have three digits, except for these of one and two.
 COUNTRY_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# The countries whose IBANs have each number of letters and digits.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 class Cipher:
@@ -86,14 +107,30 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(-total(F.transform(F.reverse(_each_symbol(digits)), weighted)), F.lit(10)).cast("string")
 
 
+def _passes_luhn(value: Column) -> Column:
+    return value.endswith(_luhn_digit(F.left(value, F.length(value) - 1)))
+
+
+def _cut_at_cards(groups: Column) -> Column:
+    """Cut a row of four-digit groups into the cards in it, taken from the left, and what lies between them."""
+
+    def first_group(window: Column) -> Column:
+        begins_card = window.rlike("^[2-6].{18}$") & _passes_luhn(window)
+        return F.concat_ws("", F.when(begins_card, "#"), F.substring(window, 1, 5))
+
+    windows = F.regexp_extract_all(groups, F.lit(r"(?=(\d{4}(?:.\d{4}){0,3}))"), 1)
+    marked = F.array_join(F.transform(windows, first_group), "")
+    pieces = F.regexp_extract_all(marked, F.lit(r"#\d{4}(?:.#?\d{4}){3}|[^#]+"), 0)
+    return F.transform(pieces, lambda piece: F.replace(piece, F.lit("#")))
+
+
 def _card(value: Column, cipher: Cipher) -> Column:
     """Keeps the first digit, which names the network, and passes the Luhn check again."""
 
     def rewrite(digits: Column) -> Column:
         network, account = F.substring(digits, 1, 1), F.substring(digits, 2, F.length(digits) - 2)
-        is_valid = digits.endswith(_luhn_digit(F.concat(network, account)))
         new = F.concat(network, cipher.scramble(account, F.concat(F.lit("card"), network)))
-        return F.when(is_valid, let(new, lambda unchecked: F.concat(unchecked, _luhn_digit(unchecked))))
+        return F.when(_passes_luhn(digits), let(new, lambda unchecked: F.concat(unchecked, _luhn_digit(unchecked))))
 
     return _respell(value, rewrite)
 
@@ -166,23 +203,32 @@ class _DateLayout(NamedTuple):
 
 
 _MONTH_NAME = "|".join(MONTHS)
+_SHORT_MONTHS = [month[:3] for month in MONTHS]
+_SHORT_MONTH_NAME = "|".join(_SHORT_MONTHS)
 _DATE_LAYOUTS = [
     _DateLayout(r"(\d{4})-(\d\d)-(\d\d)", "ymd", "yyyy-MM-dd"),
+    _DateLayout(r"(\d{4})/(\d\d)/(\d\d)", "ymd", "yyyy/MM/dd"),
     _DateLayout(r"(\d\d)\.(\d\d)\.(\d{4})", "dmy", "dd.MM.yyyy"),
+    _DateLayout(r"(\d\d?)\.(\d\d?)\.(\d{4})", "dmy", "d.M.yyyy"),
     _DateLayout(r"(\d\d)/(\d\d)/(\d{4})", "mdy", "MM/dd/yyyy"),
     _DateLayout(r"(\d\d)/(\d\d)/(\d{4})", "dmy", "dd/MM/yyyy"),
+    _DateLayout(r"(\d\d?)/(\d\d?)/(\d{4})", "mdy", "M/d/yyyy"),
+    _DateLayout(r"(\d\d?)/(\d\d?)/(\d{4})", "dmy", "d/M/yyyy"),
     _DateLayout(rf"({_MONTH_NAME}) (\d\d?), (\d{{4}})", "mdy", "MMMM d, yyyy"),
     _DateLayout(rf"(\d\d?) ({_MONTH_NAME}) (\d{{4}})", "dmy", "d MMMM yyyy"),
+    _DateLayout(rf"({_SHORT_MONTH_NAME}) (\d\d?), (\d{{4}})", "mdy", "MMM d, yyyy"),
+    _DateLayout(rf"(\d\d?) ({_SHORT_MONTH_NAME}) (\d{{4}})", "dmy", "d MMM yyyy"),
 ]
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
     """Permutes the days from 1900 to 2099. With slashes, the month comes first if it can."""
     first_day, (blocks, block_days) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
+    month_names = F.lit(",".join(_SHORT_MONTHS))
 
     def read(number: int, layout: _DateLayout) -> Column:
         year, month, day = (F.regexp_extract(value, layout.pattern, layout.field_order.index(f) + 1) for f in "ymd")
-        month = F.coalesce(month.try_cast("int"), F.array_position(F.lit(MONTHS), month).cast("int"))
+        month = F.coalesce(month.try_cast("int"), F.find_in_set(F.substring(month, 1, 3), month_names))
         midnight = F.try_make_timestamp_ntz(year.try_cast("int"), month, day.try_cast("int"), *[F.lit(0)] * 3)
         return F.struct(F.lit(number).alias("layout"), F.datediff(midnight.cast("date"), first_day).alias("day"))
 
@@ -207,12 +253,19 @@ class Format(NamedTuple):
 
 
 _START, _END = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?!\.\d)(?:(?![0-9A-Za-z])|(?=T\d\d:))"
-_NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+_NORTH_AMERICAN = r"(?:(?:\+1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]|\+1[ .-]?(?:\d{3}[ .-]?){2}|(?:\d{3}[.-]){2})\d{4}"
+# Where an IBAN has spaces, only its country's length parts it from a word or number that follows.
+_IBAN_BY_COUNTRY = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+# More groups than one card has, as when a year or another card stands beside it.
+_DIGIT_GROUPS = r"\d{4}(?:(?: \d{4}){4,}(?![/-]\d)|(?:-\d{4}){4,})"
 
 FORMATS = {
     "email": Format(r"(?<!\p{L})[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
-    "card": Format(r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
+    "iban": Format(rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_IBAN_BY_COUNTRY})", _iban),
+    "card": Format(r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": Format(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
     "phone": Format(rf"{_NORTH_AMERICAN}|\+[1-9](?:[ .-]?\(?\d\)?){{6,13}}\d", _phone),
@@ -224,13 +277,19 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS))
     """A struct of the whole ``text`` with valid values replaced, and its ``pseudonyms`` (``kind``, ``value``).
 
     Everything else stays as it is, including look-alikes that fail validation. A null text stays null and has
-    no pseudonyms. Like any permutation, this one maps a value to itself about once per format.
+    no pseudonyms. Like any permutation, this one maps a value to itself about once per format. Of two valid
+    values that overlap, the left one is replaced. Phone numbers outside North America have no fixed length, so
+    one takes in the digits that follow it, up to 15 in all.
     """
     if not kinds or not set(kinds) <= set(FORMATS):
         raise ValueError(f"Choose kinds among {list(FORMATS)}, got {list(kinds)}.")
     cipher = Cipher(key)
     formats = {kind: form for kind, form in FORMATS.items() if kind in kinds}
-    candidate = f"{_START}(?:{'|'.join(form.pattern for form in formats.values())}){_END}"
+    shapes = [_DIGIT_GROUPS] * ("card" in formats) + [form.pattern for form in formats.values()]
+    candidate = f"{_START}(?:{'|'.join(shapes)}){_END}"
+
+    def pieces(match: Column) -> Column:
+        return F.when(match.rlike(f"^{_DIGIT_GROUPS}$"), _cut_at_cards(match)).otherwise(F.array(match))
 
     def replacement(value: Column) -> Column:
         def as_kind(kind: str, form: Format) -> Column:
@@ -239,14 +298,17 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS))
 
         return F.struct(value.alias("found"), F.coalesce(*map(as_kind, formats, formats.values())).alias("pseudonym"))
 
-    def rewrite(values: Column) -> Column:
-        fillings = F.transform(values, lambda value: F.coalesce(value["pseudonym"]["value"], value["found"]))
-        new_text = F.when(F.size(values) > 0, interleave(F.split(text, candidate), fillings)).otherwise(text)
-        valid = F.filter(values["pseudonym"], lambda pseudonym: pseudonym["value"].isNotNull())
+    def filling(values: Column) -> Column:
+        return F.array_join(F.zip_with(values["pseudonym"]["value"], values["found"], F.ifnull), "")
+
+    def rewrite(matches: Column) -> Column:
+        fillings = F.transform(matches, filling)
+        new_text = F.when(F.size(matches) > 0, interleave(F.split(text, candidate), fillings)).otherwise(text)
+        valid = F.filter(F.flatten(matches)["pseudonym"], lambda pseudonym: pseudonym["value"].isNotNull())
         return F.struct(new_text.alias("text"), valid.alias("pseudonyms"))
 
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(candidate), 0)).otherwise(F.array())
-    return let(F.transform(found, replacement), rewrite)
+    return let(F.transform(found, lambda match: F.transform(pieces(match), replacement)), rewrite)
 
 
 def pseudonymize(
