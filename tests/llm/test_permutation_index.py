@@ -56,7 +56,9 @@ def test_recall_holds_when_a_third_of_all_vectors_are_near_copies(spark):
     points[::3] = points[0] + 1e-3 * points[::3]
     vectors = dict(enumerate(points.tolist()))
     rows = frame(spark, vectors.items(), VECTORS)
-    found = search(build_index(rows), rows.where("vec_id < 60 AND vec_id % 3 = 0")).collect()
+    index = build_index(rows)
+    assert index.postings.groupBy("pivot", "shard").count().agg({"count": "max"}).first()[0] < 128
+    found = search(index, rows.where("vec_id < 60 AND vec_id % 3 = 0")).collect()
     assert recall(found, plain_neighbours(vectors, range(0, 60, 3))) >= 0.99
 
 

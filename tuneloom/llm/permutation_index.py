@@ -25,6 +25,7 @@ from tuneloom.runtime import materialize
 
 _TILE = ["pivot", "shard", "block"]
 _ROWS_AT_ONCE = 1024
+_MIN_PART_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,12 @@ def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, count: int) ->
 
 
 def _part_counts(entries: DataFrame, pivot_count: int, rows_per_part: int) -> np.ndarray:
-    """Into how many parts each pivot's entries must be cut."""
-    counts = np.zeros(pivot_count, np.int32)
+    """Into how many parts each pivot's entries must be cut. No part is meant to exceed two average pivots either."""
+    sizes = np.zeros(pivot_count, np.int64)
     for pivot, rows in entries.groupBy("pivot").count().collect():
-        counts[pivot] = -(-rows // rows_per_part)
-    return counts
+        sizes[pivot] = rows
+    even_part = max(2 * sizes.sum() // max(pivot_count, 1), _MIN_PART_ROWS)
+    return -(-sizes // min(rows_per_part, even_part))
 
 
 def _parts_of_pivot(counts: np.ndarray) -> Column:
