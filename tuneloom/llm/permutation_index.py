@@ -25,6 +25,7 @@ from tuneloom.runtime import materialize
 
 _TILE = ["pivot", "shard", "block"]
 _ROWS_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 128
 _MIN_PART_ROWS = 64
 
 
@@ -137,6 +138,21 @@ def build_index(
     return PermutationIndex(pivots, shard_counts, postings.withColumn("shard", _own_part(shard_counts)))
 
 
+def _footrules(pivot_orders: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    """For each query (rows) and entry (columns), how far the entry's pivots stand from their places for the query."""
+    ranks_by_pivot = np.argsort(pivot_orders, axis=1, kind="stable").T.astype(np.int16, order="C")
+    totals = np.zeros((len(prefixes), len(pivot_orders)), np.int32)
+    for place, pivots in enumerate(prefixes.T):
+        totals += np.abs(ranks_by_pivot.take(pivots, axis=0) - place)
+    return np.ascontiguousarray(totals.T)
+
+
+def _shortlists(footrules: np.ndarray, length: int, slack: int) -> np.ndarray:
+    """For each query, which entries are among the best ``length`` or within ``slack`` of the last of those."""
+    last = min(length, footrules.shape[1]) - 1
+    return footrules <= np.partition(footrules, last, axis=1)[:, last, None] + slack
+
+
 def _search_tile(queries: pa.Table, postings: pa.Table, pivots: np.ndarray, k: int, rerank_share: float) -> pa.Table:
     """The ``k`` nearest that each query of a block finds in one shard of a file."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -144,18 +160,15 @@ def _search_tile(queries: pa.Table, postings: pa.Table, pivots: np.ndarray, k: i
         postings = postings.sort_by("id")
         ids, vectors = postings["id"].to_numpy(), _matrix(postings["vector"])
         prefixes = _matrix(postings["nearest"], np.intp)
-        places = np.arange(prefixes.shape[1])
-        last = min(max(2 * k, int(rerank_share * len(ids))), len(ids)) - 1
-        for part in filter(len, queries.to_batches(_ROWS_AT_ONCE)):
-            points = _matrix(part["vector"])
-            pivot_ranks = np.argsort(_pivot_order(points, pivots), axis=1, kind="stable")
-            for query_id, point, ranks in zip(part["id"].to_numpy(), points, pivot_ranks):
-                footrules = np.abs(ranks[prefixes] - places).sum(axis=1)
-                # Pivots cannot tell near copies apart, so all within one rank per pivot of the cut stay in.
-                cut = np.partition(footrules, last)[last] + len(places)
-                shortlist = np.flatnonzero((footrules <= cut) & (ids != query_id))
+        for part in filter(len, queries.to_batches(_QUERIES_AT_ONCE)):
+            query_ids, points = part["id"].to_numpy(), _matrix(part["vector"])
+            footrules = _footrules(_pivot_order(points, pivots), prefixes)
+            # Pivots cannot tell near copies apart, so all within one rank per pivot of the cut stay in.
+            listed = _shortlists(footrules, max(2 * k, int(rerank_share * len(ids))), slack=prefixes.shape[1])
+            listed &= ids != query_ids[:, None]
+            for query_id, point, shortlist in zip(query_ids, points, map(np.flatnonzero, listed)):
                 distances = np.sqrt(np.square(vectors[shortlist] - point).sum(axis=1))
-                nearest = np.lexsort((shortlist, distances))[:k]
+                nearest = distances.argsort(kind="stable")[:k]
                 found.append((np.full(len(nearest), query_id), ids[shortlist[nearest]], distances[nearest]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
