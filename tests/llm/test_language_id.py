@@ -60,6 +60,26 @@ def test_an_unknown_script_is_rejected_but_gets_a_learned_language(spark, model)
     assert "Exchange" not in plan_of(kept)
 
 
+def test_a_foreign_language_in_a_known_script_is_rejected_but_a_quotation_of_it_is_not(spark, model):
+    foreign = prose(1, 40, ["kil", "mon", "ul", "ak", "lim"])
+    texts = [foreign, f"{text_in('aa', 2, 120)} {foreign}", "ka", "kalo kil"]
+    assert model.probabilities(model.evidence(pa.array([foreign]))).max() > 0.9
+    assert set(by_id(language_id.drop_rejected(documents_of(spark, texts), model))) == {1, 2, 3}
+
+
+def test_a_model_of_one_language_rejects_the_others(spark):
+    fitted = language_id.fit_language_model(frame(spark, labelled_rows(60)[::3], LABELLED), steps=10)
+    documents = documents_of(spark, [text_in(language, 1000) for language in SYLLABLES])
+    assert set(by_id(language_id.drop_rejected(documents, fitted))) == {0}
+
+
+def test_nothing_looks_foreign_where_the_learned_texts_share_little_themselves(spark):
+    letters = [chr(0x4E00 + shift) for shift in range(500)]
+    rows = [(n, prose(n, 200, letters), "aa" if n < 20 else None) for n in range(60)]
+    documents = frame(spark, rows, LABELLED)
+    assert language_id.drop_rejected(documents, language_id.fit_language_model(documents, steps=10)).count() == 60
+
+
 def test_the_whole_of_a_very_long_text_counts(model):
     texts = [text_in("aa", 1, 20_000) + " " + text_in("bb", 2, 200_000), text_in("aa", 3)]
     assert list(model.predict(pa.array(texts))[0]) == ["bb", "aa"]
@@ -67,11 +87,11 @@ def test_the_whole_of_a_very_long_text_counts(model):
 
 def test_evidence_does_not_depend_on_neighbouring_rows(model):
     texts = [text_in("aa", 1, 9_000), "ka", "", text_in("bb", 2, 7_000), "ein"]
-    logits, counts = model.evidence(pa.array(texts))
+    together = model.evidence(pa.array(texts))
     alone = [model.evidence(pa.array([text])) for text in texts]
-    assert np.allclose(logits, np.vstack([row for row, _ in alone]))
-    assert list(counts) == [count[0] for _, count in alone]
-    assert counts[1] == len(["k", "a", "_k", "ka", "a_", "_ka", "ka_", "_ka_"])
+    assert np.allclose(together.logits, np.vstack([evidence.logits for evidence in alone]))
+    assert np.array_equal(together[1:], np.hstack([evidence[1:] for evidence in alone]))
+    assert together.subwords[1] == len(["k", "a", "_k", "ka", "a_", "_ka", "ka_", "_ka_"])
 
 
 def test_many_languages_are_told_apart(spark):

@@ -2,11 +2,15 @@
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). It is fitted
 on a bounded sample and then applied to every whole text in one pass without a shuffle.
+
+A softmax only says which learned language is the nearest. Whether a text is in any of them is judged by how
+many of its longest subwords the sample had, against what held-back texts reach.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ DIMENSIONS = 16
 SNIPPET_CHARACTERS = (8, 512)
 SNIPPETS_PER_STEP = 32
 CALIBRATE_ON_EVERY = 5
+# The odds that a text is in a learned language, before it is read.
+LEARNED_ODDS = 100
 
 _CHARACTERS_AT_ONCE = 1 << 15
 
@@ -59,59 +65,95 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
+class Evidence(NamedTuple):
+    """Each text's uncalibrated logits, and its numbers of subwords: all, the longest, and the familiar of those."""
+
+    logits: np.ndarray
+    subwords: np.ndarray
+    longest: np.ndarray
+    familiar: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Subword embeddings, a linear layer, and a temperature that falls as a text gives more evidence.
 
     The logits of a text of n subwords are scaled by ``sharpness * n / (n + half_evidence)``. There is no
     bias and unseen subwords have zero embeddings, so text in an unknown script favours no language.
+
+    ``familiar`` marks the buckets of the sample's longest subwords. A text looks foreign as far as its share of
+    those falls below ``min_familiar``.
     """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    familiar: np.ndarray
+    min_familiar: float = 0.0
     sharpness: float = 1.0
     half_evidence: float = 1.0
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's uncalibrated logits and its number of subwords."""
+    def evidence(self, texts: pa.Array) -> Evidence:
+        """All that a prediction needs to know of each text."""
         # Averaging and the linear layer commute, so take first whichever leaves fewer columns to add up.
         layer_first = len(self.languages) < DIMENSIONS
         table = self.embeddings @ self.weights if layer_first else self.embeddings
-        totals, counts = map(np.concatenate, zip(*(_sum_subwords(part, table) for part in ragged.text_slices(texts))))
-        means = totals / np.maximum(counts, 1)[:, None]
-        return means if layer_first else means @ self.weights, counts
-
-    def probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The calibrated probability of each language."""
-        return _softmax(logits * (self.sharpness * counts / (counts + self.half_evidence))[:, None])
+        parts = (_sum_subwords(part, table, self.familiar) for part in ragged.text_slices(texts))
+        totals, counts = map(np.concatenate, zip(*parts))
+        means = totals / np.maximum(counts[:, :1], 1)
+        return Evidence(means if layer_first else means @ self.weights, *counts.T)
+
+    def probabilities(self, evidence: Evidence) -> np.ndarray:
+        """The calibrated probability of each language, given that the text is in one of them."""
+        scales = self.sharpness * evidence.subwords / (evidence.subwords + self.half_evidence)
+        return _softmax(evidence.logits * scales[:, None])
+
+    def learned_probability(self, evidence: Evidence) -> np.ndarray:
+        """That the text is in a learned language: the odds move by its standard errors above ``min_familiar``."""
+        standard_error = np.sqrt(np.maximum(evidence.longest, 1)) / 2
+        surplus = (evidence.familiar - self.min_familiar * evidence.longest) / standard_error
+        return 0.5 + 0.5 * np.tanh((np.log(LEARNED_ODDS) + surplus) / 2)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's likeliest language and its probability, or ``und`` and 0."""
-        logits, counts = self.evidence(texts)
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.languages:
-            has_letter = counts > 0
-            chances = self.probabilities(logits[has_letter], counts[has_letter])
-            names[has_letter] = np.array(self.languages, object)[chances.argmax(axis=1)]
-            scores[has_letter] = chances.max(axis=1).round(6)
-        return names, scores
-
-
-def _sum_subwords(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the sum of the table's rows for its subwords, and their number."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        evidence = self.evidence(texts)
+        chances, has_letter = self.probabilities(evidence), evidence.subwords > 0
+        names = np.array(self.languages, object)[chances.argmax(axis=1)]
+        scores = chances.max(axis=1) * self.learned_probability(evidence)
+        return np.where(has_letter, names, UNDETERMINED), has_letter * scores.round(6)
+
+
+def _subword_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``_subwords`` of a bounded stretch of positions at a time, and how many of those each text has."""
     letters, lengths = _letters(texts)
     offsets = ragged.offsets_of(lengths)
-    totals, counts = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts), np.int64)
     for start in range(0, len(letters), _CHARACTERS_AT_ONCE):
         end = start + _CHARACTERS_AT_ONCE
         buckets = _subwords(letters[start : end + LONGEST_SUBWORD])[:, :_CHARACTERS_AT_ONCE]
-        shares = np.diff(offsets.clip(start, end))
+        yield buckets, np.diff(offsets.clip(start, end))
+
+
+def _sum_subwords(texts: pa.Array, table: np.ndarray, familiar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the sum of the table's rows for its subwords, and the three counts of ``Evidence``."""
+    totals, counts = np.zeros((len(texts), table.shape[1])), np.zeros((len(texts), 3), np.int64)
+    for buckets, shares in _subword_chunks(texts):
         totals += ragged.sums(sum(table.take(row, axis=0) for row in buckets).astype(np.float64), shares)
-        counts += ragged.sums(np.count_nonzero(buckets, axis=0), shares)
+        counted = np.count_nonzero(buckets, axis=0), buckets[-1] > 0, familiar.take(buckets[-1])
+        counts += ragged.sums(np.column_stack(counted), shares)
     return totals, counts
 
 
+def _longest_subwords(texts: pa.Array) -> np.ndarray:
+    """For each bucket, whether one of the texts' longest subwords falls into it."""
+    found = np.zeros(1 + (1 << BUCKET_BITS), bool)
+    for part in ragged.text_slices(texts):
+        for buckets, _ in _subword_chunks(part):
+            found[buckets[-1]] = buckets[-1] > 0
+    return found
+
+
 def _snippets(texts: list[str], labels: np.ndarray, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
     """Cut whole texts into pieces of mixed lengths, so that short input is learned and calibrated too."""
     pieces, owners = [], []
@@ -148,16 +190,24 @@ def _descend(
 
 def _calibrate(model: LanguageModel, snippets: pa.Array, labels: np.ndarray) -> LanguageModel:
     """Choose the temperature with the lowest Brier score, which a few wrong labels cannot dominate."""
-    logits, counts = model.evidence(snippets)
+    evidence = model.evidence(snippets)
 
     def brier_score(candidate: LanguageModel) -> float:
-        chances = candidate.probabilities(logits, counts)
+        chances = candidate.probabilities(evidence)
         return np.square(chances).sum() - 2 * chances[np.arange(len(labels)), labels].sum()
 
     grid = product(np.geomspace(0.25, 16, 13), np.geomspace(1, 1024, 11))
     return min((replace(model, sharpness=scale, half_evidence=half) for scale, half in grid), key=brier_score)
 
 
+def _with_min_familiar(model: LanguageModel, held_back: pa.Array) -> LanguageModel:
+    """Draw the line halfway between the familiar share of unseen texts and that which collisions alone give."""
+    evidence = model.evidence(held_back)
+    share = evidence.familiar.sum() / max(evidence.longest.sum(), 1)
+    halfway = (share + min(model.familiar.mean(), share)) / 2
+    return replace(model, familiar=model.familiar | _longest_subwords(held_back), min_familiar=halfway)
+
+
 def fit_language_model(
     documents: DataFrame,
     *,
@@ -173,34 +223,38 @@ def fit_language_model(
     """Learn the languages of a sample of at most ``max_rows`` labelled texts and ``max_bytes`` bytes.
 
     Every fifth sampled text of a language is held back for calibration; with fewer than five of each, the
-    training texts serve. Rows without an id, a text or a language are ignored. Without any others, the
-    model knows no language and calls everything ``und``.
+    training texts serve, and no text looks foreign. Rows without an id, a text or a language are ignored.
+    Without any others, the model knows no language and calls everything ``und``.
     """
     labelled = documents.select(id_column, F.col(language_column).cast("string"))
     sample = training_sample(documents.select(id_column, text_column), labelled, max_rows, max_bytes, seed)
     sample = sample.sort_by("label")
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
+    texts = sample["text"].combine_chunks()
+    held_back = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % CALIBRATE_ON_EVERY == 0
 
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 + (1 << BUCKET_BITS), DIMENSIONS), np.float32)
     weights = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages))).astype(np.float32)
-    model = LanguageModel(tuple(languages.tolist()), embeddings, weights)
+    model = LanguageModel(tuple(languages.tolist()), embeddings, weights, _longest_subwords(texts.filter(~held_back)))
     if not model.languages:
         return model
 
     def snippets_of(chosen: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        return _snippets(sample["text"].filter(chosen).to_pylist(), labels[chosen], random)
+        return _snippets(texts.filter(chosen).to_pylist(), labels[chosen], random)
 
-    held_back = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % CALIBRATE_ON_EVERY == 0
     _descend(model, *snippets_of(~held_back), np.linspace(learning_rate, 0, steps, endpoint=False), random)
-    return _calibrate(model, *snippets_of(held_back if held_back.any() else ~held_back))
+    if not held_back.any():
+        return _calibrate(model, *snippets_of(~held_back))
+    return _with_min_familiar(_calibrate(model, *snippets_of(held_back)), texts.filter(held_back))
 
 
 def language_of(text: Column | str, model: LanguageModel, min_score: float = MIN_SCORE) -> Column:
     """A struct of ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
-    A text is rejected unless its score exceeds ``min_score``; it still gets its likeliest language. A text
-    that is null or has no letter is ``und``, with score 0, and rejected. Ties go to the first name.
+    A text is rejected unless its score exceeds ``min_score``, as befalls even mixes of languages and foreign
+    ones; it still gets its likeliest language. A text that is null or has no letter is ``und``, with score 0,
+    and rejected. Ties go to the first name.
     """
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
