@@ -80,6 +80,12 @@ def test_nothing_looks_foreign_where_the_learned_texts_share_little_themselves(s
     assert language_id.drop_rejected(documents, language_id.fit_language_model(documents, steps=10)).count() == 60
 
 
+def test_a_refrain_does_not_drown_the_prose_before_it(spark, model):
+    texts = [f"{text_in('bb', 1, 60)} {refrain * 400}" for refrain in ["Kalo mi. ", "Xyzzy quux! "]]
+    found = language_id.identify_languages(documents_of(spark, texts), model).collect()
+    assert [(row.lang_pred, row.rejected) for row in found] == [("bb", False)] * 2
+
+
 def test_the_whole_of_a_very_long_text_counts(model):
     texts = [text_in("aa", 1, 20_000) + " " + text_in("bb", 2, 200_000), text_in("aa", 3)]
     assert list(model.predict(pa.array(texts))[0]) == ["bb", "aa"]

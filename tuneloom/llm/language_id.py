@@ -37,11 +37,27 @@ LEARNED_ODDS = 100
 _CHARACTERS_AT_ONCE = 1 << 15
 
 
+def _damp_repeats(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let a word that a text has n times count the square root of n times, so that no refrain drowns the rest."""
+    starts = np.flatnonzero(letters == 0)
+    sizes = np.diff(starts, append=len(letters))
+    places = np.arange(len(letters)) - np.repeat(starts, sizes)
+    codes = ragged.mix(ragged.mix((places << 32 | letters).view(np.uint64)))
+    owners = np.searchsorted(ragged.offsets_of(lengths), starts, side="right") - 1
+    words = ragged.sums(codes, sizes) + owners.view(np.uint64)
+
+    order = np.argsort(words)
+    occurrences = np.arange(1, len(words) + 1) - np.searchsorted(words[order], words[order])
+    counted = np.empty(len(words), bool)
+    counted[order] = np.sqrt(occurrences) % 1 == 0
+    return letters[np.repeat(counted, sizes)], np.bincount(owners, sizes * counted, len(lengths)).astype(np.int64)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points, with 0 before each text and for all but letters, and each text's length."""
+    """The texts' words as lower-case code points, each after a 0 and with repeats damped, and each text's length."""
     characters, lengths = ragged.code_points(pc.utf8_lower(texts))
     letters = characters * np.char.isalpha(characters.view("<U1"))
-    return np.insert(letters, ragged.offsets_of(lengths)[:-1], 0), lengths + 1
+    return _damp_repeats(np.insert(letters, ragged.offsets_of(lengths)[:-1], 0), lengths + 1)
 
 
 def _subwords(letters: np.ndarray) -> np.ndarray:
