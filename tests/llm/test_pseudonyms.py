@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ EXAMPLES = {
     "3056 930902 5904": "card",
     "5555 5555 5555 4444": "card",
     "4111-1111-1111-1111": "card",
+    "6205500000000000004": "card",
+    "6205 5000 0000 0000 004": "card",
     "BE68 5390 0754 7034": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "de89370400440532013000": "iban",
+    "gb82 west 1234 5698 7654 32": "iban",
     "123-45-6789": "ssn",
     "192.0.2.17": "ipv4",
     "+1 (202) 555-0143": "phone",
@@ -43,6 +48,12 @@ LOOK_ALIKES = [
     "0.4111111111111111",
     "GB83 WEST 1234 5698 7654 32",
     "2024 4111 1111 1111 1112",
+    "6205 5000 0000 0000 005",
+    "gb83 west 1234 5698 7654 32",
+    "2001:db8:1:2:3::5:6:7",
+    "2001:db8:1:2:3:4:5:6:7",
+    "20:01:0d:b8:00:01 at 20:15:30",
+    "years[2000::2] and face::add",
     "666-45-6789",
     "123-00-6789",
     "192.0.2.256",
@@ -98,6 +109,8 @@ def test_pseudonyms_are_valid_values_of_their_kind(spark, pseudonym):
 
 def test_equal_values_stay_linked_across_layouts(pseudonym):
     assert digits(pseudonym["4111 1111 1111 1111"]) == pseudonym["4111111111111111"]
+    assert digits(pseudonym["6205 5000 0000 0000 004"]) == pseudonym["6205500000000000004"]
+    assert pseudonym["gb82 west 1234 5698 7654 32"] == pseudonym["GB82 WEST 1234 5698 7654 32"].lower()
     assert digits(pseudonym["+1 (202) 555-0143"]) == "1" + digits(pseudonym["202-555-0143"])
     assert pseudonym["Jo.Doe7@example.org"].lower() == pseudonym["jo.doe7@EXAMPLE.ORG"].lower()
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%B %d, %Y", "%d %B %Y"]
@@ -145,6 +158,11 @@ def test_words_and_numbers_beside_a_value_do_not_hide_it(spark, pseudonym):
         ("2024 {} {} 0007 {} 12345", [card, "5555 5555 5555 4444", card]),
         ("2024 {} {}", [card, "1984-02-29"]),
         ("{} {}", [card, "4111-1111-1111-1111"]),
+        ("{} 003 is its code", [card]),
+        ("{} {}", [card, "202-555-0143"]),
+        ("{} {}", [card, "192.0.2.17"]),
+        ("{} {}", [card, "123-45-6789"]),
+        ("{} from then", ["gb82 west 1234 5698 7654 32"]),
         ("{} BIC GKCCBEBB", [iban]),
         ("{} EUR 20", [iban]),
         ("{} {}", [iban, card]),
@@ -171,6 +189,20 @@ def test_dates_without_padding_or_with_short_months_stay_linked(spark, pseudonym
     assert [result.text for result in results] == [layout.format(new) for layout in layouts]
 
 
+def test_ipv6_addresses_stay_valid_distinct_and_linked_across_spellings(spark):
+    hosts = ["2001:db8:85a3:8d3:1319:8a2e:370:7348", "fe80::1ff:fe23:4567:890a", "fd12:3456:0:1::10"]
+    old = [IPv6Address(host) for host in hosts + [f"2001:db8::{number:x}" for number in range(1, 300)]]
+    texts = [f"[{address}]:443, {address.exploded} or {str(address).upper()}." for address in old]
+    new = []
+    for text, result in zip(texts, rewritten(spark, texts)):
+        [address] = {IPv6Address(found.value) for found in result.pseudonyms}
+        assert [found.kind for found in result.pseudonyms] == ["ipv6"] * 3 and len(result.text) == len(text)
+        assert result.text == f"[{address}]:443, {address.exploded} or {str(address).upper()}."
+        new.append(address)
+    assert len(set(new)) == len(old) and all(before != after for before, after in zip(old, new))
+    assert new[1].is_link_local
+
+
 def test_kinds_can_be_chosen_and_other_columns_are_kept(spark, pseudonym):
     documents = documents_of(spark, ["192.0.2.17 on 1984-02-29"])
     rows = pseudonyms.pseudonymize(documents.union(documents), KEY, kinds=["date"]).collect()

@@ -124,6 +124,12 @@ def _cut_at_cards(groups: Column) -> Column:
     return F.transform(pieces, lambda piece: F.replace(piece, F.lit("#")))
 
 
+def _cut_off_security_code(groups: Column) -> Column:
+    """Four groups of four digits and one of three are a card and its code if they can be, or else one long card."""
+    card, code = F.left(groups, F.length(groups) - 4), F.right(groups, F.lit(4))
+    return F.when(_passes_luhn(card), F.array(card, code)).otherwise(F.array(groups))
+
+
 def _card(value: Column, cipher: Cipher) -> Column:
     """Keeps the first digit, which names the network, and passes the Luhn check again."""
 
@@ -144,12 +150,12 @@ def _iban_digits(country: Column, account: Column) -> Column:
 
 
 def _iban(value: Column, cipher: Cipher) -> Column:
-    """Keeps the country, and passes the check modulo 97 again."""
+    """Keeps the country and the case, and passes the check modulo 97 again."""
 
     def rewrite(symbols: Column) -> Column:
         country, account = F.substring(symbols, 1, 2), F.substr(symbols, F.lit(5))
         is_valid = F.substring(symbols, 3, 2) == _iban_digits(country, account)
-        scrambled = cipher.scramble(account, F.concat(F.lit("iban"), country))
+        scrambled = cipher.scramble(account, F.concat(F.lit("iban"), F.upper(country)))
         return F.when(is_valid, let(scrambled, lambda new: F.concat(country, _iban_digits(country, new), new)))
 
     return _respell(value, rewrite)
@@ -196,6 +202,27 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
     return let(F.split(value, r"\.").cast("array<int>"), rewrite)
 
 
+def _ipv6(value: Column, cipher: Cipher) -> Column:
+    """Keeps the first group, and the zeros that a short spelling leaves out, so that all spellings stay linked."""
+    network, rest, significant = F.substring(value, 1, 4), F.substr(value, F.lit(5)), "[^0:][^:]*"
+
+    def lowest(group: Column) -> Column:
+        return F.pow(16, F.length(group) - 1).cast("long")
+
+    def rewrite(groups: Column) -> Column:
+        digits = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("long") - lowest(group))
+        radices = F.transform(groups, lambda group: 15 * lowest(group))
+        new = cipher.permute(digits, radices, F.concat(F.lit("ipv6"), F.lower(network)))
+        moved = F.zip_with(groups, new, lambda group, digit: F.hex(lowest(group) + digit))
+        return F.concat(network, interleave(F.split(rest, significant), moved))
+
+    def in_same_case(address: Column) -> Column:
+        return F.when(value.rlike("[A-F]"), address).otherwise(F.lower(address))
+
+    is_valid = F.regexp_count(value, F.lit("[^:]+|::")) <= 8
+    return F.when(is_valid, let(let(F.regexp_extract_all(rest, F.lit(significant), 0), rewrite), in_same_case))
+
+
 class _DateLayout(NamedTuple):
     pattern: str
     field_order: str
@@ -259,15 +286,29 @@ _IBAN_BY_COUNTRY = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
+# Prose and hashes are in lower case too, so there an IBAN needs its country's length, and groups of four if any.
+_IBAN = (
+    rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_IBAN_BY_COUNTRY})"
+    rf"|(?=[a-z]{{2}}\d\d(?: ?[a-z\d]{{4}}){{2}})(?:{_IBAN_BY_COUNTRY.lower()})"
+)
+# Global, unique local and link-local addresses. No other kind names a host.
+_IPV6 = (
+    r"(?i:(?:(?:[23][\da-f]|f[cd])[\da-f]{2}(?!::)|fe80)"
+    r"(?:(?::[\da-f]{1,4}){7}|(?::[\da-f]{1,4}){0,5}:(?::[\da-f]{1,4}){1,6})(?!:[\da-f]))"
+)
+_FOUR_GROUPS = r"[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3})"
+# A card of 19 digits ends in a group of three, unless those digits begin another value.
+_SHORT_GROUP = r"[ -]\d{3}(?![-.@_%+]?[\p{L}\d])"
 # More groups than one card has, as when a year or another card stands beside it.
 _DIGIT_GROUPS = r"\d{4}(?:(?: \d{4}){4,}(?![/-]\d)|(?:-\d{4}){4,})"
 
 FORMATS = {
     "email": Format(r"(?<!\p{L})[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    "iban": Format(rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_IBAN_BY_COUNTRY})", _iban),
-    "card": Format(r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "iban": Format(_IBAN, _iban),
+    "card": Format(rf"[2-6]\d{{3}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}})|{_FOUR_GROUPS}(?:{_SHORT_GROUP})?", _card),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": Format(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
+    "ipv6": Format(_IPV6, _ipv6),
     "phone": Format(rf"{_NORTH_AMERICAN}|\+[1-9](?:[ .-]?\(?\d\)?){{6,13}}\d", _phone),
     "date": Format("|".join(dict.fromkeys(layout.pattern for layout in _DATE_LAYOUTS)), _date),
 }
@@ -279,7 +320,8 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS))
     Everything else stays as it is, including look-alikes that fail validation. A null text stays null and has
     no pseudonyms. Like any permutation, this one maps a value to itself about once per format. Of two valid
     values that overlap, the left one is replaced. Phone numbers outside North America have no fixed length, so
-    one takes in the digits that follow it, up to 15 in all.
+    one takes in the digits that follow it, up to 15 in all. Of 19 digits in groups, the first 16 count as the
+    card whenever they are a valid one.
     """
     if not kinds or not set(kinds) <= set(FORMATS):
         raise ValueError(f"Choose kinds among {list(FORMATS)}, got {list(kinds)}.")
@@ -289,7 +331,11 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS))
     candidate = f"{_START}(?:{'|'.join(shapes)}){_END}"
 
     def pieces(match: Column) -> Column:
-        return F.when(match.rlike(f"^{_DIGIT_GROUPS}$"), _cut_at_cards(match)).otherwise(F.array(match))
+        return (
+            F.when(match.rlike(f"^{_DIGIT_GROUPS}$"), _cut_at_cards(match))
+            .when(match.rlike(f"^{_FOUR_GROUPS}{_SHORT_GROUP}$"), _cut_off_security_code(match))
+            .otherwise(F.array(match))
+        )
 
     def replacement(value: Column) -> Column:
         def as_kind(kind: str, form: Format) -> Column:
