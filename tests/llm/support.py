@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 CLASHING_NAMES = (
     "id digest row count rank label draw score rejected fingerprint first stays window shingle n_words n_tokens"
     " start length offset sequence_id vector pivot nearest segment header canonical_url outcome original toxic"
+    " part fails words cell groups pair rare block shard"
 ).split()
 
 ODD_TEXTS = [None, "", " ", "\n\t", "a", "12 34 !!", "naïve café ☕ 𝄞 日本語", "nul\x00byte", "A B C\r\n"]

@@ -1,7 +1,7 @@
 """The operators with production settings, applied to the tables of a corpus folder.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
-``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text) as ``<table>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text) as ``<table>.parquet``.
 """
 
 import logging
@@ -10,10 +10,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.llm import chat_format, decontamination, language_id, packing, permutation_index, simhash, toxicity
+from tuneloom.llm import (
+    chat_format,
+    decontamination,
+    filter_audit,
+    language_id,
+    lm_scoring,
+    packing,
+    permutation_index,
+    simhash,
+    token_alignment,
+    toxicity,
+)
 from tuneloom.llm.expressions import total
 from tuneloom.llm.pseudonyms import pseudonymized
+from tuneloom.llm.token_bytes import load_tokenizer
 from tuneloom.llm.token_counts import count_tokens
+from tuneloom.operators.skew import attach
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -21,6 +34,7 @@ END_OF_DOCUMENT = 0
 
 TOXIC_GRADES = 3
 LANGUAGE_FOLDS = 5
+SCORING_FOLDS = 10
 QUERY_EVERY = 100
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -58,6 +72,66 @@ FROM (SELECT id, len(words) AS n_words FROM worded WHERE NOT is_item) LEFT JOIN
 GROUP BY id, n_words
 """
 
+# What ``filter_interactions`` returns, stated for DuckDB by walking through every order of the filters.
+FILTER_INTERACTIONS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS bad, [
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+           ].list_filter(lambda letter: letter <> '') AS fails
+    FROM worded LEFT JOIN labels USING (doc_id)
+), letters(letter) AS (SELECT unnest(['A', 'B', 'C', 'D', 'E'])
+), steps AS (
+    SELECT [a.letter, b.letter, c.letter, d.letter, e.letter] AS ordered, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(step)
+    WHERE len(list_distinct(ordered)) = 5
+), walked AS (
+    SELECT *, ordered[step] AS letter, list_contains(fails, letter) AS failing,
+           list_has_any(fails, ordered[:step - 1]) AS gone
+    FROM (SELECT *, count(*) AS size FROM judged GROUP BY ALL), steps
+), counted AS (
+    SELECT part, array_to_string(ordered, '') AS filter_order, step, letter,
+           sum(if(NOT gone AND NOT failing, size, 0))::BIGINT AS kept,
+           sum(if(NOT gone AND failing, size, 0))::BIGINT AS removed,
+           sum(if(gone AND failing, size, 0))::BIGINT AS redundant,
+           sum(if(failing AND len(fails) = 1, size, 0))::BIGINT AS unique_fails,
+           sum(if(NOT gone AND failing AND good, size, 0))::BIGINT AS good_lost,
+           sum(if(NOT gone AND failing AND bad, size, 0))::BIGINT AS toxic_lost
+    FROM walked
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
+# The exact columns of ``language_model_scores``, stated for DuckDB.
+UNIGRAM_SCORES_SQL = r"""
+WITH RECURSIVE bytes AS (
+    SELECT doc_id, doc_id::VARCHAR AS digits, 0 AS bit, 4294967295 AS crc FROM documents
+    UNION ALL
+    SELECT doc_id, digits, bit + 1, xor(crc >> 1, 3988292384 * (xor(crc, ord(digits[bit // 8 + 1]) >> bit % 8) & 1))
+    FROM bytes WHERE bit < 8 * length(digits)
+), folds AS (
+    SELECT doc_id, xor(crc, 4294967295) % 10 = 0 AS held_out FROM bytes WHERE bit = 8 * length(digits)
+), tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ), '')) AS token
+    FROM documents JOIN folds USING (doc_id)
+), counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       fsum(log10((coalesce(seen, 0) + 0.1::DOUBLE) / (train_tokens + 0.1::DOUBLE * (vocabulary + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL
+"""
+
 log = logging.getLogger(__name__)
 
 
@@ -175,9 +249,46 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_index.search(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that never sees the fifth of them marked ``held_out``."""
     documents = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == 0
+    held_out = _held_out(LANGUAGE_FOLDS)
     identified = language_id.identify_languages(documents, language_id.fit_language_model(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, what five filters remove at each step of each order, and how much of it is good or toxic.
+
+    The filters fail short (A), repetitive (B) and shouting (C) documents, those with markup (D), and copies (E).
+    A document is good or toxic if any of its labels says so.
+    """
+    documents, labels = (read_table(spark, data_dir, name) for name in ["documents", "labels"])
+    marks = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    verdicts = attach(filter_audit.filter_verdicts(documents), marks, "doc_id", "left")
+    return filter_audit.audit_orders(verdicts, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, with a digest of their groups."""
+    documents = read_table(spark, data_dir, "documents")
+    paths = (tokenizer_path(name, tokenizer_dir) for name in [PACKING_TOKENIZER, COUNTING_TOKENIZER])
+    tokenizers = token_alignment.TokenizerPair(*map(load_tokenizer, paths))
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    id_pairs = token_alignment.count_id_pairs(documents, tokenizers)
+    aligned = token_alignment.align_documents(documents, tokenizers, id_pairs, keep_of_groups=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document, from a model that never sees the tenth of them marked ``held_out``."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(SCORING_FOLDS)
+    scored = lm_scoring.score_documents(documents, lm_scoring.fit_ngram_model(documents.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

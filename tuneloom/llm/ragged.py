@@ -36,6 +36,14 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals
 
 
+def tally(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's amounts."""
+    order = np.argsort(keys, kind="stable")
+    keys, is_first = keys[order], np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return keys[is_first], np.add.reduceat(amounts[order], np.flatnonzero(is_first))
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
