@@ -15,6 +15,7 @@ from tuneloom.llm import jobs, token_alignment
 from tuneloom.llm.token_bytes import load_tokenizer
 
 PATHS = [jobs.PACKING_TOKENIZER, jobs.COUNTING_TOKENIZER]
+FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 AWKWARD = [
     *ODD_TEXTS,
     "a <|endoftext|> b <s></s><unk> <0x41>",
@@ -51,7 +52,7 @@ def groups_by_hand(text):
 
 
 def align_by_hand(texts):
-    """The result's columns after the id, and the number of texts that link each pair."""
+    """The ``FIGURES`` of each text, and the number of texts that link each pair."""
     grouped = list(map(groups_by_hand, texts))
     linked = [Counter(pair for a_ids, b_ids in groups for pair in product(a_ids, b_ids)) for groups in grouped]
     counts, highest = Counter(pair for links in linked for pair in links), Counter()
@@ -82,8 +83,9 @@ def corpus(spark, tokenizers):
     ids = [None, *range(1, len(texts) - 1), 1]
     documents = with_clashes(frame(spark, zip(ids, texts))).repartition(2)
     expected, counts = align_by_hand(texts)
-    id_pairs = token_alignment.count_id_pairs(documents, tokenizers)
-    return documents, id_pairs, Counter((doc_id, *row) for doc_id, row in zip(ids, expected)), counts
+    aligned = token_alignment.align_documents(documents, tokenizers)
+    id_pairs = token_alignment.count_id_pairs(aligned)
+    return aligned, id_pairs, Counter((doc_id, *row) for doc_id, row in zip(ids, expected)), counts
 
 
 def test_pairs_are_counted_once_for_each_text(corpus):
@@ -92,11 +94,11 @@ def test_pairs_are_counted_once_for_each_text(corpus):
 
 
 @pytest.mark.parametrize("broadcast", [0, 100, 10**6])
-def test_alignments_agree_with_the_libraries_however_many_pairs_are_broadcast(corpus, tokenizers, broadcast):
-    documents, id_pairs, expected, counts = corpus
-    aligned = token_alignment.align_documents(documents, tokenizers, id_pairs, max_broadcast_pairs=broadcast)
-    assert Counter(map(tuple, aligned.collect())) == expected
-    assert ("Join" in plan_of(aligned)) == (broadcast < len(counts))
+def test_alignments_agree_with_the_libraries_however_many_pairs_are_broadcast(corpus, broadcast):
+    aligned, id_pairs, expected, counts = corpus
+    rated = token_alignment.rate_links(aligned, id_pairs, max_broadcast_pairs=broadcast)
+    assert Counter(map(tuple, rated.select("doc_id", *FIGURES).collect())) == expected
+    assert ("LeftAnti" in plan_of(rated)) == (broadcast < len(counts))
 
 
 def test_the_job_digests_the_groups_of_the_sample_documents(spark, sample_dir, sample_documents):
@@ -122,8 +124,8 @@ def test_random_texts_are_linked_alike_by_token_and_by_id(tokenizers, monkeypatc
     pieces = [*"ab e'1.\n\té日☕𝄞", "  ", "'ll", "tion", "aaaaaaa", "…"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(200))) for _ in range(300)]
     alignment = token_alignment.Alignment(tokenizers, pa.array(texts, pa.large_string()))
-    pairs, links, counts = alignment.pair_links()
-    found = zip(np.repeat(range(len(texts)), counts), *divmod(pairs, tokenizers.b_size))
+    *pairs, links, counts = alignment.pair_links()
+    found = zip(np.repeat(range(len(texts)), counts), *pairs)
     expected = Counter(
         (row, *pair) for row, text in enumerate(texts) for group in groups_by_hand(text) for pair in product(*group)
     )
@@ -140,10 +142,10 @@ def test_a_group_of_a_billion_links_is_not_listed(tokenizers):
 
 @pytest.mark.parametrize("texts", [[], [None, "", "▁"]])
 def test_a_table_without_tokens_has_no_pairs(spark, tokenizers, texts):
-    documents = frame(spark, enumerate(texts))
-    id_pairs = token_alignment.count_id_pairs(documents, tokenizers)
-    aligned = token_alignment.align_documents(documents, tokenizers, id_pairs)
-    assert id_pairs.isEmpty() and [row[1:] for row in aligned.collect()] == [(0, 0, 0, 0, 0, 0, "")] * len(texts)
+    aligned = token_alignment.align_documents(frame(spark, enumerate(texts)), tokenizers)
+    id_pairs = token_alignment.count_id_pairs(aligned)
+    rated = token_alignment.rate_links(aligned, id_pairs).select(*FIGURES)
+    assert id_pairs.isEmpty() and rated.collect() == [(0, 0, 0, 0, 0, 0, "")] * len(texts)
 
 
 def test_a_tokenizer_that_drops_white_space_is_refused():

@@ -282,9 +282,10 @@ def tokenizer_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str
     def digest(groups: Column) -> Column:
         return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
 
-    id_pairs = token_alignment.count_id_pairs(documents, tokenizers)
-    aligned = token_alignment.align_documents(documents, tokenizers, id_pairs, keep_of_groups=digest)
-    return aligned.withColumnRenamed("groups", "groups_sha256")
+    aligned = token_alignment.align_documents(documents, tokenizers, keep_of_groups=digest)
+    return token_alignment.rate_links(aligned, token_alignment.count_id_pairs(aligned)).selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups AS groups_sha256"
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ of its A tokens is linked with each of its B tokens. A task merges the two token
 lockstep: one state array holds every text's pointers, a step advances those whose token ends first, and finished
 texts are compacted away.
 
-The corpus is read twice, to count id pairs and to look them up, so neither texts nor tokens are stored or
-shuffled. A bounded number of the commonest pairs is broadcast. Links of all other pairs go through a join, which
-thereby has no hot keys.
+Texts are tokenized once and never shuffled. Each keeps its distinct id pairs, which are counted before they are
+shuffled. To rate the links, a bounded number of the commonest pairs is broadcast. Links of all other pairs go
+through a join, which thereby has no hot keys.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,6 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -28,8 +27,7 @@ from tuneloom.llm.token_bytes import SpellingTokenizer, Tokens, after_a_space, s
 from tuneloom.operators.skew import attach
 from tuneloom.runtime import materialize
 
-# A broadcast pair takes 17 bytes.
-MAX_BROADCAST_PAIRS = 2_000_000
+MAX_BROADCAST_PAIRS = 500_000
 # A long text enters the lockstep as stretches of about so many tokens, so that no batch waits for it.
 STRETCH_TOKENS = 64
 # A group with more links, such as a ruler whose tokens never end together, is linked id by id, with counts.
@@ -37,9 +35,10 @@ MAX_LISTED_LINKS = 4096
 
 _SEPARATORS = [",", "|", ";", ""]
 _ALIGNED = (
-    "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string, "
-    "rare array<struct<pair: long, links: long>>"
+    "n_a long, n_b long, n_groups long, n_links long, groups string, "
+    "pairs array<struct<a_id: int, b_id: int, links: long>>"
 )
+_PAIR = ["a_id", "b_id"]
 
 
 class Merged(NamedTuple):
@@ -55,9 +54,10 @@ class Merged(NamedTuple):
 
 
 class PairLinks(NamedTuple):
-    """Each text's distinct id ``pairs`` with their numbers of ``links``, and how many pairs each text has."""
+    """Each text's distinct id pairs with their numbers of ``links``, and how many pairs each text has."""
 
-    pairs: np.ndarray
+    a_ids: np.ndarray
+    b_ids: np.ndarray
     links: np.ndarray
     counts: np.ndarray
 
@@ -94,7 +94,7 @@ def _stretch_bounds(a_ends: np.ndarray, b_ends: np.ndarray, a_counts: np.ndarray
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """Tokenizers A and B. A pair of their ids is coded as one number, ``a_id * b_size + b_id``."""
+    """Tokenizers A and B."""
 
     a: SpellingTokenizer
     b: SpellingTokenizer
@@ -154,7 +154,8 @@ class Alignment:
             parts = [(codes, links), *(self._links_by_id(a_codes, group) for group in np.flatnonzero(is_large))]
             codes, links = ragged.tally(*map(np.concatenate, zip(*parts)))
         counts = np.diff(np.searchsorted(codes, np.arange(len(self.a.counts) + 1) * all_pairs))
-        return PairLinks(codes - ragged.owners_of(counts) * all_pairs, links, counts)
+        a_ids, b_ids = np.divmod(codes % all_pairs, self._tokenizers.b_size)
+        return PairLinks(a_ids.astype(np.int32), b_ids.astype(np.int32), links, counts)
 
     def _links_by_id(self, a_codes: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
         sides = zip((a_codes, self.b.ids), self._cuts[:, group], self._sizes[:, group])
@@ -175,101 +176,77 @@ class Alignment:
         return ragged.as_texts(data, offsets[text_ends]).cast(pa.string())
 
 
-def count_id_pairs(documents: DataFrame, tokenizers: TokenizerPair, *, text_column: str = "text") -> DataFrame:
-    """The stored mapping between the vocabularies: one row for each ``a_id`` and ``b_id`` that are ever linked.
-
-    ``documents`` is the number of rows, repeated or not, that link them. ``is_best`` marks the pairs with the
-    highest number of their A id, ties included.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for texts in ragged.text_slices(batch["text"]):
-                counted = np.unique(Alignment(tokenizers, texts).pair_links().pairs, return_counts=True)
-                yield pa.record_batch(list(counted), ["pair", "documents"])
-
-    texts = documents.select(F.make_valid_utf8(text_column).alias("text"))
-    counts = (
-        texts.mapInArrow(count, "pair long, documents long")
-        .groupBy("pair")
-        .agg(F.sum("documents").alias("documents"))
-        .selectExpr(f"pair DIV {tokenizers.b_size} AS a_id", f"pair % {tokenizers.b_size} AS b_id", "documents")
-    )
-    # An A id has at most one row for each B id, however large the corpus is.
-    return materialize(counts.selectExpr("*", "documents = max(documents) OVER (PARTITION BY a_id) AS is_best"))
-
-
-def _commonest(counts: DataFrame, limit: int) -> tuple[Column, bool]:
-    """A condition that at most ``limit`` of the commonest pairs meet, and whether all pairs do."""
-    magnitude = F.length(F.bin("documents"))
-    for level, pairs in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
-        if (limit := limit - pairs) < 0:
-            return magnitude > level, False
-    return F.lit(True), True
-
-
-def _add_rare_links(aligned: DataFrame, rare_counts: DataFrame) -> DataFrame:
-    aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()))
-    links = attach(aligned.select("row", F.inline("rare")), rare_counts, "pair")
-    sums = links.groupBy("row").agg(
-        F.expr("sum(links) FILTER (WHERE is_best) AS rare_best"), F.expr("sum(links * documents) AS rare_sum")
-    )
-    totals = {"n_best": "n_best + coalesce(rare_best, 0)", "count_sum": "count_sum + coalesce(rare_sum, 0)"}
-    return aligned.join(sums, "row", "left").withColumns({name: F.expr(total) for name, total in totals.items()})
-
-
 def align_documents(
     documents: DataFrame,
     tokenizers: TokenizerPair,
-    id_pairs: DataFrame,
     *,
     keep_of_groups: Callable[[Column], Column] = lambda groups: groups,
-    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row for each input row, repeated or not, with the alignment of its whole text, however long.
+    """The stored alignment of every whole text, however long: one row for each input row, repeated or not.
 
-    Beside the id come ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``, and the ``groups`` as decimal ids
-    in the form ``a1,a2|b1;a3|b2,b3``. Those are several times as long as the text, so ``keep_of_groups`` may reduce
-    them before anything is stored. Held against the ``id_pairs`` of this or another corpus, ``n_best`` of the links
-    are of a best pair, and ``count_sum`` adds up the ``documents`` of their pairs. An unlisted pair adds nothing.
+    Beside the id come ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``, the linked ``pairs`` (``a_id``,
+    ``b_id`` and their number of ``links``), a unique ``row`` number, and the ``groups`` as decimal ids in the form
+    ``a1,a2|b1;a3|b2,b3``. Those are several times as long as the text, so ``keep_of_groups`` may reduce them.
 
     A text that is null or empty, or that either tokenizer does not spell back byte for byte, has no tokens: its
     counts are 0 and its groups are empty.
     """
-    counts = id_pairs.selectExpr(f"a_id * {tokenizers.b_size}L + b_id AS pair", "documents", "is_best")
-    is_common, all_are_common = _commonest(counts, max_broadcast_pairs)
-    gathered = [column.to_numpy() for column in counts.where(is_common).toArrow().columns]
-    common = documents.sparkSession.sparkContext.broadcast(gathered)
-    schema = StructType([StructField("id", documents.schema[id_column].dataType), *StructType.fromDDL(_ALIGNED)])
+    schema = StructType([StructField(id_column, documents.schema[id_column].dataType), *StructType.fromDDL(_ALIGNED)])
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(common.value[0])
-        # Looking up any other pair gives entry -1.
-        frequencies, bests = (np.append(column, 0) for column in common.value[1:])
-
-        def describe(alignment: Alignment) -> list[pa.Array]:
-            pairs, links, per_text = alignment.pair_links()
-            entries = known.get_indexer(pairs)
-            sums = [ragged.sums(links * weights, per_text) for weights in (1, bests[entries], frequencies[entries])]
-            is_rare = (entries < 0) & (not all_are_common)
-            rare = pa.StructArray.from_arrays([pairs[is_rare], links[is_rare]], ["pair", "links"])
-            figures = [alignment.a.counts, alignment.b.counts, alignment.group_counts, *sums]
-            return [
-                *(pa.array(figure, pa.int64()) for figure in figures),
-                alignment.written_groups(),
-                ragged.as_lists(rare, np.diff(np.searchsorted(np.flatnonzero(is_rare), ragged.offsets_of(per_text)))),
-            ]
+    def describe(alignment: Alignment) -> list[pa.Array]:
+        *pairs, links, per_text = alignment.pair_links()
+        figures = alignment.a.counts, alignment.b.counts, alignment.group_counts, ragged.sums(links, per_text)
+        listed = ragged.as_lists(pa.StructArray.from_arrays([*pairs, links], [*_PAIR, "links"]), per_text)
+        return [*(pa.array(figure, pa.int64()) for figure in figures), alignment.written_groups(), listed]
 
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ids = batch["id"]
             for texts in ragged.text_slices(batch["text"]):
                 yield pa.record_batch([ids[: len(texts)], *describe(Alignment(tokenizers, texts))], schema.names)
                 ids = ids[len(texts) :]
 
-    texts = documents.select(id_column, F.make_valid_utf8(text_column)).toDF("id", "text")
-    aligned = texts.mapInArrow(align, schema).withColumn("groups", keep_of_groups(F.col("groups")))
-    if not all_are_common:
-        aligned = _add_rare_links(aligned, counts.where(~is_common))
-    return aligned.select(F.col("id").alias(id_column), *schema.names[1:-1])
+    aligned = documents.select(id_column, F.make_valid_utf8(text_column)).toDF("id", "text").mapInArrow(align, schema)
+    kept = {"groups": keep_of_groups(F.col("groups")), "row": F.monotonically_increasing_id()}
+    return materialize(aligned.withColumns(kept))
+
+
+def count_id_pairs(aligned: DataFrame) -> DataFrame:
+    """The stored mapping between the vocabularies: one row for each ``a_id`` and ``b_id`` that are ever linked.
+
+    ``documents`` is the number of aligned rows that link them. ``is_best`` marks the pairs with the highest number
+    of their A id, ties included.
+    """
+    counts = aligned.select(F.inline("pairs")).groupBy(*_PAIR).agg(F.count("*").alias("documents"))
+    # An A id has at most one row for each B id, however large the corpus is.
+    return materialize(counts.selectExpr("*", "documents = max(documents) OVER (PARTITION BY a_id) AS is_best"))
+
+
+def _rare_pairs(id_pairs: DataFrame, limit: int) -> Column | None:
+    """A condition that leaves out at most ``limit`` of the commonest pairs, or None if there are no more."""
+    magnitude = F.length(F.bin("documents"))
+    for level, pairs in sorted(id_pairs.groupBy(magnitude).count().collect(), reverse=True):
+        if (limit := limit - pairs) < 0:
+            return magnitude <= level
+    return None
+
+
+def rate_links(aligned: DataFrame, id_pairs: DataFrame, *, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
+    """Hold aligned rows against the ``id_pairs`` of their own or another corpus.
+
+    ``n_best`` of a row's links are of a best pair, and ``count_sum`` adds up the ``documents`` of all links' pairs.
+    A pair that is not listed adds nothing.
+    """
+    links, is_rare = aligned.select("row", F.inline("pairs")), _rare_pairs(id_pairs, max_broadcast_pairs)
+    if is_rare is None:
+        rated = links.join(F.broadcast(id_pairs), _PAIR)
+    else:
+        common = F.broadcast(id_pairs.where(~is_rare))
+        others = attach(links.join(common, _PAIR, "left_anti"), id_pairs.where(is_rare), _PAIR)
+        rated = links.join(common, _PAIR).unionByName(others)
+    sums = rated.groupBy("row").agg(
+        F.expr("sum(links) FILTER (WHERE is_best) AS n_best"), F.expr("sum(links * documents) AS count_sum")
+    )
+    return aligned.join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
