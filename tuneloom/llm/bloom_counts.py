@@ -8,7 +8,7 @@ The filter is cut into shards by ranges of keys. Each is sized for what it holds
 any corpus. Beside the filter, a shard keeps the exact counts of its odd keys.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,7 +27,8 @@ LEVELS = 63
 # The middle of the counts that share each level, from level 0 for an unseen key.
 COUNT_AT_LEVEL = np.append(0, 1.5 * 2.0 ** np.arange(LEVELS) - 0.5)
 
-_KEYS_AT_ONCE = 1 << 22
+_KEYS_AT_ONCE = 1 << 21
+_MAX_TASKS = 50_000
 _STORED_SHARD = (
     "shard int, cells binary, exact_keys binary, exact_counts binary, "
     "bytes long, distinct_exact long, exact_total long, quantised_total double"
@@ -41,12 +42,12 @@ class Counts(NamedTuple):
     exact: np.ndarray
 
 
-def _scaled(hashes: np.ndarray, count: int) -> np.ndarray:
+def _scaled(hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
     """Map hashes evenly, and in order, to the numbers below ``count``."""
     return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
 
 
-def _entries(keys: np.ndarray, level: int, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
+def _entries(keys: np.ndarray, level: int, cell_count: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the bits that stand for each key at a level."""
     hashes = ragged.mix(ragged.mix(ragged.mix(keys) + np.uint64(level)))
     bits = np.zeros_like(hashes)
@@ -60,7 +61,7 @@ class Shard(NamedTuple):
 
     cells: np.ndarray = np.zeros(1, np.uint64)
     exact_keys: np.ndarray = np.empty(0, np.uint64)
-    exact_counts: np.ndarray = np.empty(0, np.uint64)
+    exact_counts: np.ndarray = np.empty(0, np.uint8)
 
     @classmethod
     def holding(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int = BITS_PER_ENTRY) -> "Shard":
@@ -83,12 +84,17 @@ class Shard(NamedTuple):
         count_type = np.min_scalar_type(self.exact_counts.max(initial=0)).newbyteorder("<")
         return [array.astype(kind).tobytes() for array, kind in zip(self, ["<u8", "<u8", count_type])]
 
-    def look_up(self, keys: np.ndarray) -> Counts:
-        """Probe all keys for the first level, those that have it for the second, and so on."""
+    def look_up(self, keys: np.ndarray, cell_counts: np.ndarray | None = None) -> Counts:
+        """Probe all keys for the first level, those that have it for the second, and so on.
+
+        With ``cell_counts``, the arrays are those of all shards end to end, which have so many cells each.
+        """
+        cell_counts = np.array([len(self.cells)]) if cell_counts is None else cell_counts
+        first_cells, shards = ragged.offsets_of(cell_counts), _scaled(keys, len(cell_counts))
         levels, exact, asked = np.zeros(len(keys), np.int8), np.zeros(len(keys), np.int64), np.arange(len(keys))
         for level in range(1, LEVELS + 1):
-            cells, bits = _entries(keys[asked], level, len(self.cells))
-            asked = asked[self.cells[cells] & bits == bits]
+            cells, bits = _entries(keys[asked], level, cell_counts[shards[asked]])
+            asked = asked[self.cells[first_cells[shards[asked]] + cells] & bits == bits]
             if not len(asked):
                 break
             levels[asked] = level
@@ -117,7 +123,7 @@ def _in_bulk(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _unsigned(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().view(np.uint64)
+    return lists.flatten().to_numpy().astype(np.uint64)
 
 
 @dataclass(frozen=True)
@@ -134,10 +140,12 @@ class CountFilter:
     exact_total: int
     quantised_total: float
 
-    def gather(self) -> dict[int, tuple[bytes, ...]]:
-        """All shards on the machine that submits the job. Check ``size`` first."""
-        stored = self.shards.select("shard", *Shard._fields)
-        return {number: tuple(arrays) for number, *arrays in stored.toLocalIterator()}
+    def gather(self) -> list[np.ndarray]:
+        """The arrays of all shards end to end, and their numbers of cells, to be broadcast. Check ``size`` first."""
+        shards = [Shard()] * self.shard_count
+        for number, *stored in self.shards.select("shard", *Shard._fields).toLocalIterator():
+            shards[number] = Shard.from_bytes(*stored)
+        return [*map(np.concatenate, zip(*shards)), np.array([len(shard.cells) for shard in shards])]
 
 
 def build_filter(
@@ -152,7 +160,7 @@ def build_filter(
         for found in _in_bulk(keys for batch in batches for keys in keys_of(batch)):
             keys, counts = np.unique(found, return_counts=True)
             numbers, sizes = _by_shard(keys, shard_count)
-            lists = [ragged.as_lists(column.view(np.int64), sizes) for column in (keys, counts)]
+            lists = [ragged.as_lists(column, sizes) for column in (keys.view(np.int64), counts.astype(np.int32))]
             yield pa.record_batch([numbers, *lists], ["shard", "keys", "counts"])
 
     def fill(number: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,18 +177,17 @@ def build_filter(
         }
         yield pa.RecordBatch.from_pylist([{"shard": number[0], **dict(zip(Shard._fields, stored)), **summary}])
 
-    partial_counts = rows.mapInArrow(count, "shard int, keys array<long>, counts array<long>")
-    shards = materialize(partial_counts.groupBy("shard").applyInArrow(fill, _STORED_SHARD))
+    partial_counts = rows.mapInArrow(count, "shard int, keys array<long>, counts array<int>")
+    evenly_dealt = partial_counts.repartitionById(min(shard_count, _MAX_TASKS), "shard")
+    shards = materialize(evenly_dealt.groupBy("shard").applyInArrow(fill, _STORED_SHARD))
     totals = shards.agg(*map(F.sum, ["bytes", "distinct_exact", "exact_total", "quantised_total"])).first()
     return CountFilter(shards, shard_count, *(total or 0 for total in totals))
 
 
-def look_up_gathered(shards: Mapping[int, tuple[bytes, ...]], shard_count: int, sorted_keys: np.ndarray) -> Counts:
-    """The counts of some keys, from shards that the task holds."""
-    numbers, sizes = _by_shard(sorted_keys, shard_count)
-    held = (Shard.from_bytes(*shards[number]) if number in shards else Shard() for number in numbers)
-    found = map(Shard.look_up, held, np.split(sorted_keys, np.cumsum(sizes)))
-    return Counts(*map(np.concatenate, zip(*found)))
+def look_up_gathered(gathered: Sequence[np.ndarray], keys: np.ndarray) -> Counts:
+    """The counts of some keys, from a whole filter that the task holds."""
+    *arrays, cell_counts = gathered
+    return Shard(*arrays).look_up(keys, cell_counts)
 
 
 def look_up_in_place(blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], counted: CountFilter) -> DataFrame:

@@ -135,10 +135,10 @@ def fit_ngram_model(
 
 
 def _score_by_broadcast(texts: DataFrame, counts: CountFilter, smoothing: _Smoothing, schema: StructType) -> DataFrame:
-    shards, shard_count = texts.sparkSession.sparkContext.broadcast(counts.gather()), counts.shard_count
+    whole_filter = texts.sparkSession.sparkContext.broadcast(counts.gather())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = partial(bloom_counts.look_up_gathered, shards.value, shard_count)
+        look_up = partial(bloom_counts.look_up_gathered, whole_filter.value)
         for batch in filter(len, batches):
             ids = batch["id"]
             for part in ragged.text_slices(batch["text"]):
