@@ -1,6 +1,7 @@
 """Builders for small tables, and ways to compare results."""
 
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -114,19 +115,48 @@ def settings(spark, changes):
 
 
 @contextmanager
-def stopping_at(table):
-    """Make the enclosed job die after writing the files of ``table``, just before they would count."""
-    touch = folders.touch
+def stopping_at(table, after=0):
+    """Let ``after`` writes to ``table`` pass, and make the job die just before the files of the next would count."""
+    touch, commits = folders.touch, []
 
     def touch_or_stop(spark, path):
         if f"/{table}/" in path:
-            raise RuntimeError("stopped on purpose")
+            if len(commits) >= after:
+                raise RuntimeError("stopped on purpose")
+            commits.extend(re.findall("/_(?:committed|version)-", path))
         touch(spark, path)
 
     with mock.patch.object(folders, "touch", touch_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
+def data_files(folder):
+    """The size and date of every Parquet file below a folder."""
+    return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
+
+
+class CallLog:
+    """What a made-up service was asked, also by tasks whose results were lost."""
+
+    def __init__(self, folder):
+        self.file = folder / "calls.jsonl"
+        self.file.touch()
+
+    def recorder(self):
+        path = str(self.file)
+
+        def note(*call):
+            with open(path, "a") as file:
+                file.write(json.dumps(call) + "\n")
+
+        return note
+
+    def take(self):
+        calls = sorted(tuple(json.loads(line)) for line in self.file.read_text().splitlines())
+        self.file.write_text("")
+        return calls
+
+
 class Workspace:
     """Input, output and landing folders for one test."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tuneloom import plans, streaming
 from tuneloom.runtime import build_session
+from tuneloom.sources import names
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
@@ -61,6 +62,7 @@ def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("--data", help="folder of input tables, each named <table>.parquet")
     command.add_argument("--output", required=is_stream, help="folder in which jobs keep their tables")
+    command.add_argument("--namespace", help="keep the output folder's tables named in this Spark catalog namespace")
     command.add_argument("--save-as", metavar="TABLE", help="store the job's result under this name")
     command.add_argument("--save-to-catalog", metavar="TABLE", help="replace this Spark catalog table by the result")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
@@ -91,8 +93,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the start of its result."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    if arguments.save_as and not arguments.output:
-        parser.error("--save-as needs --output")
+    if (arguments.save_as or arguments.namespace) and not arguments.output:
+        parser.error("--save-as and --namespace need --output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if not arguments.output:
@@ -103,6 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["landing"] = Landing(arguments.landing, arguments.files_per_batch, arguments.poll_seconds)
     spark = build_session(arguments.master)
     try:
+        if arguments.namespace:
+            names.attach(Warehouse(spark, arguments.data, arguments.output), arguments.namespace)
         result = arguments.job(spark, arguments.data, arguments.output, **options)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

@@ -11,15 +11,20 @@ READERS_PER_COPY = 256
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
 
+def forget_layout(rows: DataFrame) -> DataFrame:
+    """Make the planner forget how the rows are partitioned. The coalesce merges nothing."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key aggregates onto ``rows``, in place of a window that would give a key to one task.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle,
-    and an aggregate on the join key would be joined where it lies. The coalesce merges nothing. It
-    only makes the planner forget that layout, so the summary is shuffled or, if small, broadcast.
+    and an aggregate on the join key would be joined where it lies. So the summary is shuffled anew or,
+    if small, broadcast.
     """
     on = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.join(forget_layout(summary), on, how)
 
 
 def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], split_by: str) -> DataFrame:

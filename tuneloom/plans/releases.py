@@ -128,7 +128,7 @@ def backfill_weekly_releases(
     done = warehouse.read_or_empty("loaded_weeks")
     tracks = weekly_tracks(warehouse, weeks, report=True).join(done, "week_start", "left_anti")
     inserted = warehouse.insert_absent("songs", releases.as_unheard_songs(tracks, "week_start"), ["song_id"])
-    warehouse.insert_absent("loaded_weeks", calendar(spark, weeks), ["week_start"])
+    warehouse.append("loaded_weeks", calendar(spark, weeks).join(done, "week_start", "left_anti"))
     return inserted
 
 

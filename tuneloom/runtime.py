@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any
 
@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes within the block at its end, so that a stream can run for ever."""
+    """Remove what the block materializes at its end, so that a stream can run for ever."""
     with folders.new_folder_for_block(spark, _run_folder(spark)) as folder:
         entered = _block_folder.set(folder)
         try:
@@ -103,5 +103,5 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

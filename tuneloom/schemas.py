@@ -41,13 +41,19 @@ TABLES = {
     ),
     "pending_lookups": "service STRING, lookup_key STRING, attempts BIGINT, reason STRING",
     "loaded_weeks": "week_start DATE",
-    "track_lookups": "lookup_key STRING, status INT, body STRING, error STRING",
+    "track_lookups": "lookup_key STRING, status INT, body STRING, error STRING, run_at TIMESTAMP, is_live BOOLEAN",
+    "erased_listeners": "name_digest STRING",
     "initialised_playlists": "playlist_id BIGINT",
     "playlist_ledgers": "playlist_id BIGINT, song_id STRING",
     "playlist_additions": (
         "playlist_id BIGINT, remote_id STRING, file_id BIGINT, queue_position INT, song_id STRING, "
         "track_uri STRING, sync_mode STRING"
     ),
+    "playlist_creations": "playlist_id BIGINT, remote_id STRING, error STRING, run_number INT",
+    "playlist_deliveries": (
+        "playlist_id BIGINT, remote_id STRING, song_ids ARRAY<STRING>, created BOOLEAN, earlier_songs BIGINT, "
+        "error STRING, run_number INT"
+    ),
     "landed_files": "file_path STRING, outcome STRING",
     "landed_plays": (
         "played_at TIMESTAMP, song_id STRING, song STRING, artist STRING, album STRING, skipped BOOLEAN, "
@@ -79,23 +85,8 @@ UPSERT_KEYS = {
     "latest_tracks": (["track_id"], "response_id"),
 }
 
-KEY_BUCKETS = 256
-
-
-def _bucket_of(key: str) -> str:
-    return f"pmod(hash({key}), {KEY_BUCKETS})"
-
-
-# Tables in which streams look a batch's keys up, and the expression by which they are partitioned for that.
-SHARDS = {
-    "distinct_plays": "int(coalesce(unix_seconds(played_at) DIV 86400, 0))",
-    "songs": _bucket_of("song_id"),
-    "album_track_responses": _bucket_of("lookup_key"),
-    "landed_files": _bucket_of("file_path"),
-    "listener_preferences": _bucket_of("user_name"),
-    "playlist_additions": _bucket_of("playlist_id"),
-    "playlist_ledgers": _bucket_of("playlist_id"),
-}
+# Tables whose merged folders are partitioned, and by what, so that a batch reads only its own days.
+SHARDS = {"distinct_plays": "int(coalesce(unix_seconds(played_at) DIV 86400, 0))"}
 
 # The fields used from a history export and from each service's answers, under the senders' names.
 HISTORY_FILE = (

@@ -19,12 +19,39 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder is written anew, or gains or loses files or bytes."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    changed = file_system.getFileStatus(location).getModificationTime()
+    return f"{path} {changed} {content.getFileCount()} {content.getLength()}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as Spark's catalog needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path as an escaped URI with its scheme, which means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tuneloom import schemas
 from tuneloom.operators.ranking import first_rows
-from tuneloom.operators.skew import attach
-from tuneloom.runtime import prefer_skew_splits, scratch_path
-from tuneloom.sources import folders
+from tuneloom.runtime import materialize, prefer_skew_splits, scratch_path
+from tuneloom.sources import folders, names
+from tuneloom.sources.key_index import KeyIndex
 
 log = logging.getLogger(__name__)
 
@@ -21,29 +21,28 @@ FOLDERS_PER_MERGE = 8
 # A writer's name and the rising number of its batch.
 Label = tuple[str, int]
 
-_SHARD = "shard"
-# The numbers of a folder that holds a whole table, which is so large that no merge reaches it.
-_BEFORE_ALL_APPENDS = range(FOLDERS_PER_MERGE**20)
+SHARD = "shard"
 
 
-class _Part(NamedTuple):
-    """A folder of a table. An appended one holds the appends with these ``numbers``."""
+class Part(NamedTuple):
+    """A folder of a table and a glob of its ``files``. An appended one holds the appends with these ``numbers``."""
 
     folder: str
-    markers: list[str]
+    files: str
+    markers: Sequence[str] = ()
     numbers: range = range(0)
 
 
-def _marked(markers: list[str], kind: str) -> list[str]:
+def _marked(markers: Sequence[str], kind: str) -> list[str]:
     return [marker.removeprefix(f"_{kind}-") for marker in markers if marker.startswith(f"_{kind}-")]
 
 
-def _latest_labels(parts: list[_Part]) -> dict[str, int]:
+def _latest_labels(parts: list[Part]) -> dict[str, int]:
     labels = (label.rsplit("-", 1) for part in parts for label in _marked(part.markers, "label"))
     return dict(sorted((writer, int(number)) for writer, number in labels))
 
 
-def _equal_in_size(parts: list[_Part]) -> bool:
+def _equal_in_size(parts: list[Part]) -> bool:
     return len({len(part.numbers) for part in parts}) == 1
 
 
@@ -57,7 +56,7 @@ class Warehouse:
 
     Eight appended folders of one size are merged into one of the next, and are later used again. So after n appends
     a reader opens at most 8 log8(n) folders, and a row has been rewritten log8(n) times. Merged folders are
-    partitioned as ``schemas.SHARDS`` says, which lets a small batch read only a small part of the history.
+    partitioned as ``schemas.SHARDS`` says. Lookups by key go through a ``KeyIndex``, and SQL through ``names``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None):
@@ -68,26 +67,20 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table is stored or given as input."""
-        return bool(self._parts(name))
+        return bool(self.parts(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The table as it is now. Later appends don't show in the result."""
-        return self._newest(name, self._scan(name, self._parts(name), schema or schemas.TABLES.get(name)))
+        return self.newest(name, self.scan(name, self.parts(name), schema or schemas.TABLES.get(name)))
 
     def read_near(self, name: str, rows: DataFrame) -> DataFrame:
         """The table without the partitions in which none of ``rows`` belongs."""
-        parts, wanted = self._parts(name), None
+        parts, wanted = self.parts(name), None
         if any("_partitioned" in part.markers for part in parts):
-            # There are at most as many values as the table has buckets, or the calendar has days.
+            # There are at most as many values as the calendar has days.
             shards = rows.select(F.expr(schemas.SHARDS[name])).distinct().collect()
-            wanted = F.col(_SHARD).isin([shard for (shard,) in shards])
-        return self._scan(name, parts, schemas.TABLES[name], wanted)
-
-    def read_matching(self, name: str, keys: DataFrame, or_empty: bool = False) -> DataFrame:
-        """The rows that match the distinct ``keys``, whose columns are all or part of the table's key."""
-        if or_empty and not self.has(name):
-            return self.read_or_empty(name)
-        return self._newest(name, attach(self.read_near(name, keys), keys, keys.columns, "left_semi"))
+            wanted = F.col(SHARD).isin([shard for (shard,) in shards])
+        return self.scan(name, parts, schemas.TABLES[name], wanted)
 
     def read_or_empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table of known schema, with no rows if nothing has been written to it yet."""
@@ -98,20 +91,14 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace the table, and return what was stored."""
-        version = self._version(name) + 1
+        version = self.version(name) + 1
         folder = self._folder(name, version)
+        # After a stop, the table's name may still point at the folder that is about to be overwritten.
+        names.renew(self, name)
         self._write(rows, folder, [f"_version-{version}"])
+        names.renew(self, name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def partition(self, name: str) -> None:
-        """Store all of a table in partitions, including what was given or replaced, for ``read_near`` to skip."""
-        if parts := self._parts(name):
-            version = self._version(name) + 1
-            base, rows = self._folder(name, version), self._scan(name, parts)
-            self._write(rows.limit(0), base, [])
-            self._add(rows, base, _BEFORE_ALL_APPENDS, _latest_labels(parts), schemas.SHARDS[name])
-            folders.touch(self.spark, f"{base}/_version-{version}")
-
     def truncate(self, name: str) -> None:
         """Replace the table, if there is one, by an empty one."""
         if self.has(name):
@@ -124,10 +111,13 @@ class Warehouse:
             log.warning("%s: %d rows, listed under %s", name, count, self.output_dir)
         return stored
 
+    def last_batch(self, name: str, writer: str) -> int:
+        """The number of the writer's latest batch since the table was last replaced, or -1."""
+        return _latest_labels(self.parts(name)).get(writer, -1)
+
     def has_appended(self, name: str, label: Label) -> bool:
-        """Whether that writer has appended this batch, or a later one, since the table was last replaced."""
-        writer, number = label
-        return _latest_labels(self._parts(name)).get(writer, -1) >= number
+        """Whether that writer has appended this batch or a later one."""
+        return self.last_batch(name, label[0]) >= label[1]
 
     def append(self, name: str, rows: DataFrame, label: Label | None = None) -> DataFrame:
         """Add rows and return them as stored.
@@ -136,27 +126,32 @@ class Warehouse:
         appends have had those merged. In a table with ``schemas.UPSERT_KEYS``, the rows are new versions of
         their keys: reading picks each key's newest, and merging drops the others.
         """
-        base = self._folder(name, self._version(name))
+        base = self._folder(name, self.version(name))
         added = self._appended(base)
         if label and self.has_appended(name, label):
             own = [part.folder for part in added if len(part.numbers) == 1 and label in _latest_labels([part]).items()]
             return self.spark.read.schema(rows.schema).parquet(*own)
 
         while len(last := added[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE and _equal_in_size(last):
-            merged = self._newest(name, self._scan(name, last))
+            merged = self.newest(name, self.scan(name, last))
             numbers = range(last[0].numbers.start, last[-1].numbers.stop)
             self._add(merged, base, numbers, _latest_labels(last), schemas.SHARDS.get(name))
             added = self._appended(base)
         number = added[-1].numbers.stop if added else 0
         folder = self._add(rows, base, range(number, number + 1), dict([label] if label else []))
+        names.renew(self, name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append and return the rows whose key the table lacks. ``rows`` holds each key once."""
         if self.has(name):
-            rows = rows.join(self.read(name), list(key), "left_anti").select(*rows.columns)
+            rows = KeyIndex(self, name, key).absent(materialize(rows))
         return self.append(name, rows)
 
+    def in_place_folder(self, name: str) -> str:
+        """Where a table lies that its owner keeps by Spark's own partition writes, and not by those above."""
+        return f"{self.output_dir}/{name}/{SHARD}s"
+
     def _add(self, rows: DataFrame, base: str, numbers: range, labels: dict[str, int], shard: str | None = None) -> str:
         """Write an appended folder. It takes the place of one merged away a whole turn ago, which nobody reads."""
         folder = f"{base}/added-{len(numbers)}-{numbers.start // len(numbers) % (2 * FOLDERS_PER_MERGE)}"
@@ -164,21 +159,20 @@ class Warehouse:
         self._write(rows, folder, [*markers, f"_committed-{numbers.start}-{numbers.stop}"], shard)
         return folder
 
-    def _scan(
-        self, name: str, parts: list[_Part], schema: str | None = None, wanted: Column | None = None
-    ) -> DataFrame:
+    def scan(self, name: str, parts: list[Part], schema: str | None = None, wanted: Column | None = None) -> DataFrame:
         """The rows of some folders. Without a schema, they have all columns that any of them has."""
         if not parts:
             raise FileNotFoundError(f"No table {name} in {self.output_dir} or {self.data_dir}.")
         plain = [part.folder for part in parts if "_partitioned" not in part.markers]
         scans = [self.spark.read.load(plain, "parquet", schema, mergeSchema=len(plain) > 1)] if plain else []
         for folder in (part.folder for part in parts if part.folder not in plain):
-            scan = self.spark.read.load(folder, "parquet", schema and f"{schema}, {_SHARD} INT")
-            scans.append((scan if wanted is None else scan.where(wanted)).drop(_SHARD))
+            scan = self.spark.read.load(folder, "parquet", schema and f"{schema}, {SHARD} INT")
+            scans.append((scan if wanted is None else scan.where(wanted)).drop(SHARD))
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
 
     @staticmethod
-    def _newest(name: str, rows: DataFrame) -> DataFrame:
+    def newest(name: str, rows: DataFrame) -> DataFrame:
+        """Of a table kept by upsert, each key's current row."""
         if name not in schemas.UPSERT_KEYS:
             return rows
         key, version = schemas.UPSERT_KEYS[name]
@@ -190,28 +184,29 @@ class Warehouse:
         if shard is None or rows.isEmpty():
             rows.write.parquet(folder, mode="overwrite")
         else:
-            by_shard = rows.withColumn(_SHARD, F.expr(shard)).hint("rebalance", _SHARD)
-            by_shard.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", _SHARD)
+            by_shard = rows.withColumn(SHARD, F.expr(shard)).hint("rebalance", SHARD)
+            by_shard.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", SHARD)
             markers = ["_partitioned", *markers]
         for marker in markers:
             folders.touch(self.spark, f"{folder}/{marker}")
         log.info("Stored %s", folder)
 
-    def _version(self, name: str) -> int:
+    def version(self, name: str) -> int:
+        """How often the table has been replaced."""
         markers = folders.find(self.spark, f"{self.output_dir}/{name}/*/_version-*")
         return max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
 
     def _folder(self, name: str, version: int) -> str:
         return f"{self.output_dir}/{name}/{'green' if version % 2 else 'blue'}"
 
-    def _appended(self, base: str) -> list[_Part]:
+    def _appended(self, base: str) -> list[Part]:
         """The committed subfolders that no merged one contains, oldest first."""
         marked = {}
         for path in folders.find(self.spark, f"{base}/added-*/_{{partitioned,label,committed}}*"):
             folder, _, marker = path.rpartition("/")
             marked.setdefault(folder, []).append(marker)
         committed = [
-            _Part(folder, markers, range(*map(int, numbers.split("-"))))
+            Part(folder, folder, markers, range(*map(int, numbers.split("-"))))
             for folder, markers in marked.items()
             for numbers in _marked(markers, "committed")
         ]
@@ -221,12 +216,15 @@ class Warehouse:
                 live.append(part)
         return live
 
-    def _parts(self, name: str) -> list[_Part]:
-        version = self._version(name)
+    def parts(self, name: str) -> list[Part]:
+        """The table's committed folders, oldest first."""
+        if folders.exists(self.spark, in_place := self.in_place_folder(name)):
+            return [Part(in_place, f"{in_place}/*/part-*", ["_partitioned"])]
+        version = self.version(name)
         base = self._folder(name, version)
         added = self._appended(base)
         if version:
             # Given the folder itself, Spark would list the appended ones too, and mistake their partitions for its own.
-            return [_Part(f"{base}/part-*" if added else base, []), *added]
+            return [Part(f"{base}/part-*" if added else base, f"{base}/part-*"), *added]
         given = folders.find(self.spark, f"{self.data_dir}/{name}.parquet") if self.data_dir else []
-        return [*(_Part(path, []) for path in given), *added]
+        return [*(Part(path, path) for path in given), *added]

@@ -1,6 +1,7 @@
 """Streams over arriving catalog answers, delivered as Parquet files laid out like the response tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,44 +10,42 @@ from tuneloom import schemas
 from tuneloom.operators import answers, releases
 from tuneloom.operators.ranking import first_rows
 from tuneloom.plans.releases import FIRST_WEEK
-from tuneloom.runtime import materialize
+from tuneloom.runtime import materialize, run_together
+from tuneloom.sources.key_index import KeyIndex
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
 
 def stream_new_releases(
-    spark: SparkSession,
-    data_dir: str | None,
-    output_dir: str,
-    landing: Landing,
-    *,
-    since: str = FIRST_WEEK,
-    partition_first: bool = False,
+    spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing, *, since: str = FIRST_WEEK
 ) -> DataFrame:
     """Add the tracks of albums released ``since`` a day to ``songs``, as album answers arrive.
 
     Unlike the weekly load, this takes a release however late it appears. Returns all songs that the
     stream has inserted, with the ``response_id`` of the answer that first listed them.
 
-    A stream that will run for many small batches should ``partition_first``. That rewrites the songs and the
-    track lists once into key buckets, of which a batch then reads only those with its keys.
+    A batch looks its artists, albums and songs up by key, so what it reads does not grow with those tables.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    if partition_first:
-        warehouse.partition("songs")
-        warehouse.partition("album_track_responses")
     recent = F.col("release_date") >= date.fromisoformat(since).isoformat()
+    index = partial(KeyIndex, warehouse, user="new_releases")
 
     def store(responses: DataFrame, batch_id: int) -> None:
-        answered = answers.parse_answers(responses, schemas.LIST_ANSWER)
-        listed = releases.list_albums(answered, ["catalog_artist_id", "response_id"]).where(recent)
-        albums = materialize(releases.first_listings(listed, warehouse.read("followed_artists")))
-        # The stored tables are cut down to the batch's keys first, so a small batch shuffles neither.
-        track_lists = warehouse.read_matching("album_track_responses", albums.selectExpr("album_id AS lookup_key"))
+        def followed_albums() -> DataFrame:
+            answered = answers.parse_answers(responses, schemas.LIST_ANSWER)
+            listed = releases.list_albums(answered, ["catalog_artist_id", "response_id"]).where(recent)
+            followed = index("followed_artists", ["catalog_artist_id", "artist_id"]).matching(responses)
+            return materialize(releases.first_listings(listed, followed))
+
+        albums, track_answers = run_together(
+            spark,
+            followed_albums,
+            lambda: index("album_track_responses", ["lookup_key", "response_id", "status", "body"]),
+        )
+        track_lists = track_answers.matching(albums.selectExpr("album_id AS lookup_key"))
         with_tracks = answers.look_up(albums, "album_id", track_lists, schemas.LIST_ANSWER)
-        songs = materialize(releases.as_unheard_songs(releases.list_tracks(with_tracks, albums.columns), "response_id"))
-        known = warehouse.read_matching("songs", songs.select("song_id"))
-        warehouse.append("songs", songs.join(known, "song_id", "left_anti"))
+        songs = releases.as_unheard_songs(releases.list_tracks(with_tracks, albums.columns), "response_id")
+        warehouse.insert_absent("songs", songs, ["song_id"])
 
     arriving = landing.read(spark, schemas.RESPONSE).withColumnRenamed("lookup_key", "catalog_artist_id")
     landing.run(warehouse, "new_releases", arriving, store)

@@ -12,6 +12,7 @@ from tuneloom import schemas
 from tuneloom.functions.times import utc_week
 from tuneloom.operators import audience, features, history
 from tuneloom.runtime import materialize
+from tuneloom.sources.key_index import KeyIndex
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
@@ -30,8 +31,8 @@ def _add_to_stored(warehouse: Warehouse, table: str, counts: DataFrame, touched:
     if not warehouse.has(table):
         return counts
     counts = materialize(counts)
-    stored = warehouse.read_matching(table, counts.select(touched).distinct())
-    key, _ = schemas.UPSERT_KEYS[table]
+    key, version = schemas.UPSERT_KEYS[table]
+    stored = KeyIndex(warehouse, table, [touched, *counts.drop(touched).columns, version]).matching(counts)
     totals = [
         F.expr(f"coalesce(max({column}) FILTER (WHERE batch_id = {batch_id}), sum({column})) AS {column}")
         for column in counts.columns
@@ -88,7 +89,7 @@ def stream_listener_preferences(
     table = "listener_preferences"
 
     def store(plays: DataFrame, batch_id: int) -> None:
-        songs = warehouse.read_near("songs", plays)
+        songs = KeyIndex(warehouse, "songs", ["song_id", "artist_id"], user=table).matching(plays)
         counts = features.listener_artist_counts(features.listener_song_counts(plays), songs)
         totals = materialize(_add_to_stored(warehouse, table, counts, "user_name", batch_id))
         _upsert_batch(warehouse, table, features.with_preference(totals), batch_id)
@@ -109,8 +110,9 @@ def stream_weekly_genre_plays(
     timed = landing.read(spark, _PLAYS).where("played_at IS NOT NULL")
 
     def store(plays: DataFrame, batch_id: int) -> None:
-        songs = warehouse.read_near("songs", plays)
-        counts = audience.genre_plays(plays, songs, *map(warehouse.read, ["artists", "genres"]), key="week_start")
+        songs = materialize(KeyIndex(warehouse, "songs", ["song_id", "artist_id"], user=table).matching(plays))
+        artists = KeyIndex(warehouse, "artists", ["artist_id", "genre_id"], user=table).matching(songs)
+        counts = audience.genre_plays(plays, songs, artists, warehouse.read("genres"), key="week_start")
         _upsert_batch(warehouse, table, _add_to_stored(warehouse, table, counts, "week_start", batch_id), batch_id)
 
     landing.run(warehouse, table, timed.withColumn("week_start", utc_week("played_at")), store)
