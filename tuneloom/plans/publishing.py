@@ -1,8 +1,8 @@
 """Jobs that turn queues of songs into track additions for the streaming service.
 
-No service is called here. Additions go to the ``playlist_additions`` table, from which a sender takes
-them. They are stored before the ledgers and count as published from then on, so a run that stops
-between the two writes emits nothing twice.
+No service is called here. Additions go to the ``playlist_additions`` journal, from which a sender takes
+them. They count as published from then on, and the ledgers follow, so a run that stops between the
+two writes emits nothing twice.
 
 Queues, ledgers and remote ids come from the ``playlist_files`` table, or from the loose files in
 ``playlist_dir`` if that is given.
@@ -16,66 +16,71 @@ from tuneloom.operators import playlists
 from tuneloom.operators.playlists import LEDGER_KEY
 from tuneloom.plans.requests import recommend_for_requests
 from tuneloom.runtime import materialize, run_together
+from tuneloom.sources.ledgers import Ledgers, adding, restarting
+from tuneloom.sources.progress import Journal
 from tuneloom.sources.text_files import read_playlist_files
 from tuneloom.sources.warehouse import Warehouse
 
 
-def stored_publications(warehouse: Warehouse) -> DataFrame:
-    """Each playlist's songs in the stored ledgers or additions, repeats included."""
-    sent = warehouse.read_or_empty("playlist_additions").select(*LEDGER_KEY)
-    return warehouse.read_or_empty("playlist_ledgers").union(sent)
+def current_files(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
+    """The playlists' newest files. Once a playlist is started here, its ledger file no longer counts.
 
-
-def _current_files(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
-    """The playlists' newest files. Once a playlist is started here, its ledger file no longer counts."""
+    Open the ``Ledgers`` first, which records the playlists that a stopped job had started.
+    """
     superseded = warehouse.read_or_empty("initialised_playlists").withColumn("kind", F.lit("ledger"))
     files = read_playlist_files(warehouse, playlist_dir)
     return materialize(playlists.current_files(files.join(superseded, ["playlist_id", "kind"], "left_anti")))
 
 
-def _start_and_extend(warehouse: Warehouse, files: DataFrame, queues: DataFrame) -> DataFrame:
-    """Publish ``(playlist_id, remote_id, sync_mode, song_ids)`` queues; "init" forgets a playlist's past."""
-    started = queues.where("sync_mode = 'init'").select("playlist_id")
+def playlist_states(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The states that the files give, completed for the playlists that some delivery run, ``created_in``, created."""
+    creations = warehouse.read_or_empty("playlist_creations").where("error IS NULL")
+    created = creations.selectExpr("playlist_id", "remote_id AS created_id", "run_number AS created_in")
+    return (
+        playlists.playlist_states(files)
+        .join(created, "playlist_id", "left")
+        .withColumn("remote_id", F.coalesce("remote_id", "created_id"))
+        .withColumn("ledger_lost", F.expr("ledger_lost AND created_id IS NULL"))
+        .drop("created_id")
+    )
 
-    def without_started(rows: DataFrame) -> DataFrame:
-        return rows.join(started, "playlist_id", "left_anti")
 
-    published = without_started(playlists.saved_ledgers(files).union(stored_publications(warehouse)))
+def _resume_starts(queues: DataFrame, resumed: DataFrame) -> DataFrame:
+    """Update, and don't start again, the playlists that a stopped run has started with songs of the same queue."""
+    starts = resumed.where("restarts")
+    others = starts.dropna().join(playlists.entries(queues, ["playlist_id"]), LEDGER_KEY, "left_anti")
+    done = starts.select("playlist_id").subtract(others.select("playlist_id")).withColumn("is_done", F.lit(True))
+    return queues.join(done, "playlist_id", "left").withColumn("sync_mode", F.expr("if(is_done, 'update', sync_mode)"))
+
+
+def _publish(warehouse: Warehouse, ledgers: Ledgers, files: DataFrame, queues: DataFrame) -> DataFrame:
+    """Publish ``(playlist_id, remote_id, sync_mode, song_ids)`` queues; "init" forgets a playlist's past."""
+    if ledgers.resumed is not None:
+        queues = materialize(_resume_starts(queues, ledgers.resumed))
+    started = queues.where("sync_mode = 'init'").select("playlist_id")
+    saved = playlists.saved_ledgers(files.join(started, "playlist_id", "left_anti"))
+    published = saved.union(ledgers.of(queues.where("sync_mode = 'update'")))
     queued = playlists.entries(queues, ["playlist_id", "remote_id", "sync_mode"])
-    additions = playlists.additions(queued, published)
-    # The tables need rewriting only if a playlist that starts afresh has rows in them.
-    if stored_publications(warehouse).join(started, "playlist_id", "left_semi").isEmpty():
-        additions = warehouse.append("playlist_additions", additions)
-        ledgers = published.union(additions.select(*LEDGER_KEY)).distinct()
-        warehouse.insert_absent("playlist_ledgers", ledgers, LEDGER_KEY)
-    else:
-        additions = materialize(additions)
-        earlier = without_started(warehouse.read_or_empty("playlist_additions"))
-        warehouse.replace("playlist_additions", earlier.unionByName(additions, allowMissingColumns=True))
-        warehouse.replace("playlist_ledgers", published.union(additions.select(*LEDGER_KEY)).distinct())
-    warehouse.insert_absent("initialised_playlists", started, ["playlist_id"])
+    additions = Journal(warehouse, "playlist_additions").add(playlists.additions(queued, published))
+    ledgers.merge(restarting(started), adding(saved))
     return additions
 
 
 def _update(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
-    files = _current_files(warehouse, playlist_dir)
+    ledgers = Ledgers(warehouse)
+    files = current_files(warehouse, playlist_dir)
     reason = (
         F.when(F.col("remote_id").isNull(), "not_initialised")
         .when(~F.col("has_queue"), "no_readable_queue")
         .when(F.col("ledger_lost"), "unreadable_ledger")
     )
-    states = playlists.playlist_states(files).select("playlist_id", "remote_id", reason.alias("reason"))
+    states = playlist_states(warehouse, files).select("playlist_id", "remote_id", reason.alias("reason"))
     queues = files.where("kind = 'queue'").drop("remote_id").join(states.where("reason IS NULL"), "playlist_id")
-    queued = playlists.entries(queues, ["playlist_id", "remote_id"]).withColumn("sync_mode", F.lit("update"))
-    published = playlists.saved_ledgers(files).union(stored_publications(warehouse))
-
     additions, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.append("playlist_additions", playlists.additions(queued, published)),
+        lambda: _publish(warehouse, ledgers, files, queues.withColumn("sync_mode", F.lit("update"))),
         lambda: warehouse.report("skipped_playlists", states.where("reason IS NOT NULL")),
     )
-    sent = warehouse.read("playlist_additions").select(*LEDGER_KEY)
-    warehouse.insert_absent("playlist_ledgers", playlists.saved_ledgers(files).union(sent).distinct(), LEDGER_KEY)
     return additions
 
 
@@ -107,11 +112,12 @@ def init_playlists(
 ) -> DataFrame:
     """Start every playlist that has a readable queue afresh: emit the whole queue and reset its ledger."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    files = _current_files(warehouse, playlist_dir)
+    ledgers = Ledgers(warehouse)
+    files = current_files(warehouse, playlist_dir)
     queues = files.where("kind = 'queue'")
     warehouse.report("unreadable_lists", playlists.unreadable_lists(queues))
     readable = queues.where("song_ids IS NOT NULL").withColumn("sync_mode", F.lit("init"))
-    return _start_and_extend(warehouse, files, readable).drop("remote_id", "sync_mode")
+    return _publish(warehouse, ledgers, files, readable).drop("remote_id", "sync_mode")
 
 
 def update_playlists(
@@ -147,19 +153,20 @@ def publish_request_playlists(
     The new queues are stored as JSON arrays in ``playlist_queues``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    ledgers = Ledgers(warehouse)
     recommended, files = run_together(
         spark,
         lambda: recommend_for_requests(spark, data_dir, warehouse.output_dir, seed=seed),
-        lambda: _current_files(warehouse, playlist_dir),
+        lambda: current_files(warehouse, playlist_dir),
     )
     started_here = warehouse.read_or_empty("initialised_playlists").withColumn("started", F.lit(True))
     queues = (
         warehouse.replace("playlist_queues", playlists.new_queues(recommended, ["playlist_id"]))
-        .join(playlists.playlist_states(files), "playlist_id", "left")
+        .join(playlist_states(warehouse, files), "playlist_id", "left")
         .join(started_here, "playlist_id", "left")
         .withColumn("sync_mode", F.expr("if(remote_id IS NOT NULL OR started, 'update', 'init')"))
         .where("sync_mode = 'init' OR ledger_lost IS NOT TRUE")
         .select("playlist_id", "remote_id", "sync_mode", "song_ids")
     )
-    additions = _start_and_extend(warehouse, files, materialize(queues))
+    additions = _publish(warehouse, ledgers, files, materialize(queues))
     return additions.select("playlist_id", "song_id", "queue_position", "track_uri", "sync_mode")

@@ -5,38 +5,27 @@ from pyspark.sql import functions as F
 
 from tuneloom import schemas
 from tuneloom.operators import playlists
-from tuneloom.operators.playlists import LEDGER_KEY
+from tuneloom.sources.ledgers import Ledgers
+from tuneloom.sources.progress import Journal
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
-_PUBLISHED = ["playlist_additions", "playlist_ledgers"]
 
-
-def stream_playlist_sync(
-    spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing, *, partition_first: bool = False
-) -> DataFrame:
+def stream_playlist_sync(spark: SparkSession, data_dir: str | None, output_dir: str, landing: Landing) -> DataFrame:
     """As each queue version arrives, emit only the songs that its playlist has never had.
 
     Versions must arrive in ``file_id`` order; unreadable ones are skipped. Additions and ledgers are the
-    tables that the batch jobs use. Returns the stream's additions, each with its version's ``file_id``.
-
-    ``partition_first`` rewrites what the batch jobs stored into buckets of playlists, as the stream's own
-    rows are, so that a batch reads only the buckets of its playlists.
+    tables that the batch jobs use, and a batch reads only the ledger buckets of its playlists. Returns the
+    stream's additions, each with its version's ``file_id``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    for table in _PUBLISHED if partition_first else []:
-        warehouse.partition(table)
 
     def store(versions: DataFrame, batch_id: int) -> None:
-        queued = playlists.first_appearances(playlists.parse_files(versions))
-        touched = versions.select("playlist_id").distinct()
-        sent, listed = (warehouse.read_matching(table, touched, or_empty=True) for table in _PUBLISHED)
-        published = listed.unionByName(sent.select(*LEDGER_KEY))
-        new = playlists.additions(queued.withColumn("sync_mode", F.lit("update")), published)
-        emitted = warehouse.append("playlist_additions", new, ("stream", batch_id))
-        # Additions stored just before a stop may still be missing from the ledgers.
-        unlisted = emitted.select(*LEDGER_KEY).union(sent.select(*LEDGER_KEY)).subtract(listed)
-        warehouse.append("playlist_ledgers", unlisted, ("stream", batch_id))
+        ledgers = Ledgers(warehouse)
+        queued = playlists.first_appearances(playlists.parse_files(versions)).withColumn("sync_mode", F.lit("update"))
+        new = playlists.additions(queued, ledgers.of(versions))
+        Journal(warehouse, "playlist_additions").add(new, ("stream", batch_id))
+        ledgers.merge()
 
     queues = landing.read(spark, schemas.TABLES["playlist_files"]).where("kind = 'queue'")
     landing.run(warehouse, "playlist_sync", queues, store)
