@@ -21,7 +21,7 @@ from tests.support import (
 from tuneloom import schemas
 from tuneloom.operators import genres
 from tuneloom.plans import enrichment, history, ingest, lookups, releases
-from tuneloom.sources.lookups import call_per_key
+from tuneloom.sources.lookups import Pace, call_per_key
 
 
 def hearing(*song_ids):
@@ -149,7 +149,7 @@ def test_the_tag_vocabulary_depends_on_the_separators(workspace):
 
 def test_a_result_of_the_wrong_type_costs_only_its_key(spark):
     results = {"a": (200, "fine"), "b": (200, {"not": "text"}), "c": ("OK", "fine"), "d": None, "e": (2**40, None)}
-    called = call_per_key(frame(spark, "lookup_key STRING", zip(results)), lambda lookup_key: results[lookup_key], 1)
+    called = call_per_key(frame(spark, "lookup_key STRING", zip(results)), lambda lookup_key: results[lookup_key])
     assert rows(called.selectExpr("lookup_key", "body", "error IS NULL")) == [
         ("a", "fine", True),
         *((key, None, False) for key in "bcde"),
@@ -230,7 +230,7 @@ def test_tracks_are_looked_up_once_and_only_failed_calls_are_repeated(spark, wor
 
 def test_a_caller_rests_between_calls(spark):
     keys = frame(spark, "lookup_key STRING", [("a",), ("b",), ("c",)])
-    stamped = call_per_key(keys, lambda lookup_key: (200, str(time.monotonic())), callers=1, pause_seconds=0.1)
+    stamped = call_per_key(keys, lambda lookup_key: (200, str(time.monotonic())), Pace(callers=1, pause_seconds=0.1))
     stamps = [float(stamp) for stamp in values(stamped, "body")]
     assert max(stamps) - min(stamps) >= 0.2
 

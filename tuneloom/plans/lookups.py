@@ -1,11 +1,12 @@
 """Jobs that ask outside services, through a lookup function that the caller supplies.
 
-``callers`` is the number of parallel callers, by default one per core of the cluster, and each rests
-``pause_seconds`` after a call.
+A live service gets at most ``calls_per_second`` from the whole cluster, by default ten, however many parallel
+``callers`` there are. Each also rests ``pause_seconds`` after a call. Answers are stored after every
+``wave_calls`` calls, and a run that stopped goes on from there when it is started again.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,9 @@ from tuneloom.operators import answers, releases
 from tuneloom.operators.history import distinct_values
 from tuneloom.operators.ranking import first_rows, number_rows
 from tuneloom.plans.history import exported_plays
-from tuneloom.runtime import materialize, run_together
-from tuneloom.sources.lookups import Lookup, call_per_key, replayed_lookup
+from tuneloom.runtime import materialize, run_together, short_lived_scratch
+from tuneloom.sources.lookups import Lookup, Pace, call_per_key, replayed_lookup
+from tuneloom.sources.progress import Journal, in_waves, resumable_run
 from tuneloom.sources.warehouse import Warehouse
 
 RESPONSE_TABLES = {
@@ -32,7 +34,6 @@ FIRST_SERVICES = ("tags", "tracks", "albums")
 
 # When the services are asked if recorded replies stand in for them.
 REPLAY_TIMES = ("2025-07-06", "2025-07-13")
-LIVE_PAUSE_SECONDS = 0.1
 
 
 def _wanted_keys(warehouse: Warehouse, service: str, export_dir: str | None = None) -> DataFrame:
@@ -60,12 +61,30 @@ def _pending(warehouse: Warehouse, wanted: dict[str, DataFrame]) -> DataFrame:
     return _by_service({service: answers.pending_keys(wanted[service], responses[service]) for service in wanted})
 
 
-def _as_attempts(warehouse: Warehouse, service: str, outcomes: DataFrame, fetched_at: Column) -> DataFrame:
-    """Stored outcomes of calls as the next rows of the service's response table."""
-    last_id = warehouse.read_or_empty(RESPONSE_TABLES[service]).agg(F.max("response_id")).first()[0] or 0
-    return number_rows(outcomes, [], ["lookup_key"], "number").select(
-        (F.col("number") + last_id).alias("response_id"), "lookup_key", "status", "body", fetched_at.alias("fetched_at")
-    )
+def _last_response_id(warehouse: Warehouse, table: str) -> int:
+    return warehouse.read_or_empty(table).agg(F.max("response_id")).first()[0] or 0
+
+
+def _as_attempts(outcomes: DataFrame, fetched_at: Column, last_id: int) -> DataFrame:
+    """Stored outcomes of calls as the next rows of a response table."""
+    numbered = number_rows(outcomes.withColumn("fetched_at", fetched_at), [], ["fetched_at", "lookup_key"], "number")
+    return numbered.selectExpr(f"number + {last_id} AS response_id", "lookup_key", "status", "body", "fetched_at")
+
+
+def _fetch_in_waves(
+    warehouse: Warehouse, table: str, requests: DataFrame, lookup: Lookup, pace: Pace, run_time: str
+) -> None:
+    """Append one attempt for each request that this run has not stored one for."""
+    finished, fetched_at = ("fetch", round(utc_moment(run_time).timestamp() * 1e6)), utc_instant(run_time)
+    if warehouse.has_appended(table, finished):
+        return
+    asked = warehouse.read_or_empty(table).where(F.col("fetched_at") == fetched_at)
+    requests, last_id = requests.join(asked, "lookup_key", "left_anti"), _last_response_id(warehouse, table)
+    for wave in in_waves(requests, "lookup_key", pace.wave_size(warehouse.spark)):
+        with short_lived_scratch(warehouse.spark):
+            outcomes = materialize(call_per_key(wave.rows, lookup, pace))
+            warehouse.append(table, _as_attempts(outcomes, fetched_at, last_id), finished if wave.is_last else None)
+        last_id += wave.size
 
 
 def _with_recorded(keys: DataFrame, replies: DataFrame, newest_by: str) -> DataFrame:
@@ -94,17 +113,19 @@ def fetch_pending_answers(
     run_times: Sequence[str] = (),
     poll_albums: bool = False,
     export_dir: str | None = None,
+    calls_per_second: float | None = None,
     callers: int | None = None,
-    pause_seconds: float | None = None,
+    pause_seconds: float = 0.0,
+    wave_calls: int | None = None,
 ) -> DataFrame:
     """Ask the services for the keys in ``pending_lookups``, and add every attempt to their response tables.
 
-    ``lookup(service, lookup_key)`` makes the calls, by default a tenth of a second apart, in one run stamped with
-    the present time. Without it, the ``service_replies`` table answers at once, as of each of two Sundays.
-    ``run_times`` names other times, in rising order.
+    ``lookup(service, lookup_key)`` makes the calls, in one run stamped with the time at which it first began. Each
+    service has a rate budget of its own. Without a lookup, the ``service_replies`` table answers at once, as of
+    each of two Sundays. ``run_times`` names other times, in rising order.
 
-    A run first stores the pending keys anew, and skips a service that was asked at its time or later, so it can
-    be repeated after a stop. Album lists change, so ``poll_albums`` asks for all followed artists, done or not.
+    A run first stores the pending keys anew. It skips the keys that it has asked for, and a service that a later run
+    has asked. Album lists change, so ``poll_albums`` asks for all followed artists, done or not.
 
     Returns these runs' attempts, and whether each ``resolved`` its key. A call that raised has no status. Attempts
     that resolved nothing are listed in ``failed_fetches``.
@@ -112,16 +133,11 @@ def fetch_pending_answers(
     if not services or not set(services) <= set(RESPONSE_TABLES):
         raise ValueError(f"Expected services among {', '.join(RESPONSE_TABLES)}, got {list(services)}.")
     warehouse = Warehouse(spark, data_dir, output_dir)
-    run_times = run_times or ([datetime.now(UTC).isoformat()] if lookup else REPLAY_TIMES)
-    if pause_seconds is None:
-        pause_seconds = LIVE_PAUSE_SECONDS if lookup else 0.0
+    pace = Pace.of_job(lookup is not None, calls_per_second, callers, pause_seconds, wave_calls)
     first = [service for service in FIRST_SERVICES if service in services]
     wanted = {service: materialize(_wanted_keys(warehouse, service, export_dir)) for service in first}
 
     def ask(service: str, run_time: str) -> None:
-        label = "fetch", round(utc_moment(run_time).timestamp() * 1e6)
-        if warehouse.has_appended(RESPONSE_TABLES[service], label):
-            return
         of_service = F.col("service") == service
         pending = warehouse.read("pending_lookups").where(of_service).select("lookup_key")
         requests = wanted[service] if poll_albums and service == "albums" else pending
@@ -129,19 +145,19 @@ def fetch_pending_answers(
             valid = of_service & (F.col("valid_from") <= utc_instant(run_time))
             requests = _with_recorded(requests, warehouse.read("service_replies").where(valid), "reply_id")
         call = partial(lookup, service=service) if lookup else replayed_lookup()
-        outcomes = materialize(call_per_key(requests, call, callers, pause_seconds))
-        attempts = _as_attempts(warehouse, service, outcomes, utc_instant(run_time))
-        warehouse.append(RESPONSE_TABLES[service], attempts, label)
-
-    for run_time in run_times:
-        if first:
-            warehouse.replace("pending_lookups", _pending(warehouse, wanted))
-            run_together(spark, *(partial(ask, service, run_time) for service in first))
-        if "album_tracks" in services:
-            others = warehouse.read_or_empty("pending_lookups").where("service <> 'album_tracks'")
-            track_lists = _pending(warehouse, {"album_tracks": _wanted_keys(warehouse, "album_tracks")})
-            warehouse.replace("pending_lookups", others.union(track_lists))
-            ask("album_tracks", run_time)
+        _fetch_in_waves(warehouse, RESPONSE_TABLES[service], requests, call, pace, run_time)
+
+    with resumable_run(warehouse, "fetch") if lookup and not run_times else nullcontext() as began:
+        run_times = [began] if began else run_times or REPLAY_TIMES
+        for run_time in run_times:
+            if first:
+                warehouse.replace("pending_lookups", _pending(warehouse, wanted))
+                run_together(spark, *(partial(ask, service, run_time) for service in first))
+            if "album_tracks" in services:
+                others = warehouse.read_or_empty("pending_lookups").where("service <> 'album_tracks'")
+                track_lists = _pending(warehouse, {"album_tracks": _wanted_keys(warehouse, "album_tracks")})
+                warehouse.replace("pending_lookups", others.union(track_lists))
+                ask("album_tracks", run_time)
 
     appended = Warehouse(spark, output_dir=warehouse.output_dir)
     attempts = _by_service({service: appended.read(RESPONSE_TABLES[service]) for service in services})
@@ -150,6 +166,14 @@ def fetch_pending_answers(
     return attempts.select("service", "lookup_key", "fetched_at", "response_id", "status", "body", "resolved")
 
 
+def _forward_live_calls(warehouse: Warehouse, calls: Journal) -> None:
+    """Add the calls that ``track_responses`` lacks. Its label holds their offset, so both are committed as one."""
+    forwarded = warehouse.last_batch("track_responses", "track_lookups")
+    live = calls.since(forwarded).where("is_live")
+    attempts = _as_attempts(live, F.col("run_at"), _last_response_id(warehouse, "track_responses"))
+    warehouse.append("track_responses", attempts, ("track_lookups", calls.end()))
+
+
 def lookup_tracks(
     spark: SparkSession,
     data_dir: str,
@@ -157,27 +181,32 @@ def lookup_tracks(
     *,
     export_dir: str | None = None,
     lookup: Lookup | None = None,
+    calls_per_second: float | None = None,
     callers: int | None = None,
     pause_seconds: float = 0.0,
+    wave_calls: int | None = None,
 ) -> DataFrame:
     """Call the lookup once per distinct heard song, and keep the raw answers, whatever their status.
 
-    They go to ``track_lookups``, and a later run calls only for the keys that aren't there. Keys whose
-    call raised are listed in ``failed_track_calls``. Every call is also added to ``track_responses``, where
+    Every call goes to ``track_lookups``, and a later run calls only for the keys that have no answer there. Keys
+    whose call raised are listed in ``failed_track_calls``. Every call is also added to ``track_responses``, where
     the enrichment jobs find it. Without a ``lookup``, each key's newest row of that table is replayed.
     """
+    pace = Pace.of_job(lookup is not None, calls_per_second, callers, pause_seconds, wave_calls)
     warehouse = Warehouse(spark, data_dir, output_dir)
-    keys = _wanted_keys(warehouse, "tracks", export_dir)
-    requests = keys.join(warehouse.read_or_empty("track_lookups"), "lookup_key", "left_anti")
-    if lookup is None:
-        requests = _with_recorded(requests, warehouse.read("track_responses"), "response_id")
-    outcomes = materialize(call_per_key(requests, lookup or replayed_lookup(), callers, pause_seconds))
-    if lookup is not None:
-        warehouse.append("track_responses", _as_attempts(warehouse, "tracks", outcomes, F.current_timestamp()))
-    _, failed = run_together(
-        spark,
-        lambda: warehouse.append("track_lookups", outcomes.where("error IS NULL")),
-        lambda: warehouse.report("failed_track_calls", outcomes.where("error IS NOT NULL")),
-    )
-    everything = warehouse.read("track_lookups").unionByName(failed)
-    return everything.selectExpr("lookup_key", "status", "body", "error IS NOT NULL AS failed")
+    calls = Journal(warehouse, "track_lookups")
+    with resumable_run(warehouse, "lookup") as began:
+        is_settled = F.col("error").isNull() | (F.col("run_at") == utc_instant(began))
+        settled = warehouse.read_or_empty("track_lookups").where(is_settled)
+        requests = _wanted_keys(warehouse, "tracks", export_dir).join(settled, "lookup_key", "left_anti")
+        if lookup is None:
+            requests = _with_recorded(requests, warehouse.read("track_responses"), "response_id")
+        for wave in in_waves(requests, "lookup_key", pace.wave_size(spark)):
+            outcomes = call_per_key(wave.rows, lookup or replayed_lookup(), pace)
+            calls.add(outcomes.withColumns({"run_at": utc_instant(began), "is_live": F.lit(lookup is not None)}))
+        if lookup is not None:
+            _forward_live_calls(warehouse, calls)
+
+    latest = warehouse.read("track_lookups").where(is_settled).drop("run_at", "is_live")
+    warehouse.report("failed_track_calls", latest.where("error IS NOT NULL"))
+    return latest.selectExpr("lookup_key", "status", "body", "error IS NOT NULL AS failed")

@@ -1,48 +1,108 @@
 """Calls to rate-limited outside services, made from the executors."""
 
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Takes a request's columns as keyword arguments, and returns an HTTP status and a body.
 Lookup = Callable[..., tuple[int, str | None]]
 
-OUTCOME = "lookup_key STRING, status INT, body STRING, error STRING"
-_ARROW_OUTCOME = pa.schema(
-    {"lookup_key": pa.string(), "status": pa.int32(), "body": pa.string(), "error": pa.string()}
-)
+LIVE_CALLS_PER_SECOND = 10.0
+WAVE_SECONDS = 300
+MAX_CALLS_PER_TASK = 50_000
 
 
-def call_per_key(
-    requests: DataFrame, lookup: Lookup, callers: int | None = None, pause_seconds: float = 0.0
+@dataclass(frozen=True)
+class Pace:
+    """How hard a service is pressed.
+
+    ``calls_per_second`` is a budget for the whole cluster, however many ``callers`` share it. Time is cut into turns
+    of one call, which go round the callers, so they need no word with each other, and neither a new wave nor a task
+    that is run again causes a burst. Each caller also rests ``pause_seconds`` after a call.
+
+    Jobs store their outcomes after every ``wave_calls`` calls, by default about every five minutes. A stop or a
+    lost executor therefore repeats calls of one wave at most.
+    """
+
+    calls_per_second: float = math.inf
+    callers: int | None = None
+    pause_seconds: float = 0.0
+    wave_calls: int | None = None
+
+    def __post_init__(self) -> None:
+        counts = [count for count in (self.callers, self.wave_calls) if count is not None]
+        if not self.calls_per_second > 0 or self.pause_seconds < 0 or min(counts, default=1) < 1:
+            raise ValueError(f"Need a positive rate, number of callers and wave, and no negative pause, got {self}.")
+
+    @classmethod
+    def of_job(cls, is_live: bool, calls_per_second: float | None, *others: float | None) -> "Pace":
+        """Unless told otherwise, a job spares a live service and does not wait for a stand-in."""
+        usual = LIVE_CALLS_PER_SECOND if is_live else math.inf
+        return cls(usual if calls_per_second is None else calls_per_second, *others)
+
+    def tasks(self, spark: SparkSession) -> int:
+        """The number of callers. Under a budget none may wait for a core, since its turns would go unused."""
+        cores = spark.sparkContext.defaultParallelism
+        if math.isinf(self.calls_per_second):
+            return self.callers or cores
+        return min(self.callers or math.ceil(self.calls_per_second), cores)
+
+    def wave_size(self, spark: SparkSession) -> int:
+        """The number of calls whose outcomes are stored together."""
+        per_task = min(MAX_CALLS_PER_TASK, WAVE_SECONDS / self.pause_seconds if self.pause_seconds else math.inf)
+        return self.wave_calls or math.ceil(min(self.tasks(spark) * per_task, self.calls_per_second * WAVE_SECONDS))
+
+
+def call_each(
+    requests: DataFrame, call: Callable[[dict], Sequence], results: str, pace: Pace, keep: Sequence[str]
 ) -> DataFrame:
-    """Call ``lookup`` for each row of ``requests``, which holds each ``lookup_key`` once.
+    """Hand each row of ``requests`` to ``call``, and return its columns in ``keep``, the ``results`` and ``error``.
 
-    ``callers`` tasks share the keys and each rests ``pause_seconds`` after a call, so the service
-    sees fewer than ``callers / pause_seconds`` calls a second. A call that raises, or returns
-    anything but a status and text, gives a row with its ``error`` and affects no other. Spark calls again
-    whenever the result is evaluated: store it.
+    A call that raises, or returns anything but one fitting value for each of the ``results``, gives a row with its
+    ``error`` and affects no other. Spark calls again whenever the result is evaluated: store it.
     """
+    outcome = StructType.fromDDL(f"{results}, error STRING".lstrip(","))
+    arrow_outcome, tasks = to_arrow_schema(outcome), pace.tasks(requests.sparkSession)
+    turn_seconds, pause_seconds, keep = 1 / pace.calls_per_second, pace.pause_seconds, list(keep)
 
-    def call(request: dict) -> dict:
+    def own_turns() -> Iterator[None]:
+        caller, lap = TaskContext.get().partitionId(), 0
+        while True:
+            if turn_seconds:
+                lap = max(lap + 1, math.ceil((time.time() / turn_seconds - caller) / tasks))
+                time.sleep(max((lap * tasks + caller) * turn_seconds - time.time(), 0))
+            yield
+
+    def attempt(request: dict) -> dict:
         try:
-            status, body = lookup(**request)
-            checked = {"status": pa.scalar(status, pa.int32()).as_py(), "body": pa.scalar(body, pa.string()).as_py()}
-            return {"lookup_key": request["lookup_key"], **checked}
+            returned = zip(list(arrow_outcome)[:-1], call(request), strict=True)
+            return {field.name: pa.scalar(value, field.type).as_py() for field, value in returned}
         except Exception as error:
-            return {"lookup_key": request["lookup_key"], "error": repr(error)}
+            return {"error": repr(error)}
         finally:
             if pause_seconds:
                 time.sleep(pause_seconds)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = own_turns()
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([call(request) for request in batch.to_pylist()], _ARROW_OUTCOME)
+            outcomes = [attempt(request) for request, _ in zip(batch.to_pylist(), turns)]
+            columns = [*batch.select(keep).columns, *pa.RecordBatch.from_pylist(outcomes, arrow_outcome).columns]
+            yield pa.record_batch(columns, [*keep, *arrow_outcome.names])
+
+    return requests.repartition(tasks).mapInArrow(call_all, StructType([*requests.select(*keep).schema, *outcome]))
+
 
-    tasks = callers or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks, "lookup_key").mapInArrow(call_all, OUTCOME)
+def call_per_key(requests: DataFrame, lookup: Lookup, pace: Pace = Pace()) -> DataFrame:
+    """The ``status``, ``body`` and ``error`` of a lookup for each row, which holds each ``lookup_key`` once."""
+    return call_each(requests, lambda request: lookup(**request), "status INT, body STRING", pace, ["lookup_key"])
 
 
 def replayed_lookup() -> Lookup:
