@@ -7,21 +7,20 @@ HDFS, S3, Google Cloud Storage and Azure.
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.operators.erasure import name_digest, owner_of
 from tuneloom.operators.history import is_history_file
 from tuneloom.operators.skew import spread
 from tuneloom.sources import folders
+from tuneloom.sources.folder_tree import FolderTree
 from tuneloom.sources.warehouse import Warehouse
 
-WHOLE_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-_ENTRY = "file_path STRING, is_folder BOOLEAN, length BIGINT, nanos BIGINT"
-_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?/"
 # A state file may also be a folder that Spark wrote, of which only the part file counts.
 _PLAYLIST_FILE = r"\A(\d+)/(queue|ledger|remote_id)\.[^/]*(?:/[^/_.][^/]*)?\z"
 
@@ -30,37 +29,18 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub(r"\As3[an]:", "s3:", folders.full_uri(spark, folder))
 
 
-def path_below(spark: SparkSession, folder: str, path: Column) -> Column:
-    """The part of a full path that lies below ``folder``, as ``file_path``."""
-    return F.regexp_replace(path, _SCHEME_AND_HOST + "[^/]+/" * folders.depth(spark, folder), "").alias("file_path")
+@cache
+def _folder_tree_format(spark: SparkSession) -> str:
+    spark.dataSource.register(FolderTree)
+    return FolderTree.name()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``file_path`` below ``folder`` with its ``length`` and ``landed_at``. Subfolders are listed in parallel."""
+def list_files(spark: SparkSession, folder: str, polling: bool = False) -> DataFrame:
+    """Every ``file_path`` below ``folder`` with its ``length`` and ``landed_at``; if ``polling``, in every batch."""
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"No folder {folder}.")
-    uri = _arrow_uri(spark, folder)
-
-    def unfold(entries: DataFrame, recursive: bool) -> DataFrame:
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = FileSystem.from_uri(uri)
-            for batch in batches:
-                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder)
-                for path in batch["file_path"].filter(is_folder).to_pylist():
-                    found = [
-                        (info.path[len(base) :].lstrip("/"), info.type == FileType.Directory, info.size, info.mtime_ns)
-                        for info in file_system.get_file_info(FileSelector(f"{base}/{path}", recursive=recursive))
-                    ]
-                    if found:
-                        yield pa.record_batch(list(zip(*found)), batch.schema)
-
-        return entries.mapInArrow(list_folders, _ENTRY)
-
-    root = spark.range(1, numPartitions=1).select(F.expr(f"CAST(('', true, NULL, NULL) AS STRUCT<{_ENTRY}>) AS root"))
-    entries = unfold(spread(unfold(root.select("root.*"), recursive=False), "file_path"), recursive=True)
-    files = entries.where("NOT is_folder")
-    return files.selectExpr("file_path", "length", "timestamp_micros(nanos DIV 1000) AS landed_at")
+    reader = (spark.readStream if polling else spark.read).format(_folder_tree_format(spark))
+    return reader.load(uri=_arrow_uri(spark, folder), tasks=spark.sparkContext.defaultParallelism)
 
 
 def with_texts(files: DataFrame, folder: str, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -86,11 +66,19 @@ def with_texts(files: DataFrame, folder: str, wanted: Callable[[Column], Column]
     return to_read.mapInArrow(read_files, to_read.schema)
 
 
+def without_erased(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Leave out the files of listeners who were erased, wherever a copy of them turns up again."""
+    if not warehouse.has("erased_listeners"):
+        return files
+    erased = warehouse.read("erased_listeners")
+    return files.join(erased, name_digest(owner_of(files["file_path"])) == erased["name_digest"], "left_anti")
+
+
 def read_exports(warehouse: Warehouse, export_dir: str | None = None) -> DataFrame:
     """The files below ``export_dir`` or, without one, the folder tree packed in ``export_files``."""
     if export_dir is None:
-        return warehouse.read("export_files")
-    return with_texts(list_files(warehouse.spark, export_dir), export_dir, is_history_file)
+        return without_erased(warehouse, warehouse.read("export_files"))
+    return with_texts(without_erased(warehouse, list_files(warehouse.spark, export_dir)), export_dir, is_history_file)
 
 
 def read_playlist_files(warehouse: Warehouse, playlist_dir: str | None = None) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tuneloom import schemas
 from tuneloom.operators import history
 from tuneloom.operators.ranking import first_rows
-from tuneloom.runtime import materialize
+from tuneloom.runtime import materialize, short_lived_scratch
 from tuneloom.sources import csv_files, text_files
-from tuneloom.sources.warehouse import Warehouse
+from tuneloom.sources.key_index import KeyIndex
+from tuneloom.sources.progress import in_waves
+from tuneloom.sources.warehouse import Label, Warehouse
 from tuneloom.streaming.landing import Landing
 
-_HIDDEN_FROM_STREAMS = r"(\A|/)[_.]"
-
 
 def bulk_load(
     spark: SparkSession,
@@ -36,16 +36,40 @@ def bulk_load(
     return warehouse.read_or_empty(table, schema)
 
 
-def _load_overlooked_files(warehouse: Warehouse, folder: str) -> None:
-    """Take the new files that Spark's file source never delivers: empty ones, and those with a hidden name."""
-    overlooked = (F.col("length") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_STREAMS)
-    listed = text_files.list_files(warehouse.spark, folder).where(overlooked)
-    new = materialize(listed.join(warehouse.read_or_empty("landed_files"), "file_path", "left_anti"))
-    if not new.isEmpty():
-        parsed = materialize(history.parse_files(text_files.with_texts(new, folder, history.is_history_file)))
-        before_a_stop = warehouse.read_matching("landed_plays", new.select("file_path"), or_empty=True)
-        warehouse.append("landed_plays", history.clean_plays(parsed.join(before_a_stop, "file_path", "left_anti")))
-        warehouse.append("landed_files", parsed.drop("records"))
+def _unseen(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The files whose path was never taken, nor belongs to an erased listener."""
+    files = text_files.without_erased(warehouse, files)
+    return KeyIndex(warehouse, "landed_files", ["file_path"]).absent(files) if warehouse.has("landed_files") else files
+
+
+def _take(warehouse: Warehouse, files: DataFrame, label: Label | None = None) -> None:
+    parsed = materialize(history.parse_files(files))
+    warehouse.append("landed_plays", history.clean_plays(parsed), label)
+    warehouse.append("landed_files", parsed.drop("records"), label)
+
+
+def _watch_packed_files(warehouse: Warehouse, landing: Landing) -> None:
+    def store(files: DataFrame, batch_id: int) -> None:
+        # Spark takes each delivery once, but two deliveries may hold the same path.
+        _take(warehouse, first_rows(_unseen(warehouse, files), ["file_path"], ["landed_at"]), ("stream", batch_id))
+
+    landing.run(warehouse, "clean_history", landing.read(warehouse.spark, schemas.TABLES["export_files"]), store)
+
+
+def _watch_loose_files(warehouse: Warehouse, landing: Landing) -> None:
+    """A poll that is run again may find more files, so these are taken once by their path, not by a batch's number."""
+
+    def store(listed: DataFrame, batch_id: int) -> None:
+        for wave in in_waves(_unseen(warehouse, materialize(listed)), "file_path", landing.files_per_batch):
+            if wave.size:
+                with short_lived_scratch(warehouse.spark):
+                    _take(warehouse, text_files.with_texts(wave.rows, landing.folder, history.is_history_file))
+
+    # A stop may have come between the last plays and the record of their files.
+    if last_append := warehouse.parts("landed_plays")[-1:]:
+        loaded = warehouse.scan("landed_plays", last_append, "file_path STRING").distinct()
+        warehouse.insert_absent("landed_files", loaded.withColumn("outcome", F.lit("loaded")), ["file_path"])
+    landing.run(warehouse, "export_folder", text_files.list_files(warehouse.spark, landing.folder, polling=True), store)
 
 
 def stream_clean_history(
@@ -55,28 +79,9 @@ def stream_clean_history(
 
     The landing folder is the export tree itself or, if ``packed``, holds Parquet files laid out like
     ``export_files``. Every path is taken once and recorded with its outcome in ``landed_files``, so
-    an unreadable file shows there as rejected and stops nothing. Loose files that are empty, or have a
-    name that begins with "_" or ".", are taken each time that the job starts.
+    an unreadable file shows there as rejected and stops nothing. Each poll finds all loose files,
+    whatever their names, sizes and dates.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    if packed:
-        arriving = landing.read(spark, schemas.TABLES["export_files"])
-    else:
-        _load_overlooked_files(warehouse, landing.folder)
-        delivered = landing.read(spark, text_files.WHOLE_FILE, "binaryFile")
-        arriving = delivered.select(text_files.path_below(spark, landing.folder, F.col("path")))
-
-    def store(files: DataFrame, batch_id: int) -> None:
-        seen = warehouse.read_matching("landed_files", files.select("file_path").distinct(), or_empty=True)
-        new = files.join(seen, "file_path", "left_anti")
-        if packed:
-            # Spark takes each delivery once, but two deliveries may hold the same path.
-            new = first_rows(new, ["file_path"], ["landed_at"])
-        else:
-            new = text_files.with_texts(new, landing.folder, history.is_history_file)
-        parsed = materialize(history.parse_files(new))
-        warehouse.append("landed_plays", history.clean_plays(parsed), ("stream", batch_id))
-        warehouse.append("landed_files", parsed.drop("records"), ("stream", batch_id))
-
-    landing.run(warehouse, "clean_history", arriving, store)
+    (_watch_packed_files if packed else _watch_loose_files)(warehouse, landing)
     return warehouse.read_or_empty("landed_plays")
