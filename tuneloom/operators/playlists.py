@@ -63,6 +63,18 @@ def additions(queued: DataFrame, published: DataFrame) -> DataFrame:
     return new.select(*queued.columns, track_uri("song_id").alias("track_uri"))
 
 
+def unsent_songs(queues: DataFrame, published: DataFrame) -> DataFrame:
+    """Each playlist that has additions, with their ``song_ids`` in queue order and its number of ``earlier_songs``.
+
+    ``published`` holds a playlist's song once. A list is never longer than the queue, which is one row itself.
+    """
+    new = additions(entries(queues, ["playlist_id"]), published)
+    in_order = F.sort_array(F.collect_list(F.struct("queue_position", "song_id")))["song_id"]
+    earlier = published.groupBy("playlist_id").agg(F.count("*").alias("earlier_songs"))
+    lists = new.groupBy("playlist_id").agg(in_order.alias("song_ids"))
+    return lists.join(earlier, "playlist_id", "left").fillna({"earlier_songs": 0})
+
+
 def new_queues(playlists: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each recommended playlist's few ``song_ids`` in ascending order, also as ``song_ids_json``."""
     queues = playlists.groupBy(*keys).agg(F.array_sort(F.collect_set("song_id")).alias("song_ids"))
