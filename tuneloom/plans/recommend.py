@@ -34,6 +34,24 @@ def _candidates(group_pools: DataFrame, features: DataFrame, keys: Sequence[str]
     return pools.discovery_candidates(group_pools, features.join(group_pools, "artist_id", "left_semi"), keys, seed)
 
 
+def draw_playlist(
+    features: DataFrame,
+    listeners: Sequence[str],
+    time_of_day: str = DEFAULT_TIME_OF_DAY,
+    genre: str | None = DEFAULT_GENRE,
+    discovery: bool = True,
+    underground: bool = False,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The rows of a stored feature table that make up the group's playlist."""
+    pool = _genre_pools(pools.eligible_in_genre(features, genre), listeners, time_of_day, underground)
+    pool = materialize(pool).withColumn("discovery", F.lit(discovery))
+    candidates = _candidates(pool.where("discovery"), features, _GENRE, seed)
+    drawn = pools.draw_playlists(pool, candidates, _GENRE, seed)
+    # The draw holds at most PLAYLIST_SIZE rows.
+    return features.join(F.broadcast(drawn), "song_id", "left_semi")
+
+
 def genre_score_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, listeners: Sequence[str] = DEFAULT_GROUP
 ) -> DataFrame:
@@ -142,12 +160,8 @@ def recommend_playlist(
     pools.check_time_of_day(time_of_day)
     warehouse = Warehouse(spark, data_dir, output_dir)
     features = stored_features(warehouse, listeners)
-    pool = _genre_pools(pools.eligible_in_genre(features, genre), listeners, time_of_day, underground)
-    pool = materialize(pool).withColumn("discovery", F.lit(discovery))
-    candidates = _candidates(pool.where("discovery"), features, _GENRE, seed)
-    drawn = pools.draw_playlists(pool, candidates, _GENRE, seed)
-    # The draw holds at most PLAYLIST_SIZE rows.
-    return warehouse.replace("recommendations", features.join(F.broadcast(drawn), "song_id", "left_semi"))
+    playlist = draw_playlist(features, listeners, time_of_day, genre, discovery, underground, seed)
+    return warehouse.replace("recommendations", playlist)
 
 
 def export_playlist_json(
