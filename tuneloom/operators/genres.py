@@ -71,22 +71,25 @@ def keyword_scorer(tags: DataFrame, genres: DataFrame) -> DataFrame:
     return matches.groupBy("main_genre").agg(best).select("main_genre", "best.genre_id", "best.genre_name")
 
 
-def _label_names(genres: DataFrame) -> list[str]:
+def _label_names(genres: DataFrame, max_labels: int) -> list[str]:
     """The distinct genre names in id order. Every task needs them all, so there must not be too many."""
-    rows = genres.select("genre_id", "genre_name").orderBy("genre_id").take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"A model can tell at most {MAX_LABELS} genres apart.")
+    rows = genres.select("genre_id", "genre_name").orderBy("genre_id").take(max_labels + 1)
+    if len(rows) > max_labels:
+        raise ValueError(f"There are more genres than max_labels, which is {max_labels}.")
     return list(dict.fromkeys(row.genre_name for row in rows))
 
 
-def model_scorer(load_model: Callable[[], TagModel], batch_size: int = TAGS_PER_BATCH) -> Scorer:
+def model_scorer(
+    load_model: Callable[[], TagModel], batch_size: int = TAGS_PER_BATCH, max_labels: int = MAX_LABELS
+) -> Scorer:
     """Make a scorer of a Python model, which each task loads once and asks about batches of tags.
 
     A batch on which the model raises is asked again tag by tag, so an error costs only the tag that causes it.
+    Every task is sent all genre names, and more than ``max_labels`` of them raise ``ValueError``.
     """
 
     def score(tags: DataFrame, genres: DataFrame) -> DataFrame:
-        labels = _label_names(genres)
+        labels = _label_names(genres, max_labels)
         columns = ["main_genre", "genre_name", "error_message"]
 
         def ask(model: TagModel, batch: list[str]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +126,7 @@ def ascii_keyword_scorer(tags: DataFrame, genres: DataFrame) -> DataFrame:
                 raise ValueError(f"cannot encode {character}")
         return [None] * len(batch)
 
-    encoded = model_scorer(lambda: encode)(tags, genres)
+    encoded = model_scorer(lambda: encode)(tags, genres.limit(0))
     scored = keyword_scorer(encoded.where("error_message IS NULL").select("main_genre"), genres)
     return scored.unionByName(encoded.where("error_message IS NOT NULL"), allowMissingColumns=True)
 
