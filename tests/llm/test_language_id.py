@@ -1,4 +1,6 @@
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +114,32 @@ def test_without_labels_everything_is_undetermined(spark):
     fitted = language_id.fit_language_model(empty)
     assert language_id.identify_languages(empty, fitted).count() == 0
     assert language_id.identify_languages(documents_of(spark, ["word"]), fitted).first()[1:] == ("und", 0.0, True)
+
+
+def test_languages_of_only_very_long_texts_or_of_a_huge_alphabet_are_kept_beside_the_others(spark, sample_documents):
+    letters = [chr(0x4E00 + shift) for shift in range(3_000)]
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in sample_documents]
+    rows += [(-n, prose(n, 300, letters), "wide" if n <= 20 else None) for n in range(1, 61)]
+    rows += [(-n, text_in("cc", n, 100_000), "long" if n < 103 else None) for n in range(100, 105)]
+    documents = frame(spark, rows, LABELLED)
+    found = language_id.identify_languages(documents.where("doc_id < 0"), language_id.fit_language_model(documents))
+    assert Counter(row.lang_pred for row in found.collect() if not row.rejected) == {"wide": 60, "long": 5}
+
+
+def test_logits_are_those_of_plainly_averaging_the_embeddings(model):
+    def bucket(subword):
+        hashed = 1
+        for character in subword:
+            hashed = (hashed + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            hashed ^= hashed >> 29
+        return (hashed >> 64 - language_id.BUCKET_BITS) + 1
+
+    words = ["\0kalo\0", "\0ein\0", "\0да\0"]
+    subwords = [word[at : at + size] for word in words for size in range(1, 5) for at in range(len(word) - size + 1)]
+    mean = np.mean([model.embeddings[bucket(subword)] for subword in subwords if subword != "\0"], axis=0)
+    assert model.evidence(pa.array(["Kalo, ein 1 да"])).logits[0] == pytest.approx(mean @ model.weights, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    [name], [score] = replace(model, weights=0 * model.weights).predict(pa.array([text_in("cc", 1)]))
+    assert (name, score) == ("aa", pytest.approx(1 / 3, abs=0.01))

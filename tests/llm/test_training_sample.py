@@ -37,3 +37,9 @@ def test_incomplete_rows_take_no_part_and_repeats_count_once(spark):
 def test_more_labels_than_rows_are_refused(spark):
     with pytest.raises(ValueError, match="every label"):
         sample_of(frame(spark, [(n, "x", str(n)) for n in range(4)], SCHEMA), max_rows=3)
+
+
+def test_a_label_with_only_long_texts_gets_those_that_fit_or_else_its_shortest(spark):
+    rows = frame(spark, [(0, "x" * 900, "long"), (1, "y" * 700, "long"), (2, "z" * 400, "a"), (3, "tiny", "a")], SCHEMA)
+    lengths = [sorted(len(row["text"]) for row in sample_of(rows, max_bytes=bound)) for bound in [100, 3000]]
+    assert lengths == [[4, 700], [4, 400, 700, 900]]

@@ -4,11 +4,12 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 on a bounded sample and then applied to every whole text in one pass without a shuffle.
 
 A softmax only says which learned language is the nearest. Whether a text is in any of them is judged by how
-many of its longest subwords the sample had, against what held-back texts reach.
+many of its longest subwords the sample had, against what held-back texts of that language reach.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ SNIPPETS_PER_STEP = 32
 CALIBRATE_ON_EVERY = 5
 # The odds that a text is in a learned language, before it is read.
 LEARNED_ODDS = 100
+# A language whose own texts are less familiar than this beyond chance, as in a huge alphabet, sets no line.
+MIN_FAMILIAR_MARGIN = 0.05
 
 _CHARACTERS_AT_ONCE = 1 << 15
 
@@ -98,14 +101,14 @@ class LanguageModel:
     bias and unseen subwords have zero embeddings, so text in an unknown script favours no language.
 
     ``familiar`` marks the buckets of the sample's longest subwords. A text looks foreign as far as its share of
-    those falls below ``min_familiar``.
+    those falls below the ``min_familiar`` of its likeliest language.
     """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
     familiar: np.ndarray
-    min_familiar: float = 0.0
+    min_familiar: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 1.0
 
@@ -127,7 +130,8 @@ class LanguageModel:
     def learned_probability(self, evidence: Evidence) -> np.ndarray:
         """That the text is in a learned language: the odds move by its standard errors above ``min_familiar``."""
         standard_error = np.sqrt(np.maximum(evidence.longest, 1)) / 2
-        surplus = (evidence.familiar - self.min_familiar * evidence.longest) / standard_error
+        expected = self.min_familiar[evidence.logits.argmax(axis=1)] * evidence.longest
+        surplus = (evidence.familiar - expected) / standard_error
         return 0.5 + 0.5 * np.tanh((np.log(LEARNED_ODDS) + surplus) / 2)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,8 +190,13 @@ def _snippets(texts: list[str], labels: np.ndarray, random: np.random.Generator)
 def _descend(
     model: LanguageModel, snippets: pa.Array, labels: np.ndarray, rates: np.ndarray, random: np.random.Generator
 ) -> None:
-    """Stochastic gradient descent on the cross entropy, in place, with one mini-batch for each rate."""
-    order = np.resize(random.permutation(len(labels)), (len(rates), SNIPPETS_PER_STEP))
+    """Stochastic gradient descent on the cross entropy, in place, with one mini-batch for each rate.
+
+    A language is drawn by the root of its size. So one with little text and many letters is learned too, while a
+    stray label does not rival the language that its few texts are really in.
+    """
+    chances = np.bincount(labels)[labels] ** -0.5
+    order = random.choice(len(labels), (len(rates), SNIPPETS_PER_STEP), p=chances / chances.sum())
     for batch, rate in zip(order, rates):
         letters, lengths = _letters(snippets.take(batch))
         buckets = _subwords(letters)
@@ -216,11 +225,12 @@ def _calibrate(model: LanguageModel, snippets: pa.Array, labels: np.ndarray) ->
     return min((replace(model, sharpness=scale, half_evidence=half) for scale, half in grid), key=brier_score)
 
 
-def _with_min_familiar(model: LanguageModel, held_back: pa.Array) -> LanguageModel:
-    """Draw the line halfway between the familiar share of unseen texts and that which collisions alone give."""
-    evidence = model.evidence(held_back)
-    share = evidence.familiar.sum() / max(evidence.longest.sum(), 1)
-    halfway = (share + min(model.familiar.mean(), share)) / 2
+def _with_min_familiar(model: LanguageModel, held_back: pa.Array, labels: np.ndarray) -> LanguageModel:
+    """Draw each language's line halfway between the familiar share of its unseen texts and what collisions give."""
+    evidence, chance = model.evidence(held_back), model.familiar.mean()
+    by_language = partial(np.bincount, labels, minlength=len(model.languages))
+    margins = by_language(evidence.familiar) / np.maximum(by_language(evidence.longest), 1) - chance
+    halfway = np.where(margins < MIN_FAMILIAR_MARGIN, 0, chance + margins / 2)
     return replace(model, familiar=model.familiar | _longest_subwords(held_back), min_familiar=halfway)
 
 
@@ -239,8 +249,9 @@ def fit_language_model(
     """Learn the languages of a sample of at most ``max_rows`` labelled texts and ``max_bytes`` bytes.
 
     Every fifth sampled text of a language is held back for calibration; with fewer than five of each, the
-    training texts serve, and no text looks foreign. Rows without an id, a text or a language are ignored.
-    Without any others, the model knows no language and calls everything ``und``.
+    training texts serve. No text looks foreign to a language with fewer than five. Every language gets at least
+    one text, however long. Rows without an id, a text or a language are ignored. Without any others, the model
+    knows no language and calls everything ``und``.
     """
     labelled = documents.select(id_column, F.col(language_column).cast("string"))
     sample = training_sample(documents.select(id_column, text_column), labelled, max_rows, max_bytes, seed)
@@ -252,7 +263,8 @@ def fit_language_model(
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 + (1 << BUCKET_BITS), DIMENSIONS), np.float32)
     weights = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages))).astype(np.float32)
-    model = LanguageModel(tuple(languages.tolist()), embeddings, weights, _longest_subwords(texts.filter(~held_back)))
+    familiar = _longest_subwords(texts.filter(~held_back))
+    model = LanguageModel(tuple(languages.tolist()), embeddings, weights, familiar, np.zeros(len(languages)))
     if not model.languages:
         return model
 
@@ -262,7 +274,7 @@ def fit_language_model(
     _descend(model, *snippets_of(~held_back), np.linspace(learning_rate, 0, steps, endpoint=False), random)
     if not held_back.any():
         return _calibrate(model, *snippets_of(~held_back))
-    return _with_min_familiar(_calibrate(model, *snippets_of(held_back)), texts.filter(held_back))
+    return _with_min_familiar(_calibrate(model, *snippets_of(held_back)), texts.filter(held_back), labels[held_back])
 
 
 def language_of(text: Column | str, model: LanguageModel, min_score: float = MIN_SCORE) -> Column:

@@ -1,7 +1,7 @@
 """Bounded, repeatable samples of labelled texts for fitting classifiers."""
 
-from collections.abc import Iterable
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tuneloom.runtime import materialize
 
-MIN_TEXTS = 16
+# A text that would fill more than this much of its label's bytes waits until the shorter ones have had their turn.
+LONG_TEXT_SHARE = 1 / 16
 
 
 def _fair_share(counts: Iterable[int], total: int) -> float:
@@ -40,22 +41,37 @@ def _draw(labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     )
 
 
+def _within_bytes(labels: list, sizes: list[int], max_bytes: int) -> Iterator[int]:
+    """The numbers of the texts that fit their label's share of the bytes, or else of the label's shortest."""
+    by_label = defaultdict(list)
+    for number, label in enumerate(labels):
+        by_label[label].append(number)
+    share = _fair_share((sum(sizes[number] for number in own) for own in by_label.values()), max_bytes)
+    for own in by_label.values():
+        used = 0
+        for number in sorted(own, key=lambda number: max(sizes[number], share * LONG_TEXT_SHARE)):
+            if not used or used + sizes[number] <= share:
+                used += sizes[number]
+                yield number
+
+
 def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
     """At most ``max_rows`` whole texts of ``max_bytes`` in all, from ``(id, text)`` and ``(id, label)`` tables.
 
-    Labels get equal shares as far as they have rows, so a rare one is still learned. Ids are drawn before any
-    text is read, so the corpus is scanned once and not shuffled. Rows without an id, a label or a text take no
-    part, nor does a text so long that the bytes would not hold ``MIN_TEXTS`` of its size. Repeated rows count once.
+    Labels get equal shares of the rows and of the bytes as far as they need them, so a rare one is still learned.
+    A label whose texts all exceed its share gets the shortest even so. Ids are drawn before any text is read, so
+    the corpus is scanned once and not shuffled. Rows without an id, a label or a text take no part. Repeated rows
+    count once.
 
     The result has ``text``, ``label`` and ``label_rows``, the number of rows with that label in the whole input.
     Neither its rows nor their shuffled order depend on how the input is partitioned.
     """
-    chosen = _draw(labels.toDF("id", "label").dropna(), max_rows, seed)
-    usable = texts.toDF("id", "text").where(F.octet_length("text").between(1, max_bytes // MIN_TEXTS))
-    drawn = materialize(usable.join(F.broadcast(chosen), "id").withColumn("text", F.make_valid_utf8("text")).distinct())
-    sizes = drawn.select("draw", F.octet_length("text").alias("bytes")).orderBy("draw").take(max_rows + 1)
-    for rows, (row, used) in enumerate(zip(sizes, accumulate(row.bytes for row in sizes)), start=1):
-        if rows > max_rows or used > max_bytes:
-            drawn = drawn.where(F.col("draw") < row.draw)
-            break
-    return drawn.toArrow().sort_by([(name, "ascending") for name in ["draw", "label", "text"]])
+    chosen, order = _draw(labels.toDF("id", "label").dropna(), max_rows, seed), ["draw", "label", "digest"]
+    usable = texts.toDF("id", "text").where(F.octet_length("text") > 0).join(F.broadcast(chosen), "id")
+    readable = usable.withColumn("text", F.make_valid_utf8("text"))
+    drawn = materialize(readable.distinct().withColumn("digest", F.xxhash64("text")))
+    sizes = drawn.select(*order, F.octet_length("text").alias("bytes")).orderBy(*order).limit(max_rows).toArrow()
+    kept = pa.array(_within_bytes(sizes["label"].to_pylist(), sizes["bytes"].to_pylist(), max_bytes), pa.int64())
+    listed = texts.sparkSession.createDataFrame(sizes.select(order).take(kept), drawn.select(*order).schema)
+    sample = drawn.join(F.broadcast(listed), order, "left_semi").toArrow()
+    return sample.sort_by([(name, "ascending") for name in order])
