@@ -1,9 +1,12 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, frame, plan_of, prose
-from tuneloom.llm import jobs, toxicity
+from tuneloom.llm import jobs, ragged, toxicity
 
 GRADES = "doc_id long, grade int"
 # Made-up words that stand for insults of each grade.
@@ -36,6 +39,29 @@ def test_expected_severity_follows_the_cumulative_link(spark, model):
     assert row.expected_severity == pytest.approx(chances[0] @ [0, 1, 2, 3], abs=1e-6)
 
 
+def test_severities_are_those_of_plainly_scoring_every_passage(model, monkeypatch):
+    monkeypatch.setattr(toxicity, "PASSAGE_STEP", 20)
+    weights = dict(zip(model.features, model.weights))
+
+    def score(passage):
+        words = ragged.Words.of(pa.array([" ".join(passage)]))
+        counts = Counter([*words.hashes(), *~words.hashes(toxicity.STEM_BYTES)])
+        return sum(weights.get(feature, 0) * math.log1p(count) for feature, count in counts.items())
+
+    def expected_severity(words):
+        worst = max(score(words[start : start + 40]) for start in range(0, len(words) + 1, 20))
+        return sum(1 / (1 + math.exp(threshold - worst)) for threshold in model.thresholds)
+
+    texts = ["", "blatz blatz", *(" ".join(graded_text(n * step) for n in range(1, 7)) for step in [1, 2, 4])]
+    found = model.probabilities(pa.array(texts)) @ model.grades
+    assert found == pytest.approx([expected_severity(text.split()) for text in texts])
+
+
+def test_a_tie_between_grades_goes_to_the_lower(spark):
+    undecided = toxicity.SeverityModel(np.array([0, 1]), np.zeros(1), np.empty(0, np.uint64), np.empty(0))
+    assert toxicity.score_toxicity(documents_of(spark, ["word"]), undecided).first()[1:] == (0.5, 0, 0.5, False)
+
+
 def test_slopes_are_those_of_the_likelihood():
     scores, thresholds, levels = np.array([0.3, -1.0, 2.0]), np.array([-0.5, 1.5]), np.array([0, 1, 2])
 
@@ -85,6 +111,12 @@ def test_sample_documents_are_caught_on_held_out_labels(spark, tables_dir):
     assert np.mean([row.toxic for row in scored if row.label]) >= 0.8
     assert np.mean([row.toxic for row in scored if not row.label]) <= 0.01
 
+    texts = dict(documents.join(held_out, "doc_id").select("doc_id", "text").collect())
+    clean = [texts[row.doc_id] for row in sorted(scored) if not row.label and not row.toxic][:500]
+    abusive = next(texts[row.doc_id] for row in sorted(scored) if row.label and row.toxic)
+    joined = documents_of(spark, [" ".join(clean), " ".join([*clean[:250], abusive, *clean[250:]])])
+    assert [row.toxic for row in sorted(toxicity.score_toxicity(joined, fitted).collect())] == [False, True]
+
 
 def test_the_job_grades_every_document(spark, sample_dir, sample_documents):
     assert set(by_id(jobs.toxicity_severity(spark, sample_dir))) == {row["doc_id"] for row in sample_documents}

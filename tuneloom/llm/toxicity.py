@@ -5,8 +5,9 @@ for Ordinal Data", 1980):  P(grade > k) = sigmoid(weights . features - threshold
 
 The features are a text's words and word stems, each valued log(1 + occurrences). Values are not divided by
 the text's length and no weight is negative, so abuse cannot hide in a long document. An L1 penalty leaves
-most weights at zero, so harmless words do not add up in one either. The model is fitted on a bounded
-sample and then applied to every whole text in one pass without a shuffle.
+most weights at zero, but the rest would add up over enough harmless words. So all overlapping passages of a
+text are scored, and it is as severe as the worst. The model is fitted on a bounded sample and then applied
+to every whole text in one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from tuneloom.llm import ragged
 from tuneloom.llm.training_sample import training_sample
 
 STEM_BYTES = 5
+# A passage begins every so many words, and is twice as long.
+PASSAGE_STEP = 256
 
 
 class SparseRows(NamedTuple):
@@ -46,7 +49,7 @@ class SparseRows(NamedTuple):
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slice by slice, the row number and the hash of every word and stem."""
+    """Slice by slice, the row number and the hash of every word in order, and then of every stem."""
     first_row = 0
     for part in ragged.text_slices(texts):
         # Punctuation beyond ASCII, such as curly quotes, must not stick to a word.
@@ -66,6 +69,20 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(*map(np.concatenate, zip(*parts)), (len(texts), len(features)))
 
 
+def _worst_passage_scores(texts: pa.Array, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text, the highest sum of weighted feature values that any of its passages has."""
+    scores = np.zeros(len(texts))
+    for rows, hashes in _occurrences(texts):
+        known, word_rows = np.flatnonzero(pc.is_in(pa.array(hashes), pa.array(features))), rows[: len(rows) // 2]
+        steps = (known % len(word_rows) - np.searchsorted(word_rows, rows[known])) // PASSAGE_STEP
+        # A word lies in the passage that its step ends and in the one that it begins.
+        passages, numbers = np.unique((rows[known] << 32 | steps) + [[0], [1]], return_inverse=True)
+        cells, counts = np.unique(numbers << 32 | np.searchsorted(features, hashes[known]), return_counts=True)
+        sums = np.bincount(cells >> 32, np.log1p(counts) * weights[cells.astype(np.int32)])
+        np.maximum.at(scores, passages >> 32, sums)
+    return scores
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
@@ -81,7 +98,7 @@ class SeverityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of each grade (columns) for each text (rows)."""
-        scores = _feature_matrix(texts, self.features).times(self.weights)
+        scores = _worst_passage_scores(texts, self.features, self.weights)
         return np.diff(_sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
@@ -186,7 +203,8 @@ def fit_severity_model(
 def severity_of(text: Column | str, model: SeverityModel) -> Column:
     """A struct of ``expected_severity``, the median ``grade``, and ``toxic_probability`` of a grade above 0.
 
-    A null text counts as empty, and gets the lowest severity that the model gives.
+    A null text counts as empty, and gets the lowest severity that the model gives. A very long one is judged by its
+    worst passage. A median that falls exactly between two grades is the lower.
     """
     names = ["expected_severity", "grade", "toxic_probability"]
 
