@@ -1,10 +1,13 @@
 """All numbers, addresses and keys here are made up for the tests."""
 
+import hashlib
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import IPv6Address
+from itertools import product
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_native, documents_of, frame, prose
@@ -41,6 +44,13 @@ EXAMPLES = {
     "29/02/1984": "date",
     "February 29, 1984": "date",
     "29 February 1984": "date",
+    "15-03-1984": "date",
+    "202 555 0143": "phone",
+    "+49 30 901820": "phone",
+    "+44 (0)20 7946 5958": "phone",
+    "123 45 6789": "ssn",
+    "4111\xa01111\xa01111\xa01111": "card",
+    "2024@example.org": "email",
 }
 LOOK_ALIKES = [
     "4111111111111112",
@@ -138,6 +148,44 @@ def test_different_dates_stay_different_and_in_range(spark):
     assert all(1900 <= day.year <= 2099 for day in new_days)
 
 
+def test_a_plain_feistel_network_agrees(spark):
+    def spark_hash(pad, place):
+        return xxhash.xxh64_intdigest(place.to_bytes(4, "little"), xxhash.xxh64_intdigest(pad.encode(), 42))
+
+    state, radices = [3, 1, 4, 1, 5], [10, 26, 7, 2, 9999]
+    permuted = pseudonyms.Cipher(KEY).permute(F.lit(state), F.lit(radices), F.lit("tweak"))
+    for number in range(1, 11):
+        fields = [hashlib.sha256(KEY.encode()).hexdigest(), "tweak", len(state), number, *state[1 - number % 2 :: 2]]
+        pad = hashlib.sha256("|".join(map(str, fields)).encode()).hexdigest()
+        for place in range(number % 2, len(state), 2):
+            state[place] = (state[place] + (spark_hash(pad, place) >> 2)) % radices[place]
+    assert spark.range(1).select(permuted).first()[0] == state
+
+
+def test_all_days_are_permuted_one_to_one_also_where_the_day_could_be_the_month(spark):
+    days = spark.range(73_049).select(F.expr("date_format(DATE '1900-01-01' + int(id), 'dd/MM/yyyy') AS text"))
+    permuted = pseudonyms.pseudonymize(days, KEY, kinds=["date"])
+    old, new = (table.toArrow()["text"].to_pylist() for table in [days, permuted])
+    assert sorted(new) == sorted(old) and sum(map(str.__eq__, old, new)) < 12
+
+
+def test_any_two_values_side_by_side_get_the_pseudonyms_that_they_get_alone(spark):
+    values = [*EXAMPLES, "2001:db8::1"]
+    alone = dict(zip(values, (result.text for result in rewritten(spark, values))))
+    pairs = list(product(values, repeat=2))
+    together = zip(pairs, rewritten(spark, map(" ".join, pairs)))
+    assert [pair for pair, result in together if result.text != " ".join(map(alone.get, pair))] == []
+
+
+def test_mailboxes_in_other_scripts_change_within_their_script_and_stay_linked_across_case(spark):
+    mailboxes = ["иван.петров", "Иван.ПЕТРОВ", "山田太郎", "Łukasz.żółć7"]
+    results = rewritten(spark, [f"{mailbox}@example.org" for mailbox in mailboxes])
+    small, mixed, han, polish = (result.text.removesuffix("@example.org") for result in results)
+    assert re.fullmatch("[а-я]{4}[.][а-я]{6}", small) and mixed == small[:5].title() + small[5:].upper()
+    assert re.fullmatch("[一-龥]{4}", han) and polish[:6].istitle() and polish[7:11] != "żółć"
+    assert not {small, han} & set(mailboxes)
+
+
 def test_look_alikes_and_odd_texts_stay_as_they_are(spark):
     texts = LOOK_ALIKES + ODD_TEXTS + ["7" * 300_000, "a" * 300_000 + "@", "1." * 100_000]
     assert rewritten(spark, texts) == [(text, []) for text in texts]
@@ -167,6 +215,7 @@ def test_words_and_numbers_beside_a_value_do_not_hide_it(spark, pseudonym):
         ("{} EUR 20", [iban]),
         ("{} {}", [iban, card]),
         ("{} {}", ["+1 202 555 0143", "1984-02-29"]),
+        ("{} 24 hours", ["+44 20 7946 0958"]),
         ("0007 " * 50_000 + "{}", [card]),
     ]
     results = rewritten(spark, [template.format(*values) for template, values in cases])

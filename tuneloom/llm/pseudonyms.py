@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tuneloom.llm.expressions import interleave, let, total
 
 FEISTEL_PASSES = 10
+# A walk ends with a chance of over a third at each step.
+MAX_WALK = 100
 
 MONTHS = "January February March April May June July August September October November December".split()
 FIRST_DAY = "1900-01-01"
@@ -26,6 +28,21 @@ FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
 # Country calling codes have three digits, except for these of one and two.
 COUNTRY_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# The calling codes of the countries whose numbers have so many further digits, or up to two fewer.
+NATIONAL_DIGITS = {
+    8: "45 47 65 852",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 351 353 380 420 421 966 971 972",
+    10: "7 20 30 44 52 57 63 64 81 82 84 90 91 92 98 234",
+    11: "54 55 86",
+}
+# The code points of small or caseless letters: accented Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic,
+# Devanagari, Thai, Hiragana, Katakana, Han and Hangul.
+ALPHABETS = [
+    *(range(0xE0, 0xF7), range(0xF8, 0xFF), range(0x101, 0x130, 2), range(0x13A, 0x149, 2), range(0x14B, 0x178, 2)),
+    *(range(0x17A, 0x17F, 2), range(0x3B1, 0x3C2), range(0x3C3, 0x3CA), range(0x430, 0x450), range(0x450, 0x460)),
+    *(range(0x561, 0x587), range(0x5D0, 0x5EB), range(0x621, 0x63B), range(0x641, 0x64B), range(0x905, 0x93A)),
+    *(range(0xE01, 0xE2F), range(0x3041, 0x3097), range(0x30A1, 0x30FB), range(0x4E00, 0x9FA6), range(0xAC00, 0xD7A4)),
+]
 # The countries whose IBANs have each number of letters and digits.
 IBAN_COUNTRIES = {
     15: "NO",
@@ -130,6 +147,18 @@ def _cut_off_security_code(groups: Column) -> Column:
     return F.when(_passes_luhn(card), F.array(card, code)).otherwise(F.array(groups))
 
 
+def _cut_at_cards_before_short_group(groups: Column) -> Column:
+    """A row of four-digit groups and one of three, which may end a long card."""
+    last_five = F.right(groups, F.lit(23))
+    is_long_card = (F.size(_cut_off_security_code(last_five)) == 1) & _passes_luhn(last_five)
+
+    def cut(end: Column) -> Column:
+        before = F.length(groups) - F.length(end)
+        return F.concat(_cut_at_cards(F.left(groups, before - 1)), F.array(F.substring(groups, before, 1), end))
+
+    return let(F.when(is_long_card, last_five).otherwise(F.right(groups, F.lit(3))), cut)
+
+
 def _card(value: Column, cipher: Cipher) -> Column:
     """Keeps the first digit, which names the network, and passes the Luhn check again."""
 
@@ -168,19 +197,49 @@ def _phone(value: Column, cipher: Cipher) -> Column:
     return _respell(value, lambda digits: F.concat(code, cipher.scramble(F.substr(digits, F.length(code) + 1), tweak)))
 
 
+def _in_either_case(alphabet: range) -> str:
+    first, last = chr(alphabet[0]), chr(alphabet[-1])
+    return "".join(chr(code) + chr(code).upper() for code in alphabet) if first.islower() else f"{first}-{last}"
+
+
+def _scramble_alphabets(value: Column, cipher: Cipher, tweak: Column) -> Column:
+    """Permute the letters of the ``ALPHABETS``, each within its own. Case is kept but makes no difference."""
+    any_letter = f"[{''.join(map(_in_either_case, ALPHABETS))}]"
+    listed = ", ".join(f"({alphabet.start}, {alphabet.step}, {len(alphabet)})" for alphabet in ALPHABETS)
+    alphabets = F.expr(f"CAST(array({listed}) AS ARRAY<STRUCT<start INT, step INT, size INT>>)")
+
+    def locate(letter: Column) -> Column:
+        code = F.ascii(F.lower(letter))
+        own = F.element_at(F.filter(alphabets, lambda alphabet: alphabet["start"] <= code), -1)
+        return own.withField("code", code).withField("is_capital", code != F.ascii(letter))
+
+    def written(old: Column, digit: Column) -> Column:
+        letter = F.decode(F.unhex(F.lpad(F.hex(old["start"] + old["step"] * digit), 4, "0")), "UTF-16BE")
+        return F.when(old["is_capital"], F.upper(letter)).otherwise(letter)
+
+    def permuted(letters: Column) -> Column:
+        digits = F.transform(letters, lambda letter: (letter["code"] - letter["start"]) / letter["step"])
+        new = F.zip_with(letters, cipher.permute(digits, letters["size"], tweak), written)
+        return F.when(F.size(letters) > 0, interleave(F.split(value, any_letter), new)).otherwise(value)
+
+    return let(F.transform(F.regexp_extract_all(value, F.lit(any_letter), 0), locate), permuted)
+
+
 def _email(value: Column, cipher: Cipher) -> Column:
-    """Keeps the domain, and whatever is no ASCII letter or digit."""
+    """Keeps the domain, the punctuation, and letters that are neither ASCII nor of the ``ALPHABETS``."""
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     tweak = F.concat(F.lit("email"), F.lower(domain))
-    return F.concat(_respell(mailbox, lambda symbols: cipher.scramble(symbols, tweak)), F.lit("@"), domain)
+    in_ascii = F.coalesce(_respell(mailbox, lambda symbols: cipher.scramble(symbols, tweak)), mailbox)
+    return F.concat(let(in_ascii, lambda half_done: _scramble_alphabets(half_done, cipher, tweak)), F.lit("@"), domain)
 
 
 def _ssn(value: Column, cipher: Cipher) -> Column:
     """Stays among the numbers that can be issued: no part is zero, and the area is below 900 and not 666."""
-    area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
+    area, group, serial = (F.split(value, "[- ]")[part].cast("int") for part in range(3))
 
     def written(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
+        parts = new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1
+        return F.replace(F.format_string("%03d-%02d-%04d", *parts), F.lit("-"), F.substring(value, 4, 1))
 
     digits = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
     is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -241,6 +300,8 @@ _DATE_LAYOUTS = [
     _DateLayout(r"(\d\d)/(\d\d)/(\d{4})", "dmy", "dd/MM/yyyy"),
     _DateLayout(r"(\d\d?)/(\d\d?)/(\d{4})", "mdy", "M/d/yyyy"),
     _DateLayout(r"(\d\d?)/(\d\d?)/(\d{4})", "dmy", "d/M/yyyy"),
+    _DateLayout(r"(\d\d)-(\d\d)-(\d{4})", "mdy", "MM-dd-yyyy"),
+    _DateLayout(r"(\d\d)-(\d\d)-(\d{4})", "dmy", "dd-MM-yyyy"),
     _DateLayout(rf"({_MONTH_NAME}) (\d\d?), (\d{{4}})", "mdy", "MMMM d, yyyy"),
     _DateLayout(rf"(\d\d?) ({_MONTH_NAME}) (\d{{4}})", "dmy", "d MMMM yyyy"),
     _DateLayout(rf"({_SHORT_MONTH_NAME}) (\d\d?), (\d{{4}})", "mdy", "MMM d, yyyy"),
@@ -249,7 +310,11 @@ _DATE_LAYOUTS = [
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
-    """Permutes the days from 1900 to 2099. With slashes, the month comes first if it can."""
+    """Permutes the days from 1900 to 2099. With slashes or dashes, the month comes first if it can.
+
+    A day of the month that could be taken for a month must stay one, and any other must not become one, or two
+    dates could be written alike. So the permutation is applied until it gives a day of the same sort.
+    """
     first_day, (blocks, block_days) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
     month_names = F.lit(",".join(_SHORT_MONTHS))
 
@@ -259,13 +324,23 @@ def _date(value: Column, cipher: Cipher) -> Column:
         midnight = F.try_make_timestamp_ntz(year.try_cast("int"), month, day.try_cast("int"), *[F.lit(0)] * 3)
         return F.struct(F.lit(number).alias("layout"), F.datediff(midnight.cast("date"), first_day).alias("day"))
 
+    def permuted(day: Column) -> Column:
+        new = cipher.permute(F.array(F.floor(day / block_days), day % block_days), F.lit([*DAY_RADICES]), F.lit("date"))
+        return let(new, lambda digits: (digits[0] * block_days + digits[1]).cast("int"))
+
+    def could_be_month(day: Column) -> Column:
+        return F.dayofmonth(F.date_add(first_day, day)) <= len(MONTHS)
+
     def rewrite(reading: Column) -> Column:
-        def written(new: Column) -> Column:
-            day = F.date_add(first_day, (new[0] * block_days + new[1]).cast("int"))
-            return F.elt(reading["layout"] + 1, *(F.date_format(day, layout.written) for layout in _DATE_LAYOUTS))
+        def walk(day: Column, step: Column) -> Column:
+            has_arrived = (step > 0) & (could_be_month(day) == could_be_month(reading["day"]))
+            return F.when(has_arrived, day).otherwise(permuted(day))
+
+        def written(day: Column) -> Column:
+            spellings = (F.date_format(F.date_add(first_day, day), layout.written) for layout in _DATE_LAYOUTS)
+            return F.elt(reading["layout"] + 1, *spellings)
 
-        digits = F.array(F.floor(reading["day"] / block_days), reading["day"] % block_days)
-        return let(cipher.permute(digits, F.lit(list(DAY_RADICES)), F.lit("date")), written)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_WALK)), reading["day"], walk, written)
 
     readings = F.array(*(read(number, layout) for number, layout in enumerate(_DATE_LAYOUTS)))
     valid = F.filter(readings, lambda reading: reading["day"].between(0, blocks * block_days - 1))
@@ -280,7 +355,7 @@ class Format(NamedTuple):
 
 
 _START, _END = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?!\.\d)(?:(?![0-9A-Za-z])|(?=T\d\d:))"
-_NORTH_AMERICAN = r"(?:(?:\+1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]|\+1[ .-]?(?:\d{3}[ .-]?){2}|(?:\d{3}[.-]){2})\d{4}"
+_NORTH_AMERICAN = r"(?:(?:\+1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]|\+1[ .-]?(?:\d{3}[ .-]?){2}|(?:\d{3}[ .-]){2})\d{4}"
 # Where an IBAN has spaces, only its country's length parts it from a word or number that follows.
 _IBAN_BY_COUNTRY = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
@@ -296,21 +371,37 @@ _IPV6 = (
     r"(?i:(?:(?:[23][\da-f]|f[cd])[\da-f]{2}(?!::)|fe80)"
     r"(?:(?::[\da-f]{1,4}){7}|(?::[\da-f]{1,4}){0,5}:(?::[\da-f]{1,4}){1,6})(?!:[\da-f]))"
 )
-_FOUR_GROUPS = r"[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3})"
-# A card of 19 digits ends in a group of three, unless those digits begin another value.
-_SHORT_GROUP = r"[ -]\d{3}(?![-.@_%+]?[\p{L}\d])"
+_EMAIL = r"(?<!\p{L})[\p{L}\d][\p{L}\p{M}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+_SSN = r"\d{3}(?:-\d\d-| \d\d )\d{4}"
+_IPV4 = r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"
+_DATE = "|".join(dict.fromkeys(layout.pattern for layout in _DATE_LAYOUTS))
+_SPACES = r"   "
+_UNEVEN_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|[{_SPACES}-]\d{{6}}[{_SPACES}-]\d{{4,5}})"
+_FOUR_GROUPS = rf"[2-6]\d{{3}}(?:(?:[{_SPACES}]\d{{4}}){{3}}|(?:-\d{{4}}){{3}})"
+# A value that may or may not go on stops where another begins.
+_NO_OTHER = rf"(?!(?:{'|'.join([_EMAIL, _UNEVEN_CARD, _SSN, _IPV4, _IPV6, _NORTH_AMERICAN, _DATE])}){_END})"
+# A card of 19 digits ends in a group of three.
+_SHORT_GROUP = rf"[{_SPACES}-]{_NO_OTHER}\d{{3}}(?![-.@_%+]?[\p{{L}}\d])"
 # More groups than one card has, as when a year or another card stands beside it.
-_DIGIT_GROUPS = r"\d{4}(?:(?: \d{4}){4,}(?![/-]\d)|(?:-\d{4}){4,})"
+_DIGIT_GROUPS = (
+    rf"\d{{4}}(?:(?:[{_SPACES}]\d{{4}}){{3,}}[{_SPACES}]{_NO_OTHER}\d{{4}}(?![/-]\d)|(?:-\d{{4}}){{4,}})"
+)
+_DIALLED, _MAYBE_DIALLED = r"(?:[ .-]?\(?\d\)?)", rf"(?:(?:[.-]| {_NO_OTHER}(?!{_FOUR_GROUPS}))?\(?\d\)?)"
+_INTERNATIONAL = "|".join(
+    rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?{_DIALLED}{{{digits - 2}}}{_MAYBE_DIALLED}{{0,2}}"
+    for digits, codes in NATIONAL_DIGITS.items()
+)
+_PHONE = rf"{_NORTH_AMERICAN}|\+(?:{_INTERNATIONAL}|[1-9]{_DIALLED}{{7}}{_MAYBE_DIALLED}{{0,7}})(?<=\d)"
 
 FORMATS = {
-    "email": Format(r"(?<!\p{L})[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
+    "email": Format(_EMAIL, _email),
     "iban": Format(_IBAN, _iban),
-    "card": Format(rf"[2-6]\d{{3}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}})|{_FOUR_GROUPS}(?:{_SHORT_GROUP})?", _card),
-    "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
-    "ipv4": Format(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
+    "card": Format(rf"{_UNEVEN_CARD}|{_FOUR_GROUPS}(?:{_SHORT_GROUP})?", _card),
+    "ssn": Format(_SSN, _ssn),
+    "ipv4": Format(_IPV4, _ipv4),
     "ipv6": Format(_IPV6, _ipv6),
-    "phone": Format(rf"{_NORTH_AMERICAN}|\+[1-9](?:[ .-]?\(?\d\)?){{6,13}}\d", _phone),
-    "date": Format("|".join(dict.fromkeys(layout.pattern for layout in _DATE_LAYOUTS)), _date),
+    "phone": Format(_PHONE, _phone),
+    "date": Format(_DATE, _date),
 }
 
 
@@ -319,20 +410,22 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS))
 
     Everything else stays as it is, including look-alikes that fail validation. A null text stays null and has
     no pseudonyms. Like any permutation, this one maps a value to itself about once per format. Of two valid
-    values that overlap, the left one is replaced. Phone numbers outside North America have no fixed length, so
-    one takes in the digits that follow it, up to 15 in all. Of 19 digits in groups, the first 16 count as the
-    card whenever they are a valid one.
+    values that overlap, the left one is replaced. A phone number takes in the digits that follow it, up to its
+    country's length or else 15 in all, unless they begin another value. Of 19 digits in groups, the first 16
+    count as the card whenever they are a valid one.
     """
     if not kinds or not set(kinds) <= set(FORMATS):
         raise ValueError(f"Choose kinds among {list(FORMATS)}, got {list(kinds)}.")
     cipher = Cipher(key)
     formats = {kind: form for kind, form in FORMATS.items() if kind in kinds}
-    shapes = [_DIGIT_GROUPS] * ("card" in formats) + [form.pattern for form in formats.values()]
+    rows_of_groups = [f"{_DIGIT_GROUPS}(?:{_SHORT_GROUP})?"] * ("card" in formats)
+    shapes = rows_of_groups + [form.pattern for form in formats.values()]
     candidate = f"{_START}(?:{'|'.join(shapes)}){_END}"
 
     def pieces(match: Column) -> Column:
         return (
             F.when(match.rlike(f"^{_DIGIT_GROUPS}$"), _cut_at_cards(match))
+            .when(match.rlike(f"^{_DIGIT_GROUPS}{_SHORT_GROUP}$"), _cut_at_cards_before_short_group(match))
             .when(match.rlike(f"^{_FOUR_GROUPS}{_SHORT_GROUP}$"), _cut_off_security_code(match))
             .otherwise(F.array(match))
         )
