@@ -2,43 +2,60 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given, including any extra ones, and an empty table gives an empty result.
+Every stage reads whole texts, however long.
 
     spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.tuneloom.pseudonyms.secret=KEY \\
         corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.llm import decontamination, jobs, language_id, pseudonyms, simhash
-from tuneloom.runtime import build_session, materialize
+from tuneloom.runtime import build_session, scratch_path, short_lived_scratch
+from tuneloom.sources.folders import new_folder_for_block
+
+log = logging.getLogger("tuneloom.corpus_pipeline")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the documents that the model rejects.
 
-    Null texts and texts without a letter go. A null ``lang`` is no reason to go, unless no row has one.
+    Null texts and texts without a letter go, and repeated rows share their fate. Every language is learned, even if
+    all its texts are very long. A null ``lang`` is no reason to go, but documents none of which has both a text
+    and a language raise ``ValueError``, since all would be dropped.
     """
-    return language_id.drop_rejected(docs, language_id.fit_language_model(docs))
+    model = language_id.fit_language_model(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("No document has both a text and a language to learn from.")
+    return language_id.drop_rejected(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of fingerprints linked by at most three bits: that with the smallest id."""
+    """Keep one row of each group of fingerprints linked by at most three bits: that with the smallest id.
+
+    Repeated rows collapse into one, and so do all null and empty texts together. All shingles of a very long text vote.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay, and repeated rows share their fate.
+    Null and empty texts stay, and repeated rows share their fate. A passage is found anywhere in a very long text.
     """
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every row. A null text stays null, and ``n_chars`` follows any change in length."""
+    """Replace personal data in every row, repeated or not, to the end of a very long text.
+
+    A null text stays null, and ``n_chars`` follows any change in length.
+    """
     key, length = jobs.pseudonym_key(spark), F.coalesce(F.length("text"), F.lit(0))
     if "n_chars" not in docs.columns:
         return pseudonyms.pseudonymize(docs, key)
@@ -47,7 +64,10 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack it into sequences of 1,024 tokens. A null text is the end token alone."""
+    """Tokenize every row, repeated or not, and pack it into sequences of 1,024 tokens.
+
+    A null or empty text is the end token alone, and a very long one is cut into as many pieces as it needs.
+    """
     return jobs.pack(docs)
 
 
@@ -60,11 +80,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and log how many rows each takes and gives.
+
+    Each result is written to the shared folder and read again, the last to the new folder ``output`` if one is named.
+    The others, most of which still hold personal data, are removed as soon as the next is stored.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with ExitStack() as earlier_result:
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            with ExitStack() as own_result:
+                folder = output or scratch_path(spark)
+                if number < len(STAGES):
+                    folder = own_result.enter_context(new_folder_for_block(spark, scratch_path(spark)))
+                with short_lived_scratch(spark):
+                    result = stage(spark, docs, sf_dir)
+                    result.write.parquet(folder)
+                taken, docs = docs.count(), spark.read.schema(result.schema).parquet(folder)
+                log.info("%s: %d rows in, %d out", name, taken, docs.count())
+                earlier_result.close()
+                earlier_result.push(own_result.pop_all())
     return docs
 
 
@@ -73,7 +108,12 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tuneloom").setLevel(logging.INFO)
+    spark = build_session()
+    if not spark.conf.get(jobs.PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {jobs.PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, arguments.corpus, arguments.output)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,6 @@
+import logging
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.support import frame, prose, with_clashes
 from tuneloom.llm import jobs
-from tuneloom.runtime import materialize
+from tuneloom.runtime import materialize, scratch_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 OTHER_SYLLABLES = ["sch", "ein", "ung", "ö", "ber", "keit"]
@@ -25,7 +27,7 @@ def write_corpus(spark, folder, rows, items):
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    clean = {n: prose(n, 3_000 if n == 0 else 60) for n in range(10)}
+    clean = {n: prose(n, 200_000 if n == 0 else 60) for n in range(10)}
     clean |= {n: prose(n, 60, OTHER_SYLLABLES) for n in range(10, 20)}
     item = prose(100, 15)
     odd = {20: None, 21: "12 34", 22: clean[1].upper(), 23: clean[0] + " ka", 24: f"{prose(24, 30)} {item}"}
@@ -46,10 +48,17 @@ def test_each_stage_removes_just_its_own_cases(spark, corpus):
     assert docs.where("n_chars <> length(text)").isEmpty()
 
 
-def test_the_packed_tokens_spell_the_surviving_texts(spark, corpus):
+def test_the_packed_tokens_spell_the_surviving_texts_and_no_other_copy_is_left(spark, corpus, caplog):
+    def stored_files():
+        return {file.name for file in Path(scratch_path(spark).removeprefix("file:")).parent.rglob("*.parquet")}
+
     folder, texts = corpus
-    ids = defaultdict(list)
-    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+    ids, before = defaultdict(list), stored_files()
+    with caplog.at_level(logging.INFO, "tuneloom.corpus_pipeline"):
+        packed = corpus_pipeline.run(spark, folder)
+    assert stored_files() - before == {Path(file).name for file in packed.inputFiles()}
+    assert "language_id: 28 rows in, 26 out" in caplog.text
+    for piece in packed.orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path(jobs.PACKING_TOKENIZER))
     spelled = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
@@ -60,3 +69,16 @@ def test_the_packed_tokens_spell_the_surviving_texts(spark, corpus):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+
+
+def test_a_corpus_without_languages_is_refused_and_not_dropped(spark):
+    with pytest.raises(ValueError, match="language"):
+        corpus_pipeline.keep_identified_languages(spark, frame(spark, [(1, "some words")], DOCUMENTS), "")
+
+
+def test_the_command_line_needs_a_secret(spark, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "corpus", "packed"])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert jobs.PSEUDONYM_KEY_SETTING in capsys.readouterr().err
