@@ -48,6 +48,20 @@ def test_a_class_takes_its_fixed_number_of_documents():
     assert placed == [(2, 0, 0), (3, 1, 0), (1, 2, 0), (2, 0, 5), (3, 1, 4), (2, 3, 0), (3, 1, 8), (3, 4, 0)]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(strategies.lists(strategies.integers(11, 120), max_size=80))
+def test_uncut_documents_are_placed_as_by_the_plain_harmonic_algorithm(lengths):
+    expected = []
+    for size_class in range(1, 12):
+        members = [n for n, length in enumerate(lengths) if 120 / (size_class + 1) < length <= 120 / size_class]
+        expected += [members[first : first + size_class] for first in range(0, len(members), size_class)]
+    bins, sequences = packing.HarmonicBins(capacity=120, classes=12, max_gap=120), defaultdict(list)
+    for number, length in enumerate(lengths):
+        [(_, _, _, sequence, _)] = bins.place(length)
+        sequences[sequence].append(number)
+    assert sorted(sequences.values()) == sorted(expected)
+
+
 def test_a_document_that_fills_its_slot_badly_is_cut_to_fit():
     pieces = packing.HarmonicBins(1024, 12, 16).place(1024 + 900)
     assert [(length, size_class) for _, length, size_class, _, _ in pieces] == [(1024, 1), (512, 2), (341, 3), (47, 12)]
