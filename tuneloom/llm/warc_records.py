@@ -3,32 +3,54 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.llm.expressions import let
+from tuneloom.llm.expressions import interleave, let
 
 # Query parameters that tell a site where a visitor came from, and do not change the page.
 TRACKING_PARAMETERS = ["utm_[a-z]+", "fbclid", "gclid", "msclkid"]
 
-_BLANK_LINE = "\r\n\r\n"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Decode the percent escapes of characters that need none, and put the others in upper case (RFC 3986, 6.2.2)."""
+
+    def plain(escape: Column) -> Column:
+        character = F.char(F.conv(F.substring(escape, 2, 2), 16, 10).cast("int"))
+        return F.when(character.rlike(r"\A[A-Za-z0-9._~-]\z"), character).otherwise(F.upper(escape))
+
+    escapes = F.transform(F.regexp_extract_all(text, F.lit(_ESCAPE), 0), plain)
+    return F.when(text.contains("%"), interleave(F.split(text, _ESCAPE), escapes)).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def enter(above: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(above, "/[^/]*$", "")
+        return F.when(segment == ".", above).when(segment == "..", parent).otherwise(F.concat_ws("/", above, segment))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/")
+    return F.when(path == "", "/").when(path.contains("/."), F.aggregate(segments, F.lit(""), enter)).otherwise(path)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page, or null for anything but an HTTP or HTTPS URL with a host.
 
-    The scheme, user, ``www.``, default port, fragment and tracking parameters go. The host is in lower case, an
-    empty path is ``/``, and the remaining parameters are sorted.
+    The scheme and its default port, the user, ``www.``, dot segments, needless escapes, the fragment and tracking
+    parameters go. The host is in lower case, an empty path is ``/``, and the remaining parameters are sorted.
     """
-    shape = r"(?is)^\s*<?https?://(?:[^/?#]*@)?(?:www\.)?([^/?#\s>]+)([^?#\s>]*)\??([^#\s>]*).*"
+    shape = r"(?is)^\s*<?http(s?)://(?:[^/?#]*@)?(?:www\.)?([^/?#\s>]+)([^?#\s>]*)\??([^#\s>]*).*"
     is_tracking = rf"(?i)^({'|'.join(TRACKING_PARAMETERS)})(=|$)"
 
     def respell(pieces: Column) -> Column:
-        host = F.regexp_replace(F.lower(pieces[0]), r"\.?(:80|:443|:)?$", "")
-        path = F.when(pieces[1] == "", "/").otherwise(pieces[1])
-        kept = F.filter(F.split(pieces[2], "&"), lambda pair: (pair != "") & ~pair.rlike(is_tracking))
-        return F.rtrim(F.concat(host, path, F.lit("?"), F.array_join(F.sort_array(kept), "&")), F.lit("?"))
+        secure, host, path, query = pieces[0] != "", F.lower(pieces[1]), _without_dot_segments(pieces[2]), pieces[3]
+        for_https, for_http = (F.regexp_replace(host, rf"\.?(:{port}|:)?$", "") for port in (443, 80))
+        kept = F.sort_array(F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(is_tracking)))
+        whole = F.concat(F.when(secure, for_https).otherwise(for_http), path, F.lit("?"), F.array_join(kept, "&"))
+        return F.rtrim(whole, F.lit("?"))
 
     spelled = F.replace(F.trim(url), F.lit(" "), F.lit("%20"))
-    return F.when(spelled.rlike(shape), let(F.split(F.regexp_replace(spelled, shape, "$1 $2 $3"), " "), respell))
+    pieces = F.split(let(F.regexp_replace(spelled, shape, "$1 $2 $3 $4"), _with_plain_escapes), " ")
+    return F.when(spelled.rlike(shape), let(pieces, respell))
 
 
 def header_value(headers: Column, name: str) -> Column:
@@ -45,25 +67,33 @@ def _http_headers(head: Column) -> Column:
         name = F.substring_index(line, ":", 1)
         return F.struct(name.alias("name"), F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t")).alias("value"))
 
-    unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
+    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
     return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^:\s]+:[^\r\n]*)"), 1), header)
 
 
+def _head_bytes(message: Column) -> Column:
+    """The length of a head with its blank line. It is measured in bytes, since what follows need not be text at all."""
+    at_most = F.substring_index(message.cast("string"), "\n\r\n", 1)
+    before_bare_feeds = F.substring_index(at_most, "\n\n", 1)
+    # Two bare line feeds may also straddle the cut, if a blank line of the body follows them.
+    rest = F.when(before_bare_feeds != at_most, "\n\n").when(at_most.endswith("\n"), "\n").otherwise("\n\r\n")
+    return F.octet_length(before_bare_feeds) + F.octet_length(rest)
+
+
 def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
     """Split uncompressed records, one to a row, into the columns that ``resolve_revisits`` takes.
 
     Those are ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``truncated`` and
     ``payload_digest`` from the WARC header, and ``status``, ``headers`` (``name``, ``value``) and the binary
     ``payload`` of the HTTP message. A field that is absent or unreadable is null. A record with fewer bytes
-    than it declares counts as truncated.
+    than it declares counts as truncated. Lines may end in a bare line feed.
     """
-    record = F.col("record").cast("string")
-    # Heads are measured in bytes, since the payload need not be text at all.
-    heads = raw.select(F.col(record_column).cast("binary").alias("record")).select(
-        "record",
-        F.make_valid_utf8(F.substring_index(record, _BLANK_LINE, 1)).alias("warc_head"),
-        (F.octet_length(F.substring_index(record, _BLANK_LINE, 1)) + len(_BLANK_LINE)).alias("block_start"),
-        (F.octet_length(F.substring_index(record, _BLANK_LINE, 2)) + len(_BLANK_LINE)).alias("payload_start"),
+    record, block_start = F.col("record"), F.col("block_start")
+    heads = (
+        raw.select(F.col(record_column).cast("binary").alias("record"))
+        .withColumn("block_start", _head_bytes(record))
+        .withColumn("warc_head", F.make_valid_utf8(F.substring(record, 1, block_start).cast("string")))
+        .withColumn("payload_start", block_start + _head_bytes(F.substr(record, block_start + 1)))
     )
 
     def between(start: Column, end: Column) -> Column:
