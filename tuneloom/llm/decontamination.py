@@ -10,13 +10,14 @@ The corpus is read twice, to count and to probe, and its texts are never shuffle
 size spares the join nearly all shingles that cannot match. The benchmark itself may be of any size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tuneloom.llm import ragged
 from tuneloom.llm.documents import broadcast_if_small, match_listed, text_digest
@@ -217,10 +218,29 @@ def _search(
     return probed, _verified(probed, prefixes), windows
 
 
+def _listed_items(hit_windows: DataFrame, windows: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
+    """For ``(row, window)`` occurrences, the described ``item_ids`` of each row.
+
+    A benchmark's template is a window of all its items, and would pair each of them with each document that quotes
+    it. So windows stand for their sets of items, known by two hashes, and rows that hit the same sets share one list.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "item_id")).alias(f"hash{salt}") for salt in range(2)]
+    sets = materialize(windows.groupBy("window").agg(F.struct(*hashes).alias("set")))
+    examples = sets.groupBy("set").agg(F.min("window").alias("window"))
+    members = windows.join(examples, "window").groupBy("set").agg(F.collect_list("item_id").alias("members"))
+
+    hit_sets = attach(hit_windows, sets, "window").groupBy("row").agg(F.sort_array(F.collect_set("set")).alias("sets"))
+    combinations = hit_sets.select("sets").distinct().withColumn("set", F.explode("sets"))
+    listed = F.sort_array(F.array_distinct(F.flatten(F.collect_list("members"))))
+    lists = attach(combinations, members, "set").groupBy("sets").agg(describe(listed).alias("item_ids"))
+    return attach(hit_sets, lists, "sets").drop("sets")
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
+    describe_items: Callable[[Column], Column] = lambda item_ids: item_ids,
     window_words: int = WINDOW_WORDS,
     min_containment: float = 1.0,
     id_column: str = "doc_id",
@@ -234,7 +254,8 @@ def find_contamination(
 
     Beside the id come ``n_words``, ``hit_spans`` (the merged ranges of word numbers that lie in an occurrence),
     ``n_hit`` (the words in them), ``item_ids`` (distinct and sorted) and ``contaminated``. An item with a null
-    id hits words but is not listed. An empty benchmark hits nothing.
+    id hits words but is not listed. An empty benchmark hits nothing. Where the lists are long, ``describe_items``
+    can reduce each distinct one before it is copied to its documents.
     """
     texts = documents.select(id_column, text_column).toDF("id", "text")
     probed, occurrences, windows = _search(texts, benchmark.select("item_id", "text"), window_words, min_containment)
@@ -243,12 +264,8 @@ def find_contamination(
         .agg(F.collect_set("hits").alias("hits"), F.collect_set("window").alias("windows"))
         .select("row", "windows", let(F.sort_array(F.array_distinct(F.flatten("hits"))), _as_spans).alias("hit_spans"))
     )
-    items = (
-        found.select("row", F.explode("windows").alias("window"))
-        .join(windows, "window")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    items = _listed_items(found.select("row", F.explode("windows").alias("window")), windows, describe_items)
+    no_items = F.array().cast(ArrayType(benchmark.schema["item_id"].dataType))
     spans = F.coalesce("hit_spans", F.array())
     return (
         probed.join(found.drop("windows"), "row", "left")
@@ -258,7 +275,7 @@ def find_contamination(
             "n_words",
             total(F.transform(spans, lambda span: span["end"] - span["start"])).alias("n_hit"),
             spans.alias("hit_spans"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            F.coalesce("item_ids", describe_items(no_items)).alias("item_ids"),
             (F.size(spans) > 0).alias("contaminated"),
         )
     )

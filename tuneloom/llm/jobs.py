@@ -176,15 +176,13 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in benchmark passages, and a digest of those items' ids."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ["documents", "benchmark"])
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.find_contamination(documents, benchmark).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
-        "contaminated",
-    )
+
+    def digest(item_ids: Column) -> Column:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        return F.struct(F.size(item_ids).cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"))
+
+    found = decontamination.find_contamination(documents, benchmark, describe_items=digest)
+    return found.select("doc_id", "n_words", "n_hit", "item_ids.*", "contaminated")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
