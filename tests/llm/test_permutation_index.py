@@ -1,3 +1,5 @@
+import logging
+
 import numpy as np
 import pytest
 
@@ -37,7 +39,8 @@ def test_recall_on_sample_embeddings(spark, tables_dir, scale):
 def test_the_footrule_shortlist_keeps_recall_in_large_files(spark):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(20_000, 24)).tolist()))
     rows = frame(spark, vectors.items(), VECTORS)
-    found = search(build_index(rows, pivot_count=128), rows.where("vec_id < 40"), probes=24).collect()
+    index = build_index(rows, pivot_count=128)
+    found = search(index, rows.where("vec_id < 40"), probes=24, rerank_share=0.15).collect()
     assert recall(found, plain_neighbours(vectors, range(40))) >= 0.9
 
 
@@ -62,6 +65,20 @@ def test_recall_holds_when_a_third_of_all_vectors_are_near_copies(spark):
     assert recall(found, plain_neighbours(vectors, range(0, 60, 3))) >= 0.99
 
 
+def test_wide_vectors_without_structure_reach_the_recall_and_clustered_ones_visit_few_files(spark, caplog):
+    draw = np.random.default_rng(3)
+    wide = draw.normal(size=(8_000, 384))
+    clustered = draw.normal(size=(100, 64)).repeat(80, axis=0) + 0.3 * draw.normal(size=(8_000, 64))
+    by_length = [dict(enumerate(wide.tolist())), dict(enumerate(clustered.tolist(), start=8_000))]
+    rows = frame(spark, (by_length[0] | by_length[1]).items(), VECTORS)
+    with caplog.at_level(logging.INFO, "tuneloom.llm"):
+        found = search(build_index(rows), rows.where("vec_id % 100 = 0"), trial_queries=30).collect()
+    for vectors in by_length:
+        assert recall(found, plain_neighbours(vectors, list(vectors)[::100])) >= 0.9
+    wide_share, clustered_share = (record.args[0] / record.args[1] for record in caplog.records)
+    assert clustered_share < 0.03 < wide_share
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = {-100: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]

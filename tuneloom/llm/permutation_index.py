@@ -6,11 +6,18 @@ Inverted Files", 2008). So each vector is represented by its nearest pivots in o
 files of the first few. A query visits the files of its own nearest pivots, ranks their entries by Spearman's
 footrule, and measures the true distance only to the best of them.
 
+There are more pivots for more vectors, so files grow only with the root of the table. How many of them a query
+visits, and how much of each it reranks, is set by the recall measured for a bounded sample of the queries.
+
 Files are cut into shards and their visitors into blocks, both from exact counts. A task therefore holds a
 bounded number of rows even when a third of all vectors are the same.
 """
 
-from dataclasses import dataclass
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +26,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.llm import ragged
-from tuneloom.operators.ranking import first_rows
+from tuneloom.operators.ranking import first_rows, top_rows
 from tuneloom.operators.skew import spread
 from tuneloom.runtime import materialize
 
+log = logging.getLogger(__name__)
+
+MIN_PIVOTS, MAX_PIVOTS = 512, 16_384
+PIVOTS_PER_ROOT = 2.5
+SAMPLE_ROWS_PER_PIVOT = 4
+RERANK_SHARES = (0.15, 0.3, 0.6, 1.0)
+
 _TILE = ["pivot", "shard", "block"]
+_FOUND = "query_id long, vec_id long, score double"
 _ROWS_AT_ONCE = 1024
 _QUERIES_AT_ONCE = 128
 _MIN_PART_ROWS = 64
@@ -31,11 +46,15 @@ _MIN_PART_ROWS = 64
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, the number of shards of each one's file, and ``(pivot, shard, id, vector, nearest)`` postings."""
+    """The pivots, the number of shards of each one's file, and ``(pivot, shard, id, vector, nearest)`` postings.
+
+    Those are for the commonest length of vector. Each of the ``other_lengths`` has an index of its own.
+    """
 
     pivots: np.ndarray
     shard_counts: np.ndarray
     postings: DataFrame
+    other_lengths: tuple["PermutationIndex", ...] = ()
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -63,10 +82,9 @@ def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
     return sample[chosen]
 
 
-def _choose_pivots(vectors: DataFrame, count: int, sample_rows: int) -> np.ndarray:
-    """Pivots among the ``sample_rows`` vectors of the commonest length whose ids have the lowest hashes."""
-    commonest = vectors.groupBy(F.size("vector").alias("length")).count().agg(F.max(F.struct("count", "length")))
-    rows, length = commonest.first()[0] or (0, 0)
+def _choose_pivots(vectors: DataFrame, length: int, rows: int, count: int) -> np.ndarray:
+    """Pivots among a sample of the ``rows`` vectors of a length: those whose ids have the lowest hashes."""
+    sample_rows = SAMPLE_ROWS_PER_PIVOT * count
     lots = vectors.where(F.size("vector") == length).withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(rows + 1)))
     # Trying low lots first keeps every partition from sending a full sample. Only repeated ids can leave too few.
     for highest_lot in [2 * sample_rows, rows]:
@@ -115,27 +133,34 @@ def _every_part(counts: np.ndarray) -> Column:
 def build_index(
     rows: DataFrame,
     *,
-    pivot_count: int = 512,
+    pivot_count: int | None = None,
     prefix_length: int = 32,
     files_per_vector: int = 3,
-    sample_rows: int = 4096,
     shard_rows: int = 10_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> PermutationIndex:
-    """Index every usable vector under pivots chosen from a sample of at most ``sample_rows``.
+    """Index every usable vector, under pivots chosen from a sample of ``SAMPLE_ROWS_PER_PIVOT`` times as many.
 
-    A vector takes no part if it is null, empty or zero, holds a null or non-finite component, has a null id, or
-    is not of the commonest length (the greater, on a tie). Of rows that share an id, the least vector counts.
+    By default their number follows the root of the table's size, up to ``MAX_PIVOTS``. A vector takes no part if it
+    is null, empty or zero, holds a null or non-finite component, or has a null id. Vectors of different lengths have
+    no distance, and are indexed apart. Of rows that share an id and a length, the least vector counts.
     """
-    if not 1 <= files_per_vector <= prefix_length or not 1 <= pivot_count < 1 << 15:
+    if not 1 <= files_per_vector <= prefix_length or not (pivot_count is None or 1 <= pivot_count < 1 << 15):
         raise ValueError("Need 1 <= files_per_vector <= prefix_length and 1 <= pivot_count < 32768.")
     vectors = _usable(rows, id_column, vector_column)
-    pivots = _choose_pivots(vectors, pivot_count, sample_rows)
-    postings = _with_nearest_pivots(vectors, pivots, prefix_length)
-    postings = postings.withColumn("pivot", F.explode(F.slice("nearest", 1, files_per_vector)))
-    shard_counts = _part_counts(postings, len(pivots), shard_rows)
-    return PermutationIndex(pivots, shard_counts, postings.withColumn("shard", _own_part(shard_counts)))
+
+    def index_of(count: int, length: int) -> PermutationIndex:
+        by_size = min(max(int(PIVOTS_PER_ROOT * math.sqrt(count)), MIN_PIVOTS), MAX_PIVOTS)
+        pivots = _choose_pivots(vectors, length, count, pivot_count or by_size)
+        postings = _with_nearest_pivots(vectors, pivots, prefix_length)
+        postings = postings.withColumn("pivot", F.explode(F.slice("nearest", 1, files_per_vector)))
+        shard_counts = _part_counts(postings, len(pivots), shard_rows)
+        return PermutationIndex(pivots, shard_counts, postings.withColumn("shard", _own_part(shard_counts)))
+
+    census = vectors.groupBy(F.size("vector").alias("length")).count().select("count", "length").collect()
+    commonest, *others = (index_of(*row) for row in sorted(census, reverse=True) or [(0, 0)])
+    return replace(commonest, other_lengths=tuple(others))
 
 
 def _footrules(pivot_orders: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
@@ -173,13 +198,77 @@ def _search_tile(queries: pa.Table, postings: pa.Table, pivots: np.ndarray, k: i
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
+def _visit_files(index: PermutationIndex, located: DataFrame, k: int, share: float, block_rows: int) -> DataFrame:
+    """The ranked neighbours that queries find in the files of their ``nearest`` pivots."""
+    pivots = index.pivots
+    visits = located.select("id", "vector", F.explode("nearest").alias("pivot"))
+    block_counts = _part_counts(visits, len(pivots), block_rows)
+    visits = visits.withColumn("block", _own_part(block_counts)).withColumn("shard", _every_part(index.shard_counts))
+    postings = index.postings.withColumn("block", _every_part(block_counts))
+
+    tiles = spread(visits, *_TILE).groupBy(*_TILE).cogroup(spread(postings, *_TILE).groupBy(*_TILE))
+    found = tiles.applyInArrow(lambda block, shard: _search_tile(block, shard, pivots, k, share), _FOUND)
+    # A vector that is met in several files has one score, and so one dense rank.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
+def _true_neighbours(index: PermutationIndex, trial: pa.Table, k: int) -> DataFrame:
+    """The ``k`` nearest of all indexed vectors for a few queries, by one scan."""
+    query_ids, points = trial["id"].to_numpy(), _matrix(trial["vector"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, vectors = batch["id"].to_numpy(), _matrix(batch["vector"])
+            farness = np.square(vectors).sum(axis=1) - 2 * points @ vectors.T
+            nearest = np.argpartition(farness, min(k, len(ids) - 1), axis=1)[:, : k + 1]
+            distances = np.sqrt(np.square(vectors[nearest] - points[:, None]).sum(axis=2))
+            columns = np.repeat(query_ids, nearest.shape[1]), ids[nearest].ravel(), distances.ravel()
+            yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    found = index.postings.where("pivot = nearest[0]").select("id", "vector").mapInArrow(scan, _FOUND)
+    return top_rows(found.where("query_id <> vec_id"), ["query_id"], ["score", "vec_id"], k)
+
+
+def _tune(
+    index: PermutationIndex, queries: DataFrame, k: int, recall: float, trial_queries: int, block_rows: int
+) -> tuple[int, float]:
+    """The files to visit and the share to rerank. Each of the two may cost half of the recall that can be spared."""
+    comparable = first_rows(queries.where(F.size("vector") == index.pivots.shape[1]), ["id"], ["vector"])
+    sample = materialize(comparable.orderBy(F.xxhash64("id")).limit(trial_queries))
+    if not len(trial := sample.toArrow().sort_by("id")):
+        return 1, 1.0
+    truth = materialize(_true_neighbours(index, trial, k))
+    files = index.postings.select(F.col("id").alias("vec_id"), "pivot").join(F.broadcast(truth), "vec_id").toArrow()
+    if not len(files):
+        return 1, 1.0
+
+    pivot_ranks = np.argsort(_pivot_order(_matrix(trial["vector"]), index.pivots), axis=1)
+    ranks = pivot_ranks[np.searchsorted(trial["id"], files["query_id"]), files["pivot"]]
+    needs = files.append_column("rank", [ranks]).group_by(["query_id", "vec_id"]).aggregate([("rank", "min")])
+    # A few queries say little about the others, so the margin grows as the sample shrinks.
+    reached = np.quantile(needs["rank_min"], (1 + recall) / 2, method="higher") + 1
+    probes = math.ceil(reached * (1 + 1 / math.sqrt(len(trial))))
+
+    located = _with_nearest_pivots(sample, index.pivots, probes)
+    farthest = F.broadcast(truth.groupBy("query_id").agg(F.max("score").alias("farthest")))
+    for share in RERANK_SHARES:
+        found = _visit_files(index, located, k, share, block_rows).join(farthest, "query_id")
+        if (measured := found.where("score <= farthest").count() / len(needs)) >= recall:
+            break
+    log.info("Visiting %d of %d files and reranking %s gave recall %.3f", probes, len(index.pivots), share, measured)
+    return probes, share
+
+
 def search(
     index: PermutationIndex,
     queries: DataFrame,
     *,
     k: int = 10,
-    probes: int = 128,
-    rerank_share: float = 0.15,
+    recall: float = 0.95,
+    trial_queries: int = 128,
+    probes: int | None = None,
+    rerank_share: float | None = None,
     block_rows: int = 10_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -190,23 +279,19 @@ def search(
     query's own id is no candidate. Queries that could not be indexed themselves get no rows.
 
     A query visits ``probes`` files and reranks ``rerank_share`` of each: at least 2k entries, and all that
-    nearly tie with the last. The defaults suit vectors with hardly any structure; clustered ones need far fewer
-    probes. Visiting all files and reranking all entries is an exact search.
+    nearly tie with the last. Visiting all files and reranking all entries is an exact search. Unless one of the
+    two is given, they are as low as reaches ``recall`` for at most ``trial_queries``, whose true neighbours one scan
+    finds. If only one is given, the other costs no recall.
     """
-    if min(k, probes) < 1:
-        raise ValueError(f"Need k >= 1 and probes >= 1, got {k} and {probes}.")
-    pivots = index.pivots
-    located = _with_nearest_pivots(_usable(queries, id_column, vector_column), pivots, probes)
-    visits = located.select("id", "vector", F.explode("nearest").alias("pivot"))
-    block_counts = _part_counts(visits, len(pivots), block_rows)
-    visits = visits.withColumn("block", _own_part(block_counts)).withColumn("shard", _every_part(index.shard_counts))
-    postings = index.postings.withColumn("block", _every_part(block_counts))
-
-    tiles = spread(visits, *_TILE).groupBy(*_TILE).cogroup(spread(postings, *_TILE).groupBy(*_TILE))
-    found = tiles.applyInArrow(
-        lambda block, shard: _search_tile(block, shard, pivots, k, rerank_share),
-        "query_id long, vec_id long, score double",
-    )
-    # A vector that is met in several files has one score, and so one dense rank.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    if min(k, trial_queries, 1 if probes is None else probes) < 1 or not 0 < recall <= 1:
+        raise ValueError("Need k, trial_queries and probes >= 1, and 0 < recall <= 1.")
+    usable = _usable(queries, id_column, vector_column)
+
+    def search_in(part: PermutationIndex) -> DataFrame:
+        files, share = probes or len(part.pivots), 1.0 if rerank_share is None else rerank_share
+        if probes is None and rerank_share is None:
+            files, share = _tune(part, usable, k, recall, trial_queries, block_rows)
+        # Each pivot is in its own file, so k + 1 files hold enough candidates.
+        return _visit_files(part, _with_nearest_pivots(usable, part.pivots, max(files, k + 1)), k, share, block_rows)
+
+    return reduce(DataFrame.union, map(search_in, [index, *index.other_lengths]))
