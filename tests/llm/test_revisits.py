@@ -2,12 +2,14 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, frame, with_clashes
+from tests.llm.support import by_id, frame, plan_of, with_clashes
 from tests.support import settings
+from tuneloom.llm.documents import probably_among
 from tuneloom.llm.revisits import resolve_revisits
 from tuneloom.llm.warc_records import canonical_url, parse_records
 
@@ -15,8 +17,8 @@ NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not
 MODIFIED = "Last-Modified: Sun, 01 Dec 2024 00:00:00 GMT"
 
 
-def record(kind, name, url, minute, status, headers, payload, fields):
-    block = "\r\n".join([f"HTTP/1.1 {status} Reason", *headers, "", ""]).encode() + payload
+def record(kind, name, url, minute, status, headers, payload, fields, line_end="\r\n", blank_line="\r\n"):
+    block = line_end.join([f"HTTP/1.1 {status} Reason", *headers, blank_line]).encode() + payload
     instant = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(minutes=minute or 0)
     head = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", *fields]
     head += [f"WARC-Date: {instant:%Y-%m-%dT%H:%M:%SZ}"] * (minute is not None)
@@ -45,6 +47,9 @@ def test_urls_have_one_spelling(spark):
         "<http://example.org.:80/Path/a b>": "example.org/Path/a%20b",
         "http://example.org:8080/x/?gclid=1": "example.org:8080/x/",
         "http://m.example.org/?utm=1": "m.example.org/?utm=1",
+        "http://example.org/%7ejo/%7Ejo/%c3%a9%2f100%?%61=%26": "example.org/~jo/~jo/%C3%A9%2F100%?a=%26",
+        "http://example.org/a/b/../../../x/./.y//z/%2e%2e": "example.org/x/.y//",
+        "http://example.org:443/": "example.org:443/",
         "dns:example.org": None,
         "http:///x": None,
         "": None,
@@ -63,6 +68,21 @@ def test_records_are_parsed_by_bytes(spark):
     assert cut.truncated and junk.warc_type is None and null.payload is None
 
 
+def test_a_head_ends_at_its_first_blank_line_of_either_kind(spark):
+    ends, payloads = ["\n", "\r\n"], [b"one line", b"first\r\n\r\nsecond\n\nthird", b"\r\nstarts blank", b"\n\n", b""]
+    cases = list(product(payloads, ends, ends))
+    records = [record("response", "r", "http://a.org", 0, 200, ["A: b", " c"], body, [], *end) for body, *end in cases]
+    found = parsed(spark, records).select("status", "headers", "payload").collect()
+    assert found == [(200, [("A", "b c")], payload) for payload, _, _ in cases]
+
+
+def test_unwanted_rows_are_held_back_before_any_shuffle(spark):
+    rows = spark.range(200_000)
+    passed = probably_among(rows, rows.where("id % 100 = 0"), ["id"])
+    assert passed.where("id % 100 = 0").count() == 2_000 and passed.count() < 2_100
+    assert plan_of(passed).count("Exchange hashpartitioning") == 1
+
+
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Type: text/html", "Content-Length: 4", 'ETag: "1"', "vary: A", "Vary: B", "Expires: 0", "Age: 1"]
     fresh = ["Content-Length: 0", "Set-Cookie: x", 'etag: "1"', "VARY: C", "Date: now", "Connection: age", "Age: 9"]

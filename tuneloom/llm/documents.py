@@ -1,11 +1,14 @@
 """Carrying decisions about documents back to the table that holds their texts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.runtime import materialize
 
 MAX_BROADCAST_ROWS = 250_000
+FILTER_CELLS = 1 << 19
 
 
 def text_digest(text: Column | str) -> Column:
@@ -23,3 +26,19 @@ def match_listed(documents: DataFrame, listed: DataFrame, how: str, id_column: s
     """A semi or anti join of documents with ``(id, digest)`` rows, whatever other columns they have."""
     same_id = documents[id_column].eqNullSafe(listed["id"])
     return documents.join(listed, same_id & (text_digest(documents[text_column]) == listed["digest"]), how)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that equal a ``wanted`` one in the columns, and a few others, without a shuffle.
+
+    What is broadcast is a Bloom filter of at most ``FILTER_CELLS`` words. With more than some millions of wanted
+    rows it lets more and more others pass, but it never loses one.
+    """
+    cell = F.expr(f"shiftrightunsigned(_hash, 32) % {FILTER_CELLS}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * probe}) & 63))" for probe in range(3)))
+    hashed = F.xxhash64(*columns)
+    cells = wanted.withColumn("_hash", hashed).groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    # The explode keeps the join from being pushed into the expressions that make the columns, and repeating them.
+    probed = rows.withColumn("_hash", F.explode(F.array(hashed)))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return probed.join(F.broadcast(cells), passes, "left_semi").drop("_hash")

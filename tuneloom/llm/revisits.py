@@ -5,8 +5,9 @@ response for the same canonical URL, provided that the validators agree, and som
 brought up to date, as a cache would (RFC 9111, sections 3.2 and 4.3.4).
 
 The as-of join moves only URLs and times. It runs within periods of each URL's timeline and carries one time
-over from period to period, so a URL with a third of all records is spread over many tasks. Payloads are
-shuffled once. Only those of much-revisited pages move again, so that their revisits can be split up.
+over from period to period, so a URL with a third of all records is spread over many tasks. A Bloom filter
+holds back the payloads that no revisit wants, and the others are shuffled once. Only those of much-revisited
+pages move again, so that their revisits can be split up.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneloom.llm.documents import broadcast_if_small
+from tuneloom.llm.documents import broadcast_if_small, probably_among
 from tuneloom.llm.warc_records import canonical_url, header_value
 from tuneloom.operators.ranking import first_rows
 from tuneloom.operators.skew import attach
@@ -57,7 +58,7 @@ def _latest_earlier(timeline: DataFrame, period_seconds: int) -> DataFrame:
 
 def _with_originals(revisits: DataFrame, matches: DataFrame, responses: DataFrame) -> DataFrame:
     """Give every revisit the ``original`` response that its match names, or null."""
-    originals = first_rows(responses, _ORIGINAL, [F.desc("original")])
+    originals = first_rows(probably_among(responses, matches, _ORIGINAL), _ORIGINAL, [F.desc("original")])
     demand = matches.groupBy(*_ORIGINAL).agg(F.sum("revisits").alias("revisits"))
     popular = broadcast_if_small(demand.where(F.col("revisits") > MAX_REVISITS_IN_PLACE).select(*_ORIGINAL))
     matched = revisits.join(matches.drop("revisits"), _MOMENT)
