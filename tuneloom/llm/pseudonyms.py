@@ -375,7 +375,7 @@ _EMAIL = r"(?<!\p{L})[\p{L}\d][\p{L}\p{M}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.)
 _SSN = r"\d{3}(?:-\d\d-| \d\d )\d{4}"
 _IPV4 = r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"
 _DATE = "|".join(dict.fromkeys(layout.pattern for layout in _DATE_LAYOUTS))
-_SPACES = r"   "
+_SPACES = r" \xA0\x{202F}"
 _UNEVEN_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|[{_SPACES}-]\d{{6}}[{_SPACES}-]\d{{4,5}})"
 _FOUR_GROUPS = rf"[2-6]\d{{3}}(?:(?:[{_SPACES}]\d{{4}}){{3}}|(?:-\d{{4}}){{3}})"
 # A value that may or may not go on stops where another begins.
