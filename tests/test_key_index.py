@@ -94,6 +94,12 @@ def test_without_broadcasts_only_the_batch_is_shuffled(spark, stocked, monkeypat
     assert all("Bucketed: true" in side and "Exchange" not in side for side in sides)
 
 
+def test_a_narrower_key_finds_its_rows_in_a_table_without_a_declared_schema(spark, workspace):
+    workspace.warehouse.append("numbers", frame(spark, "number BIGINT", [(1,), (-2,)]))
+    new = workspace.warehouse.insert_absent("numbers", frame(spark, "number INT", [(-2,), (3,)]), ["number"])
+    assert values(new, "number") == [3]
+
+
 def test_copies_are_kept_until_their_source_changes_and_leave_no_table_behind(spark, workspace):
     def found():
         return values(songs_index(workspace).matching(ids(spark, "abcd")), "song_id")

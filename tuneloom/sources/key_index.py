@@ -80,8 +80,8 @@ class KeyIndex:
 
     def __init__(self, warehouse: "Warehouse", table: str, columns: Sequence[str], user: str = "writer"):
         self._warehouse, self._spark, self._table, self._key = warehouse, warehouse.spark, table, columns[0]
-        declared = StructType.fromDDL(schemas.TABLES[table])
-        self._schema = StructType([declared[column] for column in columns])
+        whole = StructType.fromDDL(schemas.TABLES[table]) if table in schemas.TABLES else warehouse.read(table).schema
+        self._schema = StructType([whole[column] for column in columns])
         self._folder = folders.qualified(self._spark, f"{warehouse.output_dir}/{table}/by-{self._key}-for-{user}")
         if self._spark.conf.get(LIST_LENGTH_SETTING, None) is None:
             self._spark.conf.set(LIST_LENGTH_SETTING, LIST_LENGTH)
@@ -115,8 +115,10 @@ class KeyIndex:
         """The rows of a stored ``batch`` that equal none of the table's in the copied columns."""
         columns = batch.columns
         for stored, _ in self._scans(batch.select(self._key)):
-            batch = batch.join(stored, self._schema.names, "left_anti")
-        return batch.select(*columns)
+            # Spark would chain anti joins on the first one's partitions, and shuffle the other copies to fit.
+            marked = forget_layout(batch).join(stored.withColumn("_found", F.lit(True)), self._schema.names, "left")
+            batch = marked.where("_found IS NULL").select(*columns)
+        return batch
 
     def _copy(self, files: str, name: str, stamp: str) -> tuple[int, int]:
         """Make a copy, and return its number of buckets and its size."""
@@ -134,8 +136,9 @@ class KeyIndex:
 
     def _scans(self, keys: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
         """One scan for all copies with the same number of buckets, and whether it gives only the keys' rows."""
-        spelled = keys.dropna().select(_key_order(self._key), F.hex(F.col(self._key).cast("string")))
-        listed = spelled.take(MAX_LISTED_KEYS + 1)
+        # A key's hash depends on its type.
+        typed = keys.dropna().to(StructType([self._schema[self._key]]))
+        listed = typed.select(_key_order(self._key), F.hex(F.col(self._key).cast("string"))).take(MAX_LISTED_KEYS + 1)
         is_few = len(listed) <= min(MAX_LISTED_KEYS, max(self._bytes / BYTES_PER_LISTED_KEY, LIST_LENGTH))
         among_keys = self._filter_for(listed) if is_few else None
         fewest_buckets = 1 if len(listed) <= MAX_LISTED_KEYS else keys.count() / MAX_KEYS_PER_BUCKET

@@ -39,7 +39,10 @@ def bulk_load(
 def _unseen(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The files whose path was never taken, nor belongs to an erased listener."""
     files = text_files.without_erased(warehouse, files)
-    return KeyIndex(warehouse, "landed_files", ["file_path"]).absent(files) if warehouse.has("landed_files") else files
+    if not warehouse.has("landed_files"):
+        return files
+    # Only paths go to the table's buckets, which may be too few for the files' texts.
+    return files.join(KeyIndex(warehouse, "landed_files", ["file_path"]).matching(files), "file_path", "left_anti")
 
 
 def _take(warehouse: Warehouse, files: DataFrame, label: Label | None = None) -> None:
