@@ -53,8 +53,9 @@ def assert_erased(world):
 def test_exactly_the_listeners_own_rows_go_and_erasing_again_changes_nothing(world):
     erased = world.run(erasure.erase_listeners, departing=["Bo", "Nobody"], **GROUP)
     assert rows(erased, *RENEWED_COLUMNS, "removed_plays") == [(*row, n) for row, n in zip(RENEWED, [2, 1, 0, 0])]
-    removed = {table: count for table, count in world.stored("erasure_report") if count}
-    assert removed == {"listening_records": 4, "export_files": 2, "playlist_requests": 3}
+    removed = {"export_files": 2, "listening_records": 4, "playlist_requests": 3}
+    expected = [(table, count, [f"file:{world.data_dir}/{table}.parquet"]) for table, count in removed.items()]
+    assert [line for line in world.stored("erasure_report") if line[1:] != (0, [])] == expected
     assert_erased(world)
 
     assert values(world.run(erasure.erase_listeners, departing=["Bo"], **GROUP), "removed_plays") == [0] * 4

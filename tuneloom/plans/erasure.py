@@ -4,6 +4,7 @@ Each step can be repeated, and none destroys what an earlier one needs. In parti
 plays go that tell which to flag. A run that stopped is therefore completed by running it again.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -25,6 +26,8 @@ TRIAL_LISTENERS = ("u2",)
 # The tables that have a row for each play or taste of a listener.
 LISTENER_TABLES = ["listening_records", "distinct_plays", "landed_plays", "listener_preferences"]
 
+_REPORT = "ARRAY<STRUCT<table_name STRING, removed BIGINT, superseded_folders ARRAY<STRING>>>"
+
 
 def _delete(warehouse: Warehouse, table: str, is_theirs: Column) -> int:
     """Count the rows that go. A table without any is not rewritten."""
@@ -43,6 +46,15 @@ def _leave_groups(warehouse: Warehouse, departing: Sequence[str]) -> int:
     return removed
 
 
+def _report(warehouse: Warehouse, removed: dict[str, int], folders_before: dict[str, list[str]]) -> None:
+    log.info("Removed: %s", ", ".join(f"{count} from {table}" for table, count in removed.items()))
+    lines = [
+        {"table_name": table, "removed": count, "superseded_folders": folders_before[table] if count else []}
+        for table, count in removed.items()
+    ]
+    warehouse.replace("erasure_report", warehouse.spark.tvf.inline(F.from_json(F.lit(json.dumps(lines)), _REPORT)))
+
+
 def erase_listeners(
     spark: SparkSession,
     data_dir: str,
@@ -58,9 +70,11 @@ def erase_listeners(
     again. ``song_features`` is built anew for the group of ``listeners``, in which whoever left has no scores, and
     is returned with each song's ``removed_plays``. ``erasure_report`` says how much this run removed from each table.
 
-    Digests of the names stay in ``erased_listeners``, and no load takes those listeners' files again. Input is
-    never changed, so their loose files below ``export_dir`` are only listed, in ``files_to_delete``. Without an
-    output folder the run is a trial, which by default erases u2.
+    Digests of the names stay in ``erased_listeners``, and no load takes those listeners' files again. The job
+    replaces tables but deletes no file. So the report names the superseded folders that still hold their rows, and
+    ``files_to_delete`` lists their loose files below ``export_dir``. Stop the streams first, as for any second writer.
+
+    Without an output folder the run is a trial, which by default erases u2.
     """
     departing = departing or (TRIAL_LISTENERS if output_dir is None else ())
     if isinstance(departing, str) or not departing:
@@ -86,10 +100,8 @@ def erase_listeners(
     removals = {table: partial(_delete, warehouse, table, their_row) for table in LISTENER_TABLES}
     removals["export_files"] = partial(_delete, warehouse, "export_files", their_file)
     removals["playlist_requests"] = partial(_leave_groups, warehouse, departing)
-    removed = dict(zip(removals, run_together(spark, *removals.values())))
-    log.info("Removed: %s", ", ".join(f"{count} from {table}" for table, count in removed.items()))
-    report = F.map_from_arrays(F.lit(list(removed)), F.lit(list(removed.values())).cast("array<bigint>"))
-    warehouse.replace("erasure_report", spark.tvf.explode(report).toDF("table_name", "removed"))
+    folders_before = {table: [part.folder for part in warehouse.parts(table)] for table in removals}
+    _report(warehouse, dict(zip(removals, run_together(spark, *removals.values()))), folders_before)
     if export_dir is not None:
         warehouse.report("files_to_delete", list_files(spark, export_dir).where(their_file))
 
