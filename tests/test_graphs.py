@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import frame, play, response, rows, song, sql_rows, track_answer
+from tests.support import export_files, frame, play, record, response, rows, song, sql_rows, track_answer
 from tuneloom.operators.graphs import SMALL_LINEUP, connected_components
 from tuneloom.plans import graphs, sql
 
@@ -84,3 +84,18 @@ def test_the_walk_gives_zero_out_of_reach_and_nothing_without_seeds(workspace):
     workspace.given(songs=[song("a", 1), song("b", 2)], listening_records=[play("u1", "a"), play("hermit", "b")])
     assert rows(workspace.run(graphs.group_artist_walk, steps=2)) == [(1, 1.0, True), (2, 0.0, False)]
     assert workspace.run(graphs.group_artist_walk, listeners=["nobody"], steps=2).isEmpty()
+
+
+def test_names_are_chained_through_songs_and_spellings_and_go_by_the_most_played(workspace):
+    heard = [("a", "Old"), ("a", "New"), ("b", " NEW"), ("b", "Newer"), ("c", "Newer"), ("d", "Tie"), ("d", "Alike")]
+    heard += [("a", " "), ("e", " "), ("e", None), ("e", "Alone")]
+    workspace.given(export_files=export_files({"Ann/audio.json": [record(key, artist=name) for key, name in heard]}))
+    assert rows(workspace.run(graphs.artist_alias_groups)) == [
+        (" NEW", 1, "Newer", 4),
+        ("Alike", 1, "Alike", 2),
+        ("Alone", 1, "Alone", 1),
+        ("New", 1, "Newer", 4),
+        ("Newer", 2, "Newer", 4),
+        ("Old", 1, "Newer", 4),
+        ("Tie", 1, "Alike", 2),
+    ]
