@@ -8,6 +8,7 @@ from tuneloom.llm.expressions import interleave, let
 # Query parameters that tell a site where a visitor came from, and do not change the page.
 TRACKING_PARAMETERS = ["utm_[a-z]+", "fbclid", "gclid", "msclkid"]
 
+_BLANK_LINE = "\r\n\r\n"
 _ESCAPE = "%[0-9A-Fa-f]{2}"
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 
@@ -71,13 +72,10 @@ def _http_headers(head: Column) -> Column:
     return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^:\s]+:[^\r\n]*)"), 1), header)
 
 
-def _head_bytes(message: Column) -> Column:
-    """The length of a head with its blank line. It is measured in bytes, since what follows need not be text at all."""
-    at_most = F.substring_index(message.cast("string"), "\n\r\n", 1)
-    before_bare_feeds = F.substring_index(at_most, "\n\n", 1)
-    # Two bare line feeds may also straddle the cut, if a blank line of the body follows them.
-    rest = F.when(before_bare_feeds != at_most, "\n\n").when(at_most.endswith("\n"), "\n").otherwise("\n\r\n")
-    return F.octet_length(before_bare_feeds) + F.octet_length(rest)
+def _http_head_bytes(start_of_block: Column) -> Column:
+    """The length of the head with its blank line, from a stretch that reaches at least so far."""
+    ends = (F.octet_length(F.substring_index(start_of_block, blank, 1)) + len(blank) for blank in ["\n\n", "\n\r\n"])
+    return F.least(*ends)
 
 
 def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
@@ -86,14 +84,18 @@ def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
     Those are ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``truncated`` and
     ``payload_digest`` from the WARC header, and ``status``, ``headers`` (``name``, ``value``) and the binary
     ``payload`` of the HTTP message. A field that is absent or unreadable is null. A record with fewer bytes
-    than it declares counts as truncated. Lines may end in a bare line feed.
+    than it declares counts as truncated. Lines of the HTTP head may end in a bare line feed.
     """
-    record, block_start = F.col("record"), F.col("block_start")
-    heads = (
-        raw.select(F.col(record_column).cast("binary").alias("record"))
-        .withColumn("block_start", _head_bytes(record))
-        .withColumn("warc_head", F.make_valid_utf8(F.substring(record, 1, block_start).cast("string")))
-        .withColumn("payload_start", block_start + _head_bytes(F.substr(record, block_start + 1)))
+    record = F.col("record").cast("string")
+    # Heads are measured in bytes, since the payload need not be text at all.
+    warc_head, both_heads = (F.substring_index(record, _BLANK_LINE, count) for count in (1, 2))
+    block_start = F.octet_length(warc_head) + len(_BLANK_LINE)
+    start_of_block = F.concat(F.substring_index(both_heads, _BLANK_LINE, -1), F.lit(_BLANK_LINE))
+    heads = raw.select(F.col(record_column).cast("binary").alias("record")).select(
+        "record",
+        F.make_valid_utf8(warc_head).alias("warc_head"),
+        block_start.alias("block_start"),
+        (block_start + _http_head_bytes(start_of_block)).alias("payload_start"),
     )
 
     def between(start: Column, end: Column) -> Column:
