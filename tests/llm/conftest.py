@@ -1,7 +1,32 @@
+import io
 from pathlib import Path
+from types import FunctionType
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
+
+
+class _ImportGuard(cloudpickle.Pickler):
+    def reducer_override(self, value):
+        module = value.__module__ or "" if isinstance(value, (type, FunctionType)) else ""
+        assert module.startswith("tuneloom.llm") or not module.startswith("tuneloom"), f"A task would import {module}."
+        return super().reducer_override(value)
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_need_no_package():
+    """Local workers could import the library, so see to it that no task asks them to."""
+    dumps = CloudPickleSerializer.dumps
+
+    def guarded_dumps(serializer, value):
+        _ImportGuard(io.BytesIO()).dump(value)
+        return dumps(serializer, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", guarded_dumps)
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -22,8 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tuneloom.llm import bloom_counts, ragged
-from tuneloom.llm.bloom_counts import COUNT_AT_LEVEL, CountFilter, Counts
+from tuneloom.llm import ragged
+from tuneloom.llm.bloom_counts import (
+    BITS_PER_ENTRY,
+    COUNT_AT_LEVEL,
+    CountFilter,
+    Counts,
+    build_filter,
+    look_up_gathered,
+    look_up_in_place,
+    read_answers,
+)
 from tuneloom.runtime import materialize
 
 ORDER = 2
@@ -112,7 +121,7 @@ def fit_ngram_model(
     documents: DataFrame,
     *,
     order: int = ORDER,
-    bits_per_entry: int = bloom_counts.BITS_PER_ENTRY,
+    bits_per_entry: int = BITS_PER_ENTRY,
     text_column: str = "text",
 ) -> NgramModel:
     """Count the n-grams of all whole texts. Repeated rows count as often as they occur.
@@ -131,14 +140,14 @@ def fit_ngram_model(
     texts = documents.select(F.col(text_column).alias("text"))
     shard_count = _text_bytes(texts) * order // SHARD_TEXT_BYTES + 1
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
-    return NgramModel(order, bloom_counts.build_filter(texts, keys_of, shard_count, bits_per_entry))
+    return NgramModel(order, build_filter(texts, keys_of, shard_count, bits_per_entry))
 
 
 def _score_by_broadcast(texts: DataFrame, counts: CountFilter, smoothing: _Smoothing, schema: StructType) -> DataFrame:
     whole_filter = texts.sparkSession.sparkContext.broadcast(counts.gather())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = partial(bloom_counts.look_up_gathered, whole_filter.value)
+        look_up = partial(look_up_gathered, whole_filter.value)
         for batch in filter(len, batches):
             ids = batch["id"]
             for part in ragged.text_slices(batch["text"]):
@@ -153,13 +162,13 @@ def _score_in_blocks(texts: DataFrame, counts: CountFilter, smoothing: _Smoothin
         return rows["text"].cast(pa.large_string()).fill_null("").combine_chunks()
 
     def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        found = bloom_counts.read_answers(answered)
+        found = read_answers(answered)
         return pa.table(smoothing.score(rows["id"], texts_of(rows), lambda keys: found), schema.names)
 
     # Rows are dealt out by their place, since ids and texts may repeat. So the deal has to be stored.
     dealt = materialize(texts.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
     blocks = dealt.withColumn("block", F.pmod("block", F.lit(_text_bytes(dealt) // BLOCK_TEXT_BYTES + 1)))
-    answers = bloom_counts.look_up_in_place(
+    answers = look_up_in_place(
         blocks, lambda rows: np.unique(Grams(texts_of(rows), smoothing.order).keys, return_counts=True)[0], counts
     )
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
