@@ -42,10 +42,17 @@ class Pace:
             raise ValueError(f"Need a positive rate, number of callers and wave, and no negative pause, got {self}.")
 
     @classmethod
-    def of_job(cls, is_live: bool, calls_per_second: float | None, *others: float | None) -> "Pace":
+    def of_job(
+        cls,
+        is_live: bool,
+        calls_per_second: float | None,
+        callers: int | None = None,
+        pause_seconds: float = 0.0,
+        wave_calls: int | None = None,
+    ) -> "Pace":
         """Unless told otherwise, a job spares a live service and does not wait for a stand-in."""
         usual = LIVE_CALLS_PER_SECOND if is_live else math.inf
-        return cls(usual if calls_per_second is None else calls_per_second, *others)
+        return cls(usual if calls_per_second is None else calls_per_second, callers, pause_seconds, wave_calls)
 
     def tasks(self, spark: SparkSession) -> int:
         """The number of callers. Under a budget none may wait for a core, since its turns would go unused."""
