@@ -1,9 +1,12 @@
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import export_files, play, record, rows, song, stopping_at, values, write_files
+from tests.support import data_files, export_files, frame, play, record, rows, song, stopping_at, values, write_files
 from tuneloom.plans import erasure, features, history
+from tuneloom.sources import warehouse
 from tuneloom.streaming import loads, plays
 
 GROUP = {"listeners": ["Ann", "Bo"]}
@@ -50,12 +53,26 @@ def assert_erased(world):
     assert world.stored("song_features", *RENEWED_COLUMNS) == RENEWED
 
 
-def test_exactly_the_listeners_own_rows_go_and_erasing_again_changes_nothing(world):
-    erased = world.run(erasure.erase_listeners, departing=["Bo", "Nobody"], **GROUP)
-    assert rows(erased, *RENEWED_COLUMNS, "removed_plays") == [(*row, n) for row, n in zip(RENEWED, [2, 1, 0, 0])]
+def assert_reported(world):
     removed = {"export_files": 2, "listening_records": 4, "playlist_requests": 3}
     expected = [(table, count, [f"file:{world.data_dir}/{table}.parquet"]) for table, count in removed.items()]
     assert [line for line in world.stored("erasure_report") if line[1:] != (0, [])] == expected
+
+
+def names_bo(file):
+    return any(
+        row.get("user_name") == "Bo"
+        or row.get("file_path") in THEIR_FILES
+        or "Bo" in (row.get("listeners") or row.get("members") or [])
+        or row.get("Bo_score") is not None
+        for row in pq.ParquetFile(file).read().to_pylist()
+    )
+
+
+def test_exactly_the_listeners_own_rows_go_and_erasing_again_changes_nothing(world):
+    erased = world.run(erasure.erase_listeners, departing=["Bo", "Nobody"], **GROUP)
+    assert rows(erased, *RENEWED_COLUMNS, "removed_plays") == [(*row, n) for row, n in zip(RENEWED, [2, 1, 0, 0])]
+    assert_reported(world)
     assert_erased(world)
 
     assert values(world.run(erasure.erase_listeners, departing=["Bo"], **GROUP), "removed_plays") == [0] * 4
@@ -69,6 +86,39 @@ def test_a_rerun_completes_an_erasure_that_stopped(world, stop):
         world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
     world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
     assert_erased(world)
+    assert_reported(world)
+
+
+def test_tables_of_other_jobs_lose_the_listeners_rows_memberships_and_scores(spark, world):
+    world.run(history.audit_export_files)
+    world.warehouse.replace("recommendation_features", world.run(features.build_features, **GROUP))
+    pairs = [("Ann", "Bo"), ("Bo", "Cy"), ("Ann", "bo"), (None, "Ann")]
+    world.warehouse.replace("saved_pairs", frame(spark, "user_a STRING, user_b STRING", pairs))
+    world.warehouse.replace("rejected_requests", spark.sql("SELECT array('Ann', 'Bo') AS members"))
+    world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
+    assert world.stored("export_audit", "file_path") == sorted(zip(OTHER_FILES))
+    assert set(world.stored("saved_pairs")) == set(pairs[2:])
+    assert world.stored("rejected_requests") == [(["Ann"],)]
+    assert set(world.stored("recommendation_features", "Ann_score", "Bo_score")) == {(1, None)}
+    removed = {"export_audit": 2, "saved_pairs": 2, "rejected_requests": 1, "recommendation_features": 4}
+    assert removed.items() < set(world.stored("erasure_report", "table_name", "removed"))
+
+
+def test_the_report_names_every_folder_that_still_holds_the_listener_and_none_in_use(world, monkeypatch):
+    monkeypatch.setattr(warehouse, "FOLDERS_PER_MERGE", 2)
+    for _ in range(3):
+        world.deliver("listening_records", [play("Ann", "shared"), play("Bo", "shared")])
+    world.stream(plays.stream_listener_preferences)
+    world.run(features.refresh_features, cutoffs=[], **GROUP)
+    world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
+
+    report = dict(world.stored("erasure_report", "table_name", "superseded_folders"))
+    named = [Path(folder.removeprefix("file:")) for folders in report.values() for folder in folders]
+    files = data_files(world.data_dir) | data_files(world.output_dir)
+    staying = {file for file in files if not any(map(file.is_relative_to, named))}
+    assert [file for file in staying if names_bo(file)] == []
+    in_use = {Path(file.removeprefix("file:")) for table in report for file in world.warehouse.read(table).inputFiles()}
+    assert in_use <= staying
 
 
 def test_no_later_load_or_refresh_brings_the_plays_back(world):

@@ -1,12 +1,18 @@
 """Telling what belongs to departing listeners, and what their leaving changes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.operators.features import RATIOS, group_of, listener_column
 from tuneloom.operators.history import listener_of
 
+# The columns in which a table names one listener, or a group of them.
+NAME_COLUMNS = ["user_name", "user_a", "user_b"]
+GROUP_COLUMNS = ["listeners", "members"]
+
 
 def owner_of(path: Column) -> Column:
     """The listener whose top folder holds a file, at any depth. A file outside all folders has none."""
@@ -28,6 +34,42 @@ def without_members(members: Column, listeners: Sequence[str]) -> Column:
     return F.filter(members, lambda member: ~is_among(member, listeners))
 
 
+class Traces(NamedTuple):
+    """A table, how many traces of the listeners each of its rows holds, and the table without them."""
+
+    table: DataFrame
+    per_row: Column
+    cleaned: DataFrame
+
+    def total(self) -> int:
+        return self.table.agg(F.sum(self.per_row.cast("bigint"))).first()[0] or 0
+
+
+def traces_in(table: DataFrame, listeners: Sequence[str]) -> Traces | None:
+    """What any table holds of the listeners, going by its columns, or None if it can name nobody.
+
+    A row that names one of them, or one of their files, goes whole. Groups lose them as members, and feature tables
+    lose their scores.
+    """
+    types = dict(table.dtypes)
+    names = [F.col(column) for column in NAME_COLUMNS if types.get(column) == "string"]
+    if types.get("file_path") == "string":
+        names.append(owner_of(F.col("file_path")))
+    if names:
+        is_theirs = F.array_max(F.array(*(is_among(name, listeners) for name in names)))
+        return Traces(table, is_theirs, table.where(~is_theirs))
+    if groups := [column for column in GROUP_COLUMNS if types.get(column) == "array<string>"]:
+        staying = {column: without_members(F.col(column), listeners) for column in groups}
+        leaving = sum(F.array_size(column) - F.array_size(members) for column, members in staying.items())
+        return Traces(table, leaving, table.withColumns(staying))
+    if set(RATIOS) <= set(types):
+        scored = [listener for listener in group_of(table) if listener in listeners]
+        scores = sum((listener_column(listener).isNotNull().cast("int") for listener in scored), F.lit(0))
+        blanks = {f"{listener}_score": F.lit(None).cast("double") for listener in scored}
+        return Traces(table, scores, table.withColumns(blanks)) if scored else None
+    return None
+
+
 def play_losses(counts: DataFrame) -> DataFrame:
     """From plays by song and ``is_erased``: each song that loses ``removed_plays``, and whether it ``loses_all``."""
     by_song = counts.groupBy("song_id").agg(

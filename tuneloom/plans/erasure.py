@@ -1,7 +1,8 @@
 """The job that removes departing listeners from a warehouse.
 
 Each step can be repeated, and none destroys what an earlier one needs. In particular, songs are flagged before the
-plays go that tell which to flag. A run that stopped is therefore completed by running it again.
+plays go that tell which to flag, and what is about to go is counted and noted first. A run that stopped is therefore
+completed by running it again, and then reports what both runs removed.
 """
 
 import json
@@ -9,12 +10,14 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.operators import erasure, features
 from tuneloom.plans.features import DEFAULT_GROUP, features_from_counts, stored_dayparts
 from tuneloom.runtime import materialize, run_together
+from tuneloom.sources import folders, names
+from tuneloom.sources.progress import read_note, write_note
 from tuneloom.sources.text_files import list_files
 from tuneloom.sources.warehouse import Warehouse
 
@@ -23,36 +26,48 @@ log = logging.getLogger(__name__)
 # Who is erased in a trial, whose tables are discarded.
 TRIAL_LISTENERS = ("u2",)
 
-# The tables that have a row for each play or taste of a listener.
-LISTENER_TABLES = ["listening_records", "distinct_plays", "landed_plays", "listener_preferences"]
-
+_LOOSE_FILES = "files_to_delete"
+_PROGRESS = "erasure"
 _REPORT = "ARRAY<STRUCT<table_name STRING, removed BIGINT, superseded_folders ARRAY<STRING>>>"
 
 
-def _delete(warehouse: Warehouse, table: str, is_theirs: Column) -> int:
-    """Count the rows that go. A table without any is not rewritten."""
-    stored = warehouse.read_or_empty(table)
-    if removed := stored.where(is_theirs).count():
-        warehouse.replace(table, stored.where(~is_theirs))
-    return removed
+def _find_traces(warehouse: Warehouse, departing: Sequence[str]) -> dict[str, erasure.Traces]:
+    """The traces in every table that can name a listener, whichever job stored it."""
+    tables = sorted({"listening_records", *names.tables_of(warehouse)} - {_LOOSE_FILES})
+    found = {table: erasure.traces_in(warehouse.read_or_empty(table), departing) for table in tables}
+    return {table: traces for table, traces in found.items() if traces is not None}
+
 
+def _note_removals(warehouse: Warehouse, pending: dict[str, int]) -> dict[str, int]:
+    """Note what each table is about to lose, and return that together with what stopped runs have removed."""
+    noted, progress = read_note(warehouse, _PROGRESS), {}
+    for table, count in pending.items():
+        version = warehouse.version(table)
+        earlier = noted.get(table, {"version": version, "done": 0})
+        done = earlier["done"] + (earlier["pending"] if version > earlier["version"] else 0)
+        progress[table] = {"version": version, "done": done, "pending": count}
+    write_note(warehouse, _PROGRESS, progress)
+    return {table: counts["done"] + counts["pending"] for table, counts in progress.items()}
 
-def _leave_groups(warehouse: Warehouse, departing: Sequence[str]) -> int:
-    requests = warehouse.read_or_empty("playlist_requests")
-    staying = erasure.without_members(F.col("listeners"), departing)
-    removed = requests.agg(F.sum(F.array_size("listeners") - F.array_size(staying))).first()[0] or 0
-    if removed:
-        warehouse.replace("playlist_requests", requests.withColumn("listeners", staying))
-    return removed
 
+def _superseded_folders(warehouse: Warehouse, table: str) -> list[str]:
+    """All that may hold earlier rows of a replaced table: its input, its idle folder and its copies by key."""
+    if not warehouse.version(table):
+        return []
+    current = warehouse.parts(table)[0].files.split("/")[-2]
+    given = folders.find(warehouse.spark, f"{warehouse.data_dir}/{table}.parquet")
+    stored = folders.find(warehouse.spark, f"{warehouse.output_dir}/{table}/*")
+    return [*given, *(folder for folder in stored if not folder.endswith(f"/{current}"))]
 
-def _report(warehouse: Warehouse, removed: dict[str, int], folders_before: dict[str, list[str]]) -> None:
+
+def _report(warehouse: Warehouse, removed: dict[str, int]) -> None:
     log.info("Removed: %s", ", ".join(f"{count} from {table}" for table, count in removed.items()))
     lines = [
-        {"table_name": table, "removed": count, "superseded_folders": folders_before[table] if count else []}
+        {"table_name": table, "removed": count, "superseded_folders": _superseded_folders(warehouse, table)}
         for table, count in removed.items()
     ]
     warehouse.replace("erasure_report", warehouse.spark.tvf.inline(F.from_json(F.lit(json.dumps(lines)), _REPORT)))
+    write_note(warehouse, _PROGRESS, {})
 
 
 def erase_listeners(
@@ -66,13 +81,15 @@ def erase_listeners(
 ) -> DataFrame:
     """Remove the ``departing`` listeners' plays, export files and memberships, and renew flags and features.
 
-    Names are compared exactly, and an unknown one is no error. A song that loses its last play counts as unheard
-    again. ``song_features`` is built anew for the group of ``listeners``, in which whoever left has no scores, and
-    is returned with each song's ``removed_plays``. ``erasure_report`` says how much this run removed from each table.
+    Names are compared exactly, and an unknown one is no error. Every table that names listeners loses them, also
+    those that streams, models and reports stored. A song that loses its last play counts as unheard again.
+    ``song_features`` is built anew for the group of ``listeners``, in which whoever left has no scores, and is
+    returned with each song's ``removed_plays``. ``erasure_report`` counts the rows, memberships or scores that went.
 
     Digests of the names stay in ``erased_listeners``, and no load takes those listeners' files again. The job
-    replaces tables but deletes no file. So the report names the superseded folders that still hold their rows, and
-    ``files_to_delete`` lists their loose files below ``export_dir``. Stop the streams first, as for any second writer.
+    replaces tables but deletes no file. So the report names the superseded folders that may still hold their rows, and
+    ``files_to_delete`` lists their loose files below ``export_dir``. Stop the streams first, as for any second writer,
+    and remove those folders before the next job writes, since tables use them again.
 
     Without an output folder the run is a trial, which by default erases u2.
     """
@@ -85,26 +102,31 @@ def erase_listeners(
     warehouse.insert_absent("erased_listeners", digests.toDF("name_digest"), ["name_digest"])
 
     their_row = erasure.is_among(F.col("user_name"), departing)
-    their_file = erasure.is_among(erasure.owner_of(F.col("file_path")), departing)
-    dayparts = stored_dayparts(warehouse)
+    dayparts, traces = stored_dayparts(warehouse), _find_traces(warehouse, departing)
     plays = warehouse.read_or_empty("listening_records")
     by_song = plays.groupBy("song_id", features.member_or_null(listeners), their_row.alias("is_erased"))
-    counts = materialize(by_song.agg(*features.play_counts(dayparts)))
-    losses = materialize(erasure.play_losses(counts))
+    count_plays = partial(materialize, by_song.agg(*features.play_counts(dayparts)))
+    counts, *totals = run_together(spark, count_plays, *(found.total for found in traces.values()))
+    pending = dict(zip(traces, totals))
+    losses, removed = run_together(
+        spark, lambda: materialize(erasure.play_losses(counts)), lambda: _note_removals(warehouse, pending)
+    )
     if not losses.where("loses_all").isEmpty():
         warehouse.replace("songs", erasure.as_unheard(warehouse.read("songs"), losses.where("loses_all")))
-    if not losses.isEmpty():
+    if pending.pop("play_counts", 0) or pending["listening_records"]:
         # Running counts cannot give plays back, so they start again from zero.
         warehouse.truncate("play_counts")
 
-    removals = {table: partial(_delete, warehouse, table, their_row) for table in LISTENER_TABLES}
-    removals["export_files"] = partial(_delete, warehouse, "export_files", their_file)
-    removals["playlist_requests"] = partial(_leave_groups, warehouse, departing)
-    folders_before = {table: [part.folder for part in warehouse.parts(table)] for table in removals}
-    _report(warehouse, dict(zip(removals, run_together(spark, *removals.values()))), folders_before)
+    def clean(table: str) -> None:
+        if pending[table] and table != "song_features":
+            warehouse.replace(table, traces[table].cleaned)
+
+    run_together(spark, *(partial(clean, table) for table in pending))
     if export_dir is not None:
-        warehouse.report("files_to_delete", list_files(spark, export_dir).where(their_file))
+        their_file = erasure.is_among(erasure.owner_of(F.col("file_path")), departing)
+        warehouse.report(_LOOSE_FILES, list_files(spark, export_dir).where(their_file))
 
     remaining = counts.where("NOT is_erased").drop("is_erased")
     table = warehouse.replace("song_features", features_from_counts(warehouse, remaining, listeners, dayparts))
+    _report(warehouse, removed)
     return table.join(losses.drop("loses_all"), "song_id", "left").fillna({"removed_plays": 0})

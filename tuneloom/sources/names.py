@@ -32,6 +32,12 @@ def namespaces_of(warehouse: "Warehouse") -> list[str]:
     return [path.rpartition(_BOUND)[2] for path in folders.find(warehouse.spark, f"{warehouse.output_dir}/{_BOUND}*")]
 
 
+def tables_of(warehouse: "Warehouse") -> list[str]:
+    """All tables that the warehouse has stored or was given."""
+    stored = {path.rpartition("/")[2] for path in folders.find(warehouse.spark, f"{warehouse.output_dir}/[^_]*")}
+    return sorted(name for name in {*schemas.TABLES, *stored} if warehouse.has(name))
+
+
 def attach(warehouse: "Warehouse", namespace: str | None = None) -> list[str]:
     """Name all of the warehouse's tables in this session's catalog, and return the names. No row is written.
 
@@ -44,8 +50,7 @@ def attach(warehouse: "Warehouse", namespace: str | None = None) -> list[str]:
         folders.touch(warehouse.spark, f"{warehouse.output_dir}/{_BOUND}{namespace.lower()}")
     if not namespaces_of(warehouse):
         raise ValueError(f"{warehouse.output_dir} is not bound to a namespace yet, so name one.")
-    stored = {path.rpartition("/")[2] for path in folders.find(warehouse.spark, f"{warehouse.output_dir}/[^_]*")}
-    tables = sorted(name for name in {*schemas.TABLES, *stored} if name.isidentifier() and warehouse.has(name))
+    tables = [name for name in tables_of(warehouse) if name.isidentifier()]
     for table in tables:
         renew(warehouse, table)
     return tables
