@@ -135,6 +135,19 @@ def data_files(folder):
     return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
 
 
+def bytes_read_by(spark, step):
+    """How many bytes of local files Spark reads during ``step()``."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    # Hadoop does not count vectored reads.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    try:
+        step()
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    return statistics.getLong("bytesRead") - before
+
+
 class CallLog:
     """What a made-up service was asked, also by tasks whose results were lost."""
 

@@ -7,11 +7,12 @@ from unittest import mock
 
 import pytest
 
-from tests.support import data_files, frame, playlist_file, rows, stopping_at, values
+from tests.support import bytes_read_by, data_files, frame, playlist_file, rows, stopping_at, values
 from tuneloom.plans import publishing
 from tuneloom.sources import ledgers, warehouse
 from tuneloom.sources.ledgers import Ledgers
 from tuneloom.sources.progress import Journal
+from tuneloom.streaming.playlists import stream_playlist_sync
 
 PLAYLISTS = range(40)
 ENTRIES = "playlist_id BIGINT, song_id STRING"
@@ -116,6 +117,33 @@ def test_buckets_are_compacted_and_doubled_as_they_fill(spark, workspace, monkey
     assert rows(Ledgers(workspace.warehouse).of(frame(spark, ENTRIES, [(7,)]))) == [(7, song_id) for song_id in "abcd"]
 
 
+@pytest.mark.parametrize("listed", [3, ledgers.MAX_LISTED_KEYS])
+def test_listed_and_joined_playlists_find_the_same_songs(spark, workspace, monkeypatch, listed):
+    monkeypatch.setattr(ledgers, "MAX_LISTED_KEYS", listed)
+    extremes = [-(2**63), -1, 2**63 - 1]
+    stored = [(n, song_id) for n in [*extremes, *range(900)] for song_id in "ab"]
+    wanted = [*extremes, *range(0, 1200, 3), 3]
+    batch = frame(spark, ENTRIES, [(n, song_id) for n in [*wanted, None] for song_id in "bc"])
+    opened = Ledgers(workspace.warehouse)
+    opened.merge(ledgers.adding(frame(spark, ENTRIES, stored)))
+    assert rows(opened.of(batch)) == sorted(entry for entry in stored if entry[0] in wanted)
+    assert opened.of(batch.limit(0)).isEmpty()
+    opened.merge(ledgers.adding(batch))
+    added = {(n, song_id) for n in wanted for song_id in "bc"}
+    assert workspace.stored("playlist_ledgers") == sorted(added.union(stored))
+
+
+def test_a_small_batch_reads_under_a_megabyte_for_each_playlist_from_long_ledgers(spark, workspace):
+    songs = spark.range(2_000_000).selectExpr("id DIV 50 AS playlist_id", "md5(string(id)) AS song_id")
+    Ledgers(workspace.warehouse).merge(ledgers.adding(songs))
+    known = songs.where("playlist_id % 5000 = 0").groupBy("playlist_id").agg({"song_id": "min"}).collect()
+    workspace.deliver("playlist_files", [playlist_file(n, n, "queue", [old, "new"]) for n, old in known])
+    cost = bytes_read_by(spark, lambda: workspace.stream(stream_playlist_sync))
+    assert workspace.stored("playlist_additions", "song_id") == [("new",)] * len(known)
+    stored = sum(size for size, _ in data_files(Path(workspace.output_dir, "playlist_ledgers")).values())
+    assert cost < len(known) * 10**6 < stored / 8
+
+
 def test_a_given_ledger_table_is_taken_over(workspace):
     workspace.given(playlist_ledgers=[(1, "a"), (2, "z")])
     queue_only(workspace, 1, json.dumps(["a", "b"]))

@@ -14,7 +14,7 @@ The copies hold nothing that the table lacks. One that is missing, half written
 import hashlib
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import TYPE_CHECKING
 
@@ -49,7 +49,7 @@ PARQUET_LAYOUT = {
 # Up to this length Spark hands a list to Parquet value by value. Of a longer one, only the extremes prune pages.
 LIST_LENGTH_SETTING, LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold", 128
 
-_ORDER = "key_order"
+ORDER = "key_order"
 
 
 def power_of_two(at_least: float) -> int:
@@ -57,9 +57,26 @@ def power_of_two(at_least: float) -> int:
     return 1 << max(math.ceil(at_least) - 1, 0).bit_length()
 
 
-def _key_order(key: str) -> Column:
+def allow_long_lists(spark: SparkSession) -> None:
+    """Have Spark pass the lists of ``among_numbers`` on to Parquet, unless told otherwise."""
+    if spark.conf.get(LIST_LENGTH_SETTING, None) is None:
+        spark.conf.set(LIST_LENGTH_SETTING, LIST_LENGTH)
+
+
+def among_numbers(column: str, numbers: Iterable[int]) -> Column:
+    """Whether a column holds one of the numbers, in a form by which Parquet skips the other pages of sorted files."""
+    ordered = sorted(numbers)
+    # Each list stands behind its range, so that Parquet tries only one of them on a row group's pages.
+    lists = " OR ".join(
+        f"{column} >= {some[0]}L AND {column} <= {some[-1]}L AND {column} IN ({'L,'.join(map(str, some))}L)"
+        for some in (ordered[start : start + LIST_LENGTH] for start in range(0, len(ordered), LIST_LENGTH))
+    )
+    return F.expr(lists or "false")
+
+
+def key_order(key: str) -> Column:
     """The bits of Spark's bucket hash, lowest first. Each bucket so gets a range that no other key falls into."""
-    return F.expr(f"bigint(conv(reverse(lpad(bin(hash(`{key}`) & 4294967295), 32, '0')), 2, 10))").alias(_ORDER)
+    return F.expr(f"bigint(conv(reverse(lpad(bin(hash(`{key}`) & 4294967295), 32, '0')), 2, 10))").alias(ORDER)
 
 
 def _through_catalog(spark: SparkSession, define: Callable[[str], object]) -> DataFrame:
@@ -83,8 +100,7 @@ class KeyIndex:
         whole = StructType.fromDDL(schemas.TABLES[table]) if table in schemas.TABLES else warehouse.read(table).schema
         self._schema = StructType([whole[column] for column in columns])
         self._folder = folders.qualified(self._spark, f"{warehouse.output_dir}/{table}/by-{self._key}-for-{user}")
-        if self._spark.conf.get(LIST_LENGTH_SETTING, None) is None:
-            self._spark.conf.set(LIST_LENGTH_SETTING, LIST_LENGTH)
+        allow_long_lists(self._spark)
         parts, version = warehouse.parts(table), warehouse.version(table)
         if not parts:
             raise FileNotFoundError(f"No table {table} in {warehouse.output_dir} or {warehouse.data_dir}.")
@@ -124,12 +140,12 @@ class KeyIndex:
         """Make a copy, and return its number of buckets and its size."""
         folder, key = f"{self._folder}/{name}", self._key
         buckets = power_of_two(folders.size(self._spark, files) / BUCKET_BYTES)
-        rows = self._spark.read.schema(self._schema).parquet(files).select(*self._schema.names, _key_order(key))
+        rows = self._spark.read.schema(self._schema).parquet(files).select(*self._schema.names, key_order(key))
         # Rebalancing deals keys out as bucketing does, and cuts a bucket with a hot key into several files.
         dealt = rows.hint("rebalance", buckets, key) if buckets > 1 else rows.coalesce(1)
         options = {**PARQUET_LAYOUT, f"parquet.bloom.filter.enabled#{key}": "true", "path": folder}
         writer = dealt.write.format("parquet").mode("overwrite").options(**options)
-        _through_catalog(self._spark, writer.bucketBy(buckets, key).sortBy(_ORDER, key).saveAsTable)
+        _through_catalog(self._spark, writer.bucketBy(buckets, key).sortBy(ORDER, key).saveAsTable)
         size = folders.size(self._spark, folder)
         folders.touch(self._spark, f"{folder}/_copy-{stamp}-{buckets}-{size}")
         return buckets, size
@@ -138,12 +154,12 @@ class KeyIndex:
         """One scan for all copies with the same number of buckets, and whether it gives only the keys' rows."""
         # A key's hash depends on its type.
         typed = keys.dropna().to(StructType([self._schema[self._key]]))
-        listed = typed.select(_key_order(self._key), F.hex(F.col(self._key).cast("string"))).take(MAX_LISTED_KEYS + 1)
+        listed = typed.select(key_order(self._key), F.hex(F.col(self._key).cast("string"))).take(MAX_LISTED_KEYS + 1)
         is_few = len(listed) <= min(MAX_LISTED_KEYS, max(self._bytes / BYTES_PER_LISTED_KEY, LIST_LENGTH))
         among_keys = self._filter_for(listed) if is_few else None
         fewest_buckets = 1 if len(listed) <= MAX_LISTED_KEYS else keys.count() / MAX_KEYS_PER_BUCKET
         for buckets, names in sorted(self._names_by_buckets.items(), reverse=True):
-            location, columns = f"{self._folder}/{{{','.join(names)}}}", f"{self._schema.toDDL()}, {_ORDER} BIGINT"
+            location, columns = f"{self._folder}/{{{','.join(names)}}}", f"{self._schema.toDDL()}, {ORDER} BIGINT"
             if buckets < fewest_buckets:
                 stored = self._spark.read.schema(columns).parquet(location)
             else:
@@ -151,18 +167,12 @@ class KeyIndex:
                 stored = _through_catalog(
                     self._spark, lambda table: self._spark.sql(f"CREATE TABLE {table} {layout}", [location])
                 )
-            yield (stored.where(among_keys) if is_few else stored).drop(_ORDER), is_few
+            yield (stored.where(among_keys) if is_few else stored).drop(ORDER), is_few
 
     def _filter_for(self, listed: Sequence[tuple[int, str]]) -> Column:
         """A condition that Spark and Parquet can prune by, from the order and the hexadecimal text of each key."""
         if not listed:
             return F.lit(False)
-        orders = sorted(order for order, _ in listed)
-        # Each list stands behind its range, so that Parquet tries only one of them on a row group's pages.
-        in_pages = " OR ".join(
-            f"{_ORDER} >= {some[0]}L AND {_ORDER} <= {some[-1]}L AND {_ORDER} IN ({'L,'.join(map(str, some))}L)"
-            for some in (orders[start : start + LIST_LENGTH] for start in range(0, len(orders), LIST_LENGTH))
-        )
         key_type = self._schema[self._key].dataType.simpleString()
         values = ",".join(f"X'{spelling}'::string::{key_type}" for _, spelling in listed)
-        return F.expr(f"`{self._key}` IN ({values}) AND ({in_pages})")
+        return F.expr(f"`{self._key}` IN ({values})") & among_numbers(ORDER, (order for order, _ in listed))

@@ -5,10 +5,14 @@ Publishing jobs commit what they emit to a journal, and that alone decides what
 are doubled as they fill. New songs are appended to their buckets. A bucket that holds a restarted playlist, or too
 many files, is replaced by dynamic partition overwrite, and all others keep their files.
 
+Files are sorted by the playlist's hash, in small pages. So a batch opens only its own buckets, a small one reads only
+the pages of its playlists, and new songs are compared with those playlists' songs alone.
+
 Spark drops a partition's old files before it moves the new ones in. So the new rows are stored elsewhere and noted
 first, and an overwrite that stopped is done again from there.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from functools import reduce
 
@@ -19,7 +23,7 @@ from tuneloom import schemas
 from tuneloom.operators.playlists import LEDGER_KEY, entries
 from tuneloom.operators.skew import attach
 from tuneloom.sources import folders, names
-from tuneloom.sources.key_index import power_of_two
+from tuneloom.sources.key_index import MAX_LISTED_KEYS, ORDER, allow_long_lists, among_numbers, key_order, power_of_two
 from tuneloom.sources.progress import BEGINNING, Journal, job_state, read_note, write_note
 from tuneloom.sources.warehouse import SHARD, Warehouse
 
@@ -30,6 +34,14 @@ BUCKET_BYTES = 32 << 20
 BUCKET_ROWS = 2_000_000
 MAX_FILES_PER_BUCKET = 16
 
+PARQUET_LAYOUT = {
+    "parquet.block.row.count.limit": 65_536,
+    "parquet.page.row.count.limit": 512,
+    # A reader of one page would have to fetch its row group's whole dictionary.
+    "parquet.enable.dictionary": "false",
+}
+
+_STORED = f"{schemas.TABLES[TABLE]}, {ORDER} BIGINT, {SHARD} INT"
 _REWRITTEN = "rewritten_ledgers"
 
 
@@ -60,6 +72,7 @@ class Ledgers:
     def __init__(self, warehouse: Warehouse):
         self._warehouse, self._spark, self._folder = warehouse, warehouse.spark, warehouse.in_place_folder(TABLE)
         self._progress = {"offsets": {}, "buckets": MIN_BUCKETS, "rewriting": [], **read_note(warehouse, TABLE)}
+        allow_long_lists(self._spark)
         if self._progress["rewriting"]:
             self._overwrite_buckets()
             self._note(rewriting=[])
@@ -68,12 +81,8 @@ class Ledgers:
         self.resumed = self.merge()
 
     def of(self, playlists: DataFrame) -> DataFrame:
-        """The published songs of some playlists. Only their buckets are read."""
-        if not folders.exists(self._spark, self._folder):
-            return self._warehouse.read_or_empty(TABLE)
-        ids = playlists.select("playlist_id").distinct()
-        buckets = [bucket for (bucket,) in playlists.select(self._bucket()).distinct().collect()]
-        return attach(self._read(buckets), ids, "playlist_id", "left_semi").select(*LEDGER_KEY)
+        """The published songs of some playlists. Only their buckets are opened."""
+        return self._stored_for(playlists).select(*LEDGER_KEY)
 
     def merge(self, *more: DataFrame, rewrite_all: bool = False) -> DataFrame | None:
         """Apply and return the journals' unmerged changes and ``more``, from stored rows. Restarts come first."""
@@ -86,7 +95,7 @@ class Ledgers:
         changes = reduce(DataFrame.union, [*unmerged, *more])
         touched = changes.groupBy(self._bucket()).agg(F.count("*"), F.bool_or("restarts")).collect()
         restarted = changes.where("restarts").select("playlist_id").distinct()
-        if any(restarts for _, _, restarts in touched):
+        if any_restart := any(restarts for _, _, restarts in touched):
             self._warehouse.insert_absent("initialised_playlists", restarted, ["playlist_id"])
 
         filled = folders.size(self._spark, self._folder) / BUCKET_BYTES, sum(row[1] for row in touched) / BUCKET_ROWS
@@ -95,7 +104,8 @@ class Ledgers:
             self._progress["buckets"] = power_of_two(max(buckets, *filled))
             stale, stored = list(range(self._progress["buckets"])), self._read(range(buckets))
         else:
-            stale = self._stale_buckets([bucket for bucket, _, _ in touched], restarted)
+            crowded = self._crowded_buckets([bucket for bucket, _, _ in touched])
+            stale = sorted(crowded | self._buckets_holding(restarted) if any_restart else crowded)
             self._insert_absent(songs, [bucket for bucket, _, _ in touched if bucket not in stale])
             stored = self._read(stale)
         if stale:
@@ -116,27 +126,39 @@ class Ledgers:
         write_note(self._warehouse, TABLE, self._progress)
 
     def _read(self, buckets: Collection[int]) -> DataFrame:
-        if not folders.exists(self._spark, self._folder):
-            return self._warehouse.read_or_empty(TABLE).limit(0)
-        stored = self._spark.read.schema(f"{schemas.TABLES[TABLE]}, {SHARD} INT").parquet(self._folder)
-        return stored.where(F.col(SHARD).isin(*buckets))
+        """Some buckets' rows. Spark would list the files of all partitions before it prunes them."""
+        found = folders.find(self._spark, f"{self._folder}/{SHARD}={{{','.join(map(str, buckets))}}}")
+        if not found:
+            return self._spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{_STORED}>>)) LIMIT 0")
+        return self._spark.read.schema(_STORED).option("basePath", self._folder).parquet(*found)
 
-    def _stale_buckets(self, touched: list[int], restarted: DataFrame) -> list[int]:
-        """Those that hold songs of a restarted playlist, or have gathered too many files."""
+    def _stored_for(self, playlists: DataFrame) -> DataFrame:
         if not folders.exists(self._spark, self._folder):
-            return []
-        files = self._read(touched).select(SHARD, "playlist_id", "_metadata.file_name").distinct()
-        marked = files.join(restarted.withColumn("restarts", F.lit(True)), "playlist_id", "left").groupBy(SHARD)
-        is_stale = F.bool_or("restarts") | (F.count_distinct("file_name") >= MAX_FILES_PER_BUCKET)
-        return sorted(bucket for bucket, stale in marked.agg(is_stale).collect() if stale)
+            return self._read([])
+        ids = playlists.select("playlist_id").dropna().distinct()
+        listed = ids.select("playlist_id", self._bucket(), key_order("playlist_id")).take(MAX_LISTED_KEYS + 1)
+        if len(listed) <= MAX_LISTED_KEYS:
+            numbers, buckets, orders = ({row[column] for row in listed} for column in ["playlist_id", SHARD, ORDER])
+            return self._read(buckets).where(among_numbers(ORDER, orders) & among_numbers("playlist_id", numbers))
+        buckets = [bucket for (bucket,) in playlists.select(self._bucket()).distinct().collect()]
+        return attach(self._read(buckets), ids, "playlist_id", "left_semi")
+
+    def _crowded_buckets(self, buckets: list[int]) -> set[int]:
+        files = Counter(int(file.split("/")[-2].removeprefix(f"{SHARD}=")) for file in self._read(buckets).inputFiles())
+        return {bucket for bucket, count in files.items() if count >= MAX_FILES_PER_BUCKET}
+
+    def _buckets_holding(self, playlists: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in self._stored_for(playlists).select(SHARD).distinct().collect()}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dealt = rows.select(*LEDGER_KEY, self._bucket()).hint("rebalance", SHARD)
-        return dealt.sortWithinPartitions(SHARD, "playlist_id").write.partitionBy(SHARD)
+        ordered = dealt.select("*", key_order("playlist_id")).sortWithinPartitions(SHARD, ORDER, "playlist_id")
+        return ordered.write.options(**PARQUET_LAYOUT).partitionBy(SHARD)
 
     def _insert_absent(self, songs: DataFrame, buckets: list[int]) -> None:
         """Whatever part of such an append outlasts a stop is right, and the next merge adds the rest."""
-        new = songs.where(self._bucket().isin(buckets)).distinct().join(self._read(buckets), LEDGER_KEY, "left_anti")
+        songs = songs.where(self._bucket().isin(buckets))
+        new = songs.distinct().join(self.of(songs), LEDGER_KEY, "left_anti")
         self._writer(new).parquet(self._folder, mode="append")
 
     def _overwrite_buckets(self) -> None:
