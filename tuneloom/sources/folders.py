@@ -80,11 +80,16 @@ def new_folder_until_exit(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def new_folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Give the block a folder with a fresh name in ``parent``, and remove it afterwards."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
+def new_folder_for_block(spark: SparkSession, parent: str, *, keep_on_error: bool = False) -> Iterator[str]:
+    """Give the block a folder with a fresh name in ``parent``, and remove it afterwards.
+
+    With ``keep_on_error`` it outlasts a block that fails, so that another run can go on from it.
+    """
+    folder, keep = f"{parent}/{uuid.uuid4().hex}", keep_on_error
     try:
         yield folder
+        keep = False
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        if not keep:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
