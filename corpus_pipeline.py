@@ -5,10 +5,11 @@ return the columns that they were given, including any extra ones, and an empty
 Every stage reads whole texts, however long.
 
     spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.tuneloom.pseudonyms.secret=KEY \\
-        corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+        corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--resume-dir SHARED/stages]
 """
 
 import argparse
+import hashlib
 import logging
 from contextlib import ExitStack
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.llm import decontamination, jobs, language_id, pseudonyms, simhash
 from tuneloom.runtime import build_session, scratch_path, short_lived_scratch
-from tuneloom.sources.folders import new_folder_for_block
+from tuneloom.sources import folders
 
 log = logging.getLogger("tuneloom.corpus_pipeline")
 
@@ -80,22 +81,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def _marker(spark: SparkSession, sf_dir: str) -> str:
+    """What marks a stage's result as complete. It changes with the input tables, the stages and the secret."""
+    tables = [folders.stamp(spark, path) for path in folders.find(spark, f"{sf_dir}/{{documents,benchmark}}.parquet")]
+    origin = [tables, [name for name, _ in STAGES], spark.conf.get(jobs.PSEUDONYM_KEY_SETTING, None)]
+    return f"_stage-of-{hashlib.sha256(repr(origin).encode()).hexdigest()[:16]}"
+
+
+def _last_result(spark: SparkSession, resume_dir: str, marker: str) -> tuple[int, str | None]:
+    """How many stages a stopped run completed, and where the result of the last one lies."""
+    found = folders.find(spark, f"{resume_dir}/*/{marker}-*")
+    return max(((int(path.rpartition("-")[2]), path.rpartition("/")[0]) for path in found), default=(0, None))
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and log how many rows each takes and gives.
 
     Each result is written to the shared folder and read again, the last to the new folder ``output`` if one is named.
     The others, most of which still hold personal data, are removed as soon as the next is stored.
+
+    With ``resume_dir`` they lie in that folder, and the latest outlasts a stop. A later run over the same input and
+    with the same secret goes on from there. It leaves what the stopped run wrote for the caller to remove.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    if output and folders.exists(spark, output):
+        raise FileExistsError(f"{output} exists already. Name a new folder.")
+    marker = _marker(spark, sf_dir) if resume_dir else None
+    done, stored = _last_result(spark, resume_dir, marker) if resume_dir else (0, None)
+    if stored:
+        log.warning("Resuming after %s. Remove %s afterwards: it may hold personal data.", STAGES[done - 1][0], stored)
+    docs = spark.read.parquet(stored) if stored else jobs.read_table(spark, sf_dir, "documents")
     with ExitStack() as earlier_result:
-        for number, (name, stage) in enumerate(STAGES, start=1):
+        for number, (name, stage) in enumerate(STAGES[done:], start=done + 1):
             with ExitStack() as own_result:
-                folder = output or scratch_path(spark)
-                if number < len(STAGES):
-                    folder = own_result.enter_context(new_folder_for_block(spark, scratch_path(spark)))
+                folder, is_last = output or scratch_path(spark), number == len(STAGES)
+                if not is_last:
+                    parent = resume_dir or scratch_path(spark)
+                    fresh = folders.new_folder_for_block(spark, parent, keep_on_error=bool(resume_dir))
+                    folder = own_result.enter_context(fresh)
                 with short_lived_scratch(spark):
                     result = stage(spark, docs, sf_dir)
                     result.write.parquet(folder)
+                if resume_dir and not is_last:
+                    folders.touch(spark, f"{folder}/{marker}-{number}")
                 taken, docs = docs.count(), spark.read.schema(result.schema).parquet(folder)
                 log.info("%s: %d rows in, %d out", name, taken, docs.count())
                 earlier_result.close()
@@ -107,13 +134,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--resume-dir", help="a shared folder for stage results, from which a stopped run goes on")
     arguments = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tuneloom").setLevel(logging.INFO)
     spark = build_session()
     if not spark.conf.get(jobs.PSEUDONYM_KEY_SETTING, None):
         parser.error(f"set {jobs.PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
-    run(spark, arguments.corpus, arguments.output)
+    run(spark, arguments.corpus, arguments.output, arguments.resume_dir)
 
 
 if __name__ == "__main__":

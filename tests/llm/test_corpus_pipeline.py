@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import frame, prose, with_clashes
+from tests.support import data_files
 from tuneloom.llm import jobs
 from tuneloom.runtime import materialize, scratch_path
 
@@ -67,6 +68,40 @@ def test_the_packed_tokens_spell_the_surviving_texts_and_no_other_copy_is_left(s
     assert with_card[:-16] == texts[25][:-16] and with_card[-16:].isdigit() and CARD not in with_card
 
 
+@pytest.mark.parametrize("change", [None, "documents", "benchmark", "secret"])
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_its_input_changed(spark, tmp_path, monkeypatch, change):
+    def adding(letter):
+        def stage(spark, docs, sf_dir):
+            ran.append(letter)
+            if ran == list("abc"):
+                raise RuntimeError("stopped on purpose")
+            return docs.withColumn("text", F.concat("text", F.lit(letter)))
+
+        return letter, stage
+
+    ran, stages = [], tmp_path / "stages"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(adding, "abcd")])
+    folder = write_corpus(spark, tmp_path, [(1, "old ", "aa", "web")], [])
+    with pytest.raises(RuntimeError, match="on purpose"):
+        corpus_pipeline.run(spark, folder, resume_dir=str(stages))
+    left = data_files(stages)
+    assert len({file.parent for file in left}) == 1
+
+    if change == "secret":
+        spark = spark.newSession()
+        spark.conf.set(jobs.PSEUDONYM_KEY_SETTING, "made up for the test")
+    elif change:
+        frame(spark, [(1, "new ")]).write.parquet(f"{folder}/{change}.parquet", mode="overwrite")
+    [row] = corpus_pipeline.run(spark, folder, str(tmp_path / "packed"), str(stages)).collect()
+    assert row.text == ("new abcd" if change == "documents" else "old abcd")
+    assert "".join(ran[3:]) == ("abcd" if change else "cd") and data_files(stages) == left
+
+
+def test_an_output_folder_that_exists_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, "no corpus", str(tmp_path))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
 
