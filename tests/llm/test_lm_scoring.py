@@ -85,6 +85,17 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     assert shard.cells.nbytes < 3 * len(keys)
 
 
+@pytest.mark.parametrize("shard_count", [1, 3, 12_500_000])
+def test_shortened_keys_keep_their_shard_and_lower_half_and_nothing_else(shard_count):
+    def places(keys):
+        return [((key >> 32) * shard_count >> 32, key % 2**32) for key in keys]
+
+    keys = [0, 2**64 - 1, *map(random.Random(0).getrandbits, [64] * 1000)]
+    short = bloom_counts.shortened(np.array(keys, np.uint64), shard_count).tolist()
+    assert places(short) == places(keys)
+    assert len({key >> 32 for key in short}) == len({shard for shard, _ in places(keys)})
+
+
 def test_word_order_is_learned_and_partitioning_makes_no_difference(spark):
     def sentence(seed):
         draw = random.Random(seed)

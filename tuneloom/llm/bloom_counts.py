@@ -5,7 +5,8 @@ Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007): a count c is
 missing reads it back. A level can come out too high, but never too low.
 
 The filter is cut into shards by ranges of keys. Each is sized for what it holds, so the error rate is the same for
-any corpus. Beside the filter, a shard keeps the exact counts of its odd keys.
+any corpus. Beside the filter, a shard keeps the exact counts of its odd keys. Even keys go into the filter alone, so
+they may be ``shortened``, and then only four bytes of each cross the network.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -29,6 +30,7 @@ COUNT_AT_LEVEL = np.append(0, 1.5 * 2.0 ** np.arange(LEVELS) - 0.5)
 
 _KEYS_AT_ONCE = 1 << 21
 _MAX_TASKS = 50_000
+_SENT_KEYS = "lower_halves array<int>, upper_halves array<int>"
 _STORED_SHARD = (
     "shard int, cells binary, exact_keys binary, exact_counts binary, "
     "bytes long, distinct_exact long, exact_total long, quantised_total double"
@@ -110,6 +112,21 @@ def _by_shard(sorted_keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np
     return np.unique(_scaled(sorted_keys, shard_count).astype(np.int32), return_counts=True)
 
 
+def shortened(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Keep only each key's shard and lower half. Among two million in a shard, one in a thousand then meets another."""
+    first_of_shard = ((_scaled(keys, shard_count).view(np.uint64) << 32) + (shard_count - 1)) // shard_count
+    return first_of_shard << 32 | keys & 0xFFFFFFFF
+
+
+def _as_halves(keys: np.ndarray, sizes: np.ndarray) -> list[pa.ListArray]:
+    """Lists of keys as the columns ``_SENT_KEYS``, in which the shuffle's compression removes equal upper halves."""
+    return [ragged.as_lists(half.astype(np.int32), sizes) for half in (keys, keys >> 32)]
+
+
+def _from_halves(rows: pa.RecordBatch) -> np.ndarray:
+    return _unsigned(rows["upper_halves"]) << 32 | _unsigned(rows["lower_halves"]) & 0xFFFFFFFF
+
+
 def _in_bulk(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Join consecutive arrays along their last axis, until they are worth a sort."""
     waiting, size = [], 0
@@ -160,12 +177,12 @@ def build_filter(
         for found in _in_bulk(keys for batch in batches for keys in keys_of(batch)):
             keys, counts = np.unique(found, return_counts=True)
             numbers, sizes = _by_shard(keys, shard_count)
-            lists = [ragged.as_lists(column, sizes) for column in (keys.view(np.int64), counts.astype(np.int32))]
-            yield pa.record_batch([numbers, *lists], ["shard", "keys", "counts"])
+            columns = [numbers, *_as_halves(keys, sizes), ragged.as_lists(counts.astype(np.int32), sizes)]
+            yield pa.record_batch(columns, ["shard", "lower_halves", "upper_halves", "counts"])
 
     def fill(number: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.empty((2, 0), np.uint64)
-        for more in _in_bulk(np.stack((_unsigned(batch["keys"]), _unsigned(batch["counts"]))) for batch in batches):
+        for more in _in_bulk(np.stack((_from_halves(batch), _unsigned(batch["counts"]))) for batch in batches):
             totals = np.stack(ragged.tally(*np.hstack((totals, more))))
         shard = Shard.holding(*totals, bits_per_entry)
         stored = shard.to_bytes()
@@ -177,7 +194,7 @@ def build_filter(
         }
         yield pa.RecordBatch.from_pylist([{"shard": number[0], **dict(zip(Shard._fields, stored)), **summary}])
 
-    partial_counts = rows.mapInArrow(count, "shard int, keys array<long>, counts array<int>")
+    partial_counts = rows.mapInArrow(count, f"shard int, {_SENT_KEYS}, counts array<int>")
     evenly_dealt = partial_counts.repartitionById(min(shard_count, _MAX_TASKS), "shard")
     shards = materialize(evenly_dealt.groupBy("shard").applyInArrow(fill, _STORED_SHARD))
     totals = shards.agg(*map(F.sum, ["bytes", "distinct_exact", "exact_total", "quantised_total"])).first()
@@ -202,7 +219,7 @@ def look_up_in_place(blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray
         keys = keys_of(rows)
         numbers, sizes = _by_shard(keys, shard_count)
         block = pa.repeat(rows["block"][0], len(numbers))
-        return pa.table({"shard": numbers, "block": block, "keys": ragged.as_lists(keys.view(np.int64), sizes)})
+        return pa.table([numbers, block, *_as_halves(keys, sizes)], ["shard", "block", "lower_halves", "upper_halves"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
@@ -212,11 +229,11 @@ def look_up_in_place(blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray
                 if rows["cells"][0].is_valid:
                     held = {number: Shard.from_bytes(*(rows[name][0].as_py() for name in Shard._fields))}
                     rows = rows[1:]
-                found = held.get(number, Shard()).look_up(_unsigned(rows["keys"]))
-                lists = [ragged.as_lists(column, rows["keys"].value_lengths().to_numpy()) for column in found]
+                found = held.get(number, Shard()).look_up(_from_halves(rows))
+                lists = [ragged.as_lists(column, rows["lower_halves"].value_lengths().to_numpy()) for column in found]
                 yield pa.record_batch([rows["block"], rows["shard"], *lists], ["block", "shard", *Counts._fields])
 
-    questions = blocks.groupBy("block").applyInArrow(ask, "shard int, block long, keys array<long>")
+    questions = blocks.groupBy("block").applyInArrow(ask, f"shard int, block long, {_SENT_KEYS}")
     both = questions.unionByName(counted.shards.select("shard", *Shard._fields), allowMissingColumns=True)
     shards_first = both.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
     return shards_first.mapInArrow(answer, "block long, shard int, levels array<byte>, exact array<long>")

@@ -7,7 +7,8 @@ than its parts, which weeds out many false positives of the filter.
 The filter grows with the corpus. While it is measured to be small enough it is broadcast, and texts are scored where
 they lie. Beyond that, blocks of texts send their n-grams to its shards. The scores are the same either way.
 
-Words and n-grams are known by 63-bit hashes: words by odd keys, whose exact counts are kept too, and n-grams by even.
+Words are known by odd keys of 63 hashed bits, whose exact counts are kept too. Longer n-grams have even keys that are
+shortened, which confuses them far less often than the filter itself does.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,6 +33,7 @@ from tuneloom.llm.bloom_counts import (
     look_up_gathered,
     look_up_in_place,
     read_answers,
+    shortened,
 )
 from tuneloom.runtime import materialize
 
@@ -56,7 +58,7 @@ class Grams:
     The end token also stands for the start of a text, so the token ``before`` a text's first is its last.
     """
 
-    def __init__(self, texts: pa.Array, order: int) -> None:
+    def __init__(self, texts: pa.Array, order: int, shard_count: int) -> None:
         spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), *pa.array(["", " "], texts.type))
         # The closing space leaves one empty word, which is the end token.
         words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
@@ -73,6 +75,7 @@ class Grams:
         self.keys = np.tile(tokens, (order, 1))
         for longer in range(1, order):
             self.keys[longer] = ragged.mix(ragged.mix(self.keys[longer - 1, self.before]) + tokens) >> 1 << 1
+        self.keys[1:] = shortened(self.keys[1:], shard_count)
 
 
 @dataclass(frozen=True)
@@ -80,12 +83,13 @@ class _Smoothing:
     """What turns counts into probabilities."""
 
     order: int
+    shard_count: int
     tokens: int
     quantised_tokens: float
     vocabulary: int
 
     def score(self, ids: pa.Array, texts: pa.Array, look_up: Callable[[np.ndarray], Counts]) -> list[pa.Array]:
-        grams = Grams(texts, self.order)
+        grams = Grams(texts, self.order, self.shard_count)
         keys, entries = np.unique(grams.keys, return_inverse=True)
         found, unseen_mass = look_up(keys), PSEUDOCOUNT * (self.vocabulary + 1)
         levels, exact = found.levels[entries], found.exact[entries[0]]
@@ -134,7 +138,7 @@ def fit_ngram_model(
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in filter(len, ragged.text_slices(batch["text"])):
-            grams = Grams(part, order)
+            grams = Grams(part, order, shard_count)
             yield grams.keys[grams.fits]
 
     texts = documents.select(F.col(text_column).alias("text"))
@@ -161,6 +165,9 @@ def _score_in_blocks(texts: DataFrame, counts: CountFilter, smoothing: _Smoothin
     def texts_of(rows: pa.Table) -> pa.Array:
         return rows["text"].cast(pa.large_string()).fill_null("").combine_chunks()
 
+    def keys_of(rows: pa.Table) -> np.ndarray:
+        return np.unique(Grams(texts_of(rows), smoothing.order, smoothing.shard_count).keys, return_counts=True)[0]
+
     def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
         found = read_answers(answered)
         return pa.table(smoothing.score(rows["id"], texts_of(rows), lambda keys: found), schema.names)
@@ -168,9 +175,7 @@ def _score_in_blocks(texts: DataFrame, counts: CountFilter, smoothing: _Smoothin
     # Rows are dealt out by their place, since ids and texts may repeat. So the deal has to be stored.
     dealt = materialize(texts.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
     blocks = dealt.withColumn("block", F.pmod("block", F.lit(_text_bytes(dealt) // BLOCK_TEXT_BYTES + 1)))
-    answers = look_up_in_place(
-        blocks, lambda rows: np.unique(Grams(texts_of(rows), smoothing.order).keys, return_counts=True)[0], counts
-    )
+    answers = look_up_in_place(blocks, keys_of, counts)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
@@ -190,7 +195,8 @@ def score_documents(
     A model of no texts has only the unknown token, and so scores everything 0.
     """
     counts = model.counts
-    smoothing = _Smoothing(model.order, counts.exact_total, counts.quantised_total, counts.distinct_exact)
+    totals = counts.exact_total, counts.quantised_total, counts.distinct_exact
+    smoothing = _Smoothing(model.order, counts.shard_count, *totals)
     schema = StructType([StructField(id_column, documents.schema[id_column].dataType), *StructType.fromDDL(_SCORES)])
     texts = documents.select(id_column, F.make_valid_utf8(text_column)).toDF("id", "text")
     score = _score_by_broadcast if counts.size <= max_broadcast_bytes else _score_in_blocks
