@@ -73,6 +73,15 @@ def test_scores_agree_with_plain_counting_whether_the_filter_is_broadcast_or_not
     assert ("Exchange" in plan_of(scored)) == (not broadcast)
 
 
+def test_rows_with_distinct_ids_meet_a_large_filter_without_being_stored(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_TEXT_BYTES", 5_000)
+    monkeypatch.delattr(lm_scoring, "materialize")
+    texts = SCORED[:-1]
+    found = by_id(lm_scoring.score_documents(documents_of(spark, texts), model, max_broadcast_bytes=0))
+    expected = [pytest.approx(scores, rel=1e-9) for scores in score_by_hand(TRAINING, texts, model.order)]
+    assert [found[doc_id][1:] for doc_id in sorted(found)] == expected
+
+
 def test_the_filter_never_reads_too_low_and_seldom_too_high():
     draw = np.random.default_rng(0)
     keys = np.unique(draw.integers(0, 1 << 64, 200_000, np.uint64))

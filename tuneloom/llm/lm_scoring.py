@@ -161,6 +161,16 @@ def _score_by_broadcast(texts: DataFrame, counts: CountFilter, smoothing: _Smoot
     return texts.mapInArrow(score, schema)
 
 
+def _deal_into_blocks(texts: DataFrame) -> DataFrame:
+    """Add each row's ``block``, which stays the same when a task is run again."""
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        dealt = texts.withColumn("block", F.xxhash64("id"))
+    else:
+        # One id may hold any share of the rows, so they are dealt out by their place. That deal has to be stored.
+        dealt = materialize(texts.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    return dealt.withColumn("block", F.pmod("block", F.lit(_text_bytes(dealt) // BLOCK_TEXT_BYTES + 1)))
+
+
 def _score_in_blocks(texts: DataFrame, counts: CountFilter, smoothing: _Smoothing, schema: StructType) -> DataFrame:
     def texts_of(rows: pa.Table) -> pa.Array:
         return rows["text"].cast(pa.large_string()).fill_null("").combine_chunks()
@@ -172,9 +182,7 @@ def _score_in_blocks(texts: DataFrame, counts: CountFilter, smoothing: _Smoothin
         found = read_answers(answered)
         return pa.table(smoothing.score(rows["id"], texts_of(rows), lambda keys: found), schema.names)
 
-    # Rows are dealt out by their place, since ids and texts may repeat. So the deal has to be stored.
-    dealt = materialize(texts.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
-    blocks = dealt.withColumn("block", F.pmod("block", F.lit(_text_bytes(dealt) // BLOCK_TEXT_BYTES + 1)))
+    blocks = _deal_into_blocks(texts)
     answers = look_up_in_place(blocks, keys_of, counts)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
