@@ -141,6 +141,23 @@ def test_streamed_tables_lose_the_listener_too(world):
         assert world.stored(table, "user_name") == [("Ann",)]
 
 
+def test_plays_that_land_after_the_erasure_count_in_no_stream(world):
+    world.deliver("listening_records", [play("Ann", "shared")])
+    world.stream(plays.stream_song_ratios)
+    world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
+    world.deliver("listening_records", [play("Bo", "shared", skipped=True), play("Bo", "only Bo"), play("bo", "shared")])
+    assert rows(world.stream(plays.stream_song_ratios), "song_id", "plays", "skipped_ratio") == [("shared", 2, 0)]
+    assert rows(world.stream(plays.stream_weekly_genre_plays), "plays", "skips") == [(2, 0)]
+    for stream in [plays.stream_distinct_plays, plays.stream_listener_preferences]:
+        assert values(world.stream(stream), "user_name") == ["Ann", "bo"]
+
+
+def test_a_csv_extract_from_before_the_erasure_is_loaded_without_the_listener(world):
+    world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
+    write_files(world.landing_dir, {"old.csv": "played_at,song_id,user_name,skipped\n,a,Bo,\n,a,bo,\n,a,,\n"})
+    assert values(world.stream(loads.bulk_load).where("song_id = 'a'"), "user_name") == [None, "bo"]
+
+
 @pytest.mark.parametrize("departing", [(), "Bo"])
 def test_a_real_erasure_needs_a_list_of_names(world, departing):
     with pytest.raises(ValueError, match="departing"):

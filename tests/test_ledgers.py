@@ -144,6 +144,21 @@ def test_a_small_batch_reads_under_a_megabyte_for_each_playlist_from_long_ledger
     assert cost < len(known) * 10**6 < stored / 8
 
 
+def test_updating_one_playlist_reads_little_about_all_the_others_that_were_created(spark, workspace):
+    created = spark.range(400_000).selectExpr(
+        "id AS playlist_id", "md5(string(id)) AS remote_id", "string(NULL) AS error", "1 AS run_number"
+    )
+    Journal(workspace.warehouse, "playlist_creations").add(created)
+    stored = sum(size for size, _ in data_files(workspace.output_dir).values())
+    # Creating the playlist has superseded its ledger file.
+    for queue in [["a"], ["a", "b"]]:
+        workspace.given(playlist_files=[playlist_file(1, 7, "queue", queue), playlist_file(2, 7, "ledger", ["b"])])
+        cost = bytes_read_by(spark, lambda: workspace.run(publishing.update_playlists))
+    [remote_id] = values(created.where("playlist_id = 7"), "remote_id")
+    assert workspace.stored("playlist_additions", "remote_id", "song_id") == [(remote_id, "a"), (remote_id, "b")]
+    assert cost < stored / 5
+
+
 def test_a_given_ledger_table_is_taken_over(workspace):
     workspace.given(playlist_ledgers=[(1, "a"), (2, "z")])
     queue_only(workspace, 1, json.dumps(["a", "b"]))
