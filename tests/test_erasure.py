@@ -145,7 +145,8 @@ def test_plays_that_land_after_the_erasure_count_in_no_stream(world):
     world.deliver("listening_records", [play("Ann", "shared")])
     world.stream(plays.stream_song_ratios)
     world.run(erasure.erase_listeners, departing=["Bo"], **GROUP)
-    world.deliver("listening_records", [play("Bo", "shared", skipped=True), play("Bo", "only Bo"), play("bo", "shared")])
+    late = [play("Bo", "shared", skipped=True), play("Bo", "only Bo"), play("bo", "shared")]
+    world.deliver("listening_records", late)
     assert rows(world.stream(plays.stream_song_ratios), "song_id", "plays", "skipped_ratio") == [("shared", 2, 0)]
     assert rows(world.stream(plays.stream_weekly_genre_plays), "plays", "skips") == [(2, 0)]
     for stream in [plays.stream_distinct_plays, plays.stream_listener_preferences]:

@@ -34,6 +34,13 @@ def without_members(members: Column, listeners: Sequence[str]) -> Column:
     return F.filter(members, lambda member: ~is_among(member, listeners))
 
 
+def names_in(table: DataFrame) -> list[Column]:
+    """The listeners whom a row belongs to, going by the table's columns: by name, or as the owner of its file."""
+    types = dict(table.dtypes)
+    names = [F.col(column) for column in NAME_COLUMNS if types.get(column) == "string"]
+    return [*names, owner_of(F.col("file_path"))] if types.get("file_path") == "string" else names
+
+
 class Traces(NamedTuple):
     """A table, how many traces of the listeners each of its rows holds, and the table without them."""
 
@@ -52,10 +59,7 @@ def traces_in(table: DataFrame, listeners: Sequence[str]) -> Traces | None:
     lose their scores.
     """
     types = dict(table.dtypes)
-    names = [F.col(column) for column in NAME_COLUMNS if types.get(column) == "string"]
-    if types.get("file_path") == "string":
-        names.append(owner_of(F.col("file_path")))
-    if names:
+    if names := names_in(table):
         is_theirs = F.array_max(F.array(*(is_among(name, listeners) for name in names)))
         return Traces(table, is_theirs, table.where(~is_theirs))
     if groups := [column for column in GROUP_COLUMNS if types.get(column) == "array<string>"]:

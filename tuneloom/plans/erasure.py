@@ -86,7 +86,7 @@ def erase_listeners(
     ``song_features`` is built anew for the group of ``listeners``, in which whoever left has no scores, and is
     returned with each song's ``removed_plays``. ``erasure_report`` counts the rows, memberships or scores that went.
 
-    Digests of the names stay in ``erased_listeners``, and no load takes those listeners' files again. The job
+    Digests of the names stay in ``erased_listeners``, and no load takes their files or plays again. The job
     replaces tables but deletes no file. So the report names the superseded folders that may still hold their rows, and
     ``files_to_delete`` lists their loose files below ``export_dir``. Stop the streams first, as for any second writer,
     and remove those folders before the next job writes, since tables use them again.

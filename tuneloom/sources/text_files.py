@@ -14,10 +14,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.operators.erasure import name_digest, owner_of
 from tuneloom.operators.history import is_history_file
 from tuneloom.operators.skew import spread
 from tuneloom.sources import folders
+from tuneloom.sources.erased import without_erased
 from tuneloom.sources.folder_tree import FolderTree
 from tuneloom.sources.warehouse import Warehouse
 
@@ -66,14 +66,6 @@ def with_texts(files: DataFrame, folder: str, wanted: Callable[[Column], Column]
     return to_read.mapInArrow(read_files, to_read.schema)
 
 
-def without_erased(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Leave out the files of listeners who were erased, wherever a copy of them turns up again."""
-    if not warehouse.has("erased_listeners"):
-        return files
-    erased = warehouse.read("erased_listeners")
-    return files.join(erased, name_digest(owner_of(files["file_path"])) == erased["name_digest"], "left_anti")
-
-
 def read_exports(warehouse: Warehouse, export_dir: str | None = None) -> DataFrame:
     """The files below ``export_dir`` or, without one, the folder tree packed in ``export_files``."""
     if export_dir is None:

@@ -8,6 +8,7 @@ from tuneloom.operators import history
 from tuneloom.operators.ranking import first_rows
 from tuneloom.runtime import materialize, short_lived_scratch
 from tuneloom.sources import csv_files, text_files
+from tuneloom.sources.erased import without_erased
 from tuneloom.sources.key_index import KeyIndex
 from tuneloom.sources.progress import in_waves
 from tuneloom.sources.warehouse import Label, Warehouse
@@ -25,20 +26,22 @@ def bulk_load(
 ) -> DataFrame:
     """Append plain or compressed CSV files with a header to ``table``, loading each file once.
 
-    Rows are stamped with ``loaded_at``. A file that doesn't fit ``schema`` fails its batch whole.
+    Rows are stamped with ``loaded_at``, and those of erased listeners are left out. A file that doesn't fit
+    ``schema`` fails its batch whole.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def store(rows: DataFrame, batch_id: int) -> None:
         warehouse.append(table, rows.withColumn("loaded_at", F.current_timestamp()), ("csv", batch_id))
 
-    landing.run(warehouse, f"bulk_load_{table}", landing.read(spark, schema, "csv", **csv_files.READ_OPTIONS), store)
+    arriving = without_erased(warehouse, landing.read(spark, schema, "csv", **csv_files.READ_OPTIONS))
+    landing.run(warehouse, f"bulk_load_{table}", arriving, store)
     return warehouse.read_or_empty(table, schema)
 
 
 def _unseen(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The files whose path was never taken, nor belongs to an erased listener."""
-    files = text_files.without_erased(warehouse, files)
+    files = without_erased(warehouse, files)
     if not warehouse.has("landed_files"):
         return files
     # Only paths go to the table's buckets, which may be too few for the files' texts.

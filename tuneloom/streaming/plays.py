@@ -1,6 +1,7 @@
 """Streams over arriving plays, delivered as Parquet files laid out like ``listening_records``.
 
-Plays can be loaded weeks late and all must count, so no stream here has a watermark.
+Plays can be loaded weeks late and all must count, so no stream here has a watermark. Only the plays of erased
+listeners are left out.
 """
 
 from functools import partial
@@ -12,11 +13,14 @@ from tuneloom import schemas
 from tuneloom.functions.times import utc_week
 from tuneloom.operators import audience, features, history
 from tuneloom.runtime import materialize
+from tuneloom.sources.erased import without_erased
 from tuneloom.sources.key_index import KeyIndex
 from tuneloom.sources.warehouse import Warehouse
 from tuneloom.streaming.landing import Landing
 
-_PLAYS = schemas.TABLES["listening_records"]
+
+def _arriving_plays(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    return without_erased(warehouse, landing.read(warehouse.spark, schemas.TABLES["listening_records"]))
 
 
 def _upsert_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
@@ -58,7 +62,7 @@ def stream_distinct_plays(
             firsts = history.unseen_plays(firsts, warehouse.read_near("distinct_plays", firsts))
         warehouse.append("distinct_plays", firsts.sortWithinPartitions("played_at"), ("stream", batch_id))
 
-    landing.run(warehouse, "distinct_plays", landing.read(spark, _PLAYS), store)
+    landing.run(warehouse, "distinct_plays", _arriving_plays(warehouse, landing), store)
     return warehouse.read_or_empty("distinct_plays")
 
 
@@ -69,7 +73,7 @@ def stream_song_ratios(spark: SparkSession, data_dir: str | None, output_dir: st
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     ratios = (
-        landing.read(spark, _PLAYS)
+        _arriving_plays(warehouse, landing)
         .groupBy("song_id")
         .agg(*features.play_counts(), F.max("played_at").alias("last_played_at"))
         .select("song_id", "plays", *features.ratios(), "last_played_at")
@@ -94,7 +98,7 @@ def stream_listener_preferences(
         totals = materialize(_add_to_stored(warehouse, table, counts, "user_name", batch_id))
         _upsert_batch(warehouse, table, features.with_preference(totals), batch_id)
 
-    landing.run(warehouse, table, landing.read(spark, _PLAYS), store)
+    landing.run(warehouse, table, _arriving_plays(warehouse, landing), store)
     return warehouse.read_or_empty(table).where("in_catalog").select(*features.PREFERENCE_COLUMNS)
 
 
@@ -107,7 +111,7 @@ def stream_weekly_genre_plays(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = "weekly_genre_plays"
-    timed = landing.read(spark, _PLAYS).where("played_at IS NOT NULL")
+    timed = _arriving_plays(warehouse, landing).where("played_at IS NOT NULL")
 
     def store(plays: DataFrame, batch_id: int) -> None:
         songs = materialize(KeyIndex(warehouse, "songs", ["song_id", "artist_id"], user=table).matching(plays))
