@@ -16,25 +16,34 @@ from tuneloom.operators import playlists
 from tuneloom.operators.playlists import LEDGER_KEY
 from tuneloom.plans.requests import recommend_for_requests
 from tuneloom.runtime import materialize, run_together
+from tuneloom.sources.key_index import KeyIndex
 from tuneloom.sources.ledgers import Ledgers, adding, restarting
 from tuneloom.sources.progress import Journal
 from tuneloom.sources.text_files import read_playlist_files
 from tuneloom.sources.warehouse import Warehouse
 
 
+def _stored_about(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
+    """What a table holds about the playlists of a stored batch, looked up by key."""
+    whole = warehouse.read_or_empty(table)
+    return KeyIndex(warehouse, table, whole.columns).matching(batch) if warehouse.has(table) else whole
+
+
 def current_files(warehouse: Warehouse, playlist_dir: str | None) -> DataFrame:
     """The playlists' newest files. Once a playlist is started here, its ledger file no longer counts.
 
     Open the ``Ledgers`` first, which records the playlists that a stopped job had started.
     """
-    superseded = warehouse.read_or_empty("initialised_playlists").withColumn("kind", F.lit("ledger"))
-    files = read_playlist_files(warehouse, playlist_dir)
-    return materialize(playlists.current_files(files.join(superseded, ["playlist_id", "kind"], "left_anti")))
+    files = materialize(playlists.current_files(read_playlist_files(warehouse, playlist_dir)))
+    if not warehouse.has("initialised_playlists"):
+        return files
+    started = _stored_about(warehouse, "initialised_playlists", files.where("kind = 'ledger'"))
+    return materialize(files.join(started.withColumn("kind", F.lit("ledger")), ["playlist_id", "kind"], "left_anti"))
 
 
 def playlist_states(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The states that the files give, completed for the playlists that some delivery run, ``created_in``, created."""
-    creations = warehouse.read_or_empty("playlist_creations").where("error IS NULL")
+    creations = _stored_about(warehouse, "playlist_creations", files).where("error IS NULL")
     created = creations.selectExpr("playlist_id", "remote_id AS created_id", "run_number AS created_in")
     return (
         playlists.playlist_states(files)
@@ -159,10 +168,10 @@ def publish_request_playlists(
         lambda: recommend_for_requests(spark, data_dir, warehouse.output_dir, seed=seed),
         lambda: current_files(warehouse, playlist_dir),
     )
-    started_here = warehouse.read_or_empty("initialised_playlists").withColumn("started", F.lit(True))
+    new_queues = warehouse.replace("playlist_queues", playlists.new_queues(recommended, ["playlist_id"]))
+    started_here = _stored_about(warehouse, "initialised_playlists", new_queues).withColumn("started", F.lit(True))
     queues = (
-        warehouse.replace("playlist_queues", playlists.new_queues(recommended, ["playlist_id"]))
-        .join(playlist_states(warehouse, files), "playlist_id", "left")
+        new_queues.join(playlist_states(warehouse, files), "playlist_id", "left")
         .join(started_here, "playlist_id", "left")
         .withColumn("sync_mode", F.expr("if(remote_id IS NOT NULL OR started, 'update', 'init')"))
         .where("sync_mode = 'init' OR ledger_lost IS NOT TRUE")
