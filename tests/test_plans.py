@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, run_sql, settings
 from tuneloom.cli import find_jobs
+from tuneloom.operators.pools import SETTING
 from tuneloom.plans import features, sql
 
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "Python", "Pandas", "MapInArrow"]
@@ -51,3 +52,25 @@ def test_features_take_one_narrow_scan_of_the_plays(spark, awkward_dir, executed
 def test_a_refresh_skips_earlier_loads_in_the_scan(spark, awkward_dir, executed_plans):
     _, increment = scans_of_plays(executed_plans(features.refresh_features(spark, awkward_dir, cutoffs=["2025-05-10"])))
     assert "GreaterThan(loaded_at" in increment
+
+
+@pytest.fixture
+def shuffles_of(spark, awkward_dir, executed_plans):
+    """A function that runs a job, and gives the columns and the keys of each of its shuffles by hash."""
+
+    def run(job, **options):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans = executed_plans(find_jobs()[job](spark, awkward_dir, **options))
+        found = re.findall(r"Exchange\nInput .*: (.*)\nArguments: hashpartitioning(.*)", plans)
+        assert found
+        return [[set(re.findall(r"(\w+)#", names)) for names in shuffle] for shuffle in found]
+
+    return run
+
+
+def unranked_songs_by_setting(shuffles):
+    return [keys for columns, keys in shuffles if columns & {"night_ratio", "fit"} and keys <= set(SETTING)]
+
+
+def test_publishing_for_requests_gathers_no_genre_in_one_task(shuffles_of):
+    assert unranked_songs_by_setting(shuffles_of("publish_request_playlists")) == []

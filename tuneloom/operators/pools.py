@@ -13,7 +13,7 @@ from tuneloom.functions import scoring
 from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators.features import listener_column
 from tuneloom.operators.ranking import top_rows
-from tuneloom.operators.skew import attach, join_lists
+from tuneloom.operators.skew import join_lists
 
 SETTING = ["genre", "time_of_day", "underground"]
 
@@ -55,8 +55,11 @@ def genre_statistics(eligible: DataFrame, listeners: Sequence[str] = ()) -> Data
 
 
 def with_genre_statistics(eligible: DataFrame, listeners: Sequence[str] = ()) -> DataFrame:
-    """Give each eligible song the ``genre_statistics`` of the songs it competes with."""
-    return attach(eligible, genre_statistics(eligible, listeners), "genre")
+    """Give each eligible song the ``genre_statistics`` of the songs it competes with.
+
+    They are one row per genre, and are broadcast: a shuffle by genre would send all songs under "*" to one task.
+    """
+    return eligible.join(F.broadcast(genre_statistics(eligible, listeners)), "genre")
 
 
 def filled_score(listener: str) -> Column:

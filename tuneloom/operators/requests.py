@@ -14,7 +14,7 @@ from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators import pools
 from tuneloom.operators.pools import SETTING
 from tuneloom.operators.ranking import leading_rows, number_rows, top_rows
-from tuneloom.operators.skew import attach, join_lists, join_salted
+from tuneloom.operators.skew import SALTS, attach, join_lists, join_salted, spread
 from tuneloom.runtime import materialize, materialize_all, run_together
 
 GROUP = ["group_id"]
@@ -112,6 +112,12 @@ def _band() -> Column:
     return F.floor(F.col("fit") / _NEAR)
 
 
+def _requested_settings(eligible: DataFrame, seats: DataFrame) -> DataFrame:
+    """The settings that some group asks for, of the genres that have songs. A genre has at most six."""
+    genres = F.broadcast(eligible.select("genre").distinct())
+    return seats.join(genres, "genre", "left_semi").select(*SETTING).distinct()
+
+
 def cap_contenders(eligible: DataFrame, seats: DataFrame) -> DataFrame:
     """For each requested setting, the familiar songs that make their artist's cap for some group.
 
@@ -119,20 +125,22 @@ def cap_contenders(eligible: DataFrame, seats: DataFrame) -> DataFrame:
     scores are rounded, and whether two nearly equal fits then tie, leaving the song id to decide, depends on the
     taste. So only songs that beat it for every group count against a song. Those beyond the cap are ``spare``.
     """
-    familiar = pools.familiar_songs(pools.with_genre_statistics(eligible))
+    salted = pools.with_genre_statistics(eligible).withColumn("salt", F.expr(f"pmod(hash(song_id), {SALTS})"))
+    familiar = pools.familiar_songs(spread(salted, "artist_id", "salt"))
     artist, cap = [*SETTING, "artist_id"], scoring.SONGS_PER_ARTIST
-    songs = attach(familiar, seats.select(*SETTING).distinct(), SETTING, "left_semi").select(*artist, "song_id", "fit")
+    requested = familiar.join(F.broadcast(_requested_settings(eligible, seats)), SETTING, "left_semi")
+    # Each share of an artist's songs drops its surplus of equal fits where it lies.
+    songs = top_rows(requested, [*artist, "salt", "fit"], ["song_id"], cap).select(*artist, "song_id", "fit")
 
     of_artist = Window.partitionBy(*artist)
     clearly_better = (
         f"count(*) OVER (PARTITION BY {', '.join(artist)} ORDER BY fit DESC "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {_NEAR}D PRECEDING)"
     )
+    # Spark applies the limit on this rank before the shuffle, so a prolific artist sends few songs from each partition.
+    banded = songs.withColumn("band_rank", F.dense_rank().over(of_artist.orderBy(_band().desc())))
     return (
-        top_rows(songs, [*artist, "fit"], ["song_id"], cap, "among_equals")
-        # Spark applies this limit before the shuffle, so a prolific artist sends few songs from each partition.
-        .withColumn("band_rank", F.dense_rank().over(of_artist.orderBy(_band().desc())))
-        .where(f"band_rank <= {cap + 1}")
+        top_rows(banded.where(f"band_rank <= {cap + 1}"), [*artist, "fit"], ["song_id"], cap, "among_equals")
         .select(
             *songs.columns,
             (F.row_number().over(of_artist.orderBy(F.desc("fit"), "song_id")) > cap).alias("spare"),
