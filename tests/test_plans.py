@@ -74,3 +74,13 @@ def unranked_songs_by_setting(shuffles):
 
 def test_publishing_for_requests_gathers_no_genre_in_one_task(shuffles_of):
     assert unranked_songs_by_setting(shuffles_of("publish_request_playlists")) == []
+
+
+def lots_of_groups(shuffles):
+    return [columns for columns, _ in shuffles if "group_id" in columns and columns & {"limit_lot", "discovery_lot"}]
+
+
+def test_recommending_for_requests_gathers_no_genre_and_copies_no_lots(shuffles_of):
+    shuffles = shuffles_of("recommend_for_requests")
+    assert lots_of_groups(shuffles) == []
+    assert unranked_songs_by_setting(shuffles) == []

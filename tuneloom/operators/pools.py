@@ -13,7 +13,7 @@ from tuneloom.functions import scoring
 from tuneloom.functions.times import TIMES_OF_DAY
 from tuneloom.operators.features import listener_column
 from tuneloom.operators.ranking import top_rows
-from tuneloom.operators.skew import join_lists
+from tuneloom.operators.skew import join_lists, spread
 
 SETTING = ["genre", "time_of_day", "underground"]
 
@@ -122,10 +122,10 @@ def pool_artists(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
     return known.groupBy(*keys, "artist_id").agg(F.min("pool_rank").alias("best_pool_rank"))
 
 
-def discovery_lots(songs: DataFrame, seed: int) -> DataFrame:
-    """The songs of known artists with their lots for both draws of discovery, hashed once for all pools."""
+def discovery_lots(songs: DataFrame, seed: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The songs of known artists with their lots for both draws of discovery, and any columns to ``keep``."""
     lots = [scoring.lot(stage, seed).alias(f"{stage}_lot") for stage in ["limit", "discovery"]]
-    return songs.where("artist_id IS NOT NULL").select("song_id", "artist_id", *lots)
+    return songs.where("artist_id IS NOT NULL").select(*keep, "song_id", "artist_id", *lots)
 
 
 def limit_candidates(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,9 +138,12 @@ def discovery_candidates(pools: DataFrame, songs: DataFrame, keys: Sequence[str]
 
     A song that misses the draw among its own artist's songs misses it in every pool. Drawing per
     artist first therefore changes nothing, and keeps a vast catalog from being copied to each pool.
+    The copies travel to their pools without their lots, which are longer than the id that they are made from.
     """
     offered = limit_candidates(discovery_lots(songs.where("NOT is_listened_before"), seed), ["artist_id"])
-    return limit_candidates(join_lists(pool_artists(pools, keys), offered, ["artist_id"], ", ".join(keys)), keys)
+    lists = offered.select("artist_id", "song_id")
+    copies = spread(join_lists(pool_artists(pools, keys), lists, ["artist_id"], ", ".join(keys)), *keys)
+    return limit_candidates(discovery_lots(copies, seed, [*keys, "best_pool_rank"]), keys)
 
 
 def draw_playlists(pools: DataFrame, candidates: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
