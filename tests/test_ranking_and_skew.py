@@ -82,6 +82,12 @@ def test_a_salted_join_deals_one_key_out_to_many_tasks(spark):
     assert max(shares) < sum(shares) / 2
 
 
+def test_a_salted_join_never_broadcasts_its_copies(spark, capsys):
+    groups = spark.range(50).selectExpr("id AS group_id", "id % 5 AS listener")
+    songs = spark.range(400).selectExpr("id AS song", "id % 5 AS listener")
+    assert "Broadcast" not in final_plan(skew.join_salted(groups, songs, ["listener"], "song"), capsys)
+
+
 def test_null_safe_join_matches_null_keys(spark):
     left = frame(spark, "a STRING, b INT", [("x", None), ("x", 1), (None, None)])
     right = frame(spark, "a STRING, b INT", [("x", None), (None, None)])
