@@ -84,3 +84,7 @@ def test_recommending_for_requests_gathers_no_genre_and_copies_no_lots(shuffles_
     shuffles = shuffles_of("recommend_for_requests")
     assert lots_of_groups(shuffles) == []
     assert unranked_songs_by_setting(shuffles) == []
+
+
+def test_a_backtest_gathers_no_genre_in_one_task(shuffles_of):
+    assert unranked_songs_by_setting(shuffles_of("backtest_request_pools")) == []
