@@ -88,3 +88,8 @@ def test_recommending_for_requests_gathers_no_genre_and_copies_no_lots(shuffles_
 
 def test_a_backtest_gathers_no_genre_in_one_task(shuffles_of):
     assert unranked_songs_by_setting(shuffles_of("backtest_request_pools")) == []
+
+
+def test_songs_are_dealt_out_by_id_before_they_are_scored_for_all_settings(shuffles_of):
+    shuffles = shuffles_of("recommend_all_settings")
+    assert [keys for columns, keys in shuffles if {"genre", "night_ratio"} <= columns] == [{"song_id"}]

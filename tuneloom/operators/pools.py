@@ -91,7 +91,10 @@ def scored_songs(
     eligible: DataFrame, listeners: Sequence[str], times_of_day: Sequence[str], underground: Sequence[bool]
 ) -> DataFrame:
     """The group's ``score`` for each familiar song under each setting."""
-    familiar = familiar_songs(with_genre_statistics(eligible, listeners), times_of_day, underground)
+    songs = with_genre_statistics(eligible, listeners)
+    if len(times_of_day) * len(underground) > 1:
+        songs = spread(songs, "song_id")
+    familiar = familiar_songs(songs, times_of_day, underground)
     score = scoring.song_score(F.col("fit"), mean_taste(listeners))
     return familiar.select(*SETTING, "song_id", "artist_id", score.alias("score"))
 
