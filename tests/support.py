@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -148,6 +148,22 @@ def bytes_read_by(spark, step):
     return statistics.getLong("bytesRead") - before
 
 
+def bytes_shuffled_by(spark, step):
+    """How many bytes of shuffle files ``step()`` leaves in a local session."""
+    local_dirs = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for file in (file for folder in local_dirs for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    step()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 class CallLog:
     """What a made-up service was asked, also by tasks whose results were lost."""
 

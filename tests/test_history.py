@@ -1,11 +1,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import (
     assert_same_rows,
     at,
+    bytes_shuffled_by,
     export_files,
     frame,
     play,
@@ -15,7 +17,8 @@ from tests.support import (
     values,
     write_files,
 )
-from tuneloom.operators.history import is_history_file
+from tuneloom import schemas
+from tuneloom.operators.history import SMALL_BATCH_PLAYS, is_history_file, unseen_plays
 from tuneloom.plans import history
 from tuneloom.sources.csv_files import read_csv
 from tuneloom.sources.text_files import with_texts
@@ -103,3 +106,26 @@ def test_merging_plays_adds_each_new_one_once_even_after_a_stop(workspace, monke
     assert rows(workspace.run(history.merge_new_plays), "song_id", "skipped") == [("new", True)]
     assert workspace.run(history.merge_new_plays).isEmpty()
     assert len(workspace.stored("listening_records")) == 4
+
+
+def test_a_large_batch_with_few_repeats_shuffles_little_more_than_hashes(spark):
+    def plays(first, count):
+        columns = ["string(id % 997) AS user_name", "md5(string(id)) AS song_id", "timestamp(id % 991) AS played_at"]
+        return spark.range(first, first + count).selectExpr(*columns)
+
+    def look_up():
+        assert unseen_plays(plays(size - 10, size), plays(0, size)).count() == size - 10
+
+    size = SMALL_BATCH_PLAYS + 1
+    assert bytes_shuffled_by(spark, look_up) < 2 * size * 16
+
+
+@pytest.mark.parametrize(("small_batch", "hashes"), [(100, 100), (0, 100), (0, 0)])
+def test_plays_with_equal_hashes_or_null_fields_are_compared_in_full(spark, monkeypatch, small_batch, hashes):
+    monkeypatch.setattr("tuneloom.operators.history.SMALL_BATCH_PLAYS", small_batch)
+    monkeypatch.setattr("tuneloom.operators.history.BROADCAST_HASHES", hashes)
+    monkeypatch.setattr("tuneloom.operators.history._play_hash", lambda: F.xxhash64("song_id"))
+    old = [play("Ann", "a"), play("Ann", "a", None), play(None, "a")]
+    new = [play("Bo", "a"), play("Bo", "a"), play(None, "a", None), play("Ann", "b")]
+    batch, stored, wanted = (frame(spark, schemas.TABLES["listening_records"], part) for part in [old + new, old, new])
+    assert_same_rows(unseen_plays(batch, stored.union(stored)), wanted)

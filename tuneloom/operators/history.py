@@ -8,9 +8,13 @@ from tuneloom.functions.json_text import with_json
 from tuneloom.functions.text import last_word, song_id_of
 from tuneloom.functions.times import parse_instant
 from tuneloom.operators.skew import join_null_safe
+from tuneloom.runtime import materialize
 
 SMALL_BATCH_PLAYS = 200_000
 
+# The most hashes of plays that are broadcast, at eight bytes each.
+BROADCAST_HASHES = 1_000_000
+
 
 def is_history_file(path: Column) -> Column:
     """Whether a path is ``<folder>/<name>.json`` with "audio", in any case, in the name."""
@@ -97,15 +101,38 @@ def first_loads(records: DataFrame) -> DataFrame:
     return firsts.select(*records.columns)
 
 
+def _play_hash() -> Column:
+    return F.xxhash64(*schemas.PLAY_IDENTITY)
+
+
+def _shared_hashes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    hashes = batch.select(_play_hash().alias("play_hash")).distinct()
+    return hashes.join(stored.select(_play_hash().alias("play_hash")).distinct(), "play_hash")
+
+
 def unseen_plays(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The plays of a materialized batch whose listener, song and time the stored table lacks.
+    """The plays of a batch whose listener, song and time the stored table lacks. The batch is read several times.
 
-    The stored table dwarfs the batch, so only its rows in the batch's time span are read. A small batch
-    is also broadcast to pick out its matches, and then the stored table is never shuffled.
+    The stored table dwarfs the batch, so only its rows in the batch's time span are read. Hashes pick out the
+    plays that may be on both sides, and only those are shuffled and compared in full. A small batch broadcasts
+    all its hashes, and a larger one those that the table shares. If even those are too many, all plays are compared.
     """
     size, *span = batch.selectExpr("count(*)", "unix_micros(min(played_at))", "unix_micros(max(played_at))").first()
     earliest, latest = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
     seen = stored.where(F.col("played_at").isNull() | F.col("played_at").between(earliest, latest))
+
+    def by_hash(plays: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+        return plays.join(F.broadcast(hashes), _play_hash() == F.col("play_hash"), how)
+
+    def unmatched(plays: DataFrame, hashes: DataFrame) -> DataFrame:
+        matches = by_hash(seen, hashes, "left_semi").select(*schemas.PLAY_IDENTITY).distinct()
+        return join_null_safe(plays, matches, schemas.PLAY_IDENTITY, "left_anti")
+
     if size <= SMALL_BATCH_PLAYS:
-        seen = join_null_safe(seen, F.broadcast(batch), schemas.PLAY_IDENTITY, "left_semi")
-    return join_null_safe(batch, seen.select(*schemas.PLAY_IDENTITY).distinct(), schemas.PLAY_IDENTITY, "left_anti")
+        return unmatched(batch, batch.select(_play_hash().alias("play_hash")))
+    shared = materialize(_shared_hashes(batch, seen))
+    if shared.count() <= BROADCAST_HASHES:
+        return by_hash(batch, shared, "left_anti").union(unmatched(by_hash(batch, shared, "left_semi"), shared))
+    # Null fields of structs are equal, and with this one key the join needs no second shuffle after the distinct.
+    identity = F.struct(*schemas.PLAY_IDENTITY)
+    return batch.join(seen.select(identity.alias("seen")).distinct(), identity == F.col("seen"), "left_anti")

@@ -56,10 +56,9 @@ def stream_distinct_plays(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def store(plays: DataFrame, batch_id: int) -> None:
-        firsts = history.first_loads(plays)
         if warehouse.has("distinct_plays"):
-            firsts = materialize(firsts)
-            firsts = history.unseen_plays(firsts, warehouse.read_near("distinct_plays", firsts))
+            plays = history.unseen_plays(plays, warehouse.read_near("distinct_plays", plays))
+        firsts = history.first_loads(plays)
         warehouse.append("distinct_plays", firsts.sortWithinPartitions("played_at"), ("stream", batch_id))
 
     landing.run(warehouse, "distinct_plays", _arriving_plays(warehouse, landing), store)
