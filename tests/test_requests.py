@@ -1,8 +1,10 @@
 """The shortcuts that spare groups the whole catalog must not change any result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, play, rows, run_sql, song, values
+from tuneloom.operators import features, own_plays
 from tuneloom.plans import recommend, requests, sql
 
 
@@ -61,3 +63,12 @@ def test_discovery_looks_past_the_many_songs_that_a_group_has_played(workspace):
     playlists = workspace.run(requests.recommend_from_own_plays)
     assert_same_rows(playlists, run_sql(workspace.data_dir, sql.statement("recommend_from_own_plays")))
     assert rows(playlists.groupBy("playlist_id").count()) == [(1, 15 + 10), (2, 1 + 10), (3, 15)]
+
+
+def test_the_songs_of_a_listener_in_many_parties_are_added_up_in_many_tasks(spark):
+    members = spark.range(10).selectExpr("id AS party_id", "string(id DIV 1000) AS user_name")
+    counts = [f"1L AS {count}" for count in ["plays", *features.RATIOS.values()]]
+    played = spark.range(400).selectExpr("string(id DIV 1000) AS user_name", "string(id) AS song_id", *counts)
+    summed = own_plays.party_songs(members, played, spark.range(400).selectExpr("string(id) AS song_id"))
+    loads = values(summed.groupBy(F.spark_partition_id()).agg(F.sum("plays").alias("plays")), "plays")
+    assert sum(loads) == 10 * 400 and max(loads) < sum(loads) / 4

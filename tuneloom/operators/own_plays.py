@@ -7,7 +7,7 @@ from tuneloom.functions import scoring
 from tuneloom.operators import features, pools, requests
 from tuneloom.operators.ranking import leading_rows, number_rows
 from tuneloom.operators.requests import GROUP
-from tuneloom.operators.skew import attach, join_salted
+from tuneloom.operators.skew import attach, join_salted, spread
 from tuneloom.runtime import materialize
 
 _PARTY_ARTIST = ["party_id", "artist_id"]
@@ -15,8 +15,12 @@ _PARTY_GENRE = ["party_id", "genre"]
 
 
 def party_songs(members: DataFrame, song_counts: DataFrame, songs: DataFrame) -> DataFrame:
-    """The rows of ``songs`` that each party has played, with ``plays`` and ratios over its members only."""
-    played = join_salted(members, song_counts.join(songs, "song_id"), ["user_name"], "song_id")
+    """The rows of ``songs`` that each party has played, with ``plays`` and ratios over its members only.
+
+    A listener's songs are copied to each of their parties, and the copies are dealt out before they are added up.
+    One shuffle by song serves both the join and the sums. A hit song brings one row per party and member to it.
+    """
+    played = spread(join_salted(members, song_counts, ["user_name"], "song_id"), "song_id").join(songs, "song_id")
     counts = played.groupBy("party_id", *songs.columns).agg(*features.summed_counts())
     return counts.select("party_id", *songs.columns, "plays", *features.ratios())
 
