@@ -93,3 +93,7 @@ def test_a_backtest_gathers_no_genre_in_one_task(shuffles_of):
 def test_songs_are_dealt_out_by_id_before_they_are_scored_for_all_settings(shuffles_of):
     shuffles = shuffles_of("recommend_all_settings")
     assert [keys for columns, keys in shuffles if {"genre", "night_ratio"} <= columns] == [{"song_id"}]
+
+
+def test_discovery_from_own_plays_copies_no_lots(shuffles_of):
+    assert lots_of_groups(shuffles_of("recommend_from_own_plays")) == []

@@ -46,8 +46,9 @@ def party_features(members: DataFrame, song_counts: DataFrame, songs: DataFrame)
 
 def rank_pools(seats: DataFrame, played: DataFrame, tastes: DataFrame) -> DataFrame:
     """Each group's pool among the ``party_songs`` of its party."""
-    asked_for = seats.select(*_PARTY_GENRE).distinct()
-    eligible = attach(pools.eligible_by_genre(played, and_overall=True), asked_for, _PARTY_GENRE, "left_semi")
+    asked_for = materialize(seats.select(*_PARTY_GENRE).distinct())
+    eligible = pools.eligible_by_genre(played, and_overall=True).join(asked_for, _PARTY_GENRE, "left_semi")
+    eligible = materialize(eligible.drop("genre_name", "plays", "skipped_ratio"))
     baselines, lifts = requests.group_tastes(seats, tastes, eligible, _PARTY_GENRE)
 
     popularity = eligible.groupBy(*_PARTY_GENRE).agg(F.avg("popularity").alias("mean_popularity"))
@@ -61,11 +62,17 @@ def unplayed_candidates(group_pools: DataFrame, played: DataFrame, songs: DataFr
     """For each pool, a draw of its artists' songs that no member has played.
 
     Each artist's songs are read in draw order, just far enough to fill the draw even if the party's
-    own songs all come first.
+    own songs all come first. They meet the party's songs by those artists in one shuffle by pool, which
+    the draws use too. Lots are longer than the id that they are made from, so they are hashed after it.
     """
-    artists = pools.pool_artists(group_pools, ["group_id", "party_id"])
-    depths = played.groupBy(*_PARTY_ARTIST).agg((F.count("*") + scoring.CANDIDATE_LIMIT).alias("depth"))
-    wanted = materialize(artists.join(depths, _PARTY_ARTIST))
-    shuffled = number_rows(pools.discovery_lots(songs, seed), ["artist_id"], ["limit_lot"], "position")
-    offered = leading_rows(wanted, shuffled, ["artist_id"], scoring.CANDIDATE_LIMIT, "group_id")
-    return pools.limit_candidates(offered.join(played, ["party_id", "song_id"], "left_anti"), GROUP)
+    artists = materialize(pools.pool_artists(group_pools, ["group_id", "party_id"]).drop("best_pool_rank"))
+    song = [*GROUP, "artist_id", "song_id"]
+    own = materialize(played.join(artists, _PARTY_ARTIST).select(*song))
+    wanted = own.groupBy(*GROUP, "artist_id").agg((F.count("*") + scoring.CANDIDATE_LIMIT).alias("depth"))
+    lots = pools.discovery_lots(songs, seed).drop("discovery_lot")
+    shuffled = number_rows(lots, ["artist_id"], ["limit_lot"], "position")
+    offered = leading_rows(materialize(wanted), shuffled, ["artist_id"], scoring.CANDIDATE_LIMIT, "group_id")
+
+    both = offered.selectExpr(*song, "false AS own").union(own.selectExpr(*song, "true AS own"))
+    unplayed = spread(both, *GROUP).groupBy(*song).agg(F.bool_or("own").alias("own")).where("NOT own")
+    return pools.limit_candidates(pools.discovery_lots(unplayed, seed, GROUP), GROUP)
