@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import export_files, frame, play, record, response, rows, song, sql_rows, track_answer
-from tuneloom.operators.graphs import SMALL_LINEUP, connected_components
+from tuneloom.operators.graphs import SMALL_LINEUP, artist_walk, connected_components
 from tuneloom.plans import graphs, sql
 
 
@@ -80,6 +80,14 @@ def test_the_walk_over_whole_tables(spark, request, tables, seeds):
     assert {artist for artist, _, known in scored if known} == {artist for name, artist, _ in edges if name in seeds}
 
 
+def test_the_walk_is_the_same_when_edges_fill_several_rows(spark, monkeypatch):
+    monkeypatch.setattr("tuneloom.operators.graphs.EDGES_PER_ROW", 2)
+    edges = [(f"u{user}", artist, 1 + user * artist % 5) for user in range(1, 9) for artist in range(0, 12, user)]
+    profiles = frame(spark, "user_name STRING, artist_id BIGINT, listen_count BIGINT", edges)
+    scored = rows(artist_walk(profiles, ["u3", "u5"], steps=3, restart=0.15), "artist_id", "walk_score")
+    assert dict(scored) == pytest.approx(dict(walk(edges, ["u3", "u5"], steps=3)), abs=1e-12)
+
+
 def test_the_walk_gives_zero_out_of_reach_and_nothing_without_seeds(workspace):
     workspace.given(songs=[song("a", 1), song("b", 2)], listening_records=[play("u1", "a"), play("hermit", "b")])
     assert rows(workspace.run(graphs.group_artist_walk, steps=2)) == [(1, 1.0, True), (2, 0.0, False)]

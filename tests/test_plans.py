@@ -97,3 +97,11 @@ def test_songs_are_dealt_out_by_id_before_they_are_scored_for_all_settings(shuff
 
 def test_discovery_from_own_plays_copies_no_lots(shuffles_of):
     assert lots_of_groups(shuffles_of("recommend_from_own_plays")) == []
+
+
+def test_further_steps_of_a_walk_shuffle_neither_names_nor_single_edges(shuffles_of):
+    def unpacked_shuffles(steps):
+        shuffles = shuffles_of("group_artist_walk", listeners=["U1"], steps=steps)
+        return sum(bool(columns & {"user_name", "listen_count"}) for columns, _ in shuffles)
+
+    assert unpacked_shuffles(3) == unpacked_shuffles(1)

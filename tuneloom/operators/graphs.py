@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.text import artist_key
 from tuneloom.operators.ranking import first_rows
-from tuneloom.operators.skew import attach
-from tuneloom.runtime import materialize
+from tuneloom.operators.skew import attach, forget_layout
+from tuneloom.runtime import materialize, materialize_all
 
 # Artists credited together are paired directly only in line-ups up to this size.
 SMALL_LINEUP = 16
@@ -20,6 +20,9 @@ SMALL_LINEUP = 16
 RINGS_PER_PLAN = 8
 WALK_STEPS_PER_PLAN = 3
 
+# A listener or artist with more edges than this is spread over several rows of about this many.
+EDGES_PER_ROW = 1024
+
 
 def _point_children_to_lowest(links: DataFrame) -> DataFrame:
     lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
@@ -131,43 +134,65 @@ def propagate_genres(artists: DataFrame, credits: DataFrame) -> DataFrame:
             return labelled.unionByName(waiting.join(reached, "artist_id", "left"))
 
 
+def _node_totals(profiles: DataFrame, node: str) -> DataFrame:
+    parts = F.expr(f"int(ceil(count(*) / {EDGES_PER_ROW})) AS parts")
+    return profiles.groupBy(node).agg(F.sum("listen_count").alias("total"), parts)
+
+
+def _edge_lists(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """Edges that carry their source's ``_node_totals``, packed into arrays of ``targets`` and their ``counts``."""
+    dealt = edges.selectExpr(source, target, "listen_count", "total", f"pmod(xxhash64({target}), parts) AS part")
+    links = F.sort_array(F.collect_list(F.struct("listen_count", target))).alias("links")
+    packed = dealt.repartition(source, "part").groupBy(source, "part", "total").agg(links)
+    return packed.selectExpr(source, "total", f"links.{target} AS targets", "links.listen_count AS counts")
+
+
 def artist_walk(profiles: DataFrame, seeds: Sequence[str], steps: int, restart: float) -> DataFrame:
     """Where a walk from the seeds to artists and on to their other listeners stands after ``steps``.
 
     Each move follows the play counts, and after each step ``restart`` of the mass returns to the seeds.
+    Every move joins the whole graph, so the graph is packed first: listeners go by number, and edges lie in arrays.
     """
     if steps < 1:
         raise ValueError(f"A walk needs at least one step, got {steps}.")
-    edges = profiles
-    for source in ["user_name", "artist_id"]:
-        totals = profiles.groupBy(source).agg(F.sum("listen_count").alias(f"{source}_total"))
-        edges = attach(edges, totals, source)
-    edges = materialize(edges)
+    named = _node_totals(profiles, "user_name").where("user_name IS NOT NULL")
+    listeners = materialize(named.withColumn("listener", F.monotonically_increasing_id()))
+    present = materialize(listeners.where(F.col("user_name").isin(*seeds)).select("listener"))
+    seed_count = present.count()
+    if not seed_count:
+        return profiles.selectExpr("artist_id", "0D AS walk_score", "false AS known_to_group").limit(0)
+    start = present.withColumn("mass", F.lit(1 / seed_count))
+    returning = start.withColumn("mass", restart * F.col("mass"))
+
+    def unpacked(lists: DataFrame, target: str, *columns: str) -> DataFrame:
+        return lists.selectExpr(*columns, f"inline(arrays_zip(targets, counts)) AS ({target}, listen_count)")
+
+    by_listener, artists = materialize_all(
+        _edge_lists(attach(profiles, listeners, "user_name"), "listener", "artist_id"),
+        _node_totals(profiles, "artist_id"),
+    )
+    edges = attach(unpacked(by_listener, "artist_id", "listener"), artists, "artist_id")
+    edge_lists = {"listener": by_listener, "artist_id": materialize(_edge_lists(edges, "artist_id", "listener"))}
 
     def passed_on(masses: DataFrame, source: str, target: str, part: float) -> DataFrame:
-        share = part * F.col("mass") * F.col("listen_count") / F.col(f"{source}_total")
-        return attach(edges, masses, source).select(target, share.alias("mass"))
+        share = part * F.col("mass") * F.col("listen_count") / F.col("total")
+        # Packed edges look small enough to broadcast long after they are not, and they need no sorting.
+        reached = edge_lists[source].join(forget_layout(masses).hint("shuffle_hash"), source)
+        return unpacked(reached, target, "mass", "total").select(target, share.alias("mass"))
 
     def gathered(shares: DataFrame, node: str) -> DataFrame:
         return shares.groupBy(node).agg(F.sum("mass").alias("mass"))
 
-    is_seed = F.col("user_name").isin(*seeds)
-    present = materialize(edges.where(is_seed).select("user_name").distinct())
-    seed_count = present.count()
-    if not seed_count:
-        return edges.selectExpr("artist_id", "0D AS walk_score", "false AS known_to_group").limit(0)
-    start = present.withColumn("mass", F.lit(1 / seed_count))
-    returning = start.withColumn("mass", restart * F.col("mass"))
-
-    at_artists = gathered(passed_on(start, "user_name", "artist_id", 1.0), "artist_id")
+    at_artists = first_step = materialize(gathered(passed_on(start, "listener", "artist_id", 1.0), "artist_id"))
     for step in range(1, steps):
+        onward = passed_on(at_artists, "artist_id", "listener", 1 - restart)
+        at_listeners = gathered(onward.union(returning), "listener")
+        at_artists = gathered(passed_on(at_listeners, "listener", "artist_id", 1.0), "artist_id")
         if step % WALK_STEPS_PER_PLAN == 0:
             at_artists = materialize(at_artists)
-        onward = passed_on(at_artists, "artist_id", "user_name", 1 - restart)
-        at_listeners = gathered(onward.union(returning), "user_name")
-        at_artists = gathered(passed_on(at_listeners, "user_name", "artist_id", 1.0), "artist_id")
 
-    everyone = edges.groupBy("artist_id").agg(F.bool_or(is_seed).alias("known_to_group"))
+    known = first_step.selectExpr("artist_id", "true AS known")
+    everyone = edge_lists["artist_id"].select("artist_id").distinct().join(known, "artist_id", "left")
     return everyone.join(at_artists, "artist_id", "left").selectExpr(
-        "artist_id", "coalesce(mass, 0D) AS walk_score", "known_to_group"
+        "artist_id", "coalesce(mass, 0D) AS walk_score", "known IS NOT NULL AS known_to_group"
     )
