@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 from collections import Counter
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
@@ -201,6 +202,8 @@ class Workspace:
         write_tables(self.folder / "data", **tables)
 
     def deliver(self, table, records):
+        # A stream takes files oldest first, and those of the same millisecond in any order.
+        time.sleep(0.02)
         number = len(list(self.landing_dir.iterdir()))
         write_tables(self.landing_dir / f"delivery-{number}", **{table: records})
 
