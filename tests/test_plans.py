@@ -90,6 +90,17 @@ def test_a_backtest_gathers_no_genre_in_one_task(shuffles_of):
     assert unranked_songs_by_setting(shuffles_of("backtest_request_pools")) == []
 
 
+def test_a_backtest_never_merges_the_tasks_that_look_up_copied_charts_and_pools(spark, awkward_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = find_jobs()["backtest_request_pools"](spark, awkward_dir)
+        assert result.collect()
+        result.explain()
+    found = re.findall(r"AQEShuffleRead coalesced.*\n.*\n.*Exchange hashpartitioning(.*)", capsys.readouterr().out)
+    merged = [set(re.findall(r"(\w+)#", keys)) for keys in found]
+    assert merged
+    assert [keys for keys in merged if keys in [{"group_id", "artist_id"}, {"user_name", "song_id"}]] == []
+
+
 def test_songs_are_dealt_out_by_id_before_they_are_scored_for_all_settings(shuffles_of):
     shuffles = shuffles_of("recommend_all_settings")
     assert [keys for columns, keys in shuffles if {"genre", "night_ratio"} <= columns] == [{"song_id"}]

@@ -1,10 +1,13 @@
 """The shortcuts that spare groups the whole catalog must not change any result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, play, rows, run_sql, song, values
+from tests.support import assert_same_rows, frame, play, rows, run_sql, song, values
 from tuneloom.operators import features, own_plays
+from tuneloom.operators.requests import cap_contenders, pool_hits
 from tuneloom.plans import recommend, requests, sql
 
 
@@ -72,3 +75,30 @@ def test_the_songs_of_a_listener_in_many_parties_are_added_up_in_many_tasks(spar
     summed = own_plays.party_songs(members, played, spark.range(400).selectExpr("string(id) AS song_id"))
     loads = values(summed.groupBy(F.spark_partition_id()).agg(F.sum("plays").alias("plays")), "plays")
     assert sum(loads) == 10 * 400 and max(loads) < sum(loads) / 4
+
+
+def test_artists_are_capped_in_many_tasks_and_a_prolific_one_keeps_its_best_songs(spark):
+    songs = [("*", f"{number:04}", number % 100 if number < 1000 else 100, number / 3000) for number in range(3000)]
+    eligible = frame(spark, "genre STRING, song_id STRING, artist_id BIGINT, night_ratio DOUBLE", songs).selectExpr(
+        "*",
+        "1 - night_ratio AS morning_ratio",
+        "0D AS afternoon_ratio",
+        "50 AS popularity",
+        "true AS is_listened_before",
+    )
+    seats = frame(spark, "genre STRING, time_of_day STRING, underground BOOLEAN", [("*", "night", False)])
+    capped = rows(cap_contenders(eligible, seats), "song_id", "spare", F.spark_partition_id())
+    assert [row[:2] for row in capped] == [(f"{number:04}", False) for number in [*range(1000), *range(2985, 3000)]]
+    assert max(Counter(task for _, _, task in capped).values()) < len(capped) / 3
+
+
+def test_a_hit_counts_once_and_a_pool_without_hits_keeps_its_size(spark):
+    pooled = [(group, song_id, rank) for group in (1, 2, 3) for rank, song_id in enumerate("abcd"[: group + 1], 1)]
+    seats = [(1, "Ann"), (1, "Bo"), (2, "Cy"), (2, "Di"), (3, "Bo"), (3, "Cy")]
+    later = [("Ann", "a", False), ("Ann", "b", None), *[("Bo", "b", False)] * 2, ("Cy", "a", True), ("Ed", "c", False)]
+    hits = pool_hits(
+        frame(spark, "group_id BIGINT, song_id STRING, pool_rank INT", pooled),
+        frame(spark, "group_id BIGINT, user_name STRING", seats),
+        frame(spark, "user_name STRING, song_id STRING, skipped BOOLEAN", later),
+    )
+    assert rows(hits) == [(1, 2, 2, 1.0, 1), (2, 3, 0, 0.0, None), (3, 4, 1, 0.25, 2)]

@@ -129,18 +129,20 @@ def cap_contenders(eligible: DataFrame, seats: DataFrame) -> DataFrame:
     familiar = pools.familiar_songs(spread(salted, "artist_id", "salt"))
     artist, cap = [*SETTING, "artist_id"], scoring.SONGS_PER_ARTIST
     requested = familiar.join(F.broadcast(_requested_settings(eligible, seats)), SETTING, "left_semi")
-    # Each share of an artist's songs drops its surplus of equal fits where it lies.
-    songs = top_rows(requested, [*artist, "salt", "fit"], ["song_id"], cap).select(*artist, "song_id", "fit")
+    # Each share of an artist's songs drops its surplus of equal fits and its low bands where it lies,
+    # so even a prolific artist sends few songs to the task that ranks them.
+    shares = top_rows(requested, [*artist, "salt", "fit"], ["song_id"], cap)
+    band_rank = F.dense_rank().over(Window.partitionBy(*artist, "salt").orderBy(_band().desc()))
+    banded = shares.withColumn("band_rank", band_rank).where(f"band_rank <= {cap + 1}")
+    songs = spread(banded.select(*artist, "song_id", "fit"), *artist)
 
     of_artist = Window.partitionBy(*artist)
     clearly_better = (
         f"count(*) OVER (PARTITION BY {', '.join(artist)} ORDER BY fit DESC "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {_NEAR}D PRECEDING)"
     )
-    # Spark applies the limit on this rank before the shuffle, so a prolific artist sends few songs from each partition.
-    banded = songs.withColumn("band_rank", F.dense_rank().over(of_artist.orderBy(_band().desc())))
     return (
-        top_rows(banded.where(f"band_rank <= {cap + 1}"), [*artist, "fit"], ["song_id"], cap, "among_equals")
+        top_rows(songs, [*artist, "fit"], ["song_id"], cap, "among_equals")
         .select(
             *songs.columns,
             (F.row_number().over(of_artist.orderBy(F.desc("fit"), "song_id")) > cap).alias("spare"),
@@ -191,7 +193,9 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
     depth = scoring.POOL_SIZE + scoring.SONGS_PER_ARTIST * F.coalesce("lowered", F.lit(0))
     reaching = baselines.join(lowered, "group_id", "left").withColumn("depth", depth).drop("lowered")
     from_chart = leading_rows(reaching, charts, SETTING, scoring.POOL_SIZE, "group_id")
-    by_others = attach(from_chart, lifts, ["group_id", "artist_id"], "left_anti")
+    # Copies of a chart compress so well that Spark would sort them in few tasks, unless the other side is spread.
+    own_artist = [*GROUP, "artist_id"]
+    by_others = from_chart.join(spread(lifts, *own_artist), own_artist, "left_anti")
 
     by_own = join_lists(attach(lifts, baselines, GROUP), contenders, [*SETTING, "artist_id"], "group_id")
     candidates = scored(by_own.unionByName(by_others, allowMissingColumns=True))
@@ -200,17 +204,19 @@ def shared_catalog_pools(seats: DataFrame, eligible: DataFrame, tastes: DataFram
 
 
 def pool_hits(group_pools: DataFrame, seats: DataFrame, later_plays: DataFrame) -> DataFrame:
-    """Per group, how many pool songs a member went on to play without skipping."""
-    enjoyed = later_plays.where("skipped IS NOT TRUE").groupBy("user_name", "song_id").count()
-    songs = (
-        group_pools.join(seats.select("group_id", "user_name"), "group_id")
-        .join(enjoyed, ["user_name", "song_id"], "left")
-        .groupBy("group_id", "pool_rank")
-        .agg(F.bool_or(F.col("count").isNotNull()).alias("hit"))
-    )
-    return songs.groupBy("group_id").agg(
-        F.expr("count(*) AS pool_songs"),
-        F.expr("count_if(hit) AS hits"),
-        F.expr("count_if(hit) / count(*) AS hit_rate"),
-        F.expr("min(pool_rank) FILTER (WHERE hit) AS first_hit_rank"),
+    """Per group, how many pool songs a member went on to play without skipping.
+
+    A pool is copied to each member, so both the copying and the lookup of the copies use all shuffle partitions.
+    Only hits go on to be counted, along with each pool's first song, which keeps a pool without hits in the result.
+    """
+    play = ["user_name", "song_id"]
+    enjoyed = later_plays.where("skipped IS NOT TRUE").select(*play).distinct().withColumn("hit", F.lit(True))
+    sized = group_pools.withColumn("pool_songs", F.count("*").over(Window.partitionBy(*GROUP)))
+    members = spread(seats.select(*GROUP, "user_name"), *GROUP).hint("merge")
+    songs = spread(sized.join(members, GROUP), *play).join(enjoyed, play, "left").where("hit OR pool_rank = 1")
+
+    hit_ranks = songs.selectExpr(*GROUP, "pool_songs", "if(hit, pool_rank, NULL) AS hit_rank")
+    counts = hit_ranks.groupBy(*GROUP, "pool_songs").agg(
+        F.expr("count(DISTINCT hit_rank) AS hits"), F.expr("min(hit_rank) AS first_hit_rank")
     )
+    return counts.selectExpr(*GROUP, "pool_songs", "hits", "hits / pool_songs AS hit_rate", "first_hit_rank")
